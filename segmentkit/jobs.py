@@ -10,10 +10,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from segmentkit.functions.grading import ARI_ADVICE
+from segmentkit.operators import agreement, centroids, features, kmeans, mixture, profiles, projection, report, silhouette
+from segmentkit.operators import history as hist
 from segmentkit.operators import rfm as rfm_ops
 from segmentkit.operators import scoring
 from segmentkit.operators import transactions as tx
-from segmentkit.tables import raw_lines, read_table
+from segmentkit.settings import ClusteringSettings
+from segmentkit.tables import raw_lines, read_in_file_order, read_table
 
 
 def _clean(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -139,3 +143,249 @@ def rfm_total_score_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def monthly_rfm_backfill_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """RFM at the start of every month, for backfilling monthly training."""
     return rfm_ops.monthly_rfm_backfill(_clean(spark, data_dir))
+
+
+# ---------------------------------------------------------------- clustering
+
+
+# The weekly monitoring run that the stability jobs report on by default.
+DEFAULT_MONITOR_PERIOD = "2024-07-08"
+# The monthly training run that the training jobs write by default.
+DEFAULT_TRAINING_PERIOD = "2024-07-01"
+
+
+def baseline_period(spark: SparkSession, data_dir: str) -> str:
+    """The training period of the stored baseline segmentation (its single run_period)."""
+    periods = read_table(spark, data_dir, "segment_baseline").select("run_period").distinct().limit(2).collect()
+    if len(periods) != 1:
+        raise ValueError(f"the baseline must hold exactly one run_period, found {[p[0] for p in periods]}")
+    return periods[0][0]
+
+
+def z_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    return features.standardize(_rfm(spark, data_dir))
+
+
+def baseline_centres(spark: SparkSession, data_dir: str) -> kmeans.Centres:
+    return kmeans.stored_centres(read_table(spark, data_dir, "model_centroids"), baseline_period(spark, data_dir))
+
+
+def current_clusters(spark: SparkSession, data_dir: str) -> tuple[DataFrame, kmeans.Centres, DataFrame]:
+    """Current clusters: three Lloyd updates from the stored baseline centres, then a final assignment.
+
+    Returns (rows ``CustomerID, cluster, c_*``, final centres, z-points).
+    """
+    points = z_points(spark, data_dir).persist()
+    rows, centres = kmeans.fixed_start_kmeans(points, baseline_centres(spark, data_dir))
+    return rows, centres, points
+
+
+def standardize_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return z_points(spark, data_dir)
+
+
+def kmeans_fixed_start_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return current_clusters(spark, data_dir)[0]
+
+
+def kmeans_assign_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Nearest stored baseline centre for each customer of the current snapshot."""
+    assigned = kmeans.assign(z_points(spark, data_dir), baseline_centres(spark, data_dir))
+    return assigned.select("CustomerID", "cluster", "distance")
+
+
+def kmeans_fit_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return kmeans.fit_kmeans(z_points(spark, data_dir))[0]
+
+
+def elbow_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return kmeans.elbow(z_points(spark, data_dir))
+
+
+def _fitted_mixture(spark: SparkSession, data_dir: str, settings: ClusteringSettings = ClusteringSettings()):
+    points = z_points(spark, data_dir).persist()
+    labels, _ = kmeans.fit_kmeans(points, settings)
+    mix, _, _ = mixture.fit_mixture(points, labels, settings)
+    return mix, points
+
+
+def gmm_fit_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _fitted_mixture(spark, data_dir)[0].to_frame(spark)
+
+
+def gmm_assign_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    mix, points = _fitted_mixture(spark, data_dir)
+    return mixture.assign_components(points, mix)
+
+
+def _labelled_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    rows, _, points = current_clusters(spark, data_dir)
+    return points.join(rows.select("CustomerID", "cluster"), "CustomerID")
+
+
+def silhouette_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return silhouette.exact_silhouette(_labelled_points(spark, data_dir))
+
+
+def silhouette_sampled_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return silhouette.sampled_silhouette(_labelled_points(spark, data_dir))
+
+
+def pca_projection_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    rows, _, points = current_clusters(spark, data_dir)
+    coords = projection.project(points)
+    return coords.join(rows.select("CustomerID", "cluster"), "CustomerID").select("CustomerID", "pc1", "pc2", "cluster")
+
+
+def pca_explained_variance_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return projection.explained_variance(z_points(spark, data_dir))
+
+
+# ---------------------------------------------------------------- stability signals
+
+
+def _baseline_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "segment_baseline")
+
+
+def _pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    rows, _, _ = current_clusters(spark, data_dir)
+    return agreement.align_customers(_baseline_segments(spark, data_dir), rows)
+
+
+def align_customers_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _pairs(spark, data_dir)
+
+
+def customer_overlap_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return agreement.customer_overlap(_baseline_segments(spark, data_dir), _rfm(spark, data_dir))
+
+
+def ari_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return agreement.adjusted_rand_index(_pairs(spark, data_dir))
+
+
+def ari_status_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    ari = agreement.adjusted_rand_index(_pairs(spark, data_dir)).first()["ari"]
+    status = report.grade_ari(ari)
+    return spark.createDataFrame([(ari, status, ARI_ADVICE[status])], "ari double, status string, recommendation string")
+
+
+def segment_migration_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return agreement.segment_migration(_pairs(spark, data_dir))
+
+
+def _centre_pair(spark: SparkSession, data_dir: str) -> tuple[kmeans.Centres, kmeans.Centres]:
+    _, current, _ = current_clusters(spark, data_dir)
+    return baseline_centres(spark, data_dir), current
+
+
+def align_centroids_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return centroids.align_centroids(spark, *_centre_pair(spark, data_dir))
+
+
+def centroid_shift_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return centroids.centroid_shift(spark, *_centre_pair(spark, data_dir))
+
+
+def centroid_shift_status_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return centroids.centroid_shift_status(spark, *_centre_pair(spark, data_dir))
+
+
+def matched_centroid_shift_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return centroids.matched_centroid_shift(spark, *_centre_pair(spark, data_dir))
+
+
+def cluster_profiles_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiles.cluster_profiles(_baseline_segments(spark, data_dir))
+
+
+def segment_actions_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiles.segment_actions(_baseline_segments(spark, data_dir), read_table(spark, data_dir, "segment_playbook"))
+
+
+def _aligned_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    rows, _, _ = current_clusters(spark, data_dir)
+    current = _rfm(spark, data_dir).join(rows.select("CustomerID", "cluster"), "CustomerID")
+    return profiles.align_profiles(
+        profiles.cluster_profiles(_baseline_segments(spark, data_dir)), profiles.cluster_profiles(current, "cluster")
+    )
+
+
+def align_profiles_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _aligned_profiles(spark, data_dir)
+
+
+def profile_drift_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiles.profile_drift(_aligned_profiles(spark, data_dir))
+
+
+def profile_drift_flags_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiles.profile_drift_flags(profiles.profile_drift(_aligned_profiles(spark, data_dir)))
+
+
+# ---------------------------------------------------------------- history and report
+
+
+def history(spark: SparkSession, data_dir: str) -> DataFrame:
+    return hist.latest_per_period(read_in_file_order(spark, data_dir, "stability_history"))
+
+
+def history_scan_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return history(spark, data_dir)
+
+
+def previous_silhouette_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return hist.previous_silhouette(history(spark, data_dir))
+
+
+def latest_run_job(spark: SparkSession, data_dir: str, run_period: str = DEFAULT_MONITOR_PERIOD) -> DataFrame:
+    return hist.latest_run(history(spark, data_dir), run_period)
+
+
+def stability_trend_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return hist.stability_trend(history(spark, data_dir))
+
+
+def stability_signals(spark: SparkSession, data_dir: str, run_period: str = DEFAULT_MONITOR_PERIOD, silhouette_anchors: int | None = None) -> report.StabilityReport:
+    """All four signals of a monitoring run against the stored baseline, with current clusters
+    from the deterministic fixed-start k-means."""
+    rows, current, points = current_clusters(spark, data_dir)
+    rows = rows.persist()
+    baseline = _baseline_segments(spark, data_dir)
+    ari = agreement.adjusted_rand_index(agreement.align_customers(baseline, rows)).first()["ari"]
+    shift = centroids.shift_summary(baseline_centres(spark, data_dir), current)
+    labelled = points.join(rows.select("CustomerID", "cluster"), "CustomerID")
+    if silhouette_anchors is None:
+        sil_now = silhouette.exact_silhouette(labelled).first()["silhouette"]
+    else:
+        sil_now = silhouette.sampled_silhouette(labelled, max_anchors=silhouette_anchors).first()["silhouette"]
+    sil_before = hist.previous_silhouette_for(history(spark, data_dir), run_period).first()["silhouette_previous"]
+    sil = report.compare_silhouette(sil_before, sil_now)
+    current_profile = profiles.cluster_profiles(_rfm(spark, data_dir).join(rows.select("CustomerID", "cluster"), "CustomerID"), "cluster")
+    aligned = profiles.align_profiles(profiles.cluster_profiles(baseline), current_profile)
+    flags = {r["cluster"]: (r["max_drift"], r["status"]) for r in profiles.profile_drift_flags(profiles.profile_drift(aligned)).collect()}
+    return report.StabilityReport(run_period, ari, shift, sil, flags)
+
+
+def silhouette_drop_job(spark: SparkSession, data_dir: str, run_period: str = DEFAULT_MONITOR_PERIOD) -> DataFrame:
+    sil_now = silhouette.exact_silhouette(_labelled_points(spark, data_dir)).first()["silhouette"]
+    sil_before = hist.previous_silhouette_for(history(spark, data_dir), run_period).first()["silhouette_previous"]
+    s = report.compare_silhouette(sil_before, sil_now)
+    return spark.createDataFrame(
+        [(s["silhouette_previous"], s["silhouette_current"], s["silhouette_drop"], s["status"], s["recommendation"])],
+        "silhouette_previous double, silhouette_current double, silhouette_drop double, status string, recommendation string",
+    )
+
+
+def overall_status_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    r = stability_signals(spark, data_dir)
+    return spark.createDataFrame([(r.overall_status,)], "overall_status string")
+
+
+def stability_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return stability_signals(spark, data_dir).to_frame(spark)
+
+
+def stability_alerts_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return stability_signals(spark, data_dir).alerts(spark)

@@ -28,9 +28,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
+from segmentkit.functions.shipping import ship_with_tasks
 from segmentkit.settings import RANK_ROWS_PER_PARTITION
 from segmentkit.store import cut_lineage
 
+ship_with_tasks(__name__)
+
 POS = "_pos"  # 0-based global position in the total order
 GROUP_START = "_group_start"  # 0-based position of the first row of the row's tie group
 
