@@ -16,7 +16,13 @@ from segmentkit.operators import history as hist
 from segmentkit.operators import rfm as rfm_ops
 from segmentkit.operators import scoring
 from segmentkit.operators import transactions as tx
-from segmentkit.settings import ClusteringSettings
+from segmentkit.plans import monitoring, training
+from segmentkit.settings import CENTRE_COLUMNS, FEATURES, Z_FEATURES, ClusteringSettings
+from segmentkit.sources import csv_export, models, reports
+from segmentkit.sources.snapshots import write_snapshot
+from segmentkit.sources.store_tables import read_period, write_period
+from segmentkit.store import dataset_store
+from segmentkit.streaming import jobs as streams
 from segmentkit.tables import raw_lines, read_in_file_order, read_table
 
 
@@ -147,7 +153,6 @@ def monthly_rfm_backfill_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- clustering
 
-
 # The weekly monitoring run that the stability jobs report on by default.
 DEFAULT_MONITOR_PERIOD = "2024-07-08"
 # The monthly training run that the training jobs write by default.
@@ -162,22 +167,23 @@ def baseline_period(spark: SparkSession, data_dir: str) -> str:
     return periods[0][0]
 
 
-def z_points(spark: SparkSession, data_dir: str) -> DataFrame:
-    return features.standardize(_rfm(spark, data_dir))
+def z_points(spark: SparkSession, data_dir: str, keep_rfm: bool = False) -> DataFrame:
+    """Z-features of the current snapshot (optionally keeping the unscaled RFM columns)."""
+    keep = ("CustomerID", *FEATURES) if keep_rfm else ("CustomerID",)
+    return features.standardize(_rfm(spark, data_dir), keep=keep)
 
 
 def baseline_centres(spark: SparkSession, data_dir: str) -> kmeans.Centres:
     return kmeans.stored_centres(read_table(spark, data_dir, "model_centroids"), baseline_period(spark, data_dir))
 
 
-def current_clusters(spark: SparkSession, data_dir: str) -> tuple[DataFrame, kmeans.Centres, DataFrame]:
+def current_clusters(spark: SparkSession, data_dir: str) -> tuple[DataFrame, kmeans.Centres]:
     """Current clusters: three Lloyd updates from the stored baseline centres, then a final assignment.
 
-    Returns (rows ``CustomerID, cluster, c_*``, final centres, z-points).
+    Returns (customers with RFM, z-features, ``cluster`` and ``c_*``; final centres).
     """
-    points = z_points(spark, data_dir).persist()
-    rows, centres = kmeans.fixed_start_kmeans(points, baseline_centres(spark, data_dir))
-    return rows, centres, points
+    points = z_points(spark, data_dir, keep_rfm=True)
+    return kmeans.fixed_start_kmeans(points, baseline_centres(spark, data_dir))
 
 
 def standardize_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -185,7 +191,7 @@ def standardize_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def kmeans_fixed_start_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return current_clusters(spark, data_dir)[0]
+    return current_clusters(spark, data_dir)[0].select("CustomerID", "cluster", *CENTRE_COLUMNS)
 
 
 def kmeans_assign_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -195,7 +201,7 @@ def kmeans_assign_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def kmeans_fit_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return kmeans.fit_kmeans(z_points(spark, data_dir))[0]
+    return kmeans.fit_kmeans(z_points(spark, data_dir))[0].select("CustomerID", "cluster", *CENTRE_COLUMNS)
 
 
 def elbow_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -204,8 +210,8 @@ def elbow_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _fitted_mixture(spark: SparkSession, data_dir: str, settings: ClusteringSettings = ClusteringSettings()):
     points = z_points(spark, data_dir).persist()
-    labels, _ = kmeans.fit_kmeans(points, settings)
-    mix, _, _ = mixture.fit_mixture(points, labels, settings)
+    _, centres = kmeans.fit_kmeans(points, settings)
+    mix, _, _ = mixture.fit_mixture(points, centres, settings)
     return mix, points
 
 
@@ -218,23 +224,17 @@ def gmm_assign_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return mixture.assign_components(points, mix)
 
 
-def _labelled_points(spark: SparkSession, data_dir: str) -> DataFrame:
-    rows, _, points = current_clusters(spark, data_dir)
-    return points.join(rows.select("CustomerID", "cluster"), "CustomerID")
-
-
 def silhouette_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return silhouette.exact_silhouette(_labelled_points(spark, data_dir))
+    return silhouette.exact_silhouette(current_clusters(spark, data_dir)[0])
 
 
 def silhouette_sampled_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return silhouette.sampled_silhouette(_labelled_points(spark, data_dir))
+    return silhouette.sampled_silhouette(current_clusters(spark, data_dir)[0])
 
 
 def pca_projection_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    rows, _, points = current_clusters(spark, data_dir)
-    coords = projection.project(points)
-    return coords.join(rows.select("CustomerID", "cluster"), "CustomerID").select("CustomerID", "pc1", "pc2", "cluster")
+    labelled, _ = current_clusters(spark, data_dir)
+    return projection.project(labelled, keep=("CustomerID", "cluster")).select("CustomerID", "pc1", "pc2", "cluster")
 
 
 def pca_explained_variance_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -249,8 +249,7 @@ def _baseline_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    rows, _, _ = current_clusters(spark, data_dir)
-    return agreement.align_customers(_baseline_segments(spark, data_dir), rows)
+    return agreement.align_customers(_baseline_segments(spark, data_dir), current_clusters(spark, data_dir)[0])
 
 
 def align_customers_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -276,8 +275,7 @@ def segment_migration_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _centre_pair(spark: SparkSession, data_dir: str) -> tuple[kmeans.Centres, kmeans.Centres]:
-    _, current, _ = current_clusters(spark, data_dir)
-    return baseline_centres(spark, data_dir), current
+    return baseline_centres(spark, data_dir), current_clusters(spark, data_dir)[1]
 
 
 def align_centroids_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -305,11 +303,8 @@ def segment_actions_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _aligned_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    rows, _, _ = current_clusters(spark, data_dir)
-    current = _rfm(spark, data_dir).join(rows.select("CustomerID", "cluster"), "CustomerID")
-    return profiles.align_profiles(
-        profiles.cluster_profiles(_baseline_segments(spark, data_dir)), profiles.cluster_profiles(current, "cluster")
-    )
+    labelled, _ = current_clusters(spark, data_dir)
+    return profiles.align_profiles(profiles.cluster_profiles(_baseline_segments(spark, data_dir)), profiles.cluster_profiles(labelled, "cluster"))
 
 
 def align_profiles_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -328,6 +323,7 @@ def profile_drift_flags_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The monitoring history of the data folder, one record per period."""
     return hist.latest_per_period(read_in_file_order(spark, data_dir, "stability_history"))
 
 
@@ -347,31 +343,22 @@ def stability_trend_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return hist.stability_trend(history(spark, data_dir))
 
 
+def _stored_baseline(spark: SparkSession, data_dir: str) -> monitoring.Baseline:
+    segments = _baseline_segments(spark, data_dir)
+    return monitoring.Baseline(baseline_period(spark, data_dir), True, segments, baseline_centres(spark, data_dir))
+
+
 def stability_signals(spark: SparkSession, data_dir: str, run_period: str = DEFAULT_MONITOR_PERIOD, silhouette_anchors: int | None = None) -> report.StabilityReport:
-    """All four signals of a monitoring run against the stored baseline, with current clusters
-    from the deterministic fixed-start k-means."""
-    rows, current, points = current_clusters(spark, data_dir)
-    rows = rows.persist()
-    baseline = _baseline_segments(spark, data_dir)
-    ari = agreement.adjusted_rand_index(agreement.align_customers(baseline, rows)).first()["ari"]
-    shift = centroids.shift_summary(baseline_centres(spark, data_dir), current)
-    labelled = points.join(rows.select("CustomerID", "cluster"), "CustomerID")
-    if silhouette_anchors is None:
-        sil_now = silhouette.exact_silhouette(labelled).first()["silhouette"]
-    else:
-        sil_now = silhouette.sampled_silhouette(labelled, max_anchors=silhouette_anchors).first()["silhouette"]
-    sil_before = hist.previous_silhouette_for(history(spark, data_dir), run_period).first()["silhouette_previous"]
-    sil = report.compare_silhouette(sil_before, sil_now)
-    current_profile = profiles.cluster_profiles(_rfm(spark, data_dir).join(rows.select("CustomerID", "cluster"), "CustomerID"), "cluster")
-    aligned = profiles.align_profiles(profiles.cluster_profiles(baseline), current_profile)
-    flags = {r["cluster"]: (r["max_drift"], r["status"]) for r in profiles.profile_drift_flags(profiles.profile_drift(aligned)).collect()}
-    return report.StabilityReport(run_period, ari, shift, sil, flags)
+    """The four signals against the stored baseline, with current clusters from the fixed-start k-means."""
+    labelled, centres = current_clusters(spark, data_dir)
+    result, _ = monitoring.signals(spark, run_period, _stored_baseline(spark, data_dir), labelled.persist(), centres, history(spark, data_dir), silhouette_anchors)
+    return result
 
 
 def silhouette_drop_job(spark: SparkSession, data_dir: str, run_period: str = DEFAULT_MONITOR_PERIOD) -> DataFrame:
-    sil_now = silhouette.exact_silhouette(_labelled_points(spark, data_dir)).first()["silhouette"]
-    sil_before = hist.previous_silhouette_for(history(spark, data_dir), run_period).first()["silhouette_previous"]
-    s = report.compare_silhouette(sil_before, sil_now)
+    now = silhouette.exact_silhouette(current_clusters(spark, data_dir)[0]).first()["silhouette"]
+    before = hist.previous_silhouette_for(history(spark, data_dir), run_period).first()["silhouette_previous"]
+    s = report.compare_silhouette(before, now)
     return spark.createDataFrame(
         [(s["silhouette_previous"], s["silhouette_current"], s["silhouette_drop"], s["status"], s["recommendation"])],
         "silhouette_previous double, silhouette_current double, silhouette_drop double, status string, recommendation string",
@@ -379,8 +366,7 @@ def silhouette_drop_job(spark: SparkSession, data_dir: str, run_period: str = DE
 
 
 def overall_status_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    r = stability_signals(spark, data_dir)
-    return spark.createDataFrame([(r.overall_status,)], "overall_status string")
+    return spark.createDataFrame([(stability_signals(spark, data_dir).overall_status,)], "overall_status string")
 
 
 def stability_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -389,3 +375,131 @@ def stability_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stability_alerts_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return stability_signals(spark, data_dir).alerts(spark)
+
+
+def report_json_job(spark: SparkSession, data_dir: str, run_period: str = DEFAULT_MONITOR_PERIOD) -> DataFrame:
+    """Save the run's report as one JSON document per period and read it back."""
+    root = dataset_store(spark, data_dir)
+    reports.save_report(stability_signals(spark, data_dir, run_period).to_frame(spark), root, run_period)
+    return reports.load_report(spark, root, run_period)
+
+
+def history_append_job(spark: SparkSession, data_dir: str, run_period: str = DEFAULT_MONITOR_PERIOD) -> DataFrame:
+    """Record this run in the stored history, replacing any earlier record of its period."""
+    root = dataset_store(spark, data_dir) + "/signals"
+    record = stability_signals(spark, data_dir, run_period).history_record(spark)
+    return monitoring.append_history(spark, root, record, seed=history(spark, data_dir))
+
+
+def stability_run_metrics_job(spark: SparkSession, data_dir: str, run_period: str = DEFAULT_MONITOR_PERIOD) -> DataFrame:
+    """The run's tags, statuses and metrics, stored under its period and read back."""
+    root = dataset_store(spark, data_dir) + "/signals"
+    metrics = stability_signals(spark, data_dir, run_period).metrics(spark)
+    write_period(metrics, f"{root}/run_metrics", training.METRICS_PARTITIONS)
+    stored = read_period(spark, f"{root}/run_metrics", run_period).where("stage = 'stability_monitoring'")
+    return stored.select("run_period", "stage", "kind", "name", "number", "text")
+
+
+# ---------------------------------------------------------------- stores and workflows
+
+
+def raw_snapshot_write_job(spark: SparkSession, data_dir: str, run_period: str = DEFAULT_TRAINING_PERIOD) -> DataFrame:
+    """Store the raw lines as the period's columnar snapshot (overwritten) and read them back."""
+    return write_snapshot(raw_lines(spark, data_dir), dataset_store(spark, data_dir), "raw_lines", run_period)
+
+
+def segment_export_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export the baseline segmentation to its dated CSV folder and read it back."""
+    segments = _baseline_segments(spark, data_dir)
+    period = baseline_period(spark, data_dir)
+    return csv_export.segment_export_round_trip(segments, dataset_store(spark, data_dir), period)
+
+
+def model_store_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the models by period, read them back and express the latest centres in original units."""
+    root = dataset_store(spark, data_dir)
+    cents = models.with_stored_order(read_in_file_order(spark, data_dir, "model_centroids"))
+    scales = read_table(spark, data_dir, "model_scalers")
+    models.store_models(root, centroids=cents, scalers=scales)
+    stored_c = models.read_models(spark, root, models.CENTROIDS)
+    stored_s = models.read_models(spark, root, models.SCALERS)
+    return models.centres_in_original_units(stored_c, stored_s).select("run_period", "cluster", *FEATURES)
+
+
+def train_segments_job(spark: SparkSession, data_dir: str, run_period: str = DEFAULT_TRAINING_PERIOD) -> DataFrame:
+    """Monthly training from the raw lines: scored, clustered customers (all outputs stored)."""
+    run = training.train_segments(raw_lines(spark, data_dir), dataset_store(spark, data_dir) + "/training_runs", run_period)
+    return run.segments
+
+
+def training_run_metrics_job(spark: SparkSession, data_dir: str, run_period: str = DEFAULT_TRAINING_PERIOD) -> DataFrame:
+    run = training.train_segments(raw_lines(spark, data_dir), dataset_store(spark, data_dir) + "/training_runs", run_period)
+    return run.metrics
+
+
+def _monitor(spark: SparkSession, data_dir: str, run_period: str) -> monitoring.MonitoringRun:
+    return monitoring.monitor_stability(
+        raw_lines(spark, data_dir),
+        _baseline_segments(spark, data_dir),
+        read_table(spark, data_dir, "model_centroids"),
+        read_table(spark, data_dir, "model_scalers"),
+        history(spark, data_dir),
+        dataset_store(spark, data_dir) + "/monitoring",
+        run_period,
+    )
+
+
+def monitor_stability_job(spark: SparkSession, data_dir: str, run_period: str = DEFAULT_MONITOR_PERIOD) -> DataFrame:
+    """Weekly monitoring: fresh reclustering compared with the stored baseline; the report row."""
+    return _monitor(spark, data_dir, run_period).report_frame
+
+
+def baseline_bootstrap_job(spark: SparkSession, data_dir: str, run_period: str = DEFAULT_MONITOR_PERIOD) -> DataFrame:
+    """Whether the stored baseline is complete, or a baseline was fitted and stored from current data."""
+    segments = _baseline_segments(spark, data_dir)
+    cents = read_table(spark, data_dir, "model_centroids")
+    scales = read_table(spark, data_dir, "model_scalers")
+    period = monitoring.stored_baseline_complete(segments, cents, scales)
+    if period is not None:
+        return monitoring.Baseline(period, True, segments, kmeans.stored_centres(cents, period)).summary(spark)
+    rows, centres, labelled = monitoring.recluster_snapshot(raw_lines(spark, data_dir))
+    scaler = features.fit_scaler(rows)
+    baseline = monitoring.choose_baseline(segments, cents, scales, rows, centres, scaler, dataset_store(spark, data_dir) + "/monitoring", run_period)
+    return baseline.summary(spark)
+
+
+def recluster_snapshot_job(spark: SparkSession, data_dir: str, run_period: str = DEFAULT_MONITOR_PERIOD) -> DataFrame:
+    """Score and recluster the current snapshot afresh; labelled rows and centres are stored."""
+    root = dataset_store(spark, data_dir) + "/monitoring"
+    rows, centres, _ = monitoring.recluster_snapshot(raw_lines(spark, data_dir))
+    stored = write_snapshot(rows, root, "current_labels", run_period)
+    write_period(training.centroid_rows(spark, centres, run_period), f"{root}/current_centroids")
+    return stored
+
+
+# ---------------------------------------------------------------- streaming
+
+
+def _line_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    return streams.read_line_stream(spark, data_dir, file_glob="retail_lines.parquet")
+
+
+def streaming_clean_lines_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean lines appended by a stream over the invoice lines; the clean table as it stands."""
+    root = dataset_store(spark, data_dir) + "/streaming/clean_lines"
+    streams.stream_clean_lines(_line_stream(spark, data_dir), f"{root}/table", f"{root}/_checkpoint")
+    return spark.read.parquet(f"{root}/table")
+
+
+def streaming_rfm_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """RFM maintained by stateful streaming queries over the invoice lines."""
+    root = dataset_store(spark, data_dir) + "/streaming/rfm"
+    streams.stream_rfm(_line_stream(spark, data_dir), root)
+    return streams.rfm_from_stream_state(spark, root)
+
+
+def streaming_data_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw-line quality summary maintained by streaming queries."""
+    root = dataset_store(spark, data_dir) + "/streaming/data_summary"
+    streams.stream_data_summary(_line_stream(spark, data_dir), root)
+    return streams.summary_from_stream_state(spark, root)

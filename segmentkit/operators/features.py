@@ -46,9 +46,9 @@ def apply_scaler(table: DataFrame, scaler: Scaler, names: tuple[str, ...] = Z_FE
     return table.select(*cols)
 
 
-def standardize(table: DataFrame, features: tuple[str, ...] = FEATURES, names: tuple[str, ...] = Z_FEATURES) -> DataFrame:
-    """Z-features of every customer: ``CustomerID`` plus one z column per feature."""
-    return apply_scaler(table, fit_scaler(table, features), names)
+def standardize(table: DataFrame, features: tuple[str, ...] = FEATURES, names: tuple[str, ...] = Z_FEATURES, keep: tuple[str, ...] = ("CustomerID",)) -> DataFrame:
+    """Z-features of every customer: the ``keep`` columns plus one z column per feature."""
+    return apply_scaler(table, fit_scaler(table, features), names, keep)
 
 
 # Reference SQL (DuckDB): z-features of the RFM table.

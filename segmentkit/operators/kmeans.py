@@ -99,12 +99,11 @@ def lloyd_until_stable(points: DataFrame, centres: Centres, max_iter: int = 50,
 def fixed_start_kmeans(points: DataFrame, start: Centres, iterations: int = 3) -> tuple[DataFrame, Centres]:
     """Deterministic k-means from given centres: ``iterations`` updates, then a final assignment.
 
-    Returns rows ``(CustomerID, cluster, c_recency, c_frequency, c_monetary)`` and the final centres.
+    Returns the points with ``cluster``, ``distance`` and their centre ``c_*`` columns, and the final centres.
     """
     cached = points.persist()
     final = lloyd_updates(cached, start, iterations)
-    rows = with_centres(assign(cached, final), final).select("CustomerID", "cluster", *CENTRE_COLUMNS)
-    return rows, final
+    return with_centres(assign(cached, final), final), final
 
 
 def renumber(centres: list[tuple[float, ...]]) -> Centres:
@@ -147,7 +146,7 @@ def fit_kmeans(points: DataFrame, settings: ClusteringSettings = ClusteringSetti
     Runs ``settings.restarts`` fits (seeds ``seed`` .. ``seed + restarts - 1``),
     keeps the lowest inertia, finishes with Lloyd updates until centres equal
     their members' means, and numbers clusters by ascending centre Monetary,
-    Frequency, Recency.  Returns rows ``(CustomerID, cluster, c_*)`` and centres.
+    Frequency, Recency.  Returns the points with ``cluster``, ``distance``, ``c_*`` and the centres.
     """
     k = k or settings.k
     cached = points.persist()
@@ -159,8 +158,7 @@ def fit_kmeans(points: DataFrame, settings: ClusteringSettings = ClusteringSetti
     best = min(fits, key=lambda r: (r[2], r[1]))
     centres = lloyd_until_stable(cached, renumber(best[3]))
     centres = renumber([centres[i] for i in sorted(centres)])
-    rows = with_centres(assign(cached, centres), centres).select("CustomerID", "cluster", *CENTRE_COLUMNS)
-    return rows, centres
+    return with_centres(assign(cached, centres), centres), centres
 
 
 def elbow(points: DataFrame, settings: ClusteringSettings = ClusteringSettings()) -> DataFrame:

@@ -137,11 +137,16 @@ def order_components(mix: Mixture) -> Mixture:
     )
 
 
-def fit_mixture(points: DataFrame, labels: DataFrame, settings: ClusteringSettings = ClusteringSettings(), z_cols: tuple[str, ...] = Z_FEATURES) -> tuple[Mixture, int, float]:
-    """EM from a hard labelling (``labels``: CustomerID, cluster); returns (mixture, iterations, mean log-likelihood)."""
-    k, dim = settings.k, len(z_cols)
+def fit_mixture(points: DataFrame, start: dict[int, tuple[float, ...]], settings: ClusteringSettings = ClusteringSettings(), z_cols: tuple[str, ...] = Z_FEATURES) -> tuple[Mixture, int, float]:
+    """EM started from the hard labelling of k-means centres ``start``.
+
+    Returns (mixture, iterations, mean log-likelihood of the last E-step).
+    """
+    from segmentkit.operators.kmeans import nearest_centre
+
+    k, dim = len(start), len(z_cols)
     cached = points.persist()
-    labelled = cached.join(labels.select("CustomerID", "cluster"), "CustomerID")
+    labelled = cached.withColumn("cluster", nearest_centre(start, z_cols).getField("cluster"))
     mix = mixture_from_labels(labelled, "cluster", k, settings.gmm_reg_covar, z_cols)
     previous = -math.inf
     ll = previous

@@ -83,6 +83,22 @@ def data_summary(lines: DataFrame) -> DataFrame:
     )
 
 
+def quality_report(lines: DataFrame) -> DataFrame:
+    """The data summary and the cleaning counts from one pass over the raw lines."""
+    canonical = canonical_customer_id(F.col("CustomerID"))
+    ts = parse_invoice_time(F.col("InvoiceDate"))
+    report = lines.agg(
+        F.count(F.lit(1)).alias("total_rows"),
+        F.count_if(id_is_missing(F.col("CustomerID"))).alias("missing_customer_ids"),
+        F.count_if(F.col("Quantity") < 0).alias("negative_quantities"),
+        F.count_distinct(canonical).alias("unique_customers"),
+        F.min(ts).alias("date_min"),
+        F.max(ts).alias("date_max"),
+        F.count_if(keep_condition()).alias("rows_after"),
+    )
+    return report.withColumn("rows_removed", F.col("total_rows") - F.col("rows_after"))
+
+
 def cleaning_counts(lines: DataFrame) -> DataFrame:
     """Rows before and after cleaning, and how many cleaning removed, in one pass."""
     counts = lines.agg(
