@@ -503,3 +503,49 @@ def streaming_data_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
     root = dataset_store(spark, data_dir) + "/streaming/data_summary"
     streams.stream_data_summary(_line_stream(spark, data_dir), root)
     return streams.summary_from_stream_state(spark, root)
+
+
+# ---------------------------------------------------------------- reference SQL of the period jobs
+
+# Reference SQL (DuckDB): the latest history record before the default monitoring period.
+LATEST_RUN_SQL = hist.LATEST_RUN_SQL_TEMPLATE.format(history=hist.HISTORY_SCAN_SQL, period=DEFAULT_MONITOR_PERIOD)
+
+# Reference SQL (DuckDB): silhouette drop of the default monitoring period against the history.
+SILHOUETTE_DROP_SQL = f"""
+WITH now AS ({silhouette.SILHOUETTE_SQL}),
+before AS (SELECT silhouette_current AS s FROM ({hist.HISTORY_SCAN_SQL})
+           WHERE CAST(run_period AS DATE) < DATE '{DEFAULT_MONITOR_PERIOD}' AND silhouette_current IS NOT NULL
+           ORDER BY CAST(run_period AS DATE) DESC LIMIT 1),
+d AS (SELECT coalesce((SELECT s FROM before), now.silhouette) AS silhouette_previous, now.silhouette AS silhouette_current FROM now),
+r AS (SELECT *, round_even((silhouette_previous - silhouette_current) * 10000, 0) / 10000 AS silhouette_drop FROM d)
+SELECT silhouette_previous, silhouette_current, silhouette_drop,
+  CASE WHEN silhouette_drop <= 0.05 THEN 'STABLE' WHEN silhouette_drop <= 0.1 THEN 'WARNING' ELSE 'CRITICAL' END AS status,
+  CASE WHEN silhouette_drop <= 0.05 THEN '{report.SILHOUETTE_ADVICE["STABLE"]}'
+       WHEN silhouette_drop <= 0.1 THEN '{report.SILHOUETTE_ADVICE["WARNING"]}'
+       ELSE '{report.SILHOUETTE_ADVICE["CRITICAL"]}' END AS recommendation
+FROM r
+"""
+
+# Reference SQL (DuckDB): the most severe status over all signals of the default monitoring period.
+OVERALL_STATUS_SQL = f"""
+WITH statuses AS (
+  SELECT status FROM ({agreement.ARI_STATUS_SQL})
+  UNION ALL SELECT status FROM ({centroids.CENTROID_SHIFT_STATUS_SQL})
+  UNION ALL SELECT status FROM ({SILHOUETTE_DROP_SQL})
+  UNION ALL SELECT status FROM ({profiles.PROFILE_DRIFT_FLAGS_SQL}))
+SELECT CASE max(CASE status WHEN 'CRITICAL' THEN 2 WHEN 'WARNING' THEN 1 ELSE 0 END)
+       WHEN 2 THEN 'CRITICAL' WHEN 1 THEN 'WARNING' ELSE 'STABLE' END AS overall_status
+FROM statuses
+"""
+
+# Reference SQL (DuckDB): one alert row per signal and per profile flag.
+STABILITY_ALERTS_SQL = f"""
+WITH rows AS (
+  SELECT 'ari' AS signal, CAST(NULL AS INTEGER) AS cluster, ari AS value, status, recommendation FROM ({agreement.ARI_STATUS_SQL})
+  UNION ALL SELECT 'centroid_shift_mean', NULL, centroid_shift_mean, status, recommendation FROM ({centroids.CENTROID_SHIFT_STATUS_SQL})
+  UNION ALL SELECT 'silhouette_drop', NULL, silhouette_drop, status, recommendation FROM ({SILHOUETTE_DROP_SQL})
+  UNION ALL SELECT 'profile_drift', cluster, max_drift, status, NULL FROM ({profiles.PROFILE_DRIFT_FLAGS_SQL}))
+SELECT '{DEFAULT_MONITOR_PERIOD}' AS run_period, signal, cluster, value, status, recommendation,
+       status IN ('WARNING', 'CRITICAL') AS is_alert
+FROM rows
+"""

@@ -20,7 +20,8 @@ from segmentkit.functions.dates import whole_days_between
 from segmentkit.functions.numeric import exact_line_value, round_half_even
 from segmentkit.operators.transactions import CLEAN_LINES_SQL
 
-ONE_DAY = F.expr("INTERVAL 1 DAY")
+def one_day():
+    return F.expr("INTERVAL 1 DAY")
 
 
 def customer_aggregates(clean: DataFrame) -> DataFrame:
@@ -38,7 +39,7 @@ def snapshot_of(per_customer: DataFrame) -> Column:
     """Scalar: latest clean purchase plus exactly one day; fails when there is none."""
     latest = per_customer.agg(F.max("last_purchase")).scalar()
     return F.when(latest.isNull(), F.raise_error(F.lit("no clean invoice lines: no snapshot date")).cast("timestamp_ntz")).otherwise(
-        latest + ONE_DAY
+        latest + one_day()
     )
 
 
@@ -48,7 +49,7 @@ def snapshot_date(clean: DataFrame) -> DataFrame:
     return latest.select(
         "latest_purchase",
         F.when(F.col("latest_purchase").isNull(), F.raise_error(F.lit("no clean invoice lines: no snapshot date")).cast("timestamp_ntz"))
-        .otherwise(F.col("latest_purchase") + ONE_DAY)
+        .otherwise(F.col("latest_purchase") + one_day())
         .alias("snapshot"),
     )
 
