@@ -96,12 +96,29 @@ def lloyd_until_stable(points: DataFrame, centres: Centres, max_iter: int = 50,
     return current
 
 
+def cached_points(points: DataFrame, rows_per_partition: int = FIT_ROWS_PER_PARTITION) -> DataFrame:
+    """Cache points for iterative passes, in partitions sized to the data.
+
+    Each pass is one job; a handful of right-sized partitions keeps per-task
+    overhead low on small inputs and bounds task memory on large ones.
+    """
+    cached = points.persist()
+    n = cached.count()
+    parts = max(1, math.ceil(n / rows_per_partition))
+    if cached.rdd.getNumPartitions() == parts:
+        return cached
+    resized = cached.repartition(parts).persist()
+    resized.count()
+    cached.unpersist()
+    return resized
+
+
 def fixed_start_kmeans(points: DataFrame, start: Centres, iterations: int = 3) -> tuple[DataFrame, Centres]:
     """Deterministic k-means from given centres: ``iterations`` updates, then a final assignment.
 
     Returns the points with ``cluster``, ``distance`` and their centre ``c_*`` columns, and the final centres.
     """
-    cached = points.persist()
+    cached = cached_points(points)
     final = lloyd_updates(cached, start, iterations)
     return with_centres(assign(cached, final), final), final
 
@@ -149,7 +166,7 @@ def fit_kmeans(points: DataFrame, settings: ClusteringSettings = ClusteringSetti
     Frequency, Recency.  Returns the points with ``cluster``, ``distance``, ``c_*`` and the centres.
     """
     k = k or settings.k
-    cached = points.persist()
+    cached = cached_points(points)
     n = cached.count()
     vectors = fit_vectors(cached, n)
     seeds = [settings.seed + i for i in range(settings.restarts)]
@@ -164,7 +181,7 @@ def fit_kmeans(points: DataFrame, settings: ClusteringSettings = ClusteringSetti
 def elbow(points: DataFrame, settings: ClusteringSettings = ClusteringSettings()) -> DataFrame:
     """Least inertia over the seeded restarts for each k of ``settings.elbow_k``."""
     spark = points.sparkSession
-    cached = points.persist()
+    cached = cached_points(points)
     n = cached.count()
     vectors = fit_vectors(cached, n)
     seeds = [settings.seed + i for i in range(settings.restarts)]

@@ -1,9 +1,9 @@
 """Full-covariance Gaussian mixture fitted by expectation maximisation on DataFrames.
 
-Each EM iteration is one pass over the points: the E-step is a column
-expression per component (log-density from the current parameters, which are
-model-sized literals), and the sufficient statistics of the M-step (responsibility
-sums, first and second moments) are one aggregate returning a single row.  The
+Each EM iteration is one pass over the points: inside every task numpy
+evaluates the E-step (log-densities from the current, model-sized parameters)
+and reduces its partition to the M-step's sufficient statistics
+(responsibility sums, first and second moments), one row per partition.  The
 fit starts from a k-means solution, adds a small ridge to every covariance
 diagonal and stops when the mean log-likelihood per point gains less than ``tol``.
 """
@@ -14,11 +14,15 @@ import math
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from segmentkit.functions.shipping import ship_with_tasks
 from segmentkit.settings import Z_FEATURES, ClusteringSettings
 
+ship_with_tasks(__name__)
+
 _LOG_2PI = math.log(2 * math.pi)
 
 
@@ -63,27 +67,75 @@ def most_probable(mix: Mixture, z_cols: tuple[str, ...] = Z_FEATURES) -> Column:
     return (-best.getField("neg_id")).cast("int")
 
 
-def _statistics(points: DataFrame, mix: Mixture, z_cols: tuple[str, ...]):
-    """One pass: mean log-likelihood and per-component responsibility moments."""
+def _partition_statistics(mix: "Mixture", z_cols: tuple[str, ...]):
+    """Per-partition E-step and sufficient statistics in numpy (one output row per partition)."""
+    weights = np.array(mix.weights)
+    means = np.array(mix.means)
+    precisions = np.array([np.linalg.inv(np.array(c)) for c in mix.covariances])
+    logdets = np.array([np.linalg.slogdet(np.array(c))[1] for c in mix.covariances])
+    k, dim = len(weights), len(z_cols)
+    cols = list(z_cols)
+
+    def stats(batches):
+        ll = 0.0
+        n = 0
+        resp_sum = np.zeros(k)
+        first = np.zeros((k, dim))
+        second = np.zeros((k, dim, dim))
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            z = pdf[cols].to_numpy(float)
+            logp = np.empty((len(z), k))
+            for c in range(k):
+                d = z - means[c]
+                quad = np.einsum("ij,jk,ik->i", d, precisions[c], d)
+                logp[:, c] = np.log(weights[c]) - 0.5 * (dim * _LOG_2PI + logdets[c]) - 0.5 * quad
+            top = logp.max(axis=1, keepdims=True)
+            lse = top[:, 0] + np.log(np.exp(logp - top).sum(axis=1))
+            r = np.exp(logp - lse[:, None])
+            ll += float(lse.sum())
+            n += len(z)
+            resp_sum += r.sum(axis=0)
+            first += r.T @ z
+            second += np.einsum("ic,ij,ik->cjk", r, z, z)
+        yield pd.DataFrame(
+            {
+                "n": [n],
+                "ll": [ll],
+                "resp": [resp_sum.tolist()],
+                "first": [first.ravel().tolist()],
+                "second": [second.ravel().tolist()],
+            }
+        )
+
+    return stats
+
+
+_STATS_SCHEMA = "n bigint, ll double, resp array<double>, first array<double>, second array<double>"
+
+
+def _statistics(points: DataFrame, mix: Mixture, z_cols: tuple[str, ...]) -> dict:
+    """One pass: mean log-likelihood and per-component responsibility moments.
+
+    Each partition returns one row of partial sums; only those rows (one per
+    partition) reach the Spark driver, where they are added up.
+    """
     k, dim = mix.k, len(z_cols)
-    lp_names = [f"_lp{c}" for c in range(k)]
-    with_lp = points.select(*[F.col(z) for z in z_cols], *[_log_density(mix, c, z_cols, True).alias(lp_names[c]) for c in range(k)])
-    top = F.greatest(*[F.col(n) for n in lp_names]) if k > 1 else F.col(lp_names[0])
-    total = None
-    for n in lp_names:
-        term = F.exp(F.col(n) - F.col("_top"))
-        total = term if total is None else total + term
-    with_lse = with_lp.withColumn("_top", top).withColumn("_lse", F.col("_top") + F.log(total))
-    resp = with_lse.select(*[F.col(z) for z in z_cols], "_lse", *[F.exp(F.col(n) - F.col("_lse")).alias(f"_r{c}") for c, n in enumerate(lp_names)])
-    aggs = [F.avg("_lse").alias("ll"), F.count(F.lit(1)).alias("n")]
+    rows = points.select(*z_cols).mapInPandas(_partition_statistics(mix, z_cols), _STATS_SCHEMA).collect()
+    n = sum(r["n"] for r in rows)
+    ll = sum(r["ll"] for r in rows)
+    resp = np.sum([np.array(r["resp"]) for r in rows if r["n"]], axis=0) if n else np.zeros(k)
+    first = np.sum([np.array(r["first"]).reshape(k, dim) for r in rows if r["n"]], axis=0) if n else np.zeros((k, dim))
+    second = np.sum([np.array(r["second"]).reshape(k, dim, dim) for r in rows if r["n"]], axis=0) if n else np.zeros((k, dim, dim))
+    out = {"n": n, "ll": ll / n if n else float("nan")}
     for c in range(k):
-        r = F.col(f"_r{c}")
-        aggs.append(F.sum(r).alias(f"s{c}"))
+        out[f"s{c}"] = float(resp[c])
         for i in range(dim):
-            aggs.append(F.sum(r * F.col(z_cols[i])).alias(f"m{c}_{i}"))
+            out[f"m{c}_{i}"] = float(first[c, i])
             for j in range(i, dim):
-                aggs.append(F.sum(r * F.col(z_cols[i]) * F.col(z_cols[j])).alias(f"q{c}_{i}_{j}"))
-    return resp.agg(*aggs).first()
+                out[f"q{c}_{i}_{j}"] = float(second[c, i, j])
+    return out
 
 
 def _m_step(stats, k: int, dim: int, reg: float) -> Mixture:
@@ -142,10 +194,10 @@ def fit_mixture(points: DataFrame, start: dict[int, tuple[float, ...]], settings
 
     Returns (mixture, iterations, mean log-likelihood of the last E-step).
     """
-    from segmentkit.operators.kmeans import nearest_centre
+    from segmentkit.operators.kmeans import cached_points, nearest_centre
 
     k, dim = len(start), len(z_cols)
-    cached = points.persist()
+    cached = cached_points(points)
     labelled = cached.withColumn("cluster", nearest_centre(start, z_cols).getField("cluster"))
     mix = mixture_from_labels(labelled, "cluster", k, settings.gmm_reg_covar, z_cols)
     previous = -math.inf

@@ -105,8 +105,10 @@ def rank_globally(
     )
     schema = StructType(ordered.schema.fields + [StructField("_lpos", LongType()), StructField("_lstart", LongType())])
     local = ordered.mapInPandas(_local_numbering(tie_cols), schema)
-    if parts > 1:
-        local = cut_lineage(local)
+    # Statistics and final rows must see the same partitions: with sampled
+    # range boundaries (several partitions) that needs a reliable checkpoint;
+    # a single partition is deterministic and only needs to stay in memory.
+    local = cut_lineage(local) if parts > 1 else local.persist()
 
     first_key = F.struct(*[F.col(c) for c in tie_cols])
     stats = (

@@ -78,6 +78,7 @@ def score_rfm(rfm: DataFrame, allow_ties: bool = False) -> DataFrame:
     Fails when there are fewer than 2 customers or when Recency or Monetary
     quintile edges coincide; ``allow_ties`` lets tied groups share their bin instead.
     """
+    rfm = rfm.persist()
     n = rfm.count()
     scored = recency_score(rfm, n, allow_ties)
     scored = frequency_score(scored, n)
@@ -101,6 +102,7 @@ def quintile_edge_report(rfm: DataFrame) -> DataFrame:
     Returns rows even when edges coincide; this is the check ``score_rfm`` applies.
     """
     spark = rfm.sparkSession
+    rfm = rfm.persist()
     n = rfm.count()
     rows = []
     for feature, order, ties, value in (

@@ -86,7 +86,7 @@ def _finish(sums: DataFrame, k_max: int, label_count: int, n_col_name: str = "n"
     others = [F.when((F.col("own") != c) & (F.col(f"c{c}") > 0), F.col(f"s{c}") / F.col(f"c{c}")) for c in range(k_max)]
     b = F.least(*others) if len(others) > 1 else others[0]
     scored = per_anchor.select(
-        "CustomerID", (own_sum / (own_cnt - 1)).alias("a"), b.alias("b"), own_cnt.alias("own_cnt")
+        "CustomerID", F.when(own_cnt > 1, own_sum / (own_cnt - 1)).alias("a"), b.alias("b"), own_cnt.alias("own_cnt")
     ).select(
         F.when((F.col("own_cnt") <= 1) | (F.greatest("a", "b") == 0), F.lit(0.0))
         .otherwise((F.col("b") - F.col("a")) / F.greatest("a", "b"))
