@@ -8,6 +8,8 @@ under the store (see ``segmentkit.store``), in a folder per data folder.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from segmentkit.functions.grading import ARI_ADVICE
@@ -16,7 +18,7 @@ from segmentkit.operators import history as hist
 from segmentkit.operators import rfm as rfm_ops
 from segmentkit.operators import scoring
 from segmentkit.operators import transactions as tx
-from segmentkit.plans import monitoring, training
+from segmentkit.plans import backfill, monitoring, training
 from segmentkit.settings import CENTRE_COLUMNS, FEATURES, Z_FEATURES, ClusteringSettings
 from segmentkit.sources import csv_export, models, reports
 from segmentkit.sources.snapshots import write_snapshot
@@ -468,6 +470,21 @@ def baseline_bootstrap_job(spark: SparkSession, data_dir: str, run_period: str =
     return baseline.summary(spark)
 
 
+def weekly_monitoring_backfill_job(spark: SparkSession, data_dir: str, last_week: str = DEFAULT_MONITOR_PERIOD) -> DataFrame:
+    """Replay weekly monitoring for every Monday after the baseline period, building the history."""
+    period = baseline_period(spark, data_dir)
+    first = (dt.date.fromisoformat(period) + dt.timedelta(days=1)).isoformat()
+    return backfill.replay_weekly_monitoring(
+        _clean(spark, data_dir),
+        _baseline_segments(spark, data_dir),
+        baseline_centres(spark, data_dir),
+        history(spark, data_dir),
+        first,
+        last_week,
+        root=dataset_store(spark, data_dir) + "/weekly_backfill",
+    )
+
+
 def recluster_snapshot_job(spark: SparkSession, data_dir: str, run_period: str = DEFAULT_MONITOR_PERIOD) -> DataFrame:
     """Score and recluster the current snapshot afresh; labelled rows and centres are stored."""
     root = dataset_store(spark, data_dir) + "/monitoring"

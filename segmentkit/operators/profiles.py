@@ -27,19 +27,19 @@ def align_profiles(baseline: DataFrame, current: DataFrame) -> DataFrame:
     return b.join(c, "cluster", "inner")
 
 
-def profile_drift(aligned: DataFrame) -> DataFrame:
+def profile_drift(aligned: DataFrame, keys: tuple[str, ...] = ("cluster",)) -> DataFrame:
     """Signed relative change per feature: (current - baseline) / (|baseline| + 1e-9), 4 decimals."""
     cols = []
     for f in FEATURES:
         b, c = F.col(f"baseline_{f.lower()}"), F.col(f"current_{f.lower()}")
         cols.append(round_half_even((c - b) / (F.abs(b) + F.lit(1e-9)), 4).alias(f"{f}_pct_change"))
-    return aligned.select("cluster", *cols)
+    return aligned.select(*keys, *cols)
 
 
-def profile_drift_flags(drift: DataFrame, t: Thresholds = Thresholds()) -> DataFrame:
+def profile_drift_flags(drift: DataFrame, t: Thresholds = Thresholds(), keys: tuple[str, ...] = ("cluster",)) -> DataFrame:
     """Largest absolute drift per cluster and its grade."""
     top = round_half_even(F.greatest(*[F.abs(F.col(f"{f}_pct_change")) for f in FEATURES]), 4)
-    return drift.select("cluster", top.alias("max_drift")).withColumn("status", drift_grade(F.col("max_drift"), t))
+    return drift.select(*keys, top.alias("max_drift")).withColumn("status", drift_grade(F.col("max_drift"), t))
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:

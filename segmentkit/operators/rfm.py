@@ -91,47 +91,39 @@ def rfm_diagnostics(scored: DataFrame, approximate_medians: bool = False, accura
     return scored.agg(*stats)
 
 
-def month_starts(first: date, last: date) -> list[str]:
-    out, y, m = [], first.year, first.month
-    while (y, m) <= (last.year, last.month):
-        out.append(f"{y:04d}-{m:02d}-01")
-        y, m = (y + 1, 1) if m == 12 else (y, m + 1)
-    return out
-
-
-def monthly_rfm_backfill(clean: DataFrame, first_period: str | None = None, last_period: str | None = None) -> DataFrame:
-    """RFM as it stood at the start of every month (snapshot = that midnight).
-
-    Lines are reduced once to one row per customer and month; a running total
-    per customer (at most one row per month, so never a hot group) gives the
-    state after each active month, and each state is fanned out to the periods
-    it holds for, up to the customer's next active month.  Periods default to
-    every month start after the first clean purchase up to the last one's month.
+def rfm_as_of_period_starts(clean: DataFrame, unit: str = "month", first_period: str | None = None, last_period: str | None = None) -> DataFrame:
+    """RFM as it stood at the start of every period (``unit`` is "month" or "week"; snapshot = that midnight).
+
+    Lines are reduced once to one row per customer and period; a running total
+    per customer (one row per active period, so never a hot group) gives the
+    state after each active period, and each state is fanned out to the
+    period starts it holds for, up to the customer's next active period.
+    Periods default to every period start after the first clean purchase's
+    period up to the last one's period.
     """
-    month = F.trunc(F.col("InvoiceDate"), "month")
-    monthly = clean.groupBy("CustomerID", month.alias("month")).agg(
+    step = F.expr(f"INTERVAL 1 {unit.upper()}")
+    bucket = F.to_date(F.date_trunc(unit, F.col("InvoiceDate")))
+    per_period = clean.groupBy("CustomerID", bucket.alias("bucket")).agg(
         F.max("InvoiceDate").alias("last_purchase"),
         F.count_distinct("InvoiceNo").alias("invoices"),
         F.coalesce(F.sum(exact_line_value(F.col("Quantity"), F.col("UnitPrice"))), F.lit(0).cast("decimal(38,4)")).alias("money"),
     )
-    bounds = clean.agg(F.add_months(F.min(month), 1).alias("lo"), F.max(month).alias("hi"))
-    lo = F.to_date(F.lit(first_period)) if first_period else bounds.select("lo").scalar()
+    bounds = clean.agg(F.min(bucket).alias("lo"), F.max(bucket).alias("hi"))
+    lo = F.to_date(F.lit(first_period)) if first_period else bounds.select(F.col("lo") + step).scalar()
     hi = F.to_date(F.lit(last_period)) if last_period else bounds.select("hi").scalar()
-    by_customer = Window.partitionBy("CustomerID").orderBy("month")
+    by_customer = Window.partitionBy("CustomerID").orderBy("bucket")
     running = by_customer.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    state = monthly.select(
+    state = per_period.select(
         "CustomerID",
-        "month",
+        "bucket",
         F.max("last_purchase").over(running).alias("last_purchase"),
         F.sum("invoices").over(running).alias("Frequency"),
         F.sum("money").over(running).alias("money"),
-        F.lead("month").over(by_customer).alias("next_month"),
-    )
-    valid_from = F.greatest(F.add_months(F.col("month"), 1), lo)
-    valid_to = F.least(F.coalesce(F.col("next_month"), hi), hi)
-    periods = state.where(valid_from <= valid_to).withColumn(
-        "period", F.explode(F.sequence(valid_from, valid_to, F.expr("INTERVAL 1 MONTH")))
+        F.lead("bucket").over(by_customer).alias("next_bucket"),
     )
+    valid_from = F.greatest(F.col("bucket") + step, lo)
+    valid_to = F.least(F.coalesce(F.col("next_bucket"), hi), hi)
+    periods = state.where(valid_from <= valid_to).withColumn("period", F.explode(F.sequence(valid_from, valid_to, step)))
     period_ts = F.col("period").cast("timestamp_ntz")
     return periods.select(
         F.date_format("period", "yyyy-MM-dd").alias("run_period"),
@@ -142,6 +134,11 @@ def monthly_rfm_backfill(clean: DataFrame, first_period: str | None = None, last
     )
 
 
+def monthly_rfm_backfill(clean: DataFrame, first_period: str | None = None, last_period: str | None = None) -> DataFrame:
+    """RFM as it stood at 00:00 on the first day of every month, for backfilling monthly training."""
+    return rfm_as_of_period_starts(clean, "month", first_period, last_period)
+
+
 # Reference SQL (DuckDB): the RFM table over the raw table.
 RFM_SQL = f"""
 WITH clean AS ({CLEAN_LINES_SQL}),

@@ -68,3 +68,30 @@ def test_incomplete_baseline_is_bootstrapped_from_current_data(spark, data_root,
     summary = baseline.summary(spark).first()
     assert summary["customers"] == rows.count() and summary["clusters"] == 4
     assert read_period(spark, f"{scratch}/models/model_centroids", "2024-07-08").count() == 4
+
+
+def test_weekly_replay_matches_a_single_week_recomputed(spark, data_root, scratch):
+    from segmentkit.operators import agreement, centroids
+    from segmentkit.operators.rfm import compute_rfm
+    from segmentkit.operators.transactions import clean_transactions
+    from segmentkit.plans import backfill
+
+    data = str(data_root / "sf0.001")
+    clean = clean_transactions(raw_lines(spark, data))
+    base = jobs.baseline_centres(spark, data)
+    segments = read_table(spark, data, "segment_baseline")
+    weeks = backfill.replay_weekly_monitoring(clean, segments, base, jobs.history(spark, data), "2024-03-04", "2024-03-18", root=scratch)
+    got = {r["run_period"]: r for r in weeks.collect()}
+    assert sorted(got) == ["2024-03-04", "2024-03-11", "2024-03-18"]
+
+    week = "2024-03-11"
+    before = clean.where(F.col("InvoiceDate") < F.lit(week).cast("timestamp_ntz"))
+    rfm = compute_rfm(before, F.lit(week).cast("timestamp_ntz"))
+    points = features.standardize(rfm, keep=("CustomerID", "Recency", "Frequency", "Monetary"))
+    labelled, centres = kmeans.fixed_start_kmeans(points, base)
+    ari = agreement.adjusted_rand_index(agreement.align_customers(segments, labelled)).first()["ari"]
+    assert got[week]["ari"] == ari
+    assert got[week]["customers"] == rfm.count()
+    assert got[week]["centroid_shift_mean"] == centroids.shift_summary(base, centres)["centroid_shift_mean"]
+    stored = read_period(spark, f"{scratch}/history", week).collect()
+    assert len(stored) == 1 and stored[0]["ari"] == ari
