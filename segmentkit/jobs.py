@@ -33,7 +33,8 @@ def _clean(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _rfm(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rfm_ops.compute_rfm(_clean(spark, data_dir))
+    """The RFM table, cached: every later step of a job reads customers, not lines."""
+    return rfm_ops.compute_rfm(_clean(spark, data_dir)).persist()
 
 
 def drop_anonymous_job(spark: SparkSession, data_dir: str) -> DataFrame:

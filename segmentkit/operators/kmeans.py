@@ -10,7 +10,6 @@ aggregation, so only k rows come back.
 from __future__ import annotations
 
 import math
-from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -134,65 +133,56 @@ def inertia(points: DataFrame, centres: Centres) -> float:
     return float(points.select(nearest_centre(centres).getField("d2").alias("d2")).agg(F.sum("d2")).first()[0] or 0.0)
 
 
-def fit_vectors(points: DataFrame, n: int) -> DataFrame:
-    """Points as MLlib vectors, in a fixed partitioning and order, cached for the fits."""
-    from pyspark.ml.feature import VectorAssembler
-
+def fit_points(points: DataFrame, n: int) -> DataFrame:
+    """Points in a fixed hash partitioning sorted by id, cached, so seeded fits are repeatable."""
     parts = max(1, math.ceil(n / FIT_ROWS_PER_PARTITION))
-    ordered = points.repartition(parts, "CustomerID").sortWithinPartitions("CustomerID")
-    vectors = VectorAssembler(inputCols=list(Z_FEATURES), outputCol="features").transform(ordered).select("CustomerID", "features")
-    return vectors.persist()
-
-
-def _seeded_fits(vectors: DataFrame, jobs: list[tuple[int, int]], settings: ClusteringSettings) -> list[tuple[int, int, float, list[tuple[float, ...]]]]:
-    from pyspark.ml.clustering import KMeans
+    ordered = points.select("CustomerID", *Z_FEATURES).repartition(parts, "CustomerID").sortWithinPartitions("CustomerID")
+    return ordered.persist()
 
-    def run(job):
-        k, seed = job
-        model = KMeans(k=k, seed=seed, maxIter=settings.max_iter, tol=settings.tol, featuresCol="features").fit(vectors)
-        return k, seed, float(model.summary.trainingCost), [tuple(float(x) for x in c) for c in model.clusterCenters()]
 
-    # Independent fits are submitted concurrently; each is a distributed job.
-    with ThreadPoolExecutor(max_workers=min(8, len(jobs))) as pool:
-        return list(pool.map(run, jobs))
+def _best_by_k(fits) -> dict[int, tuple]:
+    best: dict[int, tuple] = {}
+    for k, seed, cost, centres in fits:
+        if k not in best or (cost, seed) < (best[k][2], best[k][1]):
+            best[k] = (k, seed, cost, centres)
+    return best
 
 
 def fit_kmeans(points: DataFrame, settings: ClusteringSettings = ClusteringSettings(), k: int | None = None) -> tuple[DataFrame, Centres]:
     """Seeded k-means with restarts: the least-inertia run, refined and renumbered.
 
-    Runs ``settings.restarts`` fits (seeds ``seed`` .. ``seed + restarts - 1``),
-    keeps the lowest inertia, finishes with Lloyd updates until centres equal
-    their members' means, and numbers clusters by ascending centre Monetary,
-    Frequency, Recency.  Returns the points with ``cluster``, ``distance``, ``c_*`` and the centres.
+    Runs ``settings.restarts`` k-means++ fits (seeds ``seed`` .. ``seed +
+    restarts - 1``) together, keeps the lowest inertia, finishes with Lloyd
+    updates until centres equal their members' means, and numbers clusters by
+    ascending centre Monetary, Frequency, Recency.  Returns the points with
+    ``cluster``, ``distance``, ``c_*`` and the centres.
     """
+    from segmentkit.operators.kmeans_batch import fit_many, refine_until_stable
+
     k = k or settings.k
     cached = cached_points(points)
     n = cached.count()
-    vectors = fit_vectors(cached, n)
-    seeds = [settings.seed + i for i in range(settings.restarts)]
-    fits = _seeded_fits(vectors, [(k, s) for s in seeds], settings)
-    vectors.unpersist()
-    best = min(fits, key=lambda r: (r[2], r[1]))
-    centres = lloyd_until_stable(cached, renumber(best[3]))
-    centres = renumber([centres[i] for i in sorted(centres)])
+    fixed = fit_points(cached, n)
+    specs = [(k, settings.seed + i) for i in range(settings.restarts)]
+    best = _best_by_k(fit_many(fixed, specs, settings.max_iter, settings.tol))[k]
+    refined = refine_until_stable(fixed, best[3])
+    fixed.unpersist()
+    centres = renumber([tuple(float(x) for x in c) for c in refined])
     return with_centres(assign(cached, centres), centres), centres
 
 
 def elbow(points: DataFrame, settings: ClusteringSettings = ClusteringSettings()) -> DataFrame:
-    """Least inertia over the seeded restarts for each k of ``settings.elbow_k``."""
+    """Least inertia over the seeded restarts for each k of ``settings.elbow_k`` (all fits run together)."""
+    from segmentkit.operators.kmeans_batch import fit_many
+
     spark = points.sparkSession
     cached = cached_points(points)
     n = cached.count()
-    vectors = fit_vectors(cached, n)
-    seeds = [settings.seed + i for i in range(settings.restarts)]
-    fits = _seeded_fits(vectors, [(k, s) for k in settings.elbow_k for s in seeds], settings)
-    vectors.unpersist()
-    rows = []
-    for k in settings.elbow_k:
-        best = min((f for f in fits if f[0] == k), key=lambda r: (r[2], r[1]))
-        centres = {i: c for i, c in enumerate(best[3])}
-        rows.append((k, inertia(cached, centres)))
-    return spark.createDataFrame(rows, "k int, inertia double")
+    fixed = fit_points(cached, n)
+    specs = [(k, settings.seed + i) for k in settings.elbow_k for i in range(settings.restarts)]
+    best = _best_by_k(fit_many(fixed, specs, settings.max_iter, settings.tol))
+    fixed.unpersist()
+    return spark.createDataFrame([(k, float(best[k][2])) for k in settings.elbow_k], "k int, inertia double")
 
 
 def centres_from_rows(rows, period: str | None = None, dim: int = 3) -> Centres:

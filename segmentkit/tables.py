@@ -38,6 +38,19 @@ def read_in_file_order(spark: SparkSession, data_dir: str, name: str) -> DataFra
     return df.withColumn(FILE_ORDER, F.struct(F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("row")))
 
 
+def spread_small_scan(df: DataFrame) -> DataFrame:
+    """Give a scan of few splits (such as one row group) at least the cluster's parallelism.
+
+    Per-line work (id and time parsing) then runs on every core.  Large inputs
+    already arrive in many splits and pass through untouched, so this never
+    adds a shuffle of a big table.
+    """
+    parallelism = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= parallelism:
+        return df
+    return df.repartition(parallelism)
+
+
 def raw_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw invoice lines with the declared column types."""
-    return read_table(spark, data_dir, "retail_lines").select(*RAW_COLUMNS)
+    return spread_small_scan(read_table(spark, data_dir, "retail_lines").select(*RAW_COLUMNS))
