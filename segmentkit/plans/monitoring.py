@@ -21,7 +21,7 @@ from segmentkit.operators.rfm import compute_rfm
 from segmentkit.operators.scoring import score_rfm
 from segmentkit.operators.transactions import clean_transactions
 from segmentkit.plans.training import METRICS_PARTITIONS, centroid_rows
-from segmentkit.settings import CENTRE_COLUMNS, Z_FEATURES, ClusteringSettings
+from segmentkit.settings import CENTRE_COLUMNS, FEATURES, Z_FEATURES, ClusteringSettings
 from segmentkit.sources.models import store_models
 from segmentkit.sources.reports import save_report
 from segmentkit.sources.snapshots import write_snapshot
@@ -138,13 +138,33 @@ def signals(spark: SparkSession, run_period: str, baseline: Baseline, labelled:
     return report.StabilityReport(run_period, ari, shift, sil, flags), drift
 
 
+def stored_scaler(scalers_table: DataFrame, period: str) -> features.Scaler | None:
+    """The scaler stored for a training period (one row per feature), or None."""
+    rows = scalers_table.where(F.col("run_period") == period).select("feature", "position", "mean", "scale").distinct().collect()
+    by_feature = {r["feature"]: r for r in rows}
+    if set(by_feature) != set(FEATURES):
+        return None
+    return features.Scaler(FEATURES, tuple(float(by_feature[f]["mean"]) for f in FEATURES), tuple(float(by_feature[f]["scale"]) for f in FEATURES))
+
+
 def monitor_stability(lines: DataFrame, baseline_segments: DataFrame, centroids_table: DataFrame, scalers_table: DataFrame,
                       history_seed: DataFrame | None, root: str, run_period: str,
-                      settings: ClusteringSettings = ClusteringSettings(), silhouette_anchors: int | None = None) -> MonitoringRun:
-    """Run weekly monitoring for ``run_period`` and record its state under ``root``."""
+                      settings: ClusteringSettings = ClusteringSettings(), silhouette_anchors: int | None = None,
+                      reuse_baseline_scaler: bool = False) -> MonitoringRun:
+    """Run weekly monitoring for ``run_period`` and record its state under ``root``.
+
+    By default the current snapshot is standardised with its own statistics,
+    so centres of the two runs live in different z-spaces (a uniform change in
+    spend is invisible to the shift).  ``reuse_baseline_scaler`` standardises
+    with the stored baseline scaler instead, when one is stored.
+    ``silhouette_anchors`` switches the silhouette to the linear anchored estimate.
+    """
     spark = lines.sparkSession
     scored = score_rfm(compute_rfm(clean_transactions(lines))).persist()
     scaler = features.fit_scaler(scored)
+    if reuse_baseline_scaler:
+        period = stored_baseline_complete(baseline_segments, centroids_table, scalers_table)
+        scaler = (stored_scaler(scalers_table, period) if period else None) or scaler
     points = features.apply_scaler(scored, scaler, keep=tuple(scored.columns)).persist()
     labelled, centres = kmeans.fit_kmeans(points, settings)
     labelled = write_snapshot(labelled, root, "current_labels", run_period).persist()
