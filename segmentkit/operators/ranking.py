@@ -188,3 +188,17 @@ def quintile_edges(ranked: Ranked, value_col: str) -> tuple[list[float], bool, b
     consecutive_equal = any(edges[j] == edges[j + 1] for j in range(5))
     covers_fifth = n < 2 or any(values[spots[j][0]] == values[spots[j + 1][1]] for j in range(5))
     return edges, consecutive_equal, covers_fifth
+
+
+def exact_median(df: DataFrame, value_col: str, key_col: str = "CustomerID", n: int | None = None) -> float | None:
+    """Exact median of a column: the middle value, or the mean of the two middle values.
+
+    Uses the distributed global order, so no task holds more than one range
+    partition of values.
+    """
+    ranked = rank_globally(df.select(key_col, value_col), [value_col, key_col], n=n)
+    if ranked.n == 0:
+        return None
+    lo, hi = (ranked.n - 1) // 2, ranked.n // 2
+    values = values_at_positions(ranked, value_col, {lo, hi})
+    return (float(values[lo]) + float(values[hi])) / 2.0

@@ -71,24 +71,43 @@ def compute_rfm(clean: DataFrame, snapshot: Column | None = None) -> DataFrame:
 
 
 def rfm_diagnostics(scored: DataFrame, approximate_medians: bool = False, accuracy: int = 10000) -> DataFrame:
-    """One row of descriptive statistics of the (scored) RFM table, rounded at 2 decimals.
+    """One row of descriptive statistics of the (scored) RFM table, rounded half to even at 2 decimals.
 
-    Exact medians use ``median`` (one buffer per task of distinct values, fine for
-    bounded customer counts); ``approximate_medians`` switches to
-    ``percentile_approx`` with rank error about 1/``accuracy`` for very large counts.
+    Counts and means come from one aggregate.  Exact medians come from the
+    distributed global order of each feature (see ``ranking.exact_median``);
+    ``approximate_medians`` uses ``percentile_approx`` instead (rank error about
+    1/``accuracy``, bounded memory) and leaves out the score mean.
     """
+    from segmentkit.operators.ranking import exact_median
+
     stats = [F.count(F.lit(1)).alias("rfm_customers")]
     for feature in ("Recency", "Frequency", "Monetary"):
-        name = feature.lower()
-        stats.append(round_half_even(F.avg(feature), 2).alias(f"{name}_mean"))
+        stats.append(round_half_even(F.avg(feature), 2).alias(f"{feature.lower()}_mean"))
         if approximate_medians:
             med = F.percentile_approx(F.col(feature).cast("double"), 0.5, accuracy)
-        else:
-            med = F.median(F.col(feature))
-        stats.append(round_half_even(med, 2).alias(f"{name}_median"))
+            stats.append(round_half_even(med, 2).alias(f"{feature.lower()}_median"))
     if not approximate_medians:
         stats.append(round_half_even(F.avg("RFM_Score"), 2).alias("rfm_score_mean"))
-    return scored.agg(*stats)
+    row = scored.agg(*stats)
+    if approximate_medians:
+        return row.select(
+            "rfm_customers", *[c for f in ("recency", "frequency", "monetary") for c in (f"{f}_mean", f"{f}_median")]
+        )
+    cached = scored.persist()
+    n = cached.count()
+    medians = {f: exact_median(cached, f, n=n) for f in ("Recency", "Frequency", "Monetary")}
+    return row.select(
+        "rfm_customers",
+        *[
+            c
+            for f in ("Recency", "Frequency", "Monetary")
+            for c in (
+                F.col(f"{f.lower()}_mean"),
+                round_half_even(F.lit(medians[f]).cast("double"), 2).alias(f"{f.lower()}_median"),
+            )
+        ],
+        "rfm_score_mean",
+    )
 
 
 def rfm_as_of_period_starts(clean: DataFrame, unit: str = "month", first_period: str | None = None, last_period: str | None = None) -> DataFrame:
@@ -174,3 +193,11 @@ SELECT strftime(period, '%Y-%m-%d') AS run_period, CustomerID,
 FROM periods JOIN clean ON clean.InvoiceDate < periods.period
 GROUP BY period, CustomerID
 """
+RFM_DIAGNOSTICS_SQL_TEMPLATE = """
+SELECT count(*) AS rfm_customers,
+       round_even(avg(Recency) * 100, 0) / 100 AS recency_mean, round_even(median(Recency) * 100, 0) / 100 AS recency_median,
+       round_even(avg(Frequency) * 100, 0) / 100 AS frequency_mean, round_even(median(Frequency) * 100, 0) / 100 AS frequency_median,
+       round_even(avg(Monetary) * 100, 0) / 100 AS monetary_mean, round_even(median(Monetary) * 100, 0) / 100 AS monetary_median,
+       round_even(avg(RFM_Score) * 100, 0) / 100 AS rfm_score_mean
+FROM ({scored})
+"""

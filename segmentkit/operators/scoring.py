@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from segmentkit.functions.quantiles import quintile_bin
 from segmentkit.operators.ranking import GROUP_START, POS, Ranked, quintile_edges, rank_globally
-from segmentkit.operators.rfm import RFM_SQL
+from segmentkit.operators.rfm import RFM_DIAGNOSTICS_SQL_TEMPLATE, RFM_SQL
 
 
 class DuplicateQuintileEdges(ValueError):
@@ -183,3 +183,4 @@ SELECT CustomerID, CAST(R_Score + F_Score + M_Score AS INTEGER) AS total,
        coalesce(R_Score + F_Score + M_Score = RFM_Score, false) AS matches
 FROM segment_baseline
 """
+RFM_DIAGNOSTICS_SQL = RFM_DIAGNOSTICS_SQL_TEMPLATE.format(scored=RFM_SCORES_SQL)

@@ -24,6 +24,7 @@ CASES = {
     "frequency_rank": (jobs.frequency_rank_job, scoring.FREQUENCY_RANK_SQL),
     "rfm_scores": (jobs.rfm_scores_job, scoring.RFM_SCORES_SQL),
     "rfm_segment_summary": (jobs.rfm_segment_summary_job, scoring.RFM_SEGMENT_SUMMARY_SQL),
+    "rfm_diagnostics": (jobs.rfm_diagnostics_job, scoring.RFM_DIAGNOSTICS_SQL),
     "rfm_segment_code": (jobs.rfm_segment_code_job, scoring.RFM_SEGMENT_CODE_SQL),
     "rfm_total_score": (jobs.rfm_total_score_job, scoring.RFM_TOTAL_SCORE_SQL),
     "standardize": (jobs.standardize_job, features.STANDARDIZE_SQL),
@@ -59,3 +60,19 @@ def test_matches_reference_sql_on_odd_rows(spark, data_root, name):
     job, sql = CASES[name]
     data = str(data_root / "odd")
     assert rows_of(job(spark, data).collect()) == rows_of(duck(data).sql(sql).fetchall())
+
+
+def test_approximate_medians_are_within_one_percent_of_rank(spark, data_root):
+    import numpy as np
+
+    data = str(data_root / "sf0.01")
+    row = jobs.approx_rfm_diagnostics_job(spark, data).first()
+    exact = jobs.rfm_job(spark, data).toPandas()
+    n = len(exact)
+    assert row["rfm_customers"] == n
+    for f in ("Recency", "Frequency", "Monetary"):
+        values = np.sort(exact[f].to_numpy(float))
+        assert row[f"{f.lower()}_mean"] == float(np.rint(values.mean() * 100) / 100)
+        lo = np.searchsorted(values, row[f"{f.lower()}_median"] - 0.005, "left")
+        hi = np.searchsorted(values, row[f"{f.lower()}_median"] + 0.005, "right") - 1
+        assert lo <= n / 2 + 0.01 * n and hi >= n / 2 - 0.01 * n - 1
