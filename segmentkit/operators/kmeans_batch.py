@@ -88,17 +88,20 @@ def _lloyd_pass(models: dict[int, np.ndarray], zc: list[str]):
     return reduce
 
 
+# Up to this many per-task rows are added up on the Spark driver directly;
+# beyond it an aggregate adds them up first, so at most models x k rows arrive.
+DIRECT_SUM_ROWS = 200_000
+
+
 def _sums(points: DataFrame, models: dict[int, np.ndarray], zc: list[str]) -> dict[int, np.ndarray]:
-    rows = (
-        points.select(*zc)
-        .mapInPandas(_lloyd_pass(models, zc), _SUMS_SCHEMA)
-        .groupBy("model", "cluster")
-        .agg(*[F.sum(c).alias(c) for c in ("cnt", "sx", "sy", "sw", "d2")])
-        .collect()  # models x k rows
-    )
+    partial = points.select(*zc).mapInPandas(_lloyd_pass(models, zc), _SUMS_SCHEMA)
+    per_task = sum(len(c) for c in models.values())
+    if points.rdd.getNumPartitions() * per_task > DIRECT_SUM_ROWS:
+        partial = partial.groupBy("model", "cluster").agg(*[F.sum(c).alias(c) for c in ("cnt", "sx", "sy", "sw", "d2")])
+    rows = partial.collect()
     out = {m: np.zeros((len(c), 5)) for m, c in models.items()}
     for r in rows:
-        out[r["model"]][r["cluster"]] = (r["cnt"], r["sx"], r["sy"], r["sw"], r["d2"])
+        out[r["model"]][r["cluster"]] += (r["cnt"], r["sx"], r["sy"], r["sw"], r["d2"])
     return out
 
 

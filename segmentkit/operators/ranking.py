@@ -167,6 +167,26 @@ def values_at_positions(ranked: Ranked, value_col: str, positions: set[int]) ->
     return {r[0]: r[1] for r in rows}
 
 
+def _linear_quantile_spots(n: int) -> list[tuple[int, int, float]]:
+    """Floor and next position and fraction of q(n-1) for q in 0, 0.2, .., 1, in floating point.
+
+    This is the linear quantile method of NumPy and pandas: the position is
+    computed in binary floating point, so edges agree with them to the last bit.
+    """
+    spots = []
+    for q in np.linspace(0.0, 1.0, 6):
+        virtual = q * (n - 1)
+        lo = int(np.floor(virtual))
+        hi = min(lo + 1, n - 1)
+        spots.append((lo, hi, float(virtual - lo)))
+    return spots
+
+
+def _lerp(a: float, b: float, t: float) -> float:
+    diff = b - a
+    return b - diff * (1.0 - t) if t >= 0.5 else a + diff * t
+
+
 def quintile_edges(ranked: Ranked, value_col: str) -> tuple[list[float], bool, bool]:
     """Quintile edges by linear interpolation, and two duplicate-edge tests.
 
@@ -178,15 +198,13 @@ def quintile_edges(ranked: Ranked, value_col: str) -> tuple[list[float], bool, b
     n = ranked.n
     if n == 0:
         return [], True, True
-    spots = quantile_positions(n)
-    needed = {p for lo, hi, _ in spots for p in (lo, hi)}
+    exact = quantile_positions(n)
+    linear = _linear_quantile_spots(n)
+    needed = {p for lo, hi, _ in exact for p in (lo, hi)} | {p for lo, hi, _ in linear for p in (lo, hi)}
     values = values_at_positions(ranked, value_col, needed)
-    edges = []
-    for lo, hi, frac in spots:
-        a, b = float(values[lo]), float(values[hi])
-        edges.append(a + (b - a) * frac if frac else a)
+    edges = [_lerp(float(values[lo]), float(values[hi]), t) for lo, hi, t in linear]
     consecutive_equal = any(edges[j] == edges[j + 1] for j in range(5))
-    covers_fifth = n < 2 or any(values[spots[j][0]] == values[spots[j + 1][1]] for j in range(5))
+    covers_fifth = n < 2 or any(values[exact[j][0]] == values[exact[j + 1][1]] for j in range(5))
     return edges, consecutive_equal, covers_fifth
 
 

@@ -184,3 +184,18 @@ SELECT CustomerID, CAST(R_Score + F_Score + M_Score AS INTEGER) AS total,
 FROM segment_baseline
 """
 RFM_DIAGNOSTICS_SQL = RFM_DIAGNOSTICS_SQL_TEMPLATE.format(scored=RFM_SCORES_SQL)
+QUINTILE_EDGE_CHECK_SQL = f"""
+WITH rfm AS ({RFM_SQL}),
+ranked AS (SELECT *, row_number() OVER (ORDER BY Frequency, CustomerID) AS frank FROM rfm),
+e AS (
+  SELECT count(*) AS n,
+         quantile_cont(Recency, [0.0, 0.2, 0.4, 0.6, 0.8, 1.0]) AS re,
+         quantile_cont(frank, [0.0, 0.2, 0.4, 0.6, 0.8, 1.0]) AS fe,
+         quantile_cont(Monetary, [0.0, 0.2, 0.4, 0.6, 0.8, 1.0]) AS me
+  FROM ranked)
+SELECT feature, n, CAST(edges AS DOUBLE[]) AS edges,
+       n < 2 OR edges[1] = edges[2] OR edges[2] = edges[3] OR edges[3] = edges[4] OR edges[4] = edges[5] OR edges[5] = edges[6] AS duplicate_edges
+FROM (SELECT 'Recency' AS feature, n, re AS edges FROM e
+      UNION ALL SELECT 'Frequency_rank', n, fe FROM e
+      UNION ALL SELECT 'Monetary', n, me FROM e)
+"""

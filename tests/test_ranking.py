@@ -45,5 +45,5 @@ def test_quintile_edges_interpolate(spark):
     pdf = pd.DataFrame({"CustomerID": [str(i) for i in range(11)], "v": [float(x) for x in range(0, 110, 10)]})
     ranked = rank_globally(spark.createDataFrame(pdf), ["v", "CustomerID"], ["v"])
     edges, equal, covers = quintile_edges(ranked, "v")
-    assert edges == list(np.quantile(pdf["v"], [0, 0.2, 0.4, 0.6, 0.8, 1.0]))
+    assert edges == list(np.quantile(pdf["v"], np.linspace(0, 1, 6)))
     assert not equal and not covers
