@@ -14,13 +14,11 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from segmentkit import settings
 from segmentkit.settings import CENTRE_COLUMNS, Z_FEATURES, ClusteringSettings
 
 Centres = dict[int, tuple[float, ...]]
 
-# Fits read the points from a fixed number of hash partitions sorted by id, so
-# a seeded fit sees the same row order whatever the cluster's parallelism.
-FIT_ROWS_PER_PARTITION = 1_000_000
 
 
 def squared_distance(centre: tuple[float, ...], z_cols: tuple[str, ...] = Z_FEATURES) -> Column:
@@ -95,12 +93,13 @@ def lloyd_until_stable(points: DataFrame, centres: Centres, max_iter: int = 50,
     return current
 
 
-def cached_points(points: DataFrame, rows_per_partition: int = FIT_ROWS_PER_PARTITION) -> DataFrame:
+def cached_points(points: DataFrame, rows_per_partition: int | None = None) -> DataFrame:
     """Cache points for iterative passes, in partitions sized to the data.
 
     Each pass is one job; a handful of right-sized partitions keeps per-task
     overhead low on small inputs and bounds task memory on large ones.
     """
+    rows_per_partition = rows_per_partition or settings.FIT_ROWS_PER_PARTITION
     cached = points.persist()
     n = cached.count()
     parts = max(1, math.ceil(n / rows_per_partition))
@@ -135,7 +134,7 @@ def inertia(points: DataFrame, centres: Centres) -> float:
 
 def fit_points(points: DataFrame, n: int) -> DataFrame:
     """Points in a fixed hash partitioning sorted by id, cached, so seeded fits are repeatable."""
-    parts = max(1, math.ceil(n / FIT_ROWS_PER_PARTITION))
+    parts = max(1, math.ceil(n / settings.FIT_ROWS_PER_PARTITION))
     ordered = points.select("CustomerID", *Z_FEATURES).repartition(parts, "CustomerID").sortWithinPartitions("CustomerID")
     return ordered.persist()
 

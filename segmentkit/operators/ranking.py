@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from segmentkit.functions.shipping import ship_with_tasks
-from segmentkit.settings import RANK_ROWS_PER_PARTITION
+from segmentkit import settings
 from segmentkit.store import cut_lineage
 
 ship_with_tasks(__name__)
@@ -85,7 +85,7 @@ def rank_globally(
     order_cols: list[str],
     tie_cols: list[str] | None = None,
     n: int | None = None,
-    rows_per_partition: int = RANK_ROWS_PER_PARTITION,
+    rows_per_partition: int | None = None,
 ) -> Ranked:
     """Add the global position (``_pos``) and tie-group start (``_group_start``).
 
@@ -94,6 +94,7 @@ def rank_globally(
     ``rank()`` and ``_pos + 1`` the ``row_number()``.
     """
     tie_cols = list(tie_cols or order_cols)
+    rows_per_partition = rows_per_partition or settings.RANK_ROWS_PER_PARTITION
     spark = df.sparkSession
     if n is None:
         n = df.count()

@@ -101,3 +101,16 @@ def test_fixed_start_matches_numpy_lloyd(spark, blobs):
     got = labelled.toPandas().set_index("CustomerID").loc[pdf["CustomerID"]]
     assert (got["cluster"].to_numpy() == lab).all()
     assert np.allclose(np.array([final[i] for i in range(4)]), c)
+
+
+def test_seeded_fit_over_several_partitions_keeps_the_laws(spark, blobs, monkeypatch):
+    from segmentkit import settings
+
+    monkeypatch.setattr(settings, "FIT_ROWS_PER_PARTITION", 150)
+    points, truth = blobs
+    labelled, centres = kmeans.fit_kmeans(points)
+    first = sorted((r.CustomerID, r.cluster) for r in labelled.select("CustomerID", "cluster").collect())
+    again = sorted((r.CustomerID, r.cluster) for r in kmeans.fit_kmeans(points)[0].select("CustomerID", "cluster").collect())
+    assert first == again
+    pairs = spark.createDataFrame([(cid, truth[cid], c) for cid, c in first], "CustomerID string, baseline_cluster int, current_cluster int")
+    assert agreement.adjusted_rand_index(pairs).first()["ari"] == 1.0

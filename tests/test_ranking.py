@@ -47,3 +47,17 @@ def test_quintile_edges_interpolate(spark):
     edges, equal, covers = quintile_edges(ranked, "v")
     assert edges == list(np.quantile(pdf["v"], np.linspace(0, 1, 6)))
     assert not equal and not covers
+
+
+def test_scores_over_many_range_partitions_match_sql(spark, data_root, monkeypatch):
+    from segmentkit import jobs, settings
+    from segmentkit.operators import scoring
+    from tests.conftest import duck
+    from tests.helpers import rows_of
+
+    monkeypatch.setattr(settings, "RANK_ROWS_PER_PARTITION", 50)
+    data = str(data_root / "sf0.01")
+    got = jobs.rfm_scores_job(spark, data).collect()
+    assert rows_of(got) == rows_of(duck(data).sql(scoring.RFM_SCORES_SQL).fetchall())
+    diagnostics = jobs.rfm_diagnostics_job(spark, data).collect()
+    assert rows_of(diagnostics) == rows_of(duck(data).sql(scoring.RFM_DIAGNOSTICS_SQL).fetchall())
