@@ -52,20 +52,3 @@ def drift_grade(max_drift: Column, t: Thresholds = Thresholds()) -> Column:
     v = nan_to_null(max_drift)
     return _grade(v < t.drift_warning, v < t.drift_critical)
 
-
-def advice(status: Column, texts: dict[str, str]) -> Column:
-    """Map a status to its advice text."""
-    return (
-        F.when(status == STABLE, F.lit(texts[STABLE]))
-        .when(status == WARNING, F.lit(texts[WARNING]))
-        .otherwise(F.lit(texts[CRITICAL]))
-    )
-
-
-def severity(status: Column) -> Column:
-    """Rank of a status: 0 STABLE, 1 WARNING, 2 CRITICAL."""
-    return F.when(status == CRITICAL, 2).when(status == WARNING, 1).otherwise(0)
-
-
-def status_of_severity(level: Column) -> Column:
-    return F.when(level >= 2, F.lit(CRITICAL)).when(level == 1, F.lit(WARNING)).otherwise(F.lit(STABLE))

@@ -19,7 +19,7 @@ from segmentkit.operators import rfm as rfm_ops
 from segmentkit.operators import scoring
 from segmentkit.operators import transactions as tx
 from segmentkit.plans import backfill, monitoring, training
-from segmentkit.settings import CENTRE_COLUMNS, FEATURES, Z_FEATURES, ClusteringSettings
+from segmentkit.settings import CENTRE_COLUMNS, FEATURES, ClusteringSettings
 from segmentkit.sources import csv_export, models, reports
 from segmentkit.sources.snapshots import write_snapshot
 from segmentkit.sources.store_tables import read_period, write_period

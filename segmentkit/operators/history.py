@@ -62,13 +62,6 @@ def stability_trend(history: DataFrame, t: Thresholds = Thresholds()) -> DataFra
     )
 
 
-def replace_period(history: DataFrame, record: DataFrame) -> DataFrame:
-    """The history with ``record``'s period replaced by ``record`` (idempotent)."""
-    periods = record.select("run_period")
-    kept = history.join(periods, "run_period", "left_anti")
-    return kept.select(*HISTORY_FIELDS).unionByName(record.select(*HISTORY_FIELDS))
-
-
 # Reference SQL (DuckDB): the history with one record per period, later rows winning.
 HISTORY_SCAN_SQL = """
 SELECT run_period, ari, silhouette_current, centroid_shift_mean, overall_status FROM (

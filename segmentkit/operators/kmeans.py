@@ -78,21 +78,6 @@ def lloyd_updates(points: DataFrame, centres: Centres, iterations: int, z_cols:
     return current
 
 
-def lloyd_until_stable(points: DataFrame, centres: Centres, max_iter: int = 50, z_cols: tuple[str, ...] = Z_FEATURES) -> Centres:
-    """Lloyd updates until every centre equals its members' mean (to 1e-12 relative)."""
-    current = dict(centres)
-    for _ in range(max_iter):
-        means = member_means(points, current, z_cols)
-        updated = {i: means[i][0] if i in means else c for i, c in current.items()}
-        moved = max(
-            math.dist(updated[i], current[i]) / max(1.0, math.hypot(*current[i])) for i in current
-        )
-        current = updated
-        if moved <= 1e-12:
-            break
-    return current
-
-
 def cached_points(points: DataFrame, rows_per_partition: int | None = None) -> DataFrame:
     """Cache points for iterative passes, in partitions sized to the data.
 
@@ -127,11 +112,6 @@ def renumber(centres: list[tuple[float, ...]]) -> Centres:
     return {new: tuple(centres[old]) for new, old in enumerate(order)}
 
 
-def inertia(points: DataFrame, centres: Centres) -> float:
-    """Sum of squared distances of every point to its nearest centre."""
-    return float(points.select(nearest_centre(centres).getField("d2").alias("d2")).agg(F.sum("d2")).first()[0] or 0.0)
-
-
 def fit_points(points: DataFrame, n: int) -> DataFrame:
     """Points in a fixed hash partitioning sorted by id, cached, so seeded fits are repeatable."""
     parts = max(1, math.ceil(n / settings.FIT_ROWS_PER_PARTITION))

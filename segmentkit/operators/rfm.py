@@ -10,7 +10,6 @@ per-customer result, not a second scan of the lines.
 
 from __future__ import annotations
 
-from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F

@@ -1,7 +1,6 @@
 """Clustering laws: planted blobs, k-means optimality conditions, mixture EM, PCA and fixed-start Lloyd."""
 
 import numpy as np
-import pandas as pd
 import pytest
 
 from segmentkit.operators import agreement, kmeans, mixture, projection
