@@ -567,3 +567,34 @@ SELECT '{DEFAULT_MONITOR_PERIOD}' AS run_period, signal, cluster, value, status,
        status IN ('WARNING', 'CRITICAL') AS is_alert
 FROM rows
 """
+
+# Reference SQL (DuckDB): the history after recording the default monitoring period.
+HISTORY_APPEND_SQL = f"""
+SELECT * FROM ({hist.HISTORY_SCAN_SQL}) WHERE run_period <> '{DEFAULT_MONITOR_PERIOD}'
+UNION ALL
+SELECT '{DEFAULT_MONITOR_PERIOD}', a.ari, s.silhouette_current, c.centroid_shift_mean, o.overall_status
+FROM ({agreement.ARI_SQL}) a, ({SILHOUETTE_DROP_SQL}) s, ({centroids.CENTROID_SHIFT_STATUS_SQL}) c, ({OVERALL_STATUS_SQL}) o
+"""
+
+# Reference SQL (DuckDB): tags, statuses and metrics of the default monitoring period as a long table.
+STABILITY_RUN_METRICS_SQL = f"""
+WITH a AS ({agreement.ARI_STATUS_SQL}), c AS ({centroids.CENTROID_SHIFT_STATUS_SQL}), s AS ({SILHOUETTE_DROP_SQL}),
+o AS ({OVERALL_STATUS_SQL}), f AS ({profiles.PROFILE_DRIFT_FLAGS_SQL}),
+rows AS (
+  SELECT 'tag' AS kind, 'run_period' AS name, CAST(NULL AS DOUBLE) AS number, '{DEFAULT_MONITOR_PERIOD}' AS text
+  UNION ALL SELECT 'tag', 'pipeline_stage', NULL, 'stability_monitoring'
+  UNION ALL SELECT 'tag', 'overall_status', NULL, overall_status FROM o
+  UNION ALL SELECT 'metric', 'ari', ari, NULL FROM a WHERE ari IS NOT NULL
+  UNION ALL SELECT 'metric', 'centroid_shift_mean', centroid_shift_mean, NULL FROM c WHERE centroid_shift_mean IS NOT NULL
+  UNION ALL SELECT 'metric', 'centroid_shift_max', centroid_shift_max, NULL FROM c WHERE centroid_shift_max IS NOT NULL
+  UNION ALL SELECT 'metric', 'silhouette_previous', silhouette_previous, NULL FROM s WHERE silhouette_previous IS NOT NULL
+  UNION ALL SELECT 'metric', 'silhouette_current', silhouette_current, NULL FROM s WHERE silhouette_current IS NOT NULL
+  UNION ALL SELECT 'metric', 'silhouette_drop', silhouette_drop, NULL FROM s WHERE silhouette_drop IS NOT NULL
+  UNION ALL SELECT 'param', 'ari_status', NULL, status FROM a
+  UNION ALL SELECT 'param', 'centroid_shift_status', NULL, status FROM c
+  UNION ALL SELECT 'param', 'silhouette_status', NULL, status FROM s
+  UNION ALL SELECT 'param', 'overall_status', NULL, overall_status FROM o
+  UNION ALL SELECT 'metric', 'cluster_' || cluster || '_profile_max_drift', max_drift, NULL FROM f WHERE max_drift IS NOT NULL
+  UNION ALL SELECT 'param', 'cluster_' || cluster || '_profile_status', NULL, status FROM f)
+SELECT '{DEFAULT_MONITOR_PERIOD}' AS run_period, 'stability_monitoring' AS stage, kind, name, number, text FROM rows
+"""

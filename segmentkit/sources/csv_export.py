@@ -72,3 +72,10 @@ def segment_export_round_trip(segments: DataFrame, root: str, run_period: str) -
     cols = export_columns(segments)
     path = export_segments(segments, root, run_period)
     return read_segment_export(segments.sparkSession, path, cols).select(*[F.col(c) for c in cols])
+
+
+# Reference SQL (DuckDB): the export of the stored baseline reads back as its columns.
+SEGMENT_EXPORT_SQL = """
+SELECT CustomerID, Recency, Frequency, Monetary, R_Score, F_Score, M_Score, RFM_Score, RFM_Segment, Cluster_KMeans, Cluster_GMM
+FROM segment_baseline
+"""

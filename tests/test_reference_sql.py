@@ -4,7 +4,7 @@ import pytest
 
 from segmentkit import jobs
 from segmentkit.operators import agreement, centroids, features, history, kmeans, profiles, rfm, scoring, silhouette, transactions
-from segmentkit.sources import snapshots
+from segmentkit.sources import csv_export, models, snapshots
 from tests.conftest import duck
 from tests.helpers import rows_of
 
@@ -42,6 +42,10 @@ CASES = {
     "stability_trend": (jobs.stability_trend_job, history.STABILITY_TREND_SQL),
     "latest_run": (jobs.latest_run_job, jobs.LATEST_RUN_SQL),
     "stability_alerts": (jobs.stability_alerts_job, jobs.STABILITY_ALERTS_SQL),
+    "history_append": (jobs.history_append_job, jobs.HISTORY_APPEND_SQL),
+    "stability_run_metrics": (jobs.stability_run_metrics_job, jobs.STABILITY_RUN_METRICS_SQL),
+    "segment_export": (jobs.segment_export_job, csv_export.SEGMENT_EXPORT_SQL),
+    "model_store": (jobs.model_store_job, models.MODEL_STORE_SQL),
 }
 
 # The small folder with nulls, repeated rows and repeated keys exercises the row rules.
