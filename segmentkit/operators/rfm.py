@@ -5,7 +5,7 @@ distinct invoice count and the exact money sum.  Spark aggregates partially in
 each task first (for the distinct count, per customer and invoice), so a
 customer holding a third of all lines still reaches the final aggregate as one
 partial row per task.  The snapshot is a scalar subquery over that small
-per-customer result, not a second scan of the lines.
+per-customer result (cached), not a second scan of the lines.
 """
 
 from __future__ import annotations
@@ -60,6 +60,11 @@ def compute_rfm(clean: DataFrame, snapshot: Column | None = None) -> DataFrame:
     snapshot does not filter later lines (pass the period's lines for that).
     """
     per_customer = customer_aggregates(clean)
+    if snapshot is None:
+        # The snapshot subquery needs only the latest purchase, so column pruning
+        # would give it its own aggregate and a second pass over the lines; the
+        # cached per-customer table (one row per customer) serves both.
+        per_customer = per_customer.persist()
     snap = snapshot_of(per_customer) if snapshot is None else snapshot
     return per_customer.select(
         "CustomerID",
