@@ -113,3 +113,16 @@ def test_seeded_fit_over_several_partitions_keeps_the_laws(spark, blobs, monkeyp
     assert first == again
     pairs = spark.createDataFrame([(cid, truth[cid], c) for cid, c in first], "CustomerID string, baseline_cluster int, current_cluster int")
     assert agreement.adjusted_rand_index(pairs).first()["ari"] == 1.0
+
+
+def test_anchored_silhouette_is_close_to_exact_and_stable(spark, blobs):
+    from segmentkit.operators import silhouette
+
+    points, truth = blobs
+    labelled = points.join(spark.createDataFrame(list(truth.items()), "CustomerID string, cluster int"), "CustomerID")
+    exact = silhouette.exact_silhouette(labelled).first()["silhouette"]
+    sampled = silhouette.sampled_silhouette(labelled, max_anchors=150).first()
+    again = silhouette.sampled_silhouette(labelled.repartition(5), max_anchors=150).first()
+    assert sampled["anchors"] == 150 and not sampled["is_exact"]
+    assert abs(sampled["silhouette"] - exact) <= 0.03
+    assert again["silhouette"] == sampled["silhouette"]
