@@ -25,13 +25,21 @@ def read_line_stream(spark: SparkSession, folder: str, file_glob: str | None = N
     return reader.parquet(folder)
 
 
-def _run(writer, available_now: bool = True):
+def _run(writer, available_now: bool = True, wait: bool = True):
     query = writer.trigger(availableNow=True).start() if available_now else writer.start()
-    if available_now:
+    if available_now and wait:
         query.awaitTermination()
     return query
 
 
+def _await_all(queries: list, available_now: bool) -> list:
+    """Queries of one job run side by side; with available-now triggers, wait for all of them."""
+    if available_now:
+        for q in queries:
+            q.awaitTermination()
+    return queries
+
+
 def stream_clean_lines(lines: DataFrame, sink: str, checkpoint: str, available_now: bool = True):
     """Append clean lines to a Parquet table; the file sink's log makes output exactly-once."""
     writer = clean_transactions(lines).writeStream.format("parquet").option("path", sink).option("checkpointLocation", checkpoint).outputMode("append")
@@ -47,7 +55,7 @@ def _changes_sink(path: str):
 
 def _start_update_query(df: DataFrame, path: str, checkpoint: str, available_now: bool):
     writer = df.writeStream.outputMode("update").foreachBatch(_changes_sink(path)).option("checkpointLocation", checkpoint)
-    return _run(writer, available_now)
+    return _run(writer, available_now, wait=False)
 
 
 def latest_values(spark: SparkSession, path: str, keys: list[str], values: list[str]) -> DataFrame:
@@ -74,10 +82,13 @@ def stream_rfm(lines: DataFrame, root: str, available_now: bool = True) -> list:
     invoices = clean.where(F.col("InvoiceNo").isNotNull()).dropDuplicates(["CustomerID", "InvoiceNo"]).groupBy("CustomerID").agg(
         F.count(F.lit(1)).alias("Frequency")
     )
-    return [
-        _start_update_query(spend, f"{root}/spend", f"{root}/_checkpoints/spend", available_now),
-        _start_update_query(invoices, f"{root}/invoices", f"{root}/_checkpoints/invoices", available_now),
-    ]
+    return _await_all(
+        [
+            _start_update_query(spend, f"{root}/spend", f"{root}/_checkpoints/spend", available_now),
+            _start_update_query(invoices, f"{root}/invoices", f"{root}/_checkpoints/invoices", available_now),
+        ],
+        available_now,
+    )
 
 
 def rfm_from_stream_state(spark: SparkSession, root: str) -> DataFrame:
@@ -109,10 +120,13 @@ def stream_data_summary(lines: DataFrame, root: str, available_now: bool = True)
     )
     ids = lines.select(canonical_customer_id(F.col("CustomerID")).alias("cid")).where(F.col("cid").isNotNull())
     distinct_ids = ids.dropDuplicates(["cid"]).agg(F.count(F.lit(1)).alias("unique_customers"))
-    return [
-        _start_update_query(counts, f"{root}/counts", f"{root}/_checkpoints/counts", available_now),
-        _start_update_query(distinct_ids, f"{root}/customers", f"{root}/_checkpoints/customers", available_now),
-    ]
+    return _await_all(
+        [
+            _start_update_query(counts, f"{root}/counts", f"{root}/_checkpoints/counts", available_now),
+            _start_update_query(distinct_ids, f"{root}/customers", f"{root}/_checkpoints/customers", available_now),
+        ],
+        available_now,
+    )
 
 
 def summary_from_stream_state(spark: SparkSession, root: str) -> DataFrame:
