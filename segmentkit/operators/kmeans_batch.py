@@ -154,13 +154,52 @@ def fit_many(points: DataFrame, specs: list[tuple[int, int]], max_iter: int = 30
     return [(k, seed, float(final[m][:, 4].sum()), centres[m]) for m, (k, seed) in enumerate(specs)]
 
 
+def _farthest(centres: np.ndarray, zc: list[str]):
+    """Per task: the point farthest from its nearest centre (one row per task)."""
+
+    def find(batches):
+        best_d, best_p = -1.0, None
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            z = pdf[zc].to_numpy(float)
+            d2 = ((z[:, None, :] - centres[None, :, :]) ** 2).sum(-1).min(axis=1)
+            i = int(np.argmax(d2))
+            if d2[i] > best_d:
+                best_d, best_p = float(d2[i]), z[i]
+        rows = [] if best_p is None else [(0, best_d, *map(float, best_p))]
+        yield pd.DataFrame(rows, columns=["model", "key", "x", "y", "w"]).astype({"model": "int32"})
+
+    return find
+
+
+def farthest_point(points: DataFrame, centres: np.ndarray, z_cols: tuple[str, ...] = Z_FEATURES) -> np.ndarray | None:
+    zc = list(z_cols)
+    rows = points.select(*zc).mapInPandas(_farthest(centres, zc), _SEED_SCHEMA).collect()  # one row per task
+    if not rows:
+        return None
+    best = max(rows, key=lambda r: r["key"])
+    return np.array([best["x"], best["y"], best["w"]])
+
+
 def refine_until_stable(points: DataFrame, centres: np.ndarray, max_iter: int = 300, z_cols: tuple[str, ...] = Z_FEATURES) -> np.ndarray:
-    """Lloyd steps on one model until every centre equals its members' mean (to 1e-12 relative)."""
+    """Lloyd steps on one model until every centre equals its members' mean (to 1e-12 relative).
+
+    A centre left without members moves to the point farthest from its
+    nearest centre, so no cluster stays empty.
+    """
     zc = list(z_cols)
     current = np.array(centres, dtype=float)
     for _ in range(max_iter):
         acc = _sums(points, {0: current}, zc)[0]
         counts = acc[:, 0]
+        empty = np.flatnonzero(counts == 0)
+        if len(empty):
+            far = farthest_point(points, current, z_cols)
+            if far is not None and ((current - far) ** 2).sum(axis=1).min() > 0:
+                current = current.copy()
+                current[empty[0]] = far
+                continue
         new = current.copy()
         filled = counts > 0
         new[filled] = acc[filled, 1:4] / counts[filled, None]

@@ -126,3 +126,49 @@ def test_anchored_silhouette_is_close_to_exact_and_stable(spark, blobs):
     assert sampled["anchors"] == 150 and not sampled["is_exact"]
     assert abs(sampled["silhouette"] - exact) <= 0.03
     assert again["silhouette"] == sampled["silhouette"]
+
+
+def test_empty_cluster_is_relocated(spark):
+    from segmentkit.operators import kmeans_batch
+
+    rows = [(str(i), float(x), 0.0, 0.0) for i, x in enumerate([0.0, 0.1, 0.2, 10.0, 10.1, 30.0])]
+    points = spark.createDataFrame(rows, "CustomerID string, z_recency double, z_frequency double, z_monetary double")
+    start = np.array([[0.1, 0.0, 0.0], [10.0, 0.0, 0.0], [100.0, 0.0, 0.0]])
+    final = kmeans_batch.refine_until_stable(points, start)
+    z = np.array([[r[1], 0.0, 0.0] for r in rows])
+    labels = ((z[:, None, :] - final[None, :, :]) ** 2).sum(-1).argmin(axis=1)
+    assert sorted(np.bincount(labels, minlength=3).tolist()) == [1, 2, 3]
+
+
+@pytest.fixture(scope="module")
+def real_points(spark, data_root):
+    from segmentkit import jobs
+
+    return jobs.z_points(spark, str(data_root / "sf0.01"))
+
+
+def test_kmeans_fit_laws_on_real_data(spark, real_points):
+    labelled, centres = kmeans.fit_kmeans(real_points)
+    got = labelled.select("cluster", *Z_FEATURES, *CENTRE_COLUMNS).toPandas()
+    z = got[list(Z_FEATURES)].to_numpy()
+    c = np.array([centres[i] for i in sorted(centres)])
+    d2 = ((z[:, None, :] - c[None, :, :]) ** 2).sum(-1)
+    assert (d2.argmin(axis=1) == got["cluster"].to_numpy()).all()
+    for i in range(len(c)):
+        members = z[got["cluster"].to_numpy() == i]
+        assert len(members) > 0
+        assert np.allclose(members.mean(axis=0), c[i], rtol=1e-4, atol=1e-12)
+    keys = [(c[i][2], c[i][1], c[i][0]) for i in range(len(c))]
+    assert keys == sorted(keys)
+
+
+def test_gmm_fit_laws_on_real_data(spark, real_points):
+    _, centres = kmeans.fit_kmeans(real_points)
+    mix, _, ll = mixture.fit_mixture(real_points, centres)
+    assert abs(sum(mix.weights) - 1.0) < 1e-9 and min(mix.weights) > 0
+    for cov in mix.covariances:
+        a = np.array(cov)
+        assert np.allclose(a, a.T) and np.linalg.eigvalsh(a).min() > 0
+    assert abs(mixture.mean_log_likelihood(real_points, mix) - ll) < 1e-3
+    keys = [(m[2], m[1], m[0]) for m in mix.means]
+    assert keys == sorted(keys)
