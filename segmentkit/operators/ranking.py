@@ -80,6 +80,35 @@ def _same(a, b) -> bool:
     return all(x == y for x, y in zip(a, b))
 
 
+def _partition_offsets(local: DataFrame, tie_cols: list[str]) -> list[tuple[int, int, int]]:
+    """(partition, offset, global start of its first tie group) from one statistics row per partition."""
+    first_key = F.struct(*[F.col(c) for c in tie_cols])
+    stats = (
+        local.groupBy("_pid")
+        .agg(
+            F.count(F.lit(1)).alias("cnt"),
+            F.min_by(first_key, F.col("_lpos")).alias("first_key"),
+            F.max_by(first_key, F.col("_lpos")).alias("last_key"),
+            F.max_by(F.col("_lstart"), F.col("_lpos")).alias("last_lstart"),
+        )
+        .orderBy("_pid")
+        .collect()  # one row per partition: bounded by the partition count
+    )
+    rows = []
+    offset = 0
+    prev_last = None
+    prev_last_start = None
+    for st in stats:
+        first_start = offset
+        if prev_last is not None and _same(st["first_key"], prev_last):
+            first_start = prev_last_start
+        last_start = first_start if st["last_lstart"] == 0 else offset + st["last_lstart"]
+        rows.append((st["_pid"], offset, first_start))
+        prev_last, prev_last_start = st["last_key"], last_start
+        offset += st["cnt"]
+    return rows or [(0, 0, 0)]
+
+
 def rank_globally(
     df: DataFrame,
     order_cols: list[str],
@@ -111,42 +140,17 @@ def rank_globally(
     # a single partition is deterministic and only needs to stay in memory.
     local = cut_lineage(local) if parts > 1 else local.persist()
 
-    first_key = F.struct(*[F.col(c) for c in tie_cols])
-    stats = (
-        local.groupBy("_pid")
-        .agg(
-            F.count(F.lit(1)).alias("cnt"),
-            F.min_by(first_key, F.col("_lpos")).alias("first_key"),
-            F.max_by(first_key, F.col("_lpos")).alias("last_key"),
-            F.max_by(F.col("_lstart"), F.col("_lpos")).alias("last_lstart"),
-        )
-        .orderBy("_pid")
-        .collect()  # one row per partition: bounded by the partition count
-    )
-    rows = []
-    offset = 0
-    prev_last = None
-    prev_last_start = None
-    for s in stats:
-        first_start = offset
-        if prev_last is not None and _same(s["first_key"], prev_last):
-            first_start = prev_last_start
-        last_start = first_start if s["last_lstart"] == 0 else offset + s["last_lstart"]
-        rows.append((s["_pid"], offset, first_start))
-        prev_last, prev_last_start = s["last_key"], last_start
-        offset += s["cnt"]
+    # One partition has no offsets and no tie groups continuing from elsewhere.
+    rows = [(0, 0, 0)] if parts == 1 else _partition_offsets(local, tie_cols)
     offsets = spark.createDataFrame(
-        pd.DataFrame(rows, columns=["_pid", "_offset", "_first_start"]).astype("int64")
-        if rows
-        else pd.DataFrame({"_pid": pd.Series([], dtype="int64"), "_offset": pd.Series([], dtype="int64"), "_first_start": pd.Series([], dtype="int64")}),
-        "_pid int, _offset bigint, _first_start bigint",
+        pd.DataFrame(rows, columns=["_pid", "_offset", "_first_start"]).astype("int64"), "_pid int, _offset bigint, _first_start bigint"
     )
     ranked = local.join(F.broadcast(offsets), "_pid").select(
         *[F.col(c) for c in df.columns],
         (F.col("_offset") + F.col("_lpos")).alias(POS),
         F.when(F.col("_lstart") == 0, F.col("_first_start")).otherwise(F.col("_offset") + F.col("_lstart")).alias(GROUP_START),
     )
-    return Ranked(ranked, offset)
+    return Ranked(ranked, n)
 
 
 def quantile_positions(n: int) -> list[tuple[int, int, float]]:
