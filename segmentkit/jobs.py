@@ -29,6 +29,7 @@ from segmentkit.tables import raw_lines, read_in_file_order, read_table
 
 
 def _clean(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean purchase lines of the folder's raw invoice lines."""
     return tx.clean_transactions(raw_lines(spark, data_dir))
 
 
@@ -83,14 +84,17 @@ def snapshot_date_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def recency_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whole days from each customer's latest clean purchase to the snapshot (latest purchase + 1 day)."""
     return _rfm(spark, data_dir).select("CustomerID", "Recency")
 
 
 def frequency_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct invoices per customer among clean lines."""
     return _rfm(spark, data_dir).select("CustomerID", "Frequency")
 
 
 def monetary_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact total spend per customer over clean lines."""
     return _rfm(spark, data_dir).select("CustomerID", "Monetary")
 
 
@@ -100,6 +104,7 @@ def rfm_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def scored_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The RFM table with quintile scores, segment code and total score."""
     return scoring.score_rfm(_rfm(spark, data_dir))
 
 
@@ -109,30 +114,37 @@ def rfm_scores_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rfm_diagnostics_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customer count, means and exact medians of R, F, M and the mean RFM score, for run logging."""
     return rfm_ops.rfm_diagnostics(scored_customers(spark, data_dir))
 
 
 def approx_rfm_diagnostics_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """RFM diagnostics with approximate medians (bounded memory for very large customer counts)."""
     return rfm_ops.rfm_diagnostics(_rfm(spark, data_dir), approximate_medians=True)
 
 
 def frequency_rank_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Global position of each customer by frequency, ties broken by id text."""
     return scoring.frequency_rank(_rfm(spark, data_dir)).select("CustomerID", "Frequency", "frequency_rank")
 
 
 def r_score_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recency quintile score: 5 for the most recent buyers, ties share a score."""
     return scoring.recency_score(_rfm(spark, data_dir)).select("CustomerID", "Recency", "R_Score")
 
 
 def f_score_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Frequency quintile score over the tie-broken frequency position."""
     return scoring.frequency_score(_rfm(spark, data_dir)).select("CustomerID", "Frequency", "F_Score")
 
 
 def m_score_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monetary quintile score: 5 for the biggest spenders, ties share a score."""
     return scoring.monetary_score(_rfm(spark, data_dir)).select("CustomerID", "Monetary", "M_Score")
 
 
 def quintile_edge_check_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quintile edges of Recency, frequency position and Monetary, and whether any coincide."""
     return scoring.quintile_edge_report(_rfm(spark, data_dir))
 
 
@@ -142,10 +154,12 @@ def rfm_segment_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rfm_segment_code_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rebuild each stored customer's segment code from its scores and check it."""
     return scoring.check_segment_codes(read_table(spark, data_dir, "segment_baseline"))
 
 
 def rfm_total_score_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rebuild each stored customer's total score from its scores and check it."""
     return scoring.check_total_scores(read_table(spark, data_dir, "segment_baseline"))
 
 
@@ -177,6 +191,7 @@ def z_points(spark: SparkSession, data_dir: str, keep_rfm: bool = False) -> Data
 
 
 def baseline_centres(spark: SparkSession, data_dir: str) -> kmeans.Centres:
+    """The k-means centres stored for the baseline's training period."""
     return kmeans.stored_centres(read_table(spark, data_dir, "model_centroids"), baseline_period(spark, data_dir))
 
 
@@ -190,10 +205,12 @@ def current_clusters(spark: SparkSession, data_dir: str) -> tuple[DataFrame, kme
 
 
 def standardize_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Population z-scores of the RFM features, the input of clustering."""
     return z_points(spark, data_dir)
 
 
 def kmeans_fixed_start_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reproducible current clusters: fixed-start k-means from the stored baseline centres."""
     return current_clusters(spark, data_dir)[0].select("CustomerID", "cluster", *CENTRE_COLUMNS)
 
 
@@ -204,14 +221,17 @@ def kmeans_assign_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def kmeans_fit_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Seeded k-means (ten k-means++ restarts) on the z-features: clusters and centres per customer."""
     return kmeans.fit_kmeans(z_points(spark, data_dir))[0].select("CustomerID", "cluster", *CENTRE_COLUMNS)
 
 
 def elbow_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Least inertia over seeded restarts for k = 2..10, to guide the choice of k."""
     return kmeans.elbow(z_points(spark, data_dir))
 
 
 def _fitted_mixture(spark: SparkSession, data_dir: str, settings: ClusteringSettings = ClusteringSettings()):
+    """A four-component mixture fitted by EM from the seeded k-means solution."""
     points = z_points(spark, data_dir).persist()
     _, centres = kmeans.fit_kmeans(points, settings)
     mix, _, _ = mixture.fit_mixture(points, centres, settings)
@@ -219,28 +239,34 @@ def _fitted_mixture(spark: SparkSession, data_dir: str, settings: ClusteringSett
 
 
 def gmm_fit_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weights, means and covariances of the fitted Gaussian mixture."""
     return _fitted_mixture(spark, data_dir)[0].to_frame(spark)
 
 
 def gmm_assign_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Most probable mixture component of each customer."""
     mix, points = _fitted_mixture(spark, data_dir)
     return mixture.assign_components(points, mix)
 
 
 def silhouette_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact mean silhouette of the current clusters over every pair of customers."""
     return silhouette.exact_silhouette(current_clusters(spark, data_dir)[0])
 
 
 def silhouette_sampled_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Silhouette of the current clusters from at most 2,000 hash-chosen anchors (linear in n)."""
     return silhouette.sampled_silhouette(current_clusters(spark, data_dir)[0])
 
 
 def pca_projection_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """First two principal-component coordinates of each customer with its current cluster, for plotting."""
     labelled, _ = current_clusters(spark, data_dir)
     return projection.project(labelled, keep=("CustomerID", "cluster")).select("CustomerID", "pc1", "pc2", "cluster")
 
 
 def pca_explained_variance_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Variance share and loadings of the first two principal components."""
     return projection.explained_variance(z_points(spark, data_dir))
 
 
@@ -248,77 +274,95 @@ def pca_explained_variance_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _baseline_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored baseline segmentation."""
     return read_table(spark, data_dir, "segment_baseline")
 
 
 def _pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Baseline and current cluster of each customer present in both."""
     return agreement.align_customers(_baseline_segments(spark, data_dir), current_clusters(spark, data_dir)[0])
 
 
 def align_customers_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Baseline and current cluster of each customer present in both."""
     return _pairs(spark, data_dir)
 
 
 def customer_overlap_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers in the baseline, in the current snapshot and in both, with a low-overlap flag."""
     return agreement.customer_overlap(_baseline_segments(spark, data_dir), _rfm(spark, data_dir))
 
 
 def ari_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Adjusted Rand index between baseline and current labels of shared customers."""
     return agreement.adjusted_rand_index(_pairs(spark, data_dir))
 
 
 def ari_status_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The adjusted Rand index graded, with advice."""
     ari = agreement.adjusted_rand_index(_pairs(spark, data_dir)).first()["ari"]
     status = report.grade_ari(ari)
     return spark.createDataFrame([(ari, status, ARI_ADVICE[status])], "ari double, status string, recommendation string")
 
 
 def segment_migration_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How shared customers moved between baseline and current clusters."""
     return agreement.segment_migration(_pairs(spark, data_dir))
 
 
 def _centre_pair(spark: SparkSession, data_dir: str) -> tuple[kmeans.Centres, kmeans.Centres]:
+    """Stored baseline centres and the current clusters' final centres."""
     return baseline_centres(spark, data_dir), current_clusters(spark, data_dir)[1]
 
 
 def align_centroids_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Baseline and current centres paired by cluster id (mismatched shapes fail)."""
     return centroids.align_centroids(spark, *_centre_pair(spark, data_dir))
 
 
 def centroid_shift_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distance each cluster centre moved from the baseline."""
     return centroids.centroid_shift(spark, *_centre_pair(spark, data_dir))
 
 
 def centroid_shift_status_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean and maximum centroid shift, graded on the mean, with advice."""
     return centroids.centroid_shift_status(spark, *_centre_pair(spark, data_dir))
 
 
 def matched_centroid_shift_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Centroid shift after least-total-distance matching of clusters, immune to renumbering."""
     return centroids.matched_centroid_shift(spark, *_centre_pair(spark, data_dir))
 
 
 def cluster_profiles_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean unscaled recency, frequency and spend per cluster of the baseline segmentation."""
     return profiles.cluster_profiles(_baseline_segments(spark, data_dir))
 
 
 def segment_actions_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each baseline customer with the marketing action of its cluster."""
     return profiles.segment_actions(_baseline_segments(spark, data_dir), read_table(spark, data_dir, "segment_playbook"))
 
 
 def _aligned_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Baseline and current cluster profiles side by side."""
     labelled, _ = current_clusters(spark, data_dir)
     return profiles.align_profiles(profiles.cluster_profiles(_baseline_segments(spark, data_dir)), profiles.cluster_profiles(labelled, "cluster"))
 
 
 def align_profiles_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Baseline and current cluster profiles side by side by cluster id."""
     return _aligned_profiles(spark, data_dir)
 
 
 def profile_drift_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Relative change of each cluster's mean recency, frequency and spend from the baseline."""
     return profiles.profile_drift(_aligned_profiles(spark, data_dir))
 
 
 def profile_drift_flags_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each cluster graded by its largest absolute profile drift."""
     return profiles.profile_drift_flags(profiles.profile_drift(_aligned_profiles(spark, data_dir)))
 
 
@@ -331,22 +375,27 @@ def history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def history_scan_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The monitoring history, one record per period (later reruns win)."""
     return history(spark, data_dir)
 
 
 def previous_silhouette_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per period, the silhouette of the latest earlier period to compare against."""
     return hist.previous_silhouette(history(spark, data_dir))
 
 
 def latest_run_job(spark: SparkSession, data_dir: str, run_period: str = DEFAULT_MONITOR_PERIOD) -> DataFrame:
+    """The latest monitoring record before the run period."""
     return hist.latest_run(history(spark, data_dir), run_period)
 
 
 def stability_trend_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """ARI and silhouette per period with threshold flags, for a trend chart."""
     return hist.stability_trend(history(spark, data_dir))
 
 
 def _stored_baseline(spark: SparkSession, data_dir: str) -> monitoring.Baseline:
+    """The stored baseline: segments, period and centres."""
     segments = _baseline_segments(spark, data_dir)
     return monitoring.Baseline(baseline_period(spark, data_dir), True, segments, baseline_centres(spark, data_dir))
 
@@ -359,6 +408,7 @@ def stability_signals(spark: SparkSession, data_dir: str, run_period: str = DEFA
 
 
 def silhouette_drop_job(spark: SparkSession, data_dir: str, run_period: str = DEFAULT_MONITOR_PERIOD) -> DataFrame:
+    """Silhouette drop since the previous monitoring run, graded, with advice."""
     now = silhouette.exact_silhouette(current_clusters(spark, data_dir)[0]).first()["silhouette"]
     before = hist.previous_silhouette_for(history(spark, data_dir), run_period).first()["silhouette_previous"]
     s = report.compare_silhouette(before, now)
@@ -369,14 +419,17 @@ def silhouette_drop_job(spark: SparkSession, data_dir: str, run_period: str = DE
 
 
 def overall_status_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The most severe status over all signals of the run."""
     return spark.createDataFrame([(stability_signals(spark, data_dir).overall_status,)], "overall_status string")
 
 
 def stability_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One-row stability report combining the four graded signals."""
     return stability_signals(spark, data_dir).to_frame(spark)
 
 
 def stability_alerts_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One alert row per signal and per cluster, marking those that need attention."""
     return stability_signals(spark, data_dir).alerts(spark)
 
 
@@ -436,11 +489,13 @@ def train_segments_job(spark: SparkSession, data_dir: str, run_period: str = DEF
 
 
 def training_run_metrics_job(spark: SparkSession, data_dir: str, run_period: str = DEFAULT_TRAINING_PERIOD) -> DataFrame:
+    """Tags, parameters and metrics of a monthly training run as a long table."""
     run = training.train_segments(raw_lines(spark, data_dir), dataset_store(spark, data_dir) + "/training_runs", run_period)
     return run.metrics
 
 
 def _monitor(spark: SparkSession, data_dir: str, run_period: str) -> monitoring.MonitoringRun:
+    """Run weekly monitoring on the folder's tables, keeping state in its store."""
     return monitoring.monitor_stability(
         raw_lines(spark, data_dir),
         _baseline_segments(spark, data_dir),
@@ -499,6 +554,7 @@ def recluster_snapshot_job(spark: SparkSession, data_dir: str, run_period: str =
 
 
 def _line_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The folder's invoice lines read as a stream of Parquet files."""
     return streams.read_line_stream(spark, data_dir, file_glob="retail_lines.parquet")
 
 
