@@ -95,3 +95,11 @@ def test_weekly_replay_matches_a_single_week_recomputed(spark, data_root, scratc
     assert got[week]["centroid_shift_mean"] == centroids.shift_summary(base, centres)["centroid_shift_mean"]
     stored = read_period(spark, f"{scratch}/history", week).collect()
     assert len(stored) == 1 and stored[0]["ari"] == ari
+
+
+def test_command_line_runs_a_job(spark, data_root, scratch, capsys):
+    from segmentkit.__main__ import main
+
+    out = f"{scratch}/summary"
+    assert main(["job", "rfm_segment_summary", "--data", str(data_root / "sf0.001"), "--out", out]) == 0
+    assert spark.read.parquet(out).count() == jobs.rfm_segment_summary_job(spark, str(data_root / "sf0.001")).count()
