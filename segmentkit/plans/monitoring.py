@@ -183,4 +183,7 @@ def monitor_stability(lines: DataFrame, baseline_segments: DataFrame, centroids_
     write_period(metrics, f"{root}/run_metrics", METRICS_PARTITIONS)
     alerts = result.alerts(spark)
     write_period(alerts, f"{root}/alerts")
+    # The run's outputs are written; release the customer-level intermediates.
+    for cached in (labelled, points, scored):
+        cached.unpersist()
     return MonitoringRun(result, baseline, frame, alerts, read_period(spark, f"{root}/run_metrics", run_period), new_history)

@@ -135,4 +135,7 @@ def train_segments(lines: DataFrame, root: str, run_period: str, settings: Clust
     gmm_sil = _silhouette_or_none(labelled, "Cluster_GMM", silhouette_anchors)
     metrics = training_metrics(spark, run_period, summary, diagnostics, settings, centres, km_sil, gmm_sil, profile.collect())
     write_period(metrics, f"{root}/run_metrics", METRICS_PARTITIONS)
+    # Everything the run returns is read back from what it wrote; release the intermediates.
+    points.unpersist()
+    scored.unpersist()
     return TrainingRun(run_period, segments, scaler, centres, mix, metrics, export_path)
