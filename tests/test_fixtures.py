@@ -208,3 +208,63 @@ def test_rerunning_a_period_keeps_one_history_record(spark, scratch):
     again = {r["run_period"]: r for r in append_history(spark, scratch, changed, seed).collect()}
     assert len(again) == 3 and again["2024-01-15"]["ari"] == 0.6
     assert not math.isnan(again["2024-01-01"]["ari"])
+
+
+def _lines(spark, rows):
+    return spark.createDataFrame(rows, RAW_SCHEMA)
+
+
+def test_id_text_that_is_not_a_number_fails(spark):
+    from segmentkit.operators.transactions import normalize_customer_ids
+
+    # Made-up id spellings for the test; "17850X" is neither missing nor a number.
+    lines = _lines(spark, [("A1", "1", None, 1, "1/3/2022 10:27", 1.0, " 17850.00 ", "UK"), ("A2", "1", None, 1, "1/3/2022 10:27", 1.0, "17850X", "UK")])
+    with pytest.raises(Exception, match="not a number"):
+        normalize_customer_ids(lines).collect()
+
+
+def test_canonical_ids_and_missing_tokens(spark):
+    from segmentkit.operators.transactions import normalize_customer_ids
+
+    raw = [" 17850.00 ", "17850", "17850.0", "-3.7", "NA", "", "\t", "<NA>", None, "None", "12.9"]
+    lines = _lines(spark, [("A", "1", None, 1, "1/3/2022 10:27", 1.0, r, "UK") for r in raw])
+    got = {r["raw_id"]: r["customer_id"] for r in normalize_customer_ids(lines).collect()}
+    assert got == {" 17850.00 ": "17850", "17850": "17850", "17850.0": "17850", "-3.7": "-3", "NA": None, "": None, "\t": None,
+                   "<NA>": None, None: None, "None": None, "12.9": "12"}
+
+
+def test_unknown_date_layout_fails(spark):
+    from segmentkit.operators.transactions import parse_invoice_dates
+
+    lines = _lines(spark, [("A1", "1", None, 1, "2022/01/03 10:27", 1.0, "1", "UK")])
+    with pytest.raises(Exception, match="unknown layout"):
+        parse_invoice_dates(lines).collect()
+
+
+def test_both_date_layouts_give_the_same_time(spark):
+    from segmentkit.operators.transactions import parse_invoice_dates
+
+    lines = _lines(spark, [("A1", "1", None, 1, "3/7/2023 9:05", 1.0, "1", "UK"), ("A2", "1", None, 1, "2023-03-07 09:05:00", 1.0, "1", "UK")])
+    assert len({r["invoice_ts"] for r in parse_invoice_dates(lines).collect()}) == 1
+
+
+def test_no_clean_lines_has_no_snapshot(spark):
+    from segmentkit.operators.rfm import snapshot_date
+
+    lines = _lines(spark, [("A1", "1", None, -1, "3/7/2023 9:05", 1.0, "1", "UK"), ("A2", "1", None, 2, "3/7/2023 9:05", 1.0, "NA", "UK")])
+    with pytest.raises(Exception, match="no clean invoice lines"):
+        snapshot_date(clean_transactions(lines)).collect()
+
+
+def test_centre_stored_twice_fails(spark):
+    from segmentkit.operators.kmeans import stored_centres
+
+    table = spark.createDataFrame(
+        [("2024-01-01", 0, [0.0, 0.0, 0.0]), ("2024-01-01", 0, [1.0, 1.0, 1.0]), ("2024-01-01", 1, [2.0, 2.0, 2.0])],
+        "run_period string, cluster int, center array<double>",
+    )
+    with pytest.raises(ValueError, match="twice"):
+        stored_centres(table, "2024-01-01")
+    short = spark.createDataFrame([("2024-01-01", 0, [0.0, 0.0])], "run_period string, cluster int, center array<double>")
+    with pytest.raises(ValueError, match="3 values"):
+        stored_centres(short, "2024-01-01")
