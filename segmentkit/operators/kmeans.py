@@ -14,13 +14,12 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from segmentkit import settings
+from segmentkit import settings as sizing
 from segmentkit.settings import CENTRE_COLUMNS, Z_FEATURES, ClusteringSettings
 
 Centres = dict[int, tuple[float, ...]]
 
 
-
 def squared_distance(centre: tuple[float, ...], z_cols: tuple[str, ...] = Z_FEATURES) -> Column:
     terms = [(F.col(c) - F.lit(float(v))) * (F.col(c) - F.lit(float(v))) for c, v in zip(z_cols, centre)]
     total = terms[0]
@@ -84,7 +83,7 @@ def cached_points(points: DataFrame, rows_per_partition: int | None = None) -> D
     Each pass is one job; a handful of right-sized partitions keeps per-task
     overhead low on small inputs and bounds task memory on large ones.
     """
-    rows_per_partition = rows_per_partition or settings.FIT_ROWS_PER_PARTITION
+    rows_per_partition = rows_per_partition or sizing.FIT_ROWS_PER_PARTITION
     cached = points.persist()
     n = cached.count()
     parts = max(1, math.ceil(n / rows_per_partition))
@@ -114,7 +113,7 @@ def renumber(centres: list[tuple[float, ...]]) -> Centres:
 
 def fit_points(points: DataFrame, n: int) -> DataFrame:
     """Points in a fixed hash partitioning sorted by id, cached, so seeded fits are repeatable."""
-    parts = max(1, math.ceil(n / settings.FIT_ROWS_PER_PARTITION))
+    parts = max(1, math.ceil(n / sizing.FIT_ROWS_PER_PARTITION))
     ordered = points.select("CustomerID", *Z_FEATURES).repartition(parts, "CustomerID").sortWithinPartitions("CustomerID")
     return ordered.persist()
 

@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from segmentkit.functions.shipping import ship_with_tasks
-from segmentkit import settings
+from segmentkit import settings as sizing
 from segmentkit.store import cut_lineage
 
 ship_with_tasks(__name__)
@@ -123,7 +123,7 @@ def rank_globally(
     ``rank()`` and ``_pos + 1`` the ``row_number()``.
     """
     tie_cols = list(tie_cols or order_cols)
-    rows_per_partition = rows_per_partition or settings.RANK_ROWS_PER_PARTITION
+    rows_per_partition = rows_per_partition or sizing.RANK_ROWS_PER_PARTITION
     spark = df.sparkSession
     if n is None:
         n = df.count()
