@@ -52,5 +52,6 @@ def spread_small_scan(df: DataFrame) -> DataFrame:
 
 
 def raw_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Raw invoice lines with the declared column types."""
-    return spread_small_scan(read_table(spark, data_dir, "retail_lines").select(*RAW_COLUMNS))
+    """Raw invoice lines read with the declared schema (no schema discovery over file footers)."""
+    lines = spark.read.schema(RAW_SCHEMA).parquet(table_path(data_dir, "retail_lines"))
+    return spread_small_scan(lines.select(*RAW_COLUMNS))
