@@ -104,3 +104,17 @@ def test_quintile_edges_equal_numpy_quantiles(spark, data_root):
     qs = np.linspace(0, 1, 6)
     assert got["Recency"] == list(np.quantile(rfm["Recency"].to_numpy(float), qs))
     assert got["Monetary"] == list(np.quantile(rfm["Monetary"].to_numpy(float), qs))
+
+
+@pytest.mark.parametrize("name", ["clean_transactions", "rfm", "monthly_rfm_backfill", "data_summary"])
+def test_results_do_not_depend_on_session_zone_or_ansi(spark, data_root, name):
+    job, sql = CASES[name]
+    data = str(data_root / "sf0.001")
+    before = {k: spark.conf.get(k) for k in ("spark.sql.session.timeZone", "spark.sql.ansi.enabled")}
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    spark.conf.set("spark.sql.ansi.enabled", "false")
+    try:
+        assert rows_of(job(spark, data).collect()) == rows_of(duck(data).sql(sql).fetchall())
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
