@@ -11,6 +11,7 @@ rows, so scores, k-means and mixture labels never need a customer join.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -131,8 +132,11 @@ def train_segments(lines: DataFrame, root: str, run_period: str, settings: Clust
     )
     export_path = export_segments(segments, root, run_period)
 
-    km_sil = _silhouette_or_none(labelled, "Cluster_KMeans", silhouette_anchors)
-    gmm_sil = _silhouette_or_none(labelled, "Cluster_GMM", silhouette_anchors)
+    # The two silhouettes are independent jobs; Spark runs them side by side.
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        km_job = pool.submit(_silhouette_or_none, labelled, "Cluster_KMeans", silhouette_anchors)
+        gmm_job = pool.submit(_silhouette_or_none, labelled, "Cluster_GMM", silhouette_anchors)
+        km_sil, gmm_sil = km_job.result(), gmm_job.result()
     metrics = training_metrics(spark, run_period, summary, diagnostics, settings, centres, km_sil, gmm_sil, profile.collect())
     write_period(metrics, f"{root}/run_metrics", METRICS_PARTITIONS)
     # Everything the run returns is read back from what it wrote; release the intermediates.
