@@ -3,6 +3,9 @@
 import math
 
 import pytest
+from hypothesis import given
+from hypothesis import settings as hsettings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from segmentkit.functions import grading
@@ -268,3 +271,40 @@ def test_centre_stored_twice_fails(spark):
     short = spark.createDataFrame([("2024-01-01", 0, [0.0, 0.0])], "run_period string, cluster int, center array<double>")
     with pytest.raises(ValueError, match="3 values"):
         stored_centres(short, "2024-01-01")
+
+
+def _brute_force_ari(a, b):
+    """ARI from explicit pair counting over every pair of items."""
+    n = len(a)
+    same_a = same_b = both = 0
+    for i in range(n):
+        for j in range(i + 1, n):
+            sa, sb = a[i] == a[j], b[i] == b[j]
+            same_a += sa
+            same_b += sb
+            both += sa and sb
+    total = n * (n - 1) // 2
+    denominator = (same_a + same_b) * total - 2 * same_a * same_b
+    if denominator == 0:
+        return 1.0
+    return 2 * (both * total - same_a * same_b) / denominator
+
+
+
+@given(st.lists(st.tuples(st.integers(0, 3), st.integers(0, 4)), min_size=0, max_size=40))
+@hsettings(max_examples=200, deadline=None)
+def test_ari_matches_pair_counting_and_its_laws(pairs):
+    a = [p[0] for p in pairs]
+    b = [p[1] for p in pairs]
+
+    def cells(x, y):
+        counts = {}
+        for u, v in zip(x, y):
+            counts[(u, v)] = counts.get((u, v), 0) + 1
+        return [(u, v, c) for (u, v), c in counts.items()]
+
+    _, ari = agreement.ari_from_counts(cells(a, b))
+    assert ari == pytest.approx(_brute_force_ari(a, b), abs=1e-12)
+    assert agreement.ari_from_counts(cells(b, a))[1] == pytest.approx(ari, abs=1e-12)
+    renamed = [{0: 7, 1: 5, 2: 9, 3: 1}[x] for x in a]
+    assert agreement.ari_from_counts(cells(renamed, b))[1] == pytest.approx(ari, abs=1e-12)
