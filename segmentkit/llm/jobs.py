@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from segmentkit.llm import bpe, decontamination, line_dedup, quality, topk
+from segmentkit.llm import bpe, decontamination, line_dedup, ngram_model, quality, topk
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -46,3 +47,19 @@ def decontamination_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def bpe_round_trip_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Token count and digests of the token ids and of the decoded text for every document."""
     return bpe.token_digests(_table(spark, data_dir, "documents"), vocabulary_file())
+
+
+def shared_folder(spark: SparkSession, name: str) -> str:
+    """A new folder's path under the session's checkpoint directory, which every machine of the cluster can reach."""
+    base = spark.conf.get("spark.checkpoint.dir", None)
+    if not base:
+        raise ValueError("set spark.checkpoint.dir to a folder that every machine of the cluster can reach")
+    return f"{base}/{name}-{uuid.uuid4().hex}"
+
+
+def lm_scoring_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Language-model scores of every document, learned from four fifths of them; ``held_out`` marks the others."""
+    fifth = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5, F.lit(0))
+    documents = _table(spark, data_dir, "documents").select("doc_id", "text", (fifth == 1).alias("held_out"))
+    model = ngram_model.train(documents.where("not held_out"), shared_folder(spark, "pair-model"))
+    return ngram_model.score_texts(documents, model)
