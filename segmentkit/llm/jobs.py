@@ -8,7 +8,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from segmentkit.llm import bpe, decontamination, line_dedup, ngram_model, quality, topk
+from segmentkit.llm import bpe, decontamination, html_extraction, line_dedup, ngram_model, quality, topk
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -63,3 +63,9 @@ def lm_scoring_job(spark: SparkSession, data_dir: str) -> DataFrame:
     documents = _table(spark, data_dir, "documents").select("doc_id", "text", (fifth == 1).alias("held_out"))
     model = ngram_model.train(documents.where("not held_out"), shared_folder(spark, "pair-model"))
     return ngram_model.score_texts(documents, model)
+
+
+def main_text_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every web page, by a model trained on pages that mark their article."""
+    pages = _table(spark, data_dir, "pages")
+    return html_extraction.extract_main_text(pages, html_extraction.fit_on_marked_pages(pages))

@@ -164,7 +164,10 @@ def train(texts: DataFrame, folder: str) -> PairModel:
         for batch in batches:
             for _, _, before, word in _chunks(batch["text"]):
                 key, first, count = np.unique(_pair_hashes(before, word), return_index=True, return_counts=True)
-                yield _packed(_shard_of(key, shards), before[first], word[first], count.astype(np.uint64))
+                # In the order of the first word, equal hashes follow each other and shrink when the shuffle compresses them.
+                order = np.argsort(before[first], kind="stable")
+                first = first[order]
+                yield _packed(_shard_of(key[order], shards), before[first], word[first], count[order].astype(np.uint64))
 
     def add_pairs(key: tuple[int], rows: pd.DataFrame) -> pd.DataFrame:
         before, word, counts = _unpacked(rows["data"], 3)
