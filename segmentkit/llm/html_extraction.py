@@ -200,10 +200,11 @@ def own_labels(blocks: list[Block]) -> list[int] | None:
 
 
 def remarked(blocks: list[Block], turn: int) -> list[Block]:
-    """The same blocks as a site with other markup would have them: plain elements for the article, other kinds of asides."""
+    """The same blocks as a site with other markup would have them: plain elements for the article, paragraphs in other kinds of asides."""
     kinds = sorted(_ASIDE)
     return [
-        Block(b.text, tuple(kinds[(turn + i) % len(kinds)] if n in _ASIDE else "div" if n in _MAIN else n for i, n in enumerate(b.around)), b.linked) for b in blocks
+        Block(b.text, (*("div" if n in _MAIN else n for n in b.around if n not in _ASIDE), *((kinds[(turn + i) % len(kinds)], "p") if _ASIDE & set(b.around) else ())), b.linked)
+        for i, b in enumerate(blocks)
     ]
 
 
