@@ -8,7 +8,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from segmentkit.llm import bpe, decontamination, html_extraction, line_dedup, ngram_model, quality, topk
+from segmentkit.llm import bpe, decontamination, html_extraction, line_dedup, ngram_join, ngram_model, quality, topk
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -69,3 +69,8 @@ def main_text_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of every web page, by a model trained on pages that mark their article."""
     pages = _table(spark, data_dir, "pages")
     return html_extraction.extract_main_text(pages, html_extraction.fit_on_marked_pages(pages))
+
+
+def near_duplicate_groups_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents linked by a Jaccard similarity of at least 0.85 of their four-word shingles."""
+    return ngram_join.similar_groups(_table(spark, data_dir, "documents"), 4, 85)
