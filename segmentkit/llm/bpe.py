@@ -77,12 +77,12 @@ class BytePairCodec:
     def _encode_plain(self, text: str, size: int) -> list[np.ndarray]:
         return [np.array(self.encoding.encode_ordinary(part), np.uint32) for part in self.fragments(text, size)]
 
-    def encode(self, text: str | None, size: int = FRAGMENT_BYTES) -> np.ndarray:
-        """The token ids of a text; none for null."""
+    def encode(self, text: str | None, size: int = FRAGMENT_BYTES, special: bool = True) -> np.ndarray:
+        """The token ids of a text; none for null. Without ``special``, special tokens written out in the text are ordinary text."""
         if not text:
             return np.empty(0, np.uint32)
         parts, start = [], 0
-        for match in self.pattern.finditer(text) if self.pattern else ():
+        for match in self.pattern.finditer(text) if special and self.pattern else ():
             parts += [*self._encode_plain(text[start : match.start()], size), np.array([self.special[match[0]]], np.uint32)]
             start = match.end()
         return np.concatenate([*parts, *self._encode_plain(text[start:], size)]).astype(np.uint32)

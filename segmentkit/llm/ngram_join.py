@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from segmentkit.llm.components import connected_components
 from segmentkit.llm.text import shingle_set
 
-BUCKET_BYTES = 24_000_000
+BUCKET_BYTES = 1_500_000
 TILE_SHINGLES = 400_000
 
 
@@ -100,19 +100,21 @@ def _shared_counts(documents: DataFrame, words: int, percent: int) -> DataFrame:
 
 
 def _candidate_groups(sets: DataFrame, percent: int) -> DataFrame:
-    """Adds ``candidate`` to ``id, size, shingles``: linked sets have it in common. Sorts shingles from frequent to rare.
+    """Adds ``candidate`` to ``id, size, shingles``: linked sets have it in common.
 
     A linked pair shares one of the rarest shingles of both sets, as many as a set can lack and one more.
     Groups are joined through these, so text that many documents quote joins none.
     """
     single = sets.select("id", "size", F.explode("shingles").alias("shingle"))
     counted = single.join(single.groupBy("shingle").agg(F.count(F.lit(1)).alias("sets")), "shingle")
-    ordered = counted.groupBy("id", "size").agg(F.sort_array(F.collect_list(F.struct("sets", "shingle"))).alias("found")).checkpoint()
+    ordered = counted.groupBy("id", "size").agg(F.sort_array(F.collect_list(F.struct("sets", "shingle"))).alias("found"))
     rarest = F.slice("found", F.lit(1), (F.col("size") - F.ceil(F.col("size") * percent / F.lit(100)) + 1).cast("int"))
-    keys = ordered.select("id", F.explode(F.filter(rarest, lambda x: x["sets"] > 1)).alias("key")).select("id", F.col("key.shingle").alias("shingle"))
+    shingle = [F.transform(part, lambda x: x["shingle"]) for part in (F.col("found"), F.filter(rarest, lambda x: x["sets"] > 1))]
+    ordered = ordered.select("id", "size", shingle[0].alias("shingles"), shingle[1].alias("keys")).checkpoint()
+    keys = ordered.select("id", F.explode("keys").alias("shingle"))
     edges = keys.join(keys.groupBy("shingle").agg(F.min("id").alias("first")), "shingle").select(F.col("id").alias("a"), F.col("first").alias("b"))
     groups = connected_components(edges).withColumnRenamed("component", "candidate")
-    return ordered.select("id", "size", F.reverse(F.transform("found", lambda x: x["shingle"])).alias("shingles"), F.reverse(F.transform("found", lambda x: x["sets"])).alias("sets")).join(groups, "id")
+    return ordered.select("id", "size", "shingles").join(groups, "id")
 
 
 def link_in_tree(sets: list[np.ndarray], percent: int, groups: np.ndarray, parts: np.ndarray | None = None) -> list[tuple[int, int]]:
@@ -170,10 +172,10 @@ def _join_tiles(tiles: DataFrame, percent: int) -> DataFrame:
 
     def join(rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.drop_duplicates("id").sort_values("id").reset_index(drop=True)
-        flat, sets = np.concatenate(rows["shingles"].to_list()), np.concatenate(rows["sets"].to_list())
-        values, first, place = np.unique(flat, return_index=True, return_inverse=True)
+        values, place, counts = np.unique(np.concatenate(rows["shingles"].to_list()), return_inverse=True, return_counts=True)
+        # Frequent shingles come first, so that copies share long branches from the root.
         rank = np.empty(len(values), np.int64)
-        rank[np.lexsort((values, -sets[first]))] = np.arange(len(values))
+        rank[np.lexsort((values, -counts))] = np.arange(len(values))
         ends = np.cumsum(rows["size"].to_numpy())[:-1]
         numbered = [np.sort(s) for s in np.split(rank[place], ends)]
         cross = rows["part"].to_numpy() if rows["left"][0] != rows["right"][0] else None
@@ -186,7 +188,7 @@ def _join_tiles(tiles: DataFrame, percent: int) -> DataFrame:
 
 def _links(sets: DataFrame, percent: int, tile_shingles: int) -> DataFrame:
     """Enough links between the sets ``id, size, shingles`` to connect all that belong together."""
-    groups = _candidate_groups(sets, percent).checkpoint()
+    groups = _candidate_groups(sets, percent)
     sizes = groups.groupBy("candidate").agg(F.ceil(F.sum("size") / tile_shingles).alias("tiles"), F.min("id").alias("pivot"))
     dealt = groups.join(sizes, "candidate").withColumn("part", F.pmod(F.xxhash64("id"), F.col("tiles")))
     # First every tile by itself, together with one set that all tiles of the group have: this settles groups of mutual copies.
