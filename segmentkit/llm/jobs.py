@@ -8,7 +8,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from segmentkit.llm import bpe, decontamination, html_extraction, line_dedup, ngram_join, ngram_model, quality, topk
+from segmentkit.llm import bpe, decontamination, html_extraction, line_dedup, ngram_join, ngram_model, quality, repeated_text, topk
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -74,3 +74,8 @@ def main_text_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_groups_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents linked by a Jaccard similarity of at least 0.85 of their four-word shingles."""
     return ngram_join.similar_groups(_table(spark, data_dir, "documents"), 4, 85)
+
+
+def repeated_text_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without the strings of 400 bytes that occur more than once."""
+    return repeated_text.removal_digests(_table(spark, data_dir, "documents"), shared_folder(spark, "anchors"))

@@ -9,18 +9,16 @@ machine mounts at the same path.
 
 from __future__ import annotations
 
-import functools
 import os
-import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass
-from urllib.parse import urlparse
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from segmentkit.llm.hash_files import mapped, mounted_folder, packed, shard_of, store, unpacked
 from segmentkit.llm.text import hashes, mixed, words
 
 SHARD_BYTES = 12_000_000
@@ -35,11 +33,6 @@ def _pair_hashes(before: np.ndarray, word: np.ndarray) -> np.ndarray:
         return mixed(before * _MULTIPLIER + word)
 
 
-def _shard_of(values: np.ndarray, shards: int) -> np.ndarray:
-    """The shard of each hash; shards are equal ranges of hashes, in order."""
-    return (((values >> np.uint64(32)) * np.uint64(shards)) >> np.uint64(32)).astype(np.int64)
-
-
 def _chunks(texts: pd.Series) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
     """Runs of texts with about CHUNK_TOKENS tokens: first text, tokens per text, the token before each token, and the tokens."""
     first, parts, size = 0, [], 0
@@ -54,29 +47,6 @@ def _chunks(texts: pd.Series) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.
             first, parts, size = i + 1, [], 0
 
 
-def _packed(shard: np.ndarray, *columns: np.ndarray) -> pd.DataFrame:
-    """One row per shard with its part of the columns, laid end to end as bytes."""
-    order = np.argsort(shard, kind="stable")
-    used, starts = np.unique(shard[order], return_index=True)
-    columns = [c[order] for c in columns]
-    ends = [*starts[1:], len(order)]
-    return pd.DataFrame({"shard": used, "data": [b"".join(c[a:b].tobytes() for c in columns) for a, b in zip(starts, ends, strict=True)]})
-
-
-def _unpacked(rows: pd.Series, count: int) -> list[np.ndarray]:
-    """The columns of 8-byte integers that _packed laid end to end, over all rows."""
-    parts = [np.frombuffer(data, np.uint64).reshape(count, -1) for data in rows]
-    return [np.concatenate([p[i] for p in parts]) for i in range(count)]
-
-
-def _store(folder: str, name: str, values: np.ndarray) -> None:
-    """Writes an array under a name of its own first, so that repeated and killed tasks leave whole files only."""
-    own = os.path.join(folder, f".{name}-{uuid.uuid4().hex}")
-    with open(own, "wb") as file:
-        np.save(file, values)
-    os.replace(own, os.path.join(folder, f"{name}.npy"))
-
-
 def _discounts(counts: np.ndarray) -> np.ndarray:
     """The amounts taken off counts of 0, 1, 2 and 3 or more, from how many n-grams occur 1, 2, 3 and 4 times.
 
@@ -109,12 +79,12 @@ class PairModel:
     word_mass: float
 
     def _file(self, kind: str, shard: int) -> np.ndarray:
-        return _mapped(os.path.join(self.folder, f"{kind}-{shard}.npy"))
+        return mapped(os.path.join(self.folder, f"{kind}-{shard}.npy"))
 
     def _look_up(self, values: np.ndarray, once: str, keys: str, data: str, default: np.ndarray) -> np.ndarray:
         """Rows of the data files by hash; ``default`` for hashes in the file ``once``, zeros for unknown ones. ``values`` ascend."""
         found = np.zeros((len(values), len(default)), np.int64)
-        edges = np.searchsorted(_shard_of(values, self.shards), np.arange(self.shards + 1))
+        edges = np.searchsorted(shard_of(values, self.shards), np.arange(self.shards + 1))
         for shard in np.flatnonzero(np.diff(edges)).tolist():
             part = slice(edges[shard], edges[shard + 1])
             for kind in (once, keys):
@@ -139,12 +109,6 @@ class PairModel:
         return own[:, 0], np.log10(chance)
 
 
-@functools.lru_cache(maxsize=100_000)
-def _mapped(path: str) -> np.ndarray:
-    values = np.load(path, mmap_mode="r") if os.path.getsize(path) > 128 else np.load(path)
-    return values
-
-
 def train(texts: DataFrame, folder: str) -> PairModel:
     """Counts the words and word pairs of the column ``text`` and stores them in ``folder``.
 
@@ -152,11 +116,7 @@ def train(texts: DataFrame, folder: str) -> PairModel:
     shards by their own hash, so frequent words do not weigh on one task, and what
     is gathered for a word is one row per shard at most.
     """
-    place = urlparse(folder)
-    if place.scheme not in ("", "file"):
-        raise ValueError(f"{folder}: workers map the model's files into memory, so it must be in a mounted folder")
-    folder = place.path
-    os.makedirs(folder, exist_ok=True)
+    folder = mounted_folder(folder)
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     shards = max(8, -(-size // SHARD_BYTES))
 
@@ -167,42 +127,42 @@ def train(texts: DataFrame, folder: str) -> PairModel:
                 # In the order of the first word, equal hashes follow each other and shrink when the shuffle compresses them.
                 order = np.argsort(before[first], kind="stable")
                 first = first[order]
-                yield _packed(_shard_of(key[order], shards), before[first], word[first], count[order].astype(np.uint64))
+                yield packed(shard_of(key[order], shards), before[first], word[first], count[order].astype(np.uint64))
 
     def add_pairs(key: tuple[int], rows: pd.DataFrame) -> pd.DataFrame:
-        before, word, counts = _unpacked(rows["data"], 3)
+        before, word, counts = unpacked(rows["data"], 3)
         pair, first, place = np.unique(_pair_hashes(before, word), return_index=True, return_inverse=True)
         count = np.bincount(place, counts).astype(np.int64)
         before, word = before[first], word[first]
-        _store(folder, f"pair-once-{key[0]}", pair[count == 1])
-        _store(folder, f"pair-{key[0]}", pair[count > 1])
-        _store(folder, f"pair-count-{key[0]}", count[count > 1][:, None])
+        store(folder, f"pair-once-{key[0]}", pair[count == 1])
+        store(folder, f"pair-{key[0]}", pair[count > 1])
+        store(folder, f"pair-count-{key[0]}", count[count > 1][:, None])
         known, place = np.unique(np.concatenate([before, word]), return_inverse=True)
         context, own = place[: len(before)], place[len(before) :]
         sums = [(own, count), (own, None), (context, count), *((context, level) for level in (count == 1, count == 2, count > 2))]
         stats = [np.bincount(at, weight, len(known)).astype(np.uint64) for at, weight in sums]
         summary = pd.DataFrame({"shard": [-1], "data": [np.array([len(pair), *_times(count)], np.uint64).tobytes()]})
-        return pd.concat([_packed(_shard_of(known, shards), known, *stats), summary])
+        return pd.concat([packed(shard_of(known, shards), known, *stats), summary])
 
     def add_words(key: tuple[int], rows: pd.DataFrame) -> pd.DataFrame:
         if key[0] < 0:
-            return pd.DataFrame({"kind": ["pairs"], "counts": [np.array([0, *(int(c.sum()) for c in _unpacked(rows["data"], 5))])]})
-        columns = _unpacked(rows["data"], 1 + len(_STATS))
+            return pd.DataFrame({"kind": ["pairs"], "counts": [np.array([0, *(int(c.sum()) for c in unpacked(rows["data"], 5))])]})
+        columns = unpacked(rows["data"], 1 + len(_STATS))
         known, place = np.unique(columns[0], return_inverse=True)
         stats = np.stack([np.bincount(place, c, len(known)).astype(np.int64) for c in columns[1:]], axis=1)
         once = (stats == [1, 1, 1, 1, 0, 0]).all(axis=1)
-        _store(folder, f"word-once-{key[0]}", known[once])
-        _store(folder, f"word-{key[0]}", known[~once])
-        _store(folder, f"word-stats-{key[0]}", stats[~once])
+        store(folder, f"word-once-{key[0]}", known[once])
+        store(folder, f"word-{key[0]}", known[~once])
+        store(folder, f"word-stats-{key[0]}", stats[~once])
         left = stats[:, 1]
         more = left[left > 2]
         return pd.DataFrame({"kind": ["words"], "counts": [np.array([stats[:, 0].sum(), (stats[:, 0] > 0).sum(), *_times(left), len(more)])]})
 
     for shard in range(shards):
         for kind in ("pair-once", "pair", "word-once", "word"):
-            _store(folder, f"{kind}-{shard}", np.empty(0, np.uint64))
-    packed = texts.select("text").mapInPandas(pairs, "shard long, data binary").groupBy("shard").applyInPandas(add_pairs, "shard long, data binary")
-    rows = packed.groupBy("shard").applyInPandas(add_words, "kind string, counts array<long>").collect()
+            store(folder, f"{kind}-{shard}", np.empty(0, np.uint64))
+    rows_by_shard = texts.select("text").mapInPandas(pairs, "shard long, data binary").groupBy("shard").applyInPandas(add_pairs, "shard long, data binary")
+    rows = rows_by_shard.groupBy("shard").applyInPandas(add_words, "kind string, counts array<long>").collect()
     by_kind = {kind: np.sum([r["counts"] for r in rows if r["kind"] == kind] or [[0] * 7], axis=0) for kind in ("pairs", "words")}
     pair_off, word_off = _discounts(by_kind["pairs"][2:6]), _discounts(by_kind["words"][2:6])
     tokens, vocabulary, one, two, _, _, more = by_kind["words"].tolist()
