@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from segmentkit.llm import bpe, decontamination, html_extraction, line_dedup, ngram_join, ngram_model, quality, repeated_text, topk
+from segmentkit.store import checkpoint_dir
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -51,10 +52,7 @@ def bpe_round_trip_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def shared_folder(spark: SparkSession, name: str) -> str:
     """A new folder's path under the session's checkpoint directory, which every machine of the cluster can reach."""
-    base = spark.conf.get("spark.checkpoint.dir", None)
-    if not base:
-        raise ValueError("set spark.checkpoint.dir to a folder that every machine of the cluster can reach")
-    return f"{base}/{name}-{uuid.uuid4().hex}"
+    return f"{checkpoint_dir(spark)}/{name}-{uuid.uuid4().hex}"
 
 
 def lm_scoring_job(spark: SparkSession, data_dir: str) -> DataFrame:

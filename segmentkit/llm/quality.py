@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from segmentkit.llm.text import LOWER, hashes
 
 FEATURE_BITS = 20
-TRAINING_ROWS = 20_000
+TRAINING_ROWS = 10_000
 KEEP_PROBABILITY = 0.5
 TOXIC, POOR, GOOD = 0, 1, 2
 
@@ -81,20 +81,24 @@ class OrdinalModel:
         return _sigmoid(scores[:, None] - self.thresholds[None, :])
 
 
-def fit(rows: list[np.ndarray], grades: np.ndarray, levels: int, min_rows: int = 4, penalty: float = 1e-3, passes: int = 400) -> OrdinalModel:
+def fit(rows: list[np.ndarray], grades: np.ndarray, levels: int, min_rows: int | None = None, penalty: float = 3e-4, passes: int = 200) -> OrdinalModel:
     """Maximum likelihood with an L1 penalty, so that only telling features keep a weight.
 
     ``grades`` run from 0 to ``levels - 1``. Features of fewer than ``min_rows``
-    training rows are left out. Without rows every grade is equally likely.
+    training rows (by default one in five hundred, and four at least) are left out. Without rows every grade is equally likely.
     """
     start = np.log(np.arange(1, levels) / np.arange(levels - 1, 0, -1))
     if not rows:
         return OrdinalModel(np.empty(0, np.int32), np.empty(0), start)
-    flat, owner = np.concatenate(rows), np.repeat(np.arange(len(rows)), [len(r) for r in rows])
-    names, column, counts = np.unique(flat, return_inverse=True, return_counts=True)
-    kept = counts[column] >= min_rows
-    used, column = np.unique(column[kept], return_inverse=True)
-    owner, names = owner[kept], names[used]
+    min_rows = min_rows or max(4, len(rows) // 500)
+    held = np.zeros(2**FEATURE_BITS, np.int32)
+    for row in rows:
+        held[row] += 1
+    names = np.flatnonzero(held >= min_rows).astype(np.int32)
+    number = np.full(2**FEATURE_BITS, -1, np.int32)
+    number[names] = np.arange(len(names))
+    kept = [column[column >= 0] for column in (number[row] for row in rows)]
+    column, owner = np.concatenate(kept), np.repeat(np.arange(len(rows), dtype=np.int32), [len(k) for k in kept])
     share = np.clip(np.cumsum(np.bincount(grades, minlength=levels))[:-1] / len(grades), 1e-3, 1 - 1e-3)
     thresholds = np.maximum.accumulate(np.log(share / (1 - share)) + 1e-3 * np.arange(levels - 1))
     weights, speed, bounds_speed = np.zeros(len(names)), np.full(len(names), 1e-8), np.full(levels - 1, 1e-8)
@@ -112,7 +116,7 @@ def fit(rows: list[np.ndarray], grades: np.ndarray, levels: int, min_rows: int =
         bounds_speed += (rise / len(rows)) ** 2
         thresholds = np.maximum.accumulate(thresholds + 0.2 * rise / len(rows) / np.sqrt(bounds_speed))
     telling = weights != 0
-    return OrdinalModel(names[telling].astype(np.int32), weights[telling], thresholds)
+    return OrdinalModel(names[telling], weights[telling], thresholds)
 
 
 def fit_quality_model(documents: DataFrame, labels: DataFrame, training_rows: int = TRAINING_ROWS) -> OrdinalModel:
