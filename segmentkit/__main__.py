@@ -26,6 +26,9 @@ def main(argv: list[str] | None = None) -> int:
     monitor.add_argument("--store", required=True, help="shared folder for monitoring state")
     monitor.add_argument("--period", required=True, help="monitoring period (a Monday), YYYY-MM-DD")
     monitor.add_argument("--silhouette-anchors", type=int, default=None, help="use the anchored silhouette with this many anchors")
+    train.add_argument("--silhouette-anchors", type=int, default=2000, help="customers from which the silhouettes are estimated")
+    for command in (train, monitor):
+        command.add_argument("--k", type=int, default=4, help="number of clusters")
     job = sub.add_parser("job", help="one ready-made job by name")
     job.add_argument("name", help="a function of segmentkit.jobs without the _job suffix, such as rfm_scores")
     job.add_argument("--data", required=True)
@@ -35,20 +38,23 @@ def main(argv: list[str] | None = None) -> int:
     spark = SparkSession.builder.appName(f"segmentkit-{args.command}").getOrCreate()
     from segmentkit import jobs
     from segmentkit.plans import monitoring, training
+    from segmentkit.settings import ClusteringSettings
     from segmentkit.tables import raw_lines, read_table
 
+    settings = ClusteringSettings(k=args.k) if args.command != "job" else None
     if args.command == "train":
-        run = training.train_segments(raw_lines(spark, args.data), args.store, args.period, run_elbow=not args.no_elbow)
+        run = training.train_segments(raw_lines(spark, args.data), args.store, args.period, settings, run_elbow=not args.no_elbow, silhouette_anchors=args.silhouette_anchors)
         run.metrics.show(truncate=False)
     elif args.command == "monitor":
+        # A training run in the same store is the baseline; without one, the data folder's stored baseline is.
+        baseline = monitoring.trained_tables(spark, args.store) or [read_table(spark, args.data, t) for t in ("segment_baseline", "model_centroids", "model_scalers")]
         run = monitoring.monitor_stability(
             raw_lines(spark, args.data),
-            read_table(spark, args.data, "segment_baseline"),
-            read_table(spark, args.data, "model_centroids"),
-            read_table(spark, args.data, "model_scalers"),
+            *baseline,
             jobs.history(spark, args.data),
             args.store,
             args.period,
+            settings,
             silhouette_anchors=args.silhouette_anchors,
         )
         run.alerts.show(truncate=False)

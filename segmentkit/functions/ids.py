@@ -15,7 +15,7 @@ _ID_DECIMAL = "decimal(38,12)"
 
 def strip_whitespace(col: Column) -> Column:
     """Trim every kind of leading and trailing white space (not only blanks)."""
-    return F.regexp_replace(col, r"^\s+|\s+$", "")
+    return F.btrim(col, F.lit(" \t\n\r\v\f"))
 
 
 def id_is_missing(col: Column) -> Column:

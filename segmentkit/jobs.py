@@ -25,7 +25,7 @@ from segmentkit.sources.snapshots import write_snapshot
 from segmentkit.sources.store_tables import read_period, write_period
 from segmentkit.store import dataset_store
 from segmentkit.streaming import jobs as streams
-from segmentkit.tables import raw_lines, read_in_file_order, read_table
+from segmentkit.tables import raw_lines, read_in_file_order, read_table, table_path
 
 
 def _clean(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,8 +34,8 @@ def _clean(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _rfm(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The RFM table, cached: every later step of a job reads customers, not lines."""
-    return rfm_ops.compute_rfm(_clean(spark, data_dir)).persist()
+    """The RFM table; later steps of a job read its stored per-customer table, not the lines."""
+    return rfm_ops.compute_rfm(_clean(spark, data_dir))
 
 
 def drop_anonymous_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -232,7 +232,7 @@ def elbow_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _fitted_mixture(spark: SparkSession, data_dir: str, settings: ClusteringSettings = ClusteringSettings()):
     """A four-component mixture fitted by EM from the seeded k-means solution."""
-    points = z_points(spark, data_dir).persist()
+    points = z_points(spark, data_dir)
     _, centres = kmeans.fit_kmeans(points, settings)
     mix, _, _ = mixture.fit_mixture(points, centres, settings)
     return mix, points
@@ -403,7 +403,7 @@ def _stored_baseline(spark: SparkSession, data_dir: str) -> monitoring.Baseline:
 def stability_signals(spark: SparkSession, data_dir: str, run_period: str = DEFAULT_MONITOR_PERIOD, silhouette_anchors: int | None = None) -> report.StabilityReport:
     """The four signals against the stored baseline, with current clusters from the fixed-start k-means."""
     labelled, centres = current_clusters(spark, data_dir)
-    result, _ = monitoring.signals(spark, run_period, _stored_baseline(spark, data_dir), labelled.persist(), centres, history(spark, data_dir), silhouette_anchors)
+    result, _ = monitoring.signals(spark, run_period, _stored_baseline(spark, data_dir), labelled, centres, history(spark, data_dir), silhouette_anchors)
     return result
 
 
@@ -520,6 +520,9 @@ def baseline_bootstrap_job(spark: SparkSession, data_dir: str, run_period: str =
     period = monitoring.stored_baseline_complete(segments, cents, scales)
     if period is not None:
         return monitoring.Baseline(period, True, segments, kmeans.stored_centres(cents, period)).summary(spark)
+    stored = monitoring.bootstrapped_baseline(spark, dataset_store(spark, data_dir) + "/monitoring", run_period)
+    if stored is not None:
+        return stored.summary(spark)
     rows, centres, labelled = monitoring.recluster_snapshot(raw_lines(spark, data_dir))
     scaler = features.fit_scaler(rows)
     baseline = monitoring.choose_baseline(segments, cents, scales, rows, centres, scaler, dataset_store(spark, data_dir) + "/monitoring", run_period)
@@ -554,8 +557,8 @@ def recluster_snapshot_job(spark: SparkSession, data_dir: str, run_period: str =
 
 
 def _line_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The folder's invoice lines read as a stream of Parquet files."""
-    return streams.read_line_stream(spark, data_dir, file_glob="retail_lines.parquet")
+    """The folder's invoice lines, one file or a folder of part files, read as a stream."""
+    return streams.read_line_stream(spark, f"{table_path(data_dir, 'retail_lines')}*")
 
 
 def streaming_clean_lines_job(spark: SparkSession, data_dir: str) -> DataFrame:

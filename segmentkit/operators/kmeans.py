@@ -9,13 +9,12 @@ aggregation, so only k rows come back.
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from segmentkit import settings as sizing
+from segmentkit.operators.kmeans_batch import DRAW, fit_many, refine_until_stable
 from segmentkit.settings import CENTRE_COLUMNS, Z_FEATURES, ClusteringSettings
+from segmentkit.store import cut_lineage
 
 Centres = dict[int, tuple[float, ...]]
 
@@ -77,22 +76,9 @@ def lloyd_updates(points: DataFrame, centres: Centres, iterations: int, z_cols:
     return current
 
 
-def cached_points(points: DataFrame, rows_per_partition: int | None = None) -> DataFrame:
-    """Cache points for iterative passes, in partitions sized to the data.
-
-    Each pass is one job; a handful of right-sized partitions keeps per-task
-    overhead low on small inputs and bounds task memory on large ones.
-    """
-    rows_per_partition = rows_per_partition or sizing.FIT_ROWS_PER_PARTITION
-    cached = points.persist()
-    n = cached.count()
-    parts = max(1, math.ceil(n / rows_per_partition))
-    if cached.rdd.getNumPartitions() == parts:
-        return cached
-    resized = cached.repartition(parts).persist()
-    resized.count()
-    cached.unpersist()
-    return resized
+def stored_points(points: DataFrame) -> DataFrame:
+    """Points stored for iterative passes, so that a pass repeats none of the work before it and nothing stays cached."""
+    return cut_lineage(points)
 
 
 def fixed_start_kmeans(points: DataFrame, start: Centres, iterations: int = 3) -> tuple[DataFrame, Centres]:
@@ -100,22 +86,21 @@ def fixed_start_kmeans(points: DataFrame, start: Centres, iterations: int = 3) -
 
     Returns the points with ``cluster``, ``distance`` and their centre ``c_*`` columns, and the final centres.
     """
-    cached = cached_points(points)
-    final = lloyd_updates(cached, start, iterations)
-    return with_centres(assign(cached, final), final), final
+    stored = stored_points(points)
+    final = lloyd_updates(stored, start, iterations)
+    return with_centres(assign(stored, final), final), final
 
 
 def renumber(centres: list[tuple[float, ...]]) -> Centres:
-    """Number centres 0..k-1 by ascending Monetary, then Frequency, then Recency (z units)."""
-    order = sorted(range(len(centres)), key=lambda i: (centres[i][2], centres[i][1], centres[i][0]))
+    """Number centres 0..k-1 by their last feature, then the one before and so on (Monetary, Frequency, Recency; z units)."""
+    order = sorted(range(len(centres)), key=lambda i: tuple(reversed(centres[i])))
     return {new: tuple(centres[old]) for new, old in enumerate(order)}
 
 
-def fit_points(points: DataFrame, n: int) -> DataFrame:
-    """Points in a fixed hash partitioning sorted by id, cached, so seeded fits are repeatable."""
-    parts = max(1, math.ceil(n / sizing.FIT_ROWS_PER_PARTITION))
-    ordered = points.select("CustomerID", *Z_FEATURES).repartition(parts, "CustomerID").sortWithinPartitions("CustomerID")
-    return ordered.persist()
+def fit_points(points: DataFrame, z_cols: tuple[str, ...] = Z_FEATURES) -> DataFrame:
+    """Points spread over the whole cluster and kept in memory for the passes of a fit; the caller releases them."""
+    parts = points.sparkSession.sparkContext.defaultParallelism
+    return points.select("CustomerID", *z_cols).repartition(parts, "CustomerID").withColumn(DRAW, F.xxhash64("CustomerID")).persist()
 
 
 def _best_by_k(fits) -> dict[int, tuple]:
@@ -126,39 +111,34 @@ def _best_by_k(fits) -> dict[int, tuple]:
     return best
 
 
-def fit_kmeans(points: DataFrame, settings: ClusteringSettings = ClusteringSettings(), k: int | None = None) -> tuple[DataFrame, Centres]:
+def fit_kmeans(points: DataFrame, settings: ClusteringSettings = ClusteringSettings(), k: int | None = None,
+               z_cols: tuple[str, ...] = Z_FEATURES, names: tuple[str, ...] = CENTRE_COLUMNS) -> tuple[DataFrame, Centres]:
     """Seeded k-means with restarts: the least-inertia run, refined and renumbered.
 
     Runs ``settings.restarts`` k-means++ fits (seeds ``seed`` .. ``seed +
     restarts - 1``) together, keeps the lowest inertia, finishes with Lloyd
     updates until centres equal their members' means, and numbers clusters by
-    ascending centre Monetary, Frequency, Recency.  Returns the points with
+    ascending centre Monetary, Frequency, Recency (the last feature first).  Returns the points with
     ``cluster``, ``distance``, ``c_*`` and the centres.
     """
-    from segmentkit.operators.kmeans_batch import fit_many, refine_until_stable
-
     k = k or settings.k
-    cached = cached_points(points)
-    n = cached.count()
-    fixed = fit_points(cached, n)
+    stored = stored_points(points)
+    fixed = fit_points(stored, z_cols)
     specs = [(k, settings.seed + i) for i in range(settings.restarts)]
-    best = _best_by_k(fit_many(fixed, specs, settings.max_iter, settings.tol))[k]
-    refined = refine_until_stable(fixed, best[3])
+    best = _best_by_k(fit_many(fixed, specs, settings.max_iter, settings.tol, z_cols))[k]
+    refined = refine_until_stable(fixed, best[3], z_cols=z_cols)
     fixed.unpersist()
     centres = renumber([tuple(float(x) for x in c) for c in refined])
-    return with_centres(assign(cached, centres), centres), centres
+    return with_centres(assign(stored, centres, z_cols), centres, names), centres
 
 
-def elbow(points: DataFrame, settings: ClusteringSettings = ClusteringSettings()) -> DataFrame:
+def elbow(points: DataFrame, settings: ClusteringSettings = ClusteringSettings(), z_cols: tuple[str, ...] = Z_FEATURES) -> DataFrame:
     """Least inertia over the seeded restarts for each k of ``settings.elbow_k`` (all fits run together)."""
-    from segmentkit.operators.kmeans_batch import fit_many
-
     spark = points.sparkSession
-    cached = cached_points(points)
-    n = cached.count()
-    fixed = fit_points(cached, n)
+    stored = stored_points(points)
+    fixed = fit_points(stored, z_cols)
     specs = [(k, settings.seed + i) for k in settings.elbow_k for i in range(settings.restarts)]
-    best = _best_by_k(fit_many(fixed, specs, settings.max_iter, settings.tol))
+    best = _best_by_k(fit_many(fixed, specs, settings.max_iter, settings.tol, z_cols))
     fixed.unpersist()
     return spark.createDataFrame([(k, float(best[k][2])) for k in settings.elbow_k], "k int, inertia double")
 

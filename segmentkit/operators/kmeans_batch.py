@@ -11,8 +11,8 @@ centre a draw with probability proportional to the squared distance to the
 nearest chosen centre.  Each task draws its own candidate per model by
 weighted reservoir sampling (largest ``log(u) / weight``), and the best
 candidate over all tasks wins, which is a draw from the whole data set.
-Draws depend on the seed, the partition and the round only, and the points
-sit in a fixed hash partitioning sorted by id, so a seeded fit is repeatable.
+A point's draw is a hash of its id, the seed, k and the round, so a seeded fit
+gives the same clusters however the points are partitioned.
 
 Lloyd iterations stop per model when the total squared centre movement is at
 most ``tol`` times the mean feature variance, or after ``max_iter``.
@@ -24,7 +24,6 @@ import math
 
 import numpy as np
 import pandas as pd
-from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -33,43 +32,53 @@ from segmentkit.settings import Z_FEATURES
 
 ship_with_tasks(__name__)
 
-_SEED_SCHEMA = "model int, key double, x double, y double, w double"
-_SUMS_SCHEMA = "model int, cluster int, cnt bigint, sx double, sy double, sw double, d2 double"
+_SEED_SCHEMA = "model int, key double, point array<double>"
+_SUMS_SCHEMA = "model int, cluster int, entry int, total double"
+# Name of the column with the hash of a point's id, from which its draws are made.
+DRAW = "_draw"
+
+
+def _uniform(ids: np.ndarray, *purpose: int) -> np.ndarray:
+    """One number between 0 and 1 per id hash, independent for every purpose."""
+    salt = np.random.default_rng(purpose).integers(0, 2**64, dtype=np.uint64)
+    with np.errstate(over="ignore"):
+        mixed = (ids.view(np.uint64) ^ salt) * np.uint64(0xBF58476D1CE4E5B9)
+        mixed = (mixed ^ (mixed >> np.uint64(31))) * np.uint64(0x94D049BB133111EB)
+    return ((mixed ^ (mixed >> np.uint64(30))) >> np.uint64(11)).astype(float) / 2**53 + 2.0**-54
 
 
 def _seed_round(models: dict[int, tuple[int, int, np.ndarray]], round_no: int, zc: list[str]):
     """Per task: one weighted-reservoir candidate per model for the next centre."""
 
     def draw(batches):
-        part = TaskContext.get().partitionId()
         best = {m: (-math.inf, None) for m in models}
-        rngs = {m: np.random.default_rng([seed, k, round_no, part]) for m, (k, seed, _) in models.items()}
         for pdf in batches:
             if pdf.empty:
                 continue
-            z = pdf[zc].to_numpy(float)
+            z, ids = pdf[zc].to_numpy(float), pdf[DRAW].to_numpy(np.int64)
             for m, (k, seed, chosen) in models.items():
-                u = rngs[m].random(len(z))
-                if len(chosen) == 0:
-                    keys = np.log(u)
-                else:
+                keys = np.log(_uniform(ids, seed, k, round_no))
+                if len(chosen):
                     d2 = ((z[:, None, :] - chosen[None, :, :]) ** 2).sum(-1).min(axis=1)
                     with np.errstate(divide="ignore"):
-                        keys = np.where(d2 > 0, np.log(u) / d2, -np.inf)
+                        keys = np.where(d2 > 0, keys / d2, -np.inf)
                 i = int(np.argmax(keys))
                 if keys[i] > best[m][0]:
                     best[m] = (float(keys[i]), z[i])
-        rows = [(m, key, *map(float, p)) for m, (key, p) in best.items() if p is not None]
-        yield pd.DataFrame(rows, columns=["model", "key", "x", "y", "w"]).astype({"model": "int32"})
+        rows = [(m, key, p) for m, (key, p) in best.items() if p is not None]
+        yield pd.DataFrame(rows, columns=["model", "key", "point"]).astype({"model": "int32"})
 
     return draw
 
 
 def _lloyd_pass(models: dict[int, np.ndarray], zc: list[str]):
-    """Per task: assignment of every point for each model, reduced to per-cluster sums."""
+    """Per task: assignment of every point for each model, reduced to sums per cluster.
+
+    The entries of a cluster are its size, the sum of each feature, and the sum of squared distances.
+    """
 
     def reduce(batches):
-        acc = {m: np.zeros((len(c), 5)) for m, c in models.items()}
+        acc = {m: np.zeros((len(c), len(zc) + 2)) for m, c in models.items()}
         for pdf in batches:
             if pdf.empty:
                 continue
@@ -77,31 +86,22 @@ def _lloyd_pass(models: dict[int, np.ndarray], zc: list[str]):
             for m, centres in models.items():
                 d2 = ((z[:, None, :] - centres[None, :, :]) ** 2).sum(-1)
                 lab = d2.argmin(axis=1)
-                k = len(centres)
-                acc[m][:, 0] += np.bincount(lab, minlength=k)
-                for dim in range(3):
-                    acc[m][:, 1 + dim] += np.bincount(lab, weights=z[:, dim], minlength=k)
-                acc[m][:, 4] += np.bincount(lab, weights=d2[np.arange(len(z)), lab], minlength=k)
-        rows = [(m, c, int(a[c, 0]), a[c, 1], a[c, 2], a[c, 3], a[c, 4]) for m, a in acc.items() for c in range(len(a))]
-        yield pd.DataFrame(rows, columns=["model", "cluster", "cnt", "sx", "sy", "sw", "d2"]).astype({"model": "int32", "cluster": "int32"})
+                columns = (None, *z.T, d2[np.arange(len(z)), lab])
+                for entry, weights in enumerate(columns):
+                    acc[m][:, entry] += np.bincount(lab, weights=weights, minlength=len(centres))
+        for m, a in acc.items():
+            cluster, entry = np.indices(a.shape, dtype=np.int32)
+            yield pd.DataFrame({"model": np.int32(m), "cluster": cluster.ravel(), "entry": entry.ravel(), "total": a.ravel()})
 
     return reduce
 
 
-# Up to this many per-task rows are added up on the Spark driver directly;
-# beyond it an aggregate adds them up first, so at most models x k rows arrive.
-DIRECT_SUM_ROWS = 200_000
-
-
 def _sums(points: DataFrame, models: dict[int, np.ndarray], zc: list[str]) -> dict[int, np.ndarray]:
+    """For each model and cluster the size, feature sums and squared distances; they are added up on the cluster."""
     partial = points.select(*zc).mapInPandas(_lloyd_pass(models, zc), _SUMS_SCHEMA)
-    per_task = sum(len(c) for c in models.values())
-    if points.rdd.getNumPartitions() * per_task > DIRECT_SUM_ROWS:
-        partial = partial.groupBy("model", "cluster").agg(*[F.sum(c).alias(c) for c in ("cnt", "sx", "sy", "sw", "d2")])
-    rows = partial.collect()
-    out = {m: np.zeros((len(c), 5)) for m, c in models.items()}
-    for r in rows:
-        out[r["model"]][r["cluster"]] += (r["cnt"], r["sx"], r["sy"], r["sw"], r["d2"])
+    out = {m: np.zeros((len(c), len(zc) + 2)) for m, c in models.items()}
+    for r in partial.groupBy("model", "cluster", "entry").agg(F.sum("total").alias("total")).collect():
+        out[r["model"]][r["cluster"], r["entry"]] = r["total"]
     return out
 
 
@@ -109,15 +109,17 @@ def kmeans_plus_plus(points: DataFrame, specs: list[tuple[int, int]], z_cols: tu
     """Seed every model ``(k, seed)`` of ``specs`` by k-means++; returns model index -> k x d centres."""
     zc = list(z_cols)
     chosen = {m: np.zeros((0, len(zc))) for m in range(len(specs))}
+    if DRAW not in points.columns:
+        points = points.withColumn(DRAW, F.xxhash64("CustomerID"))
     for round_no in range(max(k for k, _ in specs)):
         active = {m: (k, seed, chosen[m]) for m, (k, seed) in enumerate(specs) if len(chosen[m]) < k}
         if not active:
             break
-        rows = points.select(*zc).mapInPandas(_seed_round(active, round_no, zc), _SEED_SCHEMA).collect()  # tasks x models
+        rows = points.select(DRAW, *zc).mapInPandas(_seed_round(active, round_no, zc), _SEED_SCHEMA).collect()  # tasks x models
         best: dict[int, tuple[float, tuple]] = {}
         for r in rows:
             if r["model"] not in best or r["key"] > best[r["model"]][0]:
-                best[r["model"]] = (r["key"], (r["x"], r["y"], r["w"]))
+                best[r["model"]] = (r["key"], r["point"])
         for m in active:
             if m in best:
                 chosen[m] = np.vstack([chosen[m], np.array(best[m][1])[None, :]])
@@ -145,13 +147,13 @@ def fit_many(points: DataFrame, specs: list[tuple[int, int]], max_iter: int = 30
             counts = acc[:, 0]
             new = centres[m].copy()
             filled = counts > 0
-            new[filled] = acc[filled, 1:4] / counts[filled, None]
+            new[filled] = acc[filled, 1:-1] / counts[filled, None]
             shift = float(((new - centres[m]) ** 2).sum())
             centres[m] = new
             if shift <= threshold:
                 running.discard(m)
     final = _sums(points, centres, zc)
-    return [(k, seed, float(final[m][:, 4].sum()), centres[m]) for m, (k, seed) in enumerate(specs)]
+    return [(k, seed, float(final[m][:, -1].sum()), centres[m]) for m, (k, seed) in enumerate(specs)]
 
 
 def _farthest(centres: np.ndarray, zc: list[str]):
@@ -167,8 +169,8 @@ def _farthest(centres: np.ndarray, zc: list[str]):
             i = int(np.argmax(d2))
             if d2[i] > best_d:
                 best_d, best_p = float(d2[i]), z[i]
-        rows = [] if best_p is None else [(0, best_d, *map(float, best_p))]
-        yield pd.DataFrame(rows, columns=["model", "key", "x", "y", "w"]).astype({"model": "int32"})
+        rows = [] if best_p is None else [(0, best_d, best_p)]
+        yield pd.DataFrame(rows, columns=["model", "key", "point"]).astype({"model": "int32"})
 
     return find
 
@@ -179,11 +181,11 @@ def farthest_point(points: DataFrame, centres: np.ndarray, z_cols: tuple[str, ..
     if not rows:
         return None
     best = max(rows, key=lambda r: r["key"])
-    return np.array([best["x"], best["y"], best["w"]])
+    return np.array(best["point"])
 
 
 def refine_until_stable(points: DataFrame, centres: np.ndarray, max_iter: int = 300, z_cols: tuple[str, ...] = Z_FEATURES) -> np.ndarray:
-    """Lloyd steps on one model until every centre equals its members' mean (to 1e-12 relative).
+    """Lloyd steps on one model until every centre equals its members' mean (to 1e-9 relative).
 
     A centre left without members moves to the point farthest from its
     nearest centre, so no cluster stays empty.
@@ -202,9 +204,9 @@ def refine_until_stable(points: DataFrame, centres: np.ndarray, max_iter: int =
                 continue
         new = current.copy()
         filled = counts > 0
-        new[filled] = acc[filled, 1:4] / counts[filled, None]
+        new[filled] = acc[filled, 1:-1] / counts[filled, None]
         moved = np.abs(new - current).max() / max(1.0, np.abs(current).max())
         current = new
-        if moved <= 1e-12:
+        if moved <= 1e-9:
             break
     return current

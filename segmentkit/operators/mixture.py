@@ -194,10 +194,10 @@ def fit_mixture(points: DataFrame, start: dict[int, tuple[float, ...]], settings
 
     Returns (mixture, iterations, mean log-likelihood of the last E-step).
     """
-    from segmentkit.operators.kmeans import cached_points, nearest_centre
+    from segmentkit.operators.kmeans import stored_points, nearest_centre
 
     k, dim = len(start), len(z_cols)
-    cached = cached_points(points)
+    cached = stored_points(points)
     labelled = cached.withColumn("cluster", nearest_centre(start, z_cols).getField("cluster"))
     mix = mixture_from_labels(labelled, "cluster", k, settings.gmm_reg_covar, z_cols)
     previous = -math.inf

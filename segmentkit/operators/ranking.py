@@ -12,14 +12,12 @@ pull every customer into one task.  Instead:
    each partition's offset and resolve tie groups that continue from earlier
    partitions; that small table is broadcast back.
 
-When more than one partition is used the locally numbered rows are
-checkpointed first, so that the statistics and the final rows come from the
+The locally numbered rows are checkpointed first, so that the statistics and the final rows come from the
 same sampled range boundaries even if executors are lost and work is redone.
 """
 
 from __future__ import annotations
 
-import math
 from dataclasses import dataclass
 
 import numpy as np
@@ -29,7 +27,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from segmentkit.functions.shipping import ship_with_tasks
-from segmentkit import settings as sizing
 from segmentkit.store import cut_lineage
 
 ship_with_tasks(__name__)
@@ -114,7 +111,7 @@ def rank_globally(
     order_cols: list[str],
     tie_cols: list[str] | None = None,
     n: int | None = None,
-    rows_per_partition: int | None = None,
+    partitions: int | None = None,
 ) -> Ranked:
     """Add the global position (``_pos``) and tie-group start (``_group_start``).
 
@@ -123,11 +120,10 @@ def rank_globally(
     ``rank()`` and ``_pos + 1`` the ``row_number()``.
     """
     tie_cols = list(tie_cols or order_cols)
-    rows_per_partition = rows_per_partition or sizing.RANK_ROWS_PER_PARTITION
     spark = df.sparkSession
     if n is None:
         n = df.count()
-    parts = max(1, math.ceil(n / rows_per_partition))
+    parts = partitions or max(2, spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
     ordered = (
         df.repartitionByRange(parts, *order_cols)
         .sortWithinPartitions(*order_cols)
@@ -135,13 +131,9 @@ def rank_globally(
     )
     schema = StructType(ordered.schema.fields + [StructField("_lpos", LongType()), StructField("_lstart", LongType())])
     local = ordered.mapInPandas(_local_numbering(tie_cols), schema)
-    # Statistics and final rows must see the same partitions: with sampled
-    # range boundaries (several partitions) that needs a reliable checkpoint;
-    # a single partition is deterministic and only needs to stay in memory.
-    local = cut_lineage(local) if parts > 1 else local.persist()
-
-    # One partition has no offsets and no tie groups continuing from elsewhere.
-    rows = [(0, 0, 0)] if parts == 1 else _partition_offsets(local, tie_cols)
+    # Range boundaries are sampled, and statistics and final rows must see the same partitions.
+    local = cut_lineage(local)
+    rows = _partition_offsets(local, tie_cols)
     offsets = spark.createDataFrame(
         pd.DataFrame(rows, columns=["_pid", "_offset", "_first_start"]).astype("int64"), "_pid int, _offset bigint, _first_start bigint"
     )

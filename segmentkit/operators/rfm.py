@@ -5,7 +5,7 @@ distinct invoice count and the exact money sum.  Spark aggregates partially in
 each task first (for the distinct count, per customer and invoice), so a
 customer holding a third of all lines still reaches the final aggregate as one
 partial row per task.  The snapshot is a scalar subquery over that small
-per-customer result (cached), not a second scan of the lines.
+per-customer result (stored), not a second scan of the lines.
 """
 
 from __future__ import annotations
@@ -18,6 +18,7 @@ from pyspark.sql.window import Window
 from segmentkit.functions.dates import whole_days_between
 from segmentkit.functions.numeric import exact_line_value, round_half_even
 from segmentkit.operators.transactions import CLEAN_LINES_SQL
+from segmentkit.store import cut_lineage
 
 def one_day():
     return F.expr("INTERVAL 1 DAY")
@@ -63,8 +64,9 @@ def compute_rfm(clean: DataFrame, snapshot: Column | None = None) -> DataFrame:
     if snapshot is None:
         # The snapshot subquery needs only the latest purchase, so column pruning
         # would give it its own aggregate and a second pass over the lines; the
-        # cached per-customer table (one row per customer) serves both.
-        per_customer = per_customer.persist()
+        # stored per-customer table (one row per customer) serves both.  A cached
+        # one would outlive the job and hide files that replace the lines later.
+        per_customer = cut_lineage(per_customer)
     snap = snapshot_of(per_customer) if snapshot is None else snapshot
     return per_customer.select(
         "CustomerID",
@@ -97,7 +99,7 @@ def rfm_diagnostics(scored: DataFrame, approximate_medians: bool = False, accura
         return row.select(
             "rfm_customers", *[c for f in ("recency", "frequency", "monetary") for c in (f"{f}_mean", f"{f}_median")]
         )
-    cached = scored.persist()
+    cached = cut_lineage(scored)
     n = cached.count()
     medians = {f: exact_median(cached, f, n=n) for f in ("Recency", "Frequency", "Monetary")}
     return row.select(
@@ -131,7 +133,8 @@ def rfm_as_of_period_starts(clean: DataFrame, unit: str = "month", first_period:
         F.count_distinct("InvoiceNo").alias("invoices"),
         F.coalesce(F.sum(exact_line_value(F.col("Quantity"), F.col("UnitPrice"))), F.lit(0).cast("decimal(38,4)")).alias("money"),
     )
-    bounds = clean.agg(F.min(bucket).alias("lo"), F.max(bucket).alias("hi"))
+    per_period = cut_lineage(per_period)  # serves the bounds and the result with one pass over the lines
+    bounds = per_period.agg(F.min("bucket").alias("lo"), F.max("bucket").alias("hi"))
     lo = F.to_date(F.lit(first_period)) if first_period else bounds.select(F.col("lo") + step).scalar()
     hi = F.to_date(F.lit(last_period)) if last_period else bounds.select("hi").scalar()
     by_customer = Window.partitionBy("CustomerID").orderBy("bucket")

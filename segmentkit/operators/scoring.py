@@ -3,8 +3,9 @@
 Scores come from exact global ranks (see ``ranking``): Recency and Monetary
 use ``rank`` (equal values share a score), Frequency uses the position in
 (Frequency, CustomerID as binary text) order, so equal frequencies can score
-differently.  The row carries all its columns through the three range sorts,
-so no join is needed to put the scores together.
+differently.  To score customers on all three, only (value, id) keys are
+sorted; a score then follows from comparing a row with the four keys that
+divide the fifths, so full rows are neither sorted nor joined.
 """
 
 from __future__ import annotations
@@ -78,11 +79,24 @@ def score_rfm(rfm: DataFrame, allow_ties: bool = False) -> DataFrame:
     Fails when there are fewer than 2 customers or when Recency or Monetary
     quintile edges coincide; ``allow_ties`` lets tied groups share their bin instead.
     """
-    rfm = rfm.persist()
     n = rfm.count()
-    scored = recency_score(rfm, n, allow_ties)
-    scored = frequency_score(scored, n)
-    scored = monetary_score(scored, n, allow_ties)
+    cuts = {}
+    for feature, ties in (("Recency", ["Recency"]), ("Frequency", None), ("Monetary", ["Monetary"])):
+        ranked = rank_globally(rfm.select(feature, "CustomerID"), [feature, "CustomerID"], ties, n=n)
+        _check_edges(ranked, feature, allow_ties or ties is None)
+        cuts[feature] = ranked.df.where(F.col(POS).isin([b * (n - 1) // 5 for b in range(1, 5)])).select(feature, "CustomerID", POS).collect()
+    # A position can be the cut of several fifths when there are few customers.
+    at = {f: {r[POS]: r for r in rows} for f, rows in cuts.items()}
+    fifths = {f: [at[f][b * (n - 1) // 5] for b in range(1, 5)] for f in at}
+
+    def bin_of(feature: str, with_id: bool = False):
+        above = [
+            (F.col(feature) > cut[feature]) | ((F.col(feature) == cut[feature]) & (F.col("CustomerID") > cut["CustomerID"]) if with_id else F.lit(False))
+            for cut in fifths[feature]
+        ]
+        return sum((a.cast("int") for a in above), F.lit(1))
+
+    scored = rfm.withColumns({"R_Score": F.lit(6) - bin_of("Recency"), "F_Score": bin_of("Frequency", True), "M_Score": bin_of("Monetary")})
     return scored.select(
         "CustomerID",
         "Recency",
@@ -102,7 +116,6 @@ def quintile_edge_report(rfm: DataFrame) -> DataFrame:
     Returns rows even when edges coincide; this is the check ``score_rfm`` applies.
     """
     spark = rfm.sparkSession
-    rfm = rfm.persist()
     n = rfm.count()
     rows = []
     for feature, order, ties, value in (

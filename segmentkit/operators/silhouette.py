@@ -105,7 +105,7 @@ def _validate_labels(n: int, ids: list[int]) -> None:
 
 def exact_silhouette(labelled: DataFrame, label_col: str = "cluster", z_cols: tuple[str, ...] = Z_FEATURES, block_size: int = BLOCK_SIZE) -> DataFrame:
     """One row ``n, silhouette`` (rounded half to even at 4 decimals) over every pair of points."""
-    pts = labelled.select("CustomerID", F.col(label_col).cast("int").alias("own"), *z_cols).persist()
+    pts = labelled.select("CustomerID", F.col(label_col).cast("int").alias("own"), *z_cols)
     n = pts.count()
     ids = _cluster_ids(pts, "own")
     _validate_labels(n, ids)
@@ -141,7 +141,7 @@ def sampled_silhouette(labelled: DataFrame, label_col: str = "cluster", z_cols:
 
     Each anchor's a and b use all points.
     """
-    pts = labelled.select("CustomerID", F.col(label_col).cast("int").alias("own"), *z_cols).persist()
+    pts = labelled.select("CustomerID", F.col(label_col).cast("int").alias("own"), *z_cols)
     n = pts.count()
     ids = _cluster_ids(pts, "own")
     _validate_labels(n, ids)

@@ -22,10 +22,11 @@ from segmentkit.operators.scoring import score_rfm
 from segmentkit.operators.transactions import clean_transactions
 from segmentkit.plans.training import METRICS_PARTITIONS, centroid_rows
 from segmentkit.settings import CENTRE_COLUMNS, FEATURES, Z_FEATURES, ClusteringSettings
-from segmentkit.sources.models import store_models
+from segmentkit.sources.models import CENTROIDS, SCALERS, read_models, store_models
 from segmentkit.sources.reports import save_report
 from segmentkit.sources.snapshots import write_snapshot
-from segmentkit.sources.store_tables import exists, read_period, write_period
+from segmentkit.sources.store_tables import exists, read_partitioned, read_period, write_period
+from segmentkit.store import cut_lineage
 from segmentkit.tables import HISTORY_SCHEMA
 
 SCORED_COLUMNS = ("CustomerID", "Recency", "Frequency", "Monetary", "R_Score", "F_Score", "M_Score", "RFM_Score", "RFM_Segment")
@@ -51,8 +52,8 @@ def recluster_snapshot(lines: DataFrame, settings: ClusteringSettings = Clusteri
 
     Returns (scored rows with ``Cluster_KMeans`` and ``c_*``, centres, the z-points with labels).
     """
-    scored = score_rfm(compute_rfm(clean_transactions(lines))).persist()
-    points = features.standardize(scored, keep=tuple(scored.columns)).persist()
+    scored = cut_lineage(score_rfm(compute_rfm(clean_transactions(lines))))
+    points = features.standardize(scored, keep=tuple(scored.columns))
     labelled, centres = kmeans.fit_kmeans(points, settings)
     rows = labelled.select(*SCORED_COLUMNS, F.col("cluster").alias("Cluster_KMeans"), *CENTRE_COLUMNS)
     return rows, centres, labelled
@@ -69,9 +70,21 @@ def stored_baseline_complete(segments: DataFrame, centroids_table: DataFrame, sc
     return period if has_centres and has_scaler else None
 
 
+def bootstrapped_baseline(spark: SparkSession, root: str, run_period: str) -> Baseline | None:
+    """The latest baseline that a run before ``run_period`` fitted and stored under ``root``, if any."""
+    if not exists(spark, f"{root}/baseline_segments"):
+        return None
+    segments = read_partitioned(spark, f"{root}/baseline_segments").where(F.col("run_period") < run_period)
+    period = segments.agg(F.max("run_period")).first()[0]
+    if period is None:
+        return None
+    centres = kmeans.stored_centres(read_models(spark, root, CENTROIDS), period)
+    return Baseline(period, True, segments.where(F.col("run_period") == period).drop("run_period"), centres)
+
+
 def choose_baseline(segments: DataFrame, centroids_table: DataFrame, scalers_table: DataFrame, current: DataFrame,
                     current_centres: kmeans.Centres, current_scaler: features.Scaler, root: str, run_period: str) -> Baseline:
-    """Use the stored baseline when complete; otherwise store the current fit as the baseline of ``run_period``.
+    """Use the given baseline when complete, else one that an earlier run stored, else store the current fit as that of ``run_period``.
 
     ``current`` holds the current customers with ``Cluster_KMeans``.
     """
@@ -80,6 +93,9 @@ def choose_baseline(segments: DataFrame, centroids_table: DataFrame, scalers_tab
     if period is not None:
         centres = kmeans.stored_centres(centroids_table, period)
         return Baseline(period, True, segments.select("CustomerID", *("Recency", "Frequency", "Monetary"), "Cluster_KMeans"), centres)
+    earlier = bootstrapped_baseline(spark, root, run_period)
+    if earlier is not None:
+        return earlier
     labels = current.select("CustomerID", "Recency", "Frequency", "Monetary", "Cluster_KMeans")
     stored = write_snapshot(labels, root, "baseline_segments", run_period)
     store_models(
@@ -91,19 +107,20 @@ def choose_baseline(segments: DataFrame, centroids_table: DataFrame, scalers_tab
 
 
 def stored_history(spark: SparkSession, root: str, seed: DataFrame | None) -> DataFrame:
-    """The monitoring history kept in the store, seeded once from an existing history table."""
+    """The monitoring history: the records of this store's own runs, and those of ``seed`` for all other periods."""
     path = f"{root}/history"
-    if not exists(spark, path):
-        initial = seed if seed is not None else spark.createDataFrame([], HISTORY_SCHEMA)
-        write_period(initial.select(*hist.HISTORY_FIELDS), path)
-    return spark.read.schema(HISTORY_SCHEMA).parquet(path).select(*hist.HISTORY_FIELDS)
+    own = spark.createDataFrame([], HISTORY_SCHEMA)
+    if exists(spark, path):
+        own = spark.read.schema(HISTORY_SCHEMA).parquet(path).select(*hist.HISTORY_FIELDS)
+    if seed is None:
+        return own
+    return seed.select(*hist.HISTORY_FIELDS).join(own.select("run_period"), "run_period", "left_anti").unionByName(own)
 
 
 def append_history(spark: SparkSession, root: str, record: DataFrame, seed: DataFrame | None = None) -> DataFrame:
     """Record a run: its period's partition is replaced, so a rerun leaves one record."""
-    stored_history(spark, root, seed)
     write_period(record.select(*hist.HISTORY_FIELDS), f"{root}/history")
-    return spark.read.schema(HISTORY_SCHEMA).parquet(f"{root}/history").select(*hist.HISTORY_FIELDS)
+    return stored_history(spark, root, seed)
 
 
 @dataclass
@@ -138,6 +155,15 @@ def signals(spark: SparkSession, run_period: str, baseline: Baseline, labelled:
     return report.StabilityReport(run_period, ari, shift, sil, flags), drift
 
 
+def trained_tables(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame, DataFrame] | None:
+    """What the latest training run under ``root`` stored: its customers' segments, and all centres and scalers."""
+    if not exists(spark, f"{root}/segments"):
+        return None
+    segments = read_partitioned(spark, f"{root}/segments")
+    latest = segments.where(F.col("run_period") == segments.agg(F.max("run_period")).first()[0])
+    return latest, read_models(spark, root, CENTROIDS), read_models(spark, root, SCALERS)
+
+
 def stored_scaler(scalers_table: DataFrame, period: str) -> features.Scaler | None:
     """The scaler stored for a training period (one row per feature), or None."""
     rows = scalers_table.where(F.col("run_period") == period).select("feature", "position", "mean", "scale").distinct().collect()
@@ -160,14 +186,14 @@ def monitor_stability(lines: DataFrame, baseline_segments: DataFrame, centroids_
     ``silhouette_anchors`` switches the silhouette to the linear anchored estimate.
     """
     spark = lines.sparkSession
-    scored = score_rfm(compute_rfm(clean_transactions(lines))).persist()
+    scored = cut_lineage(score_rfm(compute_rfm(clean_transactions(lines))))
     scaler = features.fit_scaler(scored)
     if reuse_baseline_scaler:
         period = stored_baseline_complete(baseline_segments, centroids_table, scalers_table)
         scaler = (stored_scaler(scalers_table, period) if period else None) or scaler
-    points = features.apply_scaler(scored, scaler, keep=tuple(scored.columns)).persist()
+    points = features.apply_scaler(scored, scaler, keep=tuple(scored.columns))
     labelled, centres = kmeans.fit_kmeans(points, settings)
-    labelled = write_snapshot(labelled, root, "current_labels", run_period).persist()
+    labelled = write_snapshot(labelled, root, "current_labels", run_period)
     write_period(centroid_rows(spark, centres, run_period), f"{root}/current_centroids")
 
     current = labelled.withColumnRenamed("cluster", "Cluster_KMeans")
@@ -178,12 +204,9 @@ def monitor_stability(lines: DataFrame, baseline_segments: DataFrame, centroids_
     write_period(drift.withColumn("run_period", F.lit(run_period)), f"{root}/profile_drift")
     frame = result.to_frame(spark)
     save_report(frame, root, run_period)
-    new_history = append_history(spark, root, result.history_record(spark))
+    new_history = append_history(spark, root, result.history_record(spark), history_seed)
     metrics = result.metrics(spark)
     write_period(metrics, f"{root}/run_metrics", METRICS_PARTITIONS)
     alerts = result.alerts(spark)
     write_period(alerts, f"{root}/alerts")
-    # The run's outputs are written; release the customer-level intermediates.
-    for cached in (labelled, points, scored):
-        cached.unpersist()
     return MonitoringRun(result, baseline, frame, alerts, read_period(spark, f"{root}/run_metrics", run_period), new_history)

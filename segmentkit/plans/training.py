@@ -57,15 +57,15 @@ def training_metrics(spark: SparkSession, run_period: str, summary: dict, diagno
     rows = [
         (p, stage, "tag", "run_period", None, p),
         (p, stage, "tag", "pipeline_stage", None, stage),
-        (p, stage, "tag", "model_type", None, "KMeans"),
+        (p, stage, "tag", "model_type", None, "KMeans+GMM"),
     ]
     for key, value in summary.items():
         rows.append((p, stage, "param", f"data_{key}", None, None if value is None else str(value)))
     rows += [
         (p, stage, "param", "n_clusters", None, str(settings.k)),
-        (p, stage, "param", "random_state", None, str(settings.seed)),
-        (p, stage, "param", "n_init", None, str(settings.restarts)),
-        (p, stage, "param", "centroid_shape", None, f"({len(centres)}, {len(next(iter(centres.values())))})"),
+        (p, stage, "param", "kmeans_random_state", None, str(settings.seed)),
+        (p, stage, "param", "kmeans_n_init", None, str(settings.restarts)),
+        (p, stage, "param", "kmeans_centroids_shape", None, f"({len(centres)}, {len(next(iter(centres.values())))})"),
     ]
     for key, value in diagnostics.items():
         if value is not None:
@@ -76,7 +76,7 @@ def training_metrics(spark: SparkSession, run_period: str, summary: dict, diagno
     for r in profile_rows:
         for f in FEATURES:
             if r[f] is not None:
-                rows.append((p, stage, "metric", f"cluster_{r['cluster']}_{f}_mean", float(r[f]), None))
+                rows.append((p, stage, "metric", f"cluster_{r['cluster']}_{f.lower()}_mean", float(r[f]), None))
     return spark.createDataFrame(rows, "run_period string, stage string, kind string, name string, number double, text string")
 
 
@@ -90,11 +90,11 @@ def _silhouette_or_none(labelled: DataFrame, label_col: str, anchors: int | None
 
 
 def train_segments(lines: DataFrame, root: str, run_period: str, settings: ClusteringSettings = ClusteringSettings(),
-                   run_elbow: bool = True, silhouette_anchors: int | None = None) -> TrainingRun:
+                   run_elbow: bool = True, silhouette_anchors: int | None = 2000) -> TrainingRun:
     """Run the monthly training on raw invoice lines and store every output under ``root``.
 
-    ``silhouette_anchors=None`` scores the run with the exact (quadratic)
-    silhouette; a number switches to the hash-anchored estimate, linear in n.
+    The run's silhouettes are estimated from ``silhouette_anchors`` customers,
+    in time linear in n; ``None`` computes them exactly, in quadratic time.
     """
     spark = lines.sparkSession
     raw = write_snapshot(lines, root, "raw_lines", run_period)
@@ -103,12 +103,12 @@ def train_segments(lines: DataFrame, root: str, run_period: str, settings: Clust
     summary = read_period(spark, f"{root}/training/data_quality", run_period).drop("run_period").first().asDict()
 
     scored = score_rfm(compute_rfm(clean_transactions(raw)))
-    scored = write_snapshot(scored, root, "rfm_scores", run_period).persist()
+    scored = write_snapshot(scored, root, "rfm_scores", run_period)
     diagnostics = rfm_diagnostics(scored).first().asDict()
 
     scaler = features.fit_scaler(scored)
     store_models(root, scalers=scaler.to_frame(spark).withColumn("run_period", F.lit(run_period)))
-    points = features.apply_scaler(scored, scaler, keep=tuple(scored.columns)).persist()
+    points = features.apply_scaler(scored, scaler, keep=tuple(scored.columns))
 
     if run_elbow:
         curve = kmeans.elbow(points.select("CustomerID", *Z_FEATURES), settings).withColumn("run_period", F.lit(run_period))
@@ -121,7 +121,7 @@ def train_segments(lines: DataFrame, root: str, run_period: str, settings: Clust
         kmeans.nearest_centre(centres).getField("cluster").alias("Cluster_KMeans"),
         mixture.most_probable(mix).alias("Cluster_GMM"),
     )
-    segments = write_snapshot(labelled.select(*SEGMENT_COLUMNS), root, "segments", run_period).persist()
+    segments = write_snapshot(labelled.select(*SEGMENT_COLUMNS), root, "segments", run_period)
 
     profile = profiles.cluster_profiles(segments, "Cluster_KMeans")
     write_period(profile.withColumn("run_period", F.lit(run_period)), f"{root}/training/cluster_profiles")
@@ -139,7 +139,4 @@ def train_segments(lines: DataFrame, root: str, run_period: str, settings: Clust
         km_sil, gmm_sil = km_job.result(), gmm_job.result()
     metrics = training_metrics(spark, run_period, summary, diagnostics, settings, centres, km_sil, gmm_sil, profile.collect())
     write_period(metrics, f"{root}/run_metrics", METRICS_PARTITIONS)
-    # Everything the run returns is read back from what it wrote; release the intermediates.
-    points.unpersist()
-    scored.unpersist()
     return TrainingRun(run_period, segments, scaler, centres, mix, metrics, export_path)

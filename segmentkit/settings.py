@@ -45,12 +45,3 @@ class ClusteringSettings:
 FEATURES = ("Recency", "Frequency", "Monetary")
 Z_FEATURES = ("z_recency", "z_frequency", "z_monetary")
 CENTRE_COLUMNS = ("c_recency", "c_frequency", "c_monetary")
-
-# Rows per range partition when ranking customers globally.  Each partition is
-# sorted in one task, so this bounds task memory whatever the customer count.
-RANK_ROWS_PER_PARTITION = 2_000_000
-
-# Points per partition for iterative fits.  Fits read the points from a fixed
-# number of hash partitions sorted by id, so a seeded fit sees the same row
-# order whatever the cluster's parallelism.
-FIT_ROWS_PER_PARTITION = 1_000_000

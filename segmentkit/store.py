@@ -31,7 +31,9 @@ def store_root(spark: SparkSession) -> str:
     configured = spark.conf.get(STORE_CONF, None)
     if configured:
         return configured.rstrip("/")
-    return checkpoint_dir(spark).rstrip("/") + "/segmentkit-store"
+    # Spark gives each session a folder of its own inside the configured one; state has to outlive the session.
+    shared = spark.conf.get("spark.checkpoint.dir", None) or checkpoint_dir(spark).rstrip("/").rpartition("/")[0]
+    return shared.rstrip("/") + "/segmentkit-store"
 
 
 def dataset_store(spark: SparkSession, data_dir: str) -> str:

@@ -29,13 +29,15 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_in_file_order(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read a table with ``_file_order``: a sortable (file, row) position in storage order.
+    """Read a table with ``_file_order``: a sortable (time written, file, row) position in storage order.
 
     Appended state tables (history, stored models) give the later record of a
     rerun precedence; that order is the order rows were written to the files.
     """
     df = spark.read.parquet(table_path(data_dir, name))
-    return df.withColumn(FILE_ORDER, F.struct(F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("row")))
+    fields = {"written": "file_modification_time", "file": "file_path", "row": "row_index"}
+    position = F.struct(*(F.col(f"_metadata.{field}").alias(name) for name, field in fields.items()))
+    return df.withColumn(FILE_ORDER, position)
 
 
 def spread_small_scan(df: DataFrame) -> DataFrame:

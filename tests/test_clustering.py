@@ -102,19 +102,26 @@ def test_fixed_start_matches_numpy_lloyd(spark, blobs):
     assert np.allclose(np.array([final[i] for i in range(4)]), c)
 
 
-def test_seeded_fit_over_several_partitions_keeps_the_laws(spark, blobs, monkeypatch):
-    from segmentkit import settings
-
-    monkeypatch.setattr(settings, "FIT_ROWS_PER_PARTITION", 150)
+def test_seeded_fit_does_not_depend_on_partitions(spark, blobs):
     points, truth = blobs
-    labelled, centres = kmeans.fit_kmeans(points)
-    first = sorted((r.CustomerID, r.cluster) for r in labelled.select("CustomerID", "cluster").collect())
-    again = sorted((r.CustomerID, r.cluster) for r in kmeans.fit_kmeans(points)[0].select("CustomerID", "cluster").collect())
-    assert first == again
-    pairs = spark.createDataFrame([(cid, truth[cid], c) for cid, c in first], "CustomerID string, baseline_cluster int, current_cluster int")
+    found = [
+        sorted((r.CustomerID, r.cluster) for r in kmeans.fit_kmeans(points.repartition(parts))[0].select("CustomerID", "cluster").collect()) for parts in (1, 7, 64)
+    ]
+    assert found[0] == found[1] == found[2]
+    pairs = spark.createDataFrame([(cid, truth[cid], c) for cid, c in found[0]], "CustomerID string, baseline_cluster int, current_cluster int")
     assert agreement.adjusted_rand_index(pairs).first()["ari"] == 1.0
 
 
+@pytest.mark.parametrize("width", [2, 5])
+def test_seeded_fit_on_other_features(spark, width):
+    names = tuple(f"f{i}" for i in range(width))
+    rows = [(str(i), *[float(10 * (i % 3) + (i * (d + 3)) % 7 / 10) for d in range(width)]) for i in range(90)]
+    points = spark.createDataFrame(rows, "CustomerID string, " + ", ".join(f"{n} double" for n in names))
+    labelled, centres = kmeans.fit_kmeans(points, k=3, z_cols=names, names=tuple(f"c_{n}" for n in names))
+    assert {len(c) for c in centres.values()} == {width}
+    assert all(r.cluster == int(r.CustomerID) % 3 for r in labelled.collect())
+
+
 def test_anchored_silhouette_is_close_to_exact_and_stable(spark, blobs):
     from segmentkit.operators import silhouette
 

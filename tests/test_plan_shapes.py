@@ -2,6 +2,7 @@
 
 from segmentkit import jobs
 from segmentkit.operators.ranking import rank_globally
+from segmentkit.operators.rfm import customer_aggregates
 
 
 def _plan(df) -> str:
@@ -9,7 +10,7 @@ def _plan(df) -> str:
 
 
 def test_rfm_scan_is_pruned_and_filtered(spark, data_root):
-    plan = _plan(jobs.rfm_job(spark, str(data_root / "sf0.001")))
+    plan = _plan(customer_aggregates(jobs.clean_transactions_job(spark, str(data_root / "sf0.001"))))
     assert "PushedFilters: [IsNotNull(Quantity), IsNotNull(CustomerID), GreaterThan(Quantity,0)]" in plan
     scan = [line for line in plan.splitlines() if "FileScan parquet" in line][0]
     assert "Description" not in scan and "Country" not in scan and "StockCode" not in scan
@@ -24,5 +25,5 @@ def test_no_row_at_a_time_python_in_hot_paths(spark, data_root):
 
 def test_global_rank_has_no_single_partition_window(spark, data_root):
     rfm = jobs.rfm_job(spark, str(data_root / "sf0.001"))
-    plan = _plan(rank_globally(rfm, ["Frequency", "CustomerID"], rows_per_partition=20).df)
+    plan = _plan(rank_globally(rfm, ["Frequency", "CustomerID"], partitions=5).df)
     assert "Window" not in plan and "SinglePartition" not in plan

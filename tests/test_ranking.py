@@ -8,8 +8,8 @@ from segmentkit.functions.quantiles import quintile_bin
 from segmentkit.operators.ranking import GROUP_START, POS, quintile_edges, rank_globally
 
 
-@pytest.mark.parametrize("rows_per_partition", [10_000, 37])
-def test_rank_and_row_number_match_pandas(spark, rows_per_partition):
+@pytest.mark.parametrize("partitions", [1, 2, 40])
+def test_rank_and_row_number_match_pandas(spark, partitions):
     rng = np.random.default_rng(3)
     n = 1500
     # A third of all rows share one hot value, the rest are spread with ties.
@@ -18,7 +18,7 @@ def test_rank_and_row_number_match_pandas(spark, rows_per_partition):
     pdf = pd.DataFrame({"CustomerID": ids, "v": values.astype("int64")})
     df = spark.createDataFrame(pdf)
 
-    ranked = rank_globally(df, ["v", "CustomerID"], ["v"], rows_per_partition=rows_per_partition)
+    ranked = rank_globally(df, ["v", "CustomerID"], ["v"], partitions=partitions)
     got = ranked.df.toPandas().set_index("CustomerID")
     expected_rank = pdf.set_index("CustomerID")["v"].rank(method="min").astype(int)
     assert ranked.n == n
@@ -34,7 +34,7 @@ def test_quintile_bins_match_pandas_qcut(spark):
     for n in (2, 3, 7, 50, 333):
         values = rng.permutation(n).astype("int64")
         pdf = pd.DataFrame({"CustomerID": [f"c{i:05d}" for i in range(n)], "v": values})
-        ranked = rank_globally(spark.createDataFrame(pdf), ["v", "CustomerID"], ["v"], rows_per_partition=max(1, n // 3))
+        ranked = rank_globally(spark.createDataFrame(pdf), ["v", "CustomerID"], ["v"], partitions=3)
         got = ranked.df.select("CustomerID", quintile_bin(ranked.df[GROUP_START] + 1, ranked.n).alias("b")).toPandas()
         expected = pd.qcut(pdf["v"], 5, labels=False) + 1
         merged = got.merge(pdf.assign(expected=expected), on="CustomerID")
@@ -49,13 +49,12 @@ def test_quintile_edges_interpolate(spark):
     assert not equal and not covers
 
 
-def test_scores_over_many_range_partitions_match_sql(spark, data_root, monkeypatch):
-    from segmentkit import jobs, settings
+def test_scores_over_many_range_partitions_match_sql(spark, data_root):
+    from segmentkit import jobs
     from segmentkit.operators import scoring
     from tests.conftest import duck
     from tests.helpers import rows_of
 
-    monkeypatch.setattr(settings, "RANK_ROWS_PER_PARTITION", 50)
     data = str(data_root / "sf0.01")
     got = jobs.rfm_scores_job(spark, data).collect()
     assert rows_of(got) == rows_of(duck(data).sql(scoring.RFM_SCORES_SQL).fetchall())
