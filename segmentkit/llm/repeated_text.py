@@ -170,6 +170,16 @@ def _distinct(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return first, kind
 
 
+def _without_copies(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """One row for each kind of anchor and text around it, and the spans ``doc_id, start, end`` of those that occur more than once.
+
+    Much-copied documents thus send each anchor once per task.
+    """
+    first, kind = _distinct(np.concatenate([rows[:, :8], rows[:, 24:]], axis=1))
+    copied = np.ascontiguousarray(rows[np.bincount(kind)[kind] > 1, 8:40]).view(np.int64)
+    return rows[first], np.stack([copied[:, 0], copied[:, 1] - copied[:, 3], copied[:, 1] - copied[:, 2] + MATCH], axis=1)
+
+
 def _bytes(text: str | None) -> np.ndarray:
     return np.frombuffer((text or "").encode(), np.uint8)
 
@@ -225,7 +235,9 @@ def repeated_spans(documents: DataFrame, folder: str) -> DataFrame:
                     parts.append(np.concatenate([numbers.view(np.uint8), _contexts(data, place[kept])], axis=1))
                     ready += len(kept)
                 if parts and (ready > 20_000 or i == len(batch) - 1):
-                    rows = np.concatenate(parts)
+                    rows, copied = _without_copies(np.concatenate(parts))
+                    if len(copied):
+                        yield pd.DataFrame({"bucket": [-1 - int(copied[0, 0]) % buckets], "data": [copied.tobytes()]})
                     bucket = (np.ascontiguousarray(rows[:, :8]).view(np.uint64)[:, 0] % np.uint64(buckets)).astype(np.int64)
                     order = np.argsort(bucket, kind="stable")
                     used, starts = np.unique(bucket[order], return_index=True)
@@ -233,6 +245,8 @@ def repeated_spans(documents: DataFrame, folder: str) -> DataFrame:
                     parts, ready = [], 0
 
     def compare(rows: pd.DataFrame) -> pd.DataFrame:
+        if rows["bucket"][0] < 0:
+            return pd.DataFrame(np.concatenate([np.frombuffer(d, np.int64).reshape(-1, 3) for d in rows["data"]]), columns=["doc_id", "start", "end"])
         table = np.concatenate([np.frombuffer(d, np.uint8).reshape(-1, 40 + _REACH + MATCH) for d in rows["data"]])
         anchor, doc, place, nearest, farthest = np.ascontiguousarray(table[:, :40]).view(np.int64).T
         found = repeated_starts(anchor.view(np.uint64), table[:, 40:], nearest, farthest)
