@@ -22,8 +22,11 @@ from pyspark.sql import functions as F
 
 from segmentkit.llm.components import connected_components
 from segmentkit.llm.text import shingle_set
+from segmentkit.operators.profiles import broadcast_if_small
 
 BUCKET_BYTES = 1_500_000
+# Up to this many ids of likely near-duplicates go to every executor (about 100 MB); beyond it the texts are shuffled to the ids.
+BROADCAST_IDS = 4_000_000
 TILE_SHINGLES = 400_000
 
 
@@ -188,7 +191,7 @@ def _join_tiles(tiles: DataFrame, percent: int) -> DataFrame:
 
 def _links(sets: DataFrame, percent: int, tile_shingles: int) -> DataFrame:
     """Enough links between the sets ``id, size, shingles`` to connect all that belong together."""
-    groups = _candidate_groups(sets, percent)
+    groups = _candidate_groups(sets, percent).checkpoint()
     sizes = groups.groupBy("candidate").agg(F.ceil(F.sum("size") / tile_shingles).alias("tiles"), F.min("id").alias("pivot"))
     dealt = groups.join(sizes, "candidate").withColumn("part", F.pmod(F.xxhash64("id"), F.col("tiles")))
     # First every tile by itself, together with one set that all tiles of the group have: this settles groups of mutual copies.
@@ -225,7 +228,9 @@ def similar_groups(documents: DataFrame, words: int, percent: int, tile_shingles
             found = [shingle_set(text, words).view(np.int64) for text in batch["text"]]
             yield pd.DataFrame({"id": batch["doc_id"], "size": [len(f) for f in found], "shingles": found})
 
-    texts = documents.select("doc_id", "text").join(near.withColumnRenamed("id", "doc_id"), "doc_id", "left_semi")
-    linked = connected_components(_links(texts.mapInPandas(shingles, "id long, size long, shingles array<long>").dropDuplicates(["id"]), percent, tile_shingles))
+    ids = broadcast_if_small(near.withColumnRenamed("id", "doc_id"), BROADCAST_IDS)
+    texts = documents.select("doc_id", "text").join(ids, "doc_id", "left_semi")
+    likely = texts.mapInPandas(shingles, "id long, size long, shingles array<long>").dropDuplicates(["id"]).checkpoint()
+    linked = connected_components(_links(likely, percent, tile_shingles))
     named = sets.join(linked, "id", "left").select("set_id", "n_shingles", F.coalesce("component", "id").alias("component_id"))
     return described.join(named, ["set_id", "n_shingles"], "left").select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
