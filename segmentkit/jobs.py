@@ -11,6 +11,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from segmentkit.functions.grading import ARI_ADVICE
 from segmentkit.operators import agreement, centroids, features, kmeans, mixture, profiles, projection, report, silhouette
@@ -20,7 +21,7 @@ from segmentkit.operators import scoring
 from segmentkit.operators import transactions as tx
 from segmentkit.plans import backfill, monitoring, training
 from segmentkit.settings import CENTRE_COLUMNS, FEATURES, ClusteringSettings
-from segmentkit.sources import csv_export, models, reports
+from segmentkit.sources import csv_export, deliveries, models, reports
 from segmentkit.sources.snapshots import write_snapshot
 from segmentkit.sources.store_tables import read_period, write_period
 from segmentkit.store import dataset_store
@@ -553,6 +554,35 @@ def recluster_snapshot_job(spark: SparkSession, data_dir: str, run_period: str =
     return stored
 
 
+def load_export_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The shop's raw deliveries as typed invoice lines; damaged records are kept in a quarantine table."""
+    return deliveries.load_deliveries(read_table(spark, data_dir, "shop_export"), dataset_store(spark, data_dir) + "/deliveries")
+
+
+def refresh_segments_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every customer's segment and marketing action today: new deliveries taken in, the latest stored model applied."""
+    delivered = load_export_job(spark, data_dir).where("accepted").drop("record_id", "accepted")
+    customers = rfm_ops.compute_rfm(_clean(spark, data_dir).unionByName(tx.clean_transactions(delivered)))
+    scalers = read_table(spark, data_dir, "model_scalers")
+    period, centres = models.latest_centres(models.with_stored_order(read_in_file_order(spark, data_dir, "model_centroids")), scalers)
+    points = features.apply_scaler(customers, monitoring.stored_scaler(scalers, period), keep=("CustomerID", *FEATURES))
+    playbook = read_table(spark, data_dir, "segment_playbook").select(F.col("cluster").cast("int"), "action")
+    assigned = kmeans.assign(points, centres).join(profiles.broadcast_if_small(playbook), "cluster", "left")
+    return assigned.select("CustomerID", *FEATURES, "cluster", "action")
+
+
+def behaviour_clusters_job(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+    """Customers clustered on five buying features: RFM, distinct products and mean basket value."""
+    clean = _clean(spark, data_dir)
+    products = clean.groupBy("CustomerID").agg(F.count_distinct("StockCode").alias("Products"))
+    customers = rfm_ops.compute_rfm(clean).join(products, "CustomerID").withColumn("BasketValue", F.col("Monetary") / F.col("Frequency"))
+    chosen = (*FEATURES, "Products", "BasketValue")
+    z_names, c_names = (tuple(f"{prefix}_{f.lower()}" for f in chosen) for prefix in ("z", "c"))
+    points = features.standardize(customers, chosen, z_names, keep=("CustomerID", *chosen))
+    labelled, _ = kmeans.fit_kmeans(points, k=k, z_cols=z_names, names=c_names)
+    return labelled.select("CustomerID", *chosen, "cluster", F.array(*c_names).alias("center"))
+
+
 # ---------------------------------------------------------------- streaming
 
 

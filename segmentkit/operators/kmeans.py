@@ -92,8 +92,8 @@ def fixed_start_kmeans(points: DataFrame, start: Centres, iterations: int = 3) -
 
 
 def renumber(centres: list[tuple[float, ...]]) -> Centres:
-    """Number centres 0..k-1 by their last feature, then the one before and so on (Monetary, Frequency, Recency; z units)."""
-    order = sorted(range(len(centres)), key=lambda i: tuple(reversed(centres[i])))
+    """Number centres 0..k-1 by their third feature, then the second, the first and any others (Monetary, Frequency, Recency; z units)."""
+    order = sorted(range(len(centres)), key=lambda i: (*reversed(centres[i][:3]), *centres[i][3:]))
     return {new: tuple(centres[old]) for new, old in enumerate(order)}
 
 
@@ -118,7 +118,7 @@ def fit_kmeans(points: DataFrame, settings: ClusteringSettings = ClusteringSetti
     Runs ``settings.restarts`` k-means++ fits (seeds ``seed`` .. ``seed +
     restarts - 1``) together, keeps the lowest inertia, finishes with Lloyd
     updates until centres equal their members' means, and numbers clusters by
-    ascending centre Monetary, Frequency, Recency (the last feature first).  Returns the points with
+    ascending centre Monetary, Frequency, Recency (see ``renumber``).  Returns the points with
     ``cluster``, ``distance``, ``c_*`` and the centres.
     """
     k = k or settings.k

@@ -51,12 +51,14 @@ def clean_transactions(lines: DataFrame) -> DataFrame:
     """Clean purchase lines: known customer, positive quantity, canonical id, parsed time, line value.
 
     Returns are dropped, never netted; repeated lines stay; other columns pass through.
+    Invoice times that are timestamps already stay as they are.
     """
+    parsed = dict(lines.dtypes)["InvoiceDate"] == "timestamp_ntz"
     kept = lines.where(keep_condition())
     cleaned = kept.withColumns(
         {
             "CustomerID": canonical_customer_id(F.col("CustomerID")),
-            "InvoiceDate": parse_invoice_time(F.col("InvoiceDate")),
+            "InvoiceDate": F.col("InvoiceDate") if parsed else parse_invoice_time(F.col("InvoiceDate")),
             "TotalPrice": F.col("Quantity").cast("double") * F.col("UnitPrice"),
         }
     )
