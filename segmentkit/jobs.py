@@ -9,6 +9,7 @@ under the store (see ``segmentkit.store``), in a folder per data folder.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,7 +20,7 @@ from segmentkit.operators import history as hist
 from segmentkit.operators import rfm as rfm_ops
 from segmentkit.operators import scoring
 from segmentkit.operators import transactions as tx
-from segmentkit.plans import backfill, monitoring, training
+from segmentkit.plans import backfill, cycle, monitoring, training
 from segmentkit.settings import CENTRE_COLUMNS, FEATURES, ClusteringSettings
 from segmentkit.sources import csv_export, deliveries, models, reports
 from segmentkit.sources.snapshots import write_snapshot
@@ -583,6 +584,28 @@ def behaviour_clusters_job(spark: SparkSession, data_dir: str, k: int = 5) -> Da
     return labelled.select("CustomerID", *chosen, "cluster", F.array(*c_names).alias("center"))
 
 
+def monthly_segment_migration_job(spark: SparkSession, data_dir: str, first_month: str = "2022-02-01", last_month: str = DEFAULT_TRAINING_PERIOD) -> DataFrame:
+    """How customers move between RFM segments from month to month."""
+    return scoring.monthly_migration(scoring.segments_by_period(rfm_ops.monthly_rfm_backfill(_clean(spark, data_dir), first_month, last_month)))
+
+
+def segment_map_job(spark: SparkSession, data_dir: str, run_period: str = DEFAULT_TRAINING_PERIOD) -> DataFrame:
+    """The training run's plot table: every customer's position on two axes with both cluster labels."""
+    return training.train_segments(raw_lines(spark, data_dir), dataset_store(spark, data_dir) + "/training_runs", run_period).plot
+
+
+def monthly_training_backfill_job(spark: SparkSession, data_dir: str, first_month: str = "2022-07-01", last_month: str = DEFAULT_TRAINING_PERIOD) -> DataFrame:
+    """Scaler and clusters fitted afresh for every past month, stored under their months."""
+    return backfill.retrain_monthly(_clean(spark, data_dir), dataset_store(spark, data_dir) + "/monthly_training", first_month, last_month)
+
+
+def monitoring_cycle_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Two weeks of monitoring, a training run and two more weeks on a store that starts empty."""
+    runs = [(cycle.MONITOR, "2024-06-17 06:00:00"), (cycle.MONITOR, "2024-06-24 06:00:00"), (cycle.TRAIN, "2024-07-01 00:00:00"),
+            (cycle.MONITOR, "2024-07-01 06:00:00"), (cycle.MONITOR, "2024-07-08 06:00:00")]
+    return cycle.run_cycle(raw_lines(spark, data_dir), f"{dataset_store(spark, data_dir)}/cycles/{uuid.uuid4().hex}", runs)
+
+
 # ---------------------------------------------------------------- streaming
 
 

@@ -12,10 +12,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from segmentkit.functions.quantiles import quintile_bin
 from segmentkit.operators.ranking import GROUP_START, POS, Ranked, quintile_edges, rank_globally
 from segmentkit.operators.rfm import RFM_DIAGNOSTICS_SQL_TEMPLATE, RFM_SQL
+from segmentkit.store import cut_lineage
 
 
 class DuplicateQuintileEdges(ValueError):
@@ -110,6 +112,41 @@ def score_rfm(rfm: DataFrame, allow_ties: bool = False) -> DataFrame:
     )
 
 
+def segments_by_period(rfm: DataFrame) -> DataFrame:
+    """``run_period, CustomerID, segment``: every period's customers scored among themselves; coinciding edges are allowed."""
+    stored = cut_lineage(rfm)
+    counts = stored.groupBy("run_period").count().orderBy("run_period").collect()  # one row per period
+    places, before = {}, 0
+    for period, n in counts:
+        places[period] = [before + b * (n - 1) // 5 for b in range(1, 5)]
+        before += n
+    wanted = sorted({p for found in places.values() for p in found})
+    cuts = {}
+    for feature in ("Recency", "Frequency", "Monetary"):
+        ranked = rank_globally(stored.select("run_period", feature, "CustomerID"), ["run_period", feature, "CustomerID"], n=before)
+        cuts[feature] = {r[POS]: (r[feature], r["CustomerID"]) for r in ranked.df.where(F.col(POS).isin(wanted)).collect()}
+    rows = [(period, *([cuts[f][p] for p in found] for f in cuts)) for period, found in places.items()]
+    key = "array<struct<value:{}, id:string>>"
+    table = stored.sparkSession.createDataFrame(rows, f"run_period string, r {key.format('bigint')}, f {key.format('bigint')}, m {key.format('double')}")
+
+    def bin_of(cut: str, feature: str, with_id: bool = False):
+        below = F.filter(cut, lambda c: (c["value"] < F.col(feature)) | (F.lit(with_id) & (c["value"] == F.col(feature)) & (c["id"] < F.col("CustomerID"))))
+        return F.size(below) + 1
+
+    digits = (F.lit(6) - bin_of("r", "Recency"), bin_of("f", "Frequency", True), bin_of("m", "Monetary"))
+    return stored.join(F.broadcast(table), "run_period").select("run_period", "CustomerID", F.concat(*(d.cast("string") for d in digits)).alias("segment"))
+
+
+def monthly_migration(segments: DataFrame) -> DataFrame:
+    """How many customers moved from one segment to another in each month (null: had none the month before)."""
+    last = F.lag(F.struct("run_period", "segment")).over(Window.partitionBy("CustomerID").orderBy("run_period"))
+    month_before = F.date_format(F.add_months(F.to_date("run_period"), -1), "yyyy-MM-dd")
+    moves = segments.withColumn("last", last).select(
+        "run_period", F.when(F.col("last.run_period") == month_before, F.col("last.segment")).alias("from_segment"), F.col("segment").alias("to_segment")
+    )
+    return moves.groupBy("run_period", "from_segment", "to_segment").agg(F.count(F.lit(1)).alias("customers"))
+
+
 def quintile_edge_report(rfm: DataFrame) -> DataFrame:
     """Per feature (Recency, Frequency_rank, Monetary): n, the six quintile edges and duplicates.
 

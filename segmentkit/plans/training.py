@@ -17,7 +17,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from segmentkit.operators import features, kmeans, mixture, profiles, silhouette
+from segmentkit.operators import features, kmeans, mixture, profiles, projection, silhouette
 from segmentkit.operators.rfm import compute_rfm, rfm_diagnostics
 from segmentkit.operators.scoring import score_rfm
 from segmentkit.operators.transactions import clean_transactions, quality_report
@@ -43,6 +43,7 @@ class TrainingRun:
     mixture: mixture.Mixture
     metrics: DataFrame
     export_path: str
+    plot: DataFrame  # CustomerID, pc1, pc2 and both labels
 
 
 def centroid_rows(spark: SparkSession, centres: kmeans.Centres, run_period: str) -> DataFrame:
@@ -123,6 +124,10 @@ def train_segments(lines: DataFrame, root: str, run_period: str, settings: Clust
     )
     segments = write_snapshot(labelled.select(*SEGMENT_COLUMNS), root, "segments", run_period)
 
+    labels = ("Cluster_KMeans", "Cluster_GMM")
+    placed = projection.project(features.apply_scaler(segments, scaler, keep=("CustomerID", *labels)), keep=("CustomerID", *labels))
+    plot = write_snapshot(placed.select("CustomerID", "pc1", "pc2", *labels), root, "segment_map", run_period)
+
     profile = profiles.cluster_profiles(segments, "Cluster_KMeans")
     write_period(profile.withColumn("run_period", F.lit(run_period)), f"{root}/training/cluster_profiles")
     store_models(
@@ -139,4 +144,4 @@ def train_segments(lines: DataFrame, root: str, run_period: str, settings: Clust
         km_sil, gmm_sil = km_job.result(), gmm_job.result()
     metrics = training_metrics(spark, run_period, summary, diagnostics, settings, centres, km_sil, gmm_sil, profile.collect())
     write_period(metrics, f"{root}/run_metrics", METRICS_PARTITIONS)
-    return TrainingRun(run_period, segments, scaler, centres, mix, metrics, export_path)
+    return TrainingRun(run_period, segments, scaler, centres, mix, metrics, export_path, plot)
