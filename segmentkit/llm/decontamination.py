@@ -1,8 +1,8 @@
 """Finds training documents that hold passages of benchmark items, also edited ones.
 
-Word runs of the items that are rare in the corpus are the seeds: a document that
-holds one is aligned with the item around the seed by the Smith-Waterman method,
-and the share of the item that aligns is its score.
+The share of an item that aligns with a document by the Smith-Waterman method is its
+score. Only pairs that cannot reach the least score are left out before: those that
+share too few pairs of adjacent words, or whose shared words lie too far apart.
 """
 
 from __future__ import annotations
@@ -16,8 +16,6 @@ from pyspark.sql import functions as F
 
 from segmentkit.llm.text import LOWER, hashes, ngram_hashes
 
-SEED_WORDS = 3
-STRETCH = 4
 MIN_SCORE = 0.6
 ITEM_BLOCK = 20_000
 MATCH, MISMATCH, GAP = 1.0, -0.5, 0.5
@@ -48,72 +46,75 @@ def align(item: np.ndarray, passage: np.ndarray) -> float:
     return best / len(item)
 
 
-class _Seeds:
-    """The word runs of a block of items, findable in a document's words."""
+def _held(sorted_values: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """Marks the values that stand in a sorted array, which must not be empty."""
+    return sorted_values[np.minimum(np.searchsorted(sorted_values, values), len(sorted_values) - 1)] == values
 
-    def __init__(self, items: list[np.ndarray], size: int):
-        self.items, self.size = items, size
-        runs = [ngram_hashes(item, min(size, max(1, len(item)))) for item in items]
-        owner = np.repeat(np.arange(len(items)), [len(r) for r in runs])
-        place = np.concatenate([np.arange(len(r)) for r in runs] or [np.empty(0, np.int64)])
-        values = np.concatenate(runs or [np.empty(0, np.uint64)])
+
+class _Items:
+    """A block of items with words, and the scores of those that a document holds.
+
+    An alignment with m equal words and e others scores m - e / 2 and has m - e - 1
+    pairs of adjacent equal words at least. For a share s of n words that makes
+    (2s - 1)n - 1 pairs, and sn equal words where this is below one.
+    """
+
+    def __init__(self, items: list[np.ndarray], min_score: float):
+        self.items, self.min_score = items, min_score
+        lengths = np.array([len(item) for item in items])
+        pairs = np.ceil((2 * min_score - 1) * lengths - 1 - 1e-9)
+        sizes = np.where(pairs >= 1, 2, 1)
+        self.needed = np.where(pairs >= 1, pairs, np.maximum(1, np.ceil(min_score * lengths - 1e-9)))
+        self.sizes = np.unique(sizes).tolist()
+        self.words = [np.unique(item) for item in items]
+        self.pairs = [np.unique(ngram_hashes(item, 2)) for item in items]
+        runs = [ngram_hashes(item, size) for item, size in zip(items, sizes.tolist(), strict=True)]
+        values = np.concatenate(runs)
         order = np.argsort(values, kind="stable")
-        self.values, self.owner, self.place = values[order], owner[order], place[order]
-        self.distinct = np.unique(self.values)
-        self.sizes = sorted({min(size, len(i)) for i in items if len(i)})
-
-    def found(self, document: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Positions in the document and hashes of the runs there that some item has."""
-        places, values = [np.empty(0, np.int64)], [np.empty(0, np.uint64)]
-        for size in self.sizes:
-            runs = ngram_hashes(document, size)
-            at = np.flatnonzero(self.distinct[np.minimum(np.searchsorted(self.distinct, runs), len(self.distinct) - 1)] == runs)
-            places.append(at)
-            values.append(runs[at])
-        return np.concatenate(places), np.concatenate(values)
-
-    def rare(self, counts: dict[int, int], stretch: int) -> np.ndarray:
-        """Marks, for each item, the rarest run of every stretch of runs, so that any longer excerpt holds one."""
-        frequency = np.array([counts.get(int(v), 0) for v in self.values.view(np.int64)])
-        order = np.lexsort((self.place, frequency, self.place // stretch, self.owner))
-        group = np.stack([self.owner[order], self.place[order] // stretch])
-        first = np.concatenate([[True], (group[:, 1:] != group[:, :-1]).any(axis=0)]) if len(order) else np.empty(0, bool)
-        marked = np.zeros(len(self.values), bool)
-        marked[order[first]] = True
-        return marked
-
-    def matches(self, document: np.ndarray, marked: np.ndarray, min_score: float) -> dict[int, float]:
-        """The items that align with the document around a marked seed, with their scores."""
-        places, values = self.found(document)
-        first, last = np.searchsorted(self.values, values, "left"), np.searchsorted(self.values, values, "right")
-        tried: dict[int, list[tuple[int, int]]] = {}
-        for at, low, high in zip(places.tolist(), first.tolist(), last.tolist(), strict=True):
-            for seed in range(low, high):
-                if marked[seed]:
-                    owner, length = int(self.owner[seed]), len(self.items[self.owner[seed]])
-                    start = at - int(self.place[seed])
-                    tried.setdefault(owner, []).append((start - length // 2, start + length + length // 2 + 1))
-        scores = {}
-        for owner, spans in tried.items():
-            best, reached = 0.0, None
-            for low, high in sorted(set(spans)):
-                if reached is None or low > reached + len(self.items[owner]) // 4:
-                    best, reached = max(best, align(self.items[owner], document[max(0, low) : high])), low
-                if best >= 1.0:
-                    break
-            if best >= min_score:
-                scores[owner] = best
+        self.owner = np.repeat(np.arange(len(items)), [len(r) for r in runs])[order]
+        self.distinct, first = np.unique(values[order], return_index=True)
+        self.edges = np.append(first, len(values))
+
+    def candidates(self, document: np.ndarray) -> list[int]:
+        """The items of which the document holds as many runs as the least score takes."""
+        runs = np.concatenate([ngram_hashes(document, size) for size in self.sizes])
+        at = np.minimum(np.searchsorted(self.distinct, runs), len(self.distinct) - 1)
+        at = np.unique(at[self.distinct[at] == runs])
+        counts = self.edges[at + 1] - self.edges[at]
+        rows = np.repeat(self.edges[at] - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
+        owners, held = np.unique(self.owner[rows], return_counts=True)
+        return owners[held >= self.needed[owners]].tolist()
+
+    def bound(self, item: int, document: np.ndarray, pairs: np.ndarray) -> float:
+        """A score in words that no alignment of the item with the document exceeds.
+
+        A word that the item lacks costs 0.5, and so does the step between two words
+        of the item that are not adjacent there.
+        """
+        known = _held(self.words[item], document)
+        gain = np.where(known, MATCH, -GAP)
+        if len(self.pairs[item]):
+            gain[1:] -= GAP * (known[1:] & known[:-1] & ~_held(self.pairs[item], pairs))
+        total = np.concatenate([[0.0], np.cumsum(gain)])
+        return float((total[1:] - np.minimum.accumulate(total[:-1])).max()) + GAP
+
+    def matches(self, document: np.ndarray) -> dict[int, float]:
+        """The items that align with the document, with their scores."""
+        scores, pairs = {}, ngram_hashes(document, 2)
+        for item in self.candidates(document):
+            if self.bound(item, document, pairs) >= self.min_score * len(self.items[item]) - 1e-9:
+                score = align(self.items[item], document)
+                if score >= self.min_score:
+                    scores[item] = score
         return scores
 
 
-def contaminated_documents(
-    documents: DataFrame, benchmark: DataFrame, min_score: float = MIN_SCORE, seed_words: int = SEED_WORDS, stretch: int = STRETCH, item_block: int = ITEM_BLOCK
-) -> DataFrame:
+def contaminated_documents(documents: DataFrame, benchmark: DataFrame, min_score: float = MIN_SCORE, item_block: int = ITEM_BLOCK) -> DataFrame:
     """Pairs of a document and a benchmark item that it holds: ``doc_id``, ``item_id``, ``score``.
 
-    The benchmark is taken in blocks of at most ``item_block`` items, each sent to
-    every task; the corpus is read twice per block, once to count how many
-    documents hold each seed and once to align. No document text is shuffled.
+    Every pair that scores ``min_score`` or more is found, whatever the edits. The
+    benchmark is taken in blocks of at most ``item_block`` items, each sent to every
+    task; the corpus is read once per block, and no document text is shuffled.
     Items and documents without words match nothing; repeated documents and items
     give one pair each per distinct ``(doc_id, item_id)``, with the best score.
     """
@@ -123,34 +124,22 @@ def contaminated_documents(
     found = None
     for block in range(blocks):
         rows = numbered.where(F.col("block") == block).orderBy("item_id", "text").toPandas()
-        pairs = _contaminated_by(documents, rows, min_score, seed_words, stretch)
+        pairs = _contaminated_by(documents, rows, min_score)
         found = pairs if found is None else found.unionByName(pairs)
     return found.groupBy("doc_id", "item_id").agg(F.max("score").alias("score"))
 
 
-def _contaminated_by(documents: DataFrame, rows: pd.DataFrame, min_score: float, seed_words: int, stretch: int) -> DataFrame:
-    seeds = _Seeds([plain_words(t) for t in rows["text"]], seed_words)
-    ids = rows["item_id"].to_numpy(np.int64)
-    texts = documents.select("doc_id", "text").where("text is not null")
-
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        total = np.zeros(len(seeds.distinct), np.int64)
-        for batch in batches:
-            for text in batch["text"]:
-                total[np.searchsorted(seeds.distinct, np.unique(seeds.found(plain_words(text))[1]))] += 1
-        held = np.flatnonzero(total)
-        yield pd.DataFrame({"seed": seeds.distinct.view(np.int64)[held], "documents": total[held]})
-
-    counts = texts.select("text").mapInPandas(count, "seed long, documents long").groupBy("seed").agg(F.sum("documents").alias("documents")).toPandas() if len(seeds.distinct) else pd.DataFrame({"seed": [], "documents": []})
-    marked = seeds.rare(dict(zip(counts["seed"].tolist(), counts["documents"].tolist(), strict=True)), stretch)
+def _contaminated_by(documents: DataFrame, rows: pd.DataFrame, min_score: float) -> DataFrame:
+    worded = [(i, w) for i, w in zip(rows["item_id"].tolist(), map(plain_words, rows["text"]), strict=True) if len(w)]
+    ids, items = [i for i, _ in worded], _Items([w for _, w in worded], min_score) if worded else None
 
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             pairs = [
-                (doc, int(ids[item]), value)
+                (doc, ids[item], value)
                 for doc, text in zip(batch["doc_id"], batch["text"], strict=True)
-                for item, value in (seeds.matches(plain_words(text), marked, min_score).items() if len(seeds.distinct) else ())
+                for item, value in (items.matches(plain_words(text)).items() if items else ())
             ]
             yield pd.DataFrame(pairs, columns=["doc_id", "item_id", "score"])
 
-    return texts.where("doc_id is not null").mapInPandas(score, "doc_id long, item_id long, score double")
+    return documents.select("doc_id", "text").where("doc_id is not null and text is not null").mapInPandas(score, "doc_id long, item_id long, score double")

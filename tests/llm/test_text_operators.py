@@ -159,6 +159,21 @@ def test_edited_benchmark_passages_are_found(spark):
     assert decontamination.contaminated_documents(documents, benchmark.limit(0)).count() == 0
 
 
+def test_regularly_edited_benchmark_copies_are_found(spark):
+    """The items and their edited copies are made up for the test."""
+    rng = random.Random(8)
+    words = ["".join(rng.choices("abcdefgh", k=6)) for _ in range(3000)]
+    items = [rng.sample(words, k=size) for size in (20, 38, 48)]
+    copies = [[f"changed{i}" if i % step == step - 1 else w for i, w in enumerate(item)] for item in items for step in (4, 5, 6)]
+    copies += [[w for i, word in enumerate(item) for w in ([word, f"added{i}"] if i % 2 else [word])] for item in items]
+    expected = {(i, i // 3 if i < 9 else i - 9) for i in range(12)} | {(12 + i, i) for i in range(3)}
+    texts = [" ".join([*rng.choices(words, k=50), *copy, *rng.choices(words, k=50)]) for copy in [*copies, *items]]
+    documents = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    benchmark = spark.createDataFrame([(i, " ".join(item)) for i, item in enumerate(items)], "item_id long, text string")
+    found = {(r.doc_id, r.item_id) for r in decontamination.contaminated_documents(documents, benchmark).collect()}
+    assert found == expected
+
+
 def test_encoding_equals_the_tokenizer(documents):
     tokenizer, own = Tokenizer.from_file(vocabulary_file()), bpe.codec(vocabulary_file())
     rng = random.Random(6)
