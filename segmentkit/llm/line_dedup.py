@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 MAX_RATIO = 0.02
 MIN_PAGES = 5
-COPIED_LINES = 3
+SHINGLE_WORDS = 5
+NEW_SHARE = 0.2
 SALTS = 32
 
 
@@ -21,16 +22,8 @@ def _line_hashes(text: Column) -> Column:
     return F.array_distinct(F.transform(kept, lambda line: F.xxhash64(F.trim(line))))
 
 
-def boilerplate_lines(pages: DataFrame, text: str = "text", host: str = "source", max_ratio: float = MAX_RATIO, min_pages: int = MIN_PAGES) -> DataFrame:
-    """The hashes of each host's boilerplate lines: one row ``(host, lines)`` per host that has any.
-
-    A line is boilerplate if it stands on at least ``min_pages`` of the host's
-    pages and on more than ``max_ratio`` of them. Exact copies of a page count as
-    one page, so that a much-copied page does not turn its own text into
-    boilerplate. A host has fewer boilerplate lines than its mean number of lines
-    per page divided by ``max_ratio``, however many pages it has.
-    """
-    distinct = pages.groupBy(pages[host].alias("host"), F.xxhash64(F.coalesce(pages[text], F.lit(""))).alias("page")).agg(F.first(_line_hashes(pages[text])).alias("lines"))
+def _frequent_lines(distinct: DataFrame, max_ratio: float, min_pages: int) -> DataFrame:
+    """The lines of each host that stand on enough of its distinct pages: ``host, lines``."""
     # A page's row and its lines are counted in one pass: the null line stands for the page itself.
     counted = distinct.select("host", F.explode(F.concat(F.array(F.lit(None).cast("long")), "lines")).alias("line")).groupBy("host", "line").agg(F.count(F.lit(1)).alias("pages"))
     totals = counted.where(F.col("line").isNull()).select(F.col("host").alias("total_host"), F.col("pages").alias("total"))
@@ -43,27 +36,66 @@ def boilerplate_lines(pages: DataFrame, text: str = "text", host: str = "source"
     )
 
 
+def _with_host_lines(pages: DataFrame, found: DataFrame, text: str, host: str, salts: int) -> DataFrame:
+    """Each page as a struct ``page``, with its host's ``lines``; a host's pages are spread over ``salts`` join keys."""
+    spread = found.select("host", "lines", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))).alias("salt"))
+    rows = pages.select(F.struct(*(pages[c] for c in pages.columns)).alias("page"), F.pmod(F.xxhash64(pages[text]), F.lit(salts)).cast("int").alias("page_salt"))
+    return rows.join(spread, F.col("page")[host].eqNullSafe(F.col("host")) & (F.col("page_salt") == F.col("salt")), "left")
+
+
+def _near_copies(pages: DataFrame, frequent: DataFrame, salts: int) -> DataFrame:
+    """``host, id`` of the pages whose text is nearly all on other pages of the host.
+
+    Only pages of which frequent lines make up more than half can be among them. Each word
+    run belongs to the page with the smallest id that has it, so one page of a group of
+    near copies owns their common text, and no pair of pages is formed.
+    """
+    joined = _with_host_lines(pages, frequent, "text", "host", salts).where(F.col("lines").isNotNull())
+    own = _line_hashes(F.col("page.text"))
+    mostly = joined.where(F.size(F.array_intersect(own, F.col("lines"))) * 2 > F.size(own))
+    texts = mostly.groupBy(F.col("page.host").alias("host"), F.xxhash64("page.text").alias("id")).agg(F.first("page.text").alias("text"))
+    worded = texts.select("host", "id", F.explode(F.array(F.filter(F.split("text", "\\s+"), lambda w: w != ""))).alias("words"))
+    runs = F.array_distinct(F.transform("words", lambda _, i: F.xxhash64(F.slice("words", i + 1, SHINGLE_WORDS))))
+    shingles = worded.select("host", "id", F.explode(runs).alias("run"))
+    sizes = shingles.groupBy("host", "id").agg(F.count(F.lit(1)).alias("held"), F.lit(0).cast("long").alias("owned"))
+    owners = shingles.groupBy("host", "run").agg(F.min("id").alias("id")).groupBy("host", "id").agg(F.lit(0).cast("long").alias("held"), F.count(F.lit(1)).alias("owned"))
+    shares = sizes.unionByName(owners).groupBy("host", "id").agg(F.sum("held").alias("held"), F.sum("owned").alias("owned"))
+    return shares.where(F.col("owned") < NEW_SHARE * F.col("held")).select("host", "id")
+
+
+def boilerplate_lines(
+    pages: DataFrame, text: str = "text", host: str = "source", max_ratio: float = MAX_RATIO, min_pages: int = MIN_PAGES, salts: int = SALTS
+) -> DataFrame:
+    """The hashes of each host's boilerplate lines: one row ``(host, lines)`` per host that has any.
+
+    A line is boilerplate if it stands on at least ``min_pages`` of the host's
+    pages and on more than ``max_ratio`` of them. Copies and near copies of a page
+    count as one page, so that a much-copied page does not turn its own text into
+    boilerplate. A host has fewer boilerplate lines than its mean number of lines
+    per page divided by ``max_ratio``, however many pages it has.
+    """
+    plain = pages.select(pages[host].alias("host"), F.coalesce(pages[text], F.lit("")).alias("text"))
+    distinct = plain.groupBy("host", F.xxhash64("text").alias("id")).agg(F.first(_line_hashes(F.col("text"))).alias("lines"))
+    copies = _near_copies(plain, _frequent_lines(distinct, max_ratio, min_pages), salts).select(F.col("host").alias("copy_host"), F.col("id").alias("copy_id"))
+    originals = distinct.join(copies, (F.col("id") == F.col("copy_id")) & F.col("host").eqNullSafe(F.col("copy_host")), "left_anti")
+    return _frequent_lines(originals, max_ratio, min_pages)
+
+
 def drop_boilerplate_lines(
     pages: DataFrame, text: str = "text", host: str = "source", max_ratio: float = MAX_RATIO, min_pages: int = MIN_PAGES, salts: int = SALTS
 ) -> DataFrame:
     """The pages with boilerplate lines taken out of their text, and ``lines_removed`` appended.
 
-    All columns and rows are kept. A page of which more than half of the lines, and
-    more than three, count as boilerplate is a near copy of other pages rather than
-    a page with a menu; it stays whole for near-duplicate removal. Null texts stay null, pages
-    without a host form one host, blank lines stay. Each host's pages are spread
-    over ``salts`` join keys, so no task gets a large site whole. An input column
-    named ``lines_removed`` is replaced.
+    All columns and rows are kept. Null texts stay null, pages without a host form
+    one host, blank lines stay. Each host's pages are spread over ``salts`` join
+    keys, so no task gets a large site whole. An input column named
+    ``lines_removed`` is replaced.
     """
-    found = boilerplate_lines(pages, text, host, max_ratio, min_pages)
-    spread = found.select(F.col("host"), F.col("lines"), F.explode(F.sequence(F.lit(0), F.lit(salts - 1))).alias("salt"))
+    found = boilerplate_lines(pages, text, host, max_ratio, min_pages, salts)
     columns = [c for c in pages.columns if c != "lines_removed"]
-    rows = pages.select(F.struct(*(pages[c] for c in columns)).alias("page"), F.pmod(F.xxhash64(pages[text]), F.lit(salts)).cast("int").alias("page_salt"))
-    joined = rows.join(spread, F.col("page")[host].eqNullSafe(F.col("host")) & (F.col("page_salt") == F.col("salt")), "left")
-    body = F.col("page")[text]
-    own = joined.select("page", F.array_intersect(_line_hashes(body), F.coalesce("lines", F.array().cast("array<long>"))).alias("found"), F.size(_line_hashes(body)).alias("distinct_lines"))
-    copied = (F.size("found") > COPIED_LINES) & (F.size("found") * 2 > F.col("distinct_lines"))
-    bad = own.select("page", F.when(copied | body.isNull(), F.array().cast("array<long>")).otherwise(F.col("found")).alias("bad"))
+    joined = _with_host_lines(pages.select(*(pages[c] for c in columns)), found, text, host, salts)
+    body, none = F.col("page")[text], F.array().cast("array<long>")
+    bad = joined.select("page", F.when(body.isNull(), none).otherwise(F.array_intersect(_line_hashes(body), F.coalesce("lines", none))).alias("bad"))
     left = F.filter(_lines(body), lambda line: ~F.array_contains("bad", F.xxhash64(F.trim(line))))
     cleaned = F.when(F.size("bad") == 0, body).otherwise(F.array_join(left, "\n"))
     removed = F.when(F.size("bad") == 0, 0).otherwise(F.size(_lines(body)) - F.size(left))

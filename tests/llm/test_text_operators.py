@@ -45,6 +45,23 @@ def test_boilerplate_lines_go_and_copies_stay(documents):
     assert line_dedup.drop_boilerplate_lines(documents.limit(0)).count() == 0
 
 
+def test_menus_longer_than_the_text_go_and_near_copies_keep_theirs(spark):
+    """The site's menu, articles and near copies are made up for the test."""
+    rng = random.Random(9)
+    words = ["".join(rng.choices("abcdefgh", k=6)) for _ in range(3000)]
+
+    def lines(size: int) -> list[str]:
+        return [" ".join(rng.choices(words, k=6)) for _ in range(size)]
+
+    menu, story = lines(10), lines(20)
+    articles = [lines(5) for _ in range(60)]
+    copies = [[f"{line} again{i}" if at == i else line for at, line in enumerate(story)] for i in range(12)]
+    texts = ["\n".join(page) for page in [*(menu + a for a in articles), *(menu + c for c in copies)]]
+    pages = spark.createDataFrame([(i, t, "site") for i, t in enumerate(texts)], "doc_id long, text string, source string")
+    found = {r.doc_id: (r.text, r.lines_removed) for r in line_dedup.drop_boilerplate_lines(pages).collect()}
+    assert found == {i: ("\n".join(page), 10) for i, page in enumerate([*articles, *copies])}
+
+
 def test_tokens_are_counted_over_block_edges(spark, tmp_path):
     tokens = [5, 6, 9, 9, 1, 2, 3, 4, 5, 6, 7, 8, 9, 4]
     folder = tmp_path / "tokens"
