@@ -196,41 +196,3 @@ FROM per_point"""
 
 # Reference SQL (DuckDB): exact mean silhouette of the current clusters over all pairs.
 SILHOUETTE_SQL = _silhouette_sql()
-
-
-def sampled_silhouette_by_period(labelled: DataFrame, anchor_ids: list[str], k_max: int, z_cols: tuple[str, ...] = Z_FEATURES) -> DataFrame:
-    """Per ``run_period``: s averaged over the given anchors present that period, each against all its points.
-
-    ``labelled`` holds ``run_period, CustomerID, cluster`` and z-features.  The
-    anchors' rows (at most periods x anchors) are shipped to every task.
-    """
-    pts = labelled.select("run_period", "CustomerID", F.col("cluster").cast("int").alias("own"), *z_cols)
-    anchor_rows = pts.where(F.col("CustomerID").isin(anchor_ids)).collect()  # bounded: periods x anchors
-    by_period: dict[str, tuple] = {}
-    for period in sorted({r["run_period"] for r in anchor_rows}):
-        rows = [r for r in anchor_rows if r["run_period"] == period]
-        by_period[period] = (
-            np.array([r["CustomerID"] for r in rows], dtype=object),
-            np.array([r["own"] for r in rows], dtype=np.int32),
-            np.array([[r[z] for z in z_cols] for r in rows], dtype=float),
-        )
-    zc = list(z_cols)
-
-    def partial(batches):
-        sums = {p: np.zeros((len(v[0]), k_max)) for p, v in by_period.items()}
-        counts = {p: np.zeros(k_max, dtype=np.int64) for p in by_period}
-        for pdf in batches:
-            for period, group in pdf.groupby("run_period"):
-                if period not in by_period:
-                    continue
-                s, c = _tile_sums(by_period[period][2], group[zc].to_numpy(float), group["own"].to_numpy(np.int64), k_max)
-                sums[period] += s
-                counts[period] += c
-        for period, (ids, own, _) in by_period.items():
-            frame = _frame(ids, own, sums[period], counts[period], k_max)
-            frame.insert(0, "run_period", period)
-            yield frame
-
-    sums = pts.mapInPandas(partial, "run_period string, " + _sum_schema(k_max))
-    result = _finish(sums, k_max, k_max, keys=("run_period",))
-    return result.select("run_period", F.col("anchors").cast("bigint"), round_half_even(F.col("mean_s"), 4).alias("silhouette"))

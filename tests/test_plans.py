@@ -71,7 +71,7 @@ def test_incomplete_baseline_is_bootstrapped_from_current_data(spark, data_root,
 
 
 def test_weekly_replay_matches_a_single_week_recomputed(spark, data_root, scratch):
-    from segmentkit.operators import agreement, centroids
+    from segmentkit.operators import agreement, centroids, silhouette
     from segmentkit.operators.rfm import compute_rfm
     from segmentkit.operators.transactions import clean_transactions
     from segmentkit.plans import backfill
@@ -88,11 +88,13 @@ def test_weekly_replay_matches_a_single_week_recomputed(spark, data_root, scratc
     before = clean.where(F.col("InvoiceDate") < F.lit(week).cast("timestamp_ntz"))
     rfm = compute_rfm(before, F.lit(week).cast("timestamp_ntz"))
     points = features.standardize(rfm, keep=("CustomerID", "Recency", "Frequency", "Monetary"))
-    labelled, centres = kmeans.fixed_start_kmeans(points, base)
+    labelled, centres = kmeans.fit_kmeans(points)
     ari = agreement.adjusted_rand_index(agreement.align_customers(segments, labelled)).first()["ari"]
     assert got[week]["ari"] == ari
     assert got[week]["customers"] == rfm.count()
     assert got[week]["centroid_shift_mean"] == centroids.shift_summary(base, centres)["centroid_shift_mean"]
+    assert got[week]["silhouette_current"] == silhouette.exact_silhouette(labelled).first()["silhouette"]
+    assert got[week]["silhouette_previous"] == got["2024-03-04"]["silhouette_current"]
     stored = read_period(spark, f"{scratch}/history", week).collect()
     assert len(stored) == 1 and stored[0]["ari"] == ari
 
