@@ -32,11 +32,30 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
     return cleaned.withColumn("n_chars", changed).select(*docs.columns)
 
 
+def _with_row_keys(docs: DataFrame) -> DataFrame:
+    """The documents with a ``row_key`` that no two rows share: the id, or a hash where ids are null or repeated.
+
+    Of rows with equal id and text one stays. Hashes lie above all usual ids.
+    """
+    counts = docs.groupBy("doc_id").agg(F.count(F.lit(1)).alias("rows"))
+    unclear = counts.where("doc_id is null or rows > 1")
+    if unclear.isEmpty():
+        return docs.withColumn("row_key", F.col("doc_id"))
+    repeated = unclear.where("doc_id is not null").select("doc_id", F.lit(True).alias("is_repeated"))
+    hashed = F.xxhash64("doc_id", "text").bitwiseAND(F.lit(2**62 - 1)).bitwiseOR(F.lit(2**62))
+    key = F.when(F.col("doc_id").isNull() | F.col("is_repeated"), hashed).otherwise(F.col("doc_id"))
+    return docs.join(repeated, "doc_id", "left").select(*docs.columns, key.alias("row_key")).dropDuplicates(["row_key"])
+
+
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keeps the document with the smallest id of every group of near-duplicates."""
-    groups = ngram_join.similar_groups(docs, SHINGLE_WORDS, SIMILARITY_PERCENT)
-    others = groups.where("doc_id <> component_id").select("doc_id")
-    return docs.join(others, "doc_id", "left_anti").select(*docs.columns)
+    """Keeps one row of every group of near-duplicates: that with the smallest id.
+
+    Rows whose id is null or repeated count as documents of their own, and stay only if their group has no other.
+    """
+    keyed = _with_row_keys(docs)
+    groups = ngram_join.similar_groups(keyed.select(F.col("row_key").alias("doc_id"), "text"), SHINGLE_WORDS, SIMILARITY_PERCENT)
+    others = groups.where("doc_id <> component_id").select(F.col("doc_id").alias("row_key"))
+    return keyed.join(others, "row_key", "left_anti").select(*docs.columns)
 
 
 def drop_benchmark_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

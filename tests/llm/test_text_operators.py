@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from segmentkit.llm import bpe, decontamination, html_extraction, line_dedup, ngram_join, ngram_model, quality, repeated_text, token_counts, topk
 from segmentkit.llm.jobs import shared_folder, vocabulary_file
 
@@ -126,6 +127,14 @@ def test_similar_groups_equal_brute_force(documents, tile):
     assert found == {i: (len(s), group[i]) for i, s in enumerate(sets)}
 
 
+def test_one_row_of_each_near_duplicate_group_stays(spark):
+    text, other, third = (" ".join(f"{name}{i}" for i in range(60)) for name in "abc")
+    rows = [(1, text), (1, text), (2, text + " more"), (None, text), (3, other), (3, third), (None, "no id"), (None, "no id"), (4, third)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()
+    assert sorted((r.text.split()[0], r.doc_id) for r in kept) == [("a0", 2), ("b0", 3), ("c0", 4), ("no", None)]
+
+
 def test_suffix_array_equals_sorting():
     rng = random.Random(2)
     for _ in range(500):
