@@ -4,21 +4,22 @@ Every string of MATCH bytes has an anchor: the run of ANCHOR bytes in it with th
 which depends on the string alone. Strings can only be equal if their anchors are, so anchors
 that occur once settle most of the corpus. Around the others, a suffix array puts the text after
 the anchors in order; strings are equal if the text before their anchors is equal and the text
-after them is adjacent in that order with a long enough common prefix.
+after them is adjacent in that order with a long enough common prefix. Strings of anchors that
+occur very often are told apart by their own hashes instead, which spread over all tasks.
 """
 
 from __future__ import annotations
 
 import hashlib
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from segmentkit.llm.hash_files import mapped, mounted_folder, packed, shard_of, store
+from segmentkit.llm.hash_files import mapped, mounted_folder, packed, shard_of, store, unpacked
 from segmentkit.llm.text import mixed
 
 MATCH = 400
@@ -26,6 +27,8 @@ ANCHOR = 128
 PIECE = 100
 SHARD_BYTES = 12_000_000
 BUCKET_BYTES = 3_000_000
+HOT = 2000
+SENT_HASHES = 2_000_000
 _REACH = MATCH - ANCHOR
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
@@ -184,52 +187,97 @@ def _bytes(text: str | None) -> np.ndarray:
     return np.frombuffer((text or "").encode(), np.uint8)
 
 
-def _shared_anchors(documents: DataFrame, folder: str, shards: int) -> None:
-    """Stores the hashes of anchors that occur more than once."""
+def _string_hashes(data: np.ndarray) -> np.ndarray:
+    """A hash for every string of MATCH bytes of a text that has any, from the two runs of 256 bytes that cover it."""
+    runs = _run_hashes(data, 256)
+    with np.errstate(over="ignore"):
+        return mixed(runs[: len(data) - MATCH + 1] * _MULTIPLIER + runs[MATCH - 256 :])
+
+
+def _starts(first: np.ndarray, last: np.ndarray) -> np.ndarray:
+    """All numbers of the ranges from ``first`` to ``last``."""
+    sizes = last - first + 1
+    return np.repeat(first - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
+
+
+def _store_repeated(texts: DataFrame, folder: str, name: str, shards: int, hashes: Callable[[np.ndarray], np.ndarray], hot: int) -> int:
+    """Stores the hashes that occur more than once in the texts, and apart those that occur more than ``hot`` times; returns how many these are."""
 
     def send(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            found, counts = np.unique(np.concatenate([anchors(_bytes(t))[0] for t in batch["text"]] or [np.empty(0, np.uint64)]), return_counts=True)
-            found = np.repeat(found, np.minimum(counts, 2))
-            if len(found):
-                yield packed(shard_of(found, shards), found)
+            parts, ready = [], 0
+            for i, text in enumerate(batch["text"]):
+                parts.append(hashes(_bytes(text)))
+                ready += len(parts[-1])
+                if ready > SENT_HASHES or ready and i == len(batch) - 1:
+                    found, counts = np.unique(np.concatenate(parts), return_counts=True)
+                    yield packed(shard_of(found, shards), found, counts.astype(np.uint64))
+                    parts, ready = [], 0
 
     def keep(key: tuple[int], rows: pd.DataFrame) -> pd.DataFrame:
-        found, counts = np.unique(np.concatenate([np.frombuffer(d, np.uint64) for d in rows["data"]]), return_counts=True)
-        store(folder, f"anchors-{key[0]}", found[counts > 1])
-        return pd.DataFrame({"anchors": [int((counts > 1).sum())]})
+        sent, counts = unpacked(rows["data"], 2)
+        found, kind = np.unique(sent, return_inverse=True)
+        total = np.bincount(kind, weights=counts)
+        store(folder, f"{name}-{key[0]}", found[total > 1])
+        store(folder, f"hot-{name}-{key[0]}", found[total > hot])
+        return pd.DataFrame({"hot": [int((total > hot).sum())]})
 
     for shard in range(shards):
-        store(folder, f"anchors-{shard}", np.empty(0, np.uint64))
-    sent = documents.select("text").mapInPandas(send, "shard long, data binary")
-    sent.groupBy("shard").applyInPandas(keep, "anchors long").agg(F.sum("anchors")).collect()
+        store(folder, f"{name}-{shard}", np.empty(0, np.uint64))
+        store(folder, f"hot-{name}-{shard}", np.empty(0, np.uint64))
+    sent = texts.select("text").mapInPandas(send, "shard long, data binary")
+    return sent.groupBy("shard").applyInPandas(keep, "hot long").agg(F.sum("hot")).first()[0] or 0
+
+
+def _stored(folder: str, name: str, shards: int, found: np.ndarray) -> np.ndarray:
+    """Marks the hashes that are stored under a name."""
+    hit, shard_ids = np.zeros(len(found), bool), shard_of(found, shards)
+    for shard in np.unique(shard_ids).tolist():
+        known, rows = mapped(os.path.join(folder, f"{name}-{shard}.npy")), np.flatnonzero(shard_ids == shard)
+        if len(known):
+            hit[rows] = known[np.minimum(np.searchsorted(known, found[rows]), len(known) - 1)] == found[rows]
+    return hit
 
 
-def repeated_spans(documents: DataFrame, folder: str) -> DataFrame:
+def repeated_spans(documents: DataFrame, folder: str, hot: int = HOT) -> DataFrame:
     """``doc_id, start, end`` of bytes covered by strings of MATCH bytes that also start elsewhere; spans may overlap.
 
-    ``folder`` is a new folder that all machines mount; it takes the hashes of anchors that occur more than once.
+    ``folder`` is a new folder that all machines mount; it takes the hashes of anchors that occur more than once,
+    and of such strings around anchors that occur more than ``hot`` times.
     """
     folder = mounted_folder(folder)
     size = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     shards, buckets = max(8, -(-size // SHARD_BYTES)), max(8, -(-size // BUCKET_BYTES))
-    _shared_anchors(documents, folder, shards)
+    owned = documents.where("doc_id is not null").select("doc_id", "text")
+    any_hot = _store_repeated(owned, folder, "anchors", shards, lambda data: anchors(data)[0], hot) > 0
 
-    def shared(found: np.ndarray) -> np.ndarray:
-        hit = np.zeros(len(found), bool)
-        for shard in np.unique(shard_of(found, shards)).tolist():
-            known, rows = mapped(os.path.join(folder, f"anchors-{shard}.npy")), np.flatnonzero(shard_of(found, shards) == shard)
-            if len(known):
-                hit[rows] = known[np.minimum(np.searchsorted(known, found[rows]), len(known) - 1)] == found[rows]
-        return hit
+    def hot_strings(data: np.ndarray) -> np.ndarray:
+        found, _, first, last = anchors(data)
+        often = _stored(folder, "hot-anchors", shards, found)
+        return _string_hashes(data)[_starts(first[often], last[often])] if often.any() else np.empty(0, np.uint64)
+
+    if any_hot:
+        _store_repeated(owned, folder, "strings", 4 * shards, hot_strings, hot)
+
+    def hot_spans(doc: int, data: np.ndarray, first: np.ndarray, last: np.ndarray) -> np.ndarray:
+        starts = _starts(first, last)
+        starts = starts[_stored(folder, "strings", 4 * shards, _string_hashes(data)[starts])]
+        edge = np.flatnonzero(np.diff(starts) != 1)
+        low, high = starts[np.append(0, edge + 1)] if len(starts) else starts, starts[np.append(edge, -1)] if len(starts) else starts
+        return np.stack([np.full(len(low), doc), low, high + MATCH], axis=1)
 
     def send(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            parts, ready = [], 0
+            parts, ready, spans = [], 0, []
             for i, (doc, text) in enumerate(zip(batch["doc_id"], batch["text"], strict=True)):
                 data = _bytes(text)
                 found, place, first, last = anchors(data)
-                kept = np.flatnonzero(shared(found)) if len(found) else []
+                kept = np.flatnonzero(_stored(folder, "anchors", shards, found))
+                if any_hot and len(kept):
+                    often = _stored(folder, "hot-anchors", shards, found[kept])
+                    if often.any():
+                        spans.append(hot_spans(doc, data, first[kept[often]], last[kept[often]]))
+                        kept = kept[~often]
                 if len(kept):
                     numbers = np.stack([found[kept].view(np.int64), np.full(len(kept), doc), place[kept], place[kept] - last[kept], place[kept] - first[kept]], axis=1)
                     parts.append(np.concatenate([numbers.view(np.uint8), _contexts(data, place[kept])], axis=1))
@@ -243,6 +291,8 @@ def repeated_spans(documents: DataFrame, folder: str) -> DataFrame:
                     used, starts = np.unique(bucket[order], return_index=True)
                     yield pd.DataFrame({"bucket": used, "data": [part.tobytes() for part in np.split(rows[order], starts[1:])]})
                     parts, ready = [], 0
+            if spans:
+                yield pd.DataFrame({"bucket": [-1 - int(batch["doc_id"].iloc[0]) % buckets], "data": [np.concatenate(spans).tobytes()]})
 
     def compare(rows: pd.DataFrame) -> pd.DataFrame:
         if rows["bucket"][0] < 0:
@@ -255,17 +305,17 @@ def repeated_spans(documents: DataFrame, folder: str) -> DataFrame:
         high = np.nonzero(edge == -1)[1] - 1
         return pd.DataFrame({"doc_id": doc[row], "start": place[row] - high, "end": place[row] - low + MATCH})
 
-    sent = documents.where("doc_id is not null").select("doc_id", "text").mapInPandas(send, "bucket long, data binary")
+    sent = owned.mapInPandas(send, "bucket long, data binary")
     return sent.groupBy("bucket").applyInPandas(compare, "doc_id long, start long, end long")
 
 
-def removal_digests(documents: DataFrame, folder: str) -> DataFrame:
+def removal_digests(documents: DataFrame, folder: str, hot: int = HOT) -> DataFrame:
     """``doc_id, n_bytes, n_removed, n_spans, kept_sha256`` for every document with its repeated text taken out.
 
     ``n_spans`` counts the maximal runs of removed bytes; the digest is that of the
     bytes left. Null texts count as empty. Ids must be unique.
     """
-    spans = repeated_spans(documents, folder).groupBy("doc_id").agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("spans"))
+    spans = repeated_spans(documents, folder, hot).groupBy("doc_id").agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("spans"))
     spans = spans.select("doc_id", F.transform("spans", lambda s: s["start"]).alias("starts"), F.transform("spans", lambda s: s["end"]).alias("ends"))
 
     def remove(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

@@ -142,10 +142,11 @@ def test_suffix_array_equals_sorting():
         assert repeated_text.suffix_array(text) == sorted(range(len(text)), key=lambda i: text[i:])
 
 
-def test_repeated_bytes_equal_brute_force(spark, documents):
+@pytest.mark.parametrize("hot", [repeated_text.HOT, 2, 1])
+def test_repeated_bytes_equal_brute_force(spark, documents, hot):
     texts = [(t or "").encode() for t in made_up_texts()]
     seen = Counter(t[i : i + 400] for t in texts for i in range(len(t) - 399))
-    found = {r.doc_id: r for r in repeated_text.removal_digests(documents, shared_folder(spark, "test-anchors")).collect()}
+    found = {r.doc_id: r for r in repeated_text.removal_digests(documents, shared_folder(spark, "test-anchors"), hot).collect()}
     for i, text in enumerate(texts):
         gone = np.zeros(len(text), bool)
         for at in range(len(text) - 399):
