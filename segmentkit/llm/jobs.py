@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import os
+import string
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from segmentkit.llm import bpe, decontamination, html_extraction, line_dedup, ngram_join, ngram_model, quality, repeated_text, topk
+from segmentkit.llm import alignment, bpe, decontamination, html_extraction, line_dedup, merkle, ngram_join, ngram_model, packed_tokens, quality, repeated_text, topk
 from segmentkit.store import checkpoint_dir
 
 
@@ -16,9 +17,9 @@ def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
-def vocabulary_file() -> str:
-    """The byte-level vocabulary in the folder that the environment variable TOKENIZER_DIR names."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+def vocabulary_file(name: str = "byte_bpe_50k.json") -> str:
+    """A vocabulary file, by default the byte-level one, in the folder that the environment variable TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def line_dedup_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,3 +78,29 @@ def near_duplicate_groups_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_text_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of every document without the strings of 400 bytes that occur more than once."""
     return repeated_text.removal_digests(_table(spark, data_dir, "documents"), shared_folder(spark, "anchors"))
+
+
+def token_alignment_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers correspond in every document, compared with the whole corpus."""
+    files = vocabulary_file(), vocabulary_file("piece_bpe_32k.model")
+    return alignment.alignment_profile(_table(spark, data_dir, "documents"), shared_folder(spark, "alignment"), *files)
+
+
+def packed_tokens_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stores all documents as packed token ids, and gives place, length and checksum of each as read back."""
+    files = packed_tokens.write_packed(_table(spark, data_dir, "documents"), shared_folder(spark, "packed-tokens"), vocabulary_file("word_bpe_49k.json"), end=1)
+    return packed_tokens.document_checksums(files)
+
+
+def dataset_manifest_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A hash tree over all documents, one subtree per language, and each document's proof.
+
+    To show that proofs find changes, a third of the documents (by their ids' checksums) are proved as if
+    their text had been turned to lower case.
+    """
+    documents = _table(spark, data_dir, "documents")
+    row = {c: F.col(c) for c in ("doc_id", "source", "lang", "n_chars", "text")}
+    lowered = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
+    changed = F.when(F.crc32(F.col("doc_id").cast("string")) % 3 == 0, merkle.row_digest([*(row | {"text": lowered}).values()]))
+    leaves = documents.select(F.col("lang").alias("tree"), F.col("doc_id").alias("id"), merkle.row_digest([*row.values()]).alias("leaf"), changed.alias("changed"))
+    return merkle.manifest(leaves, shared_folder(spark, "manifest")).withColumnRenamed("id", "doc_id")
