@@ -3,8 +3,8 @@
 Both tokenizers cover the same bytes. Where a token of each ends at the same byte, the text can be cut: the
 tokens between two cuts form a group, and each token of one side in it is linked with each of the other.
 
-Neither tokenizer joins a space to the visible character before it, so both always end a token there. Texts are
-cut at such spaces, and each different word is aligned once.
+Neither tokenizer joins a space to the visible character before it, so both end a token there. Long texts are cut into pieces
+at such spaces, which bounds the memory; only a text without spaces is worked on whole.
 """
 
 from __future__ import annotations
@@ -13,7 +13,6 @@ import functools
 import re
 from collections.abc import Iterator
 from hashlib import sha256
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -24,40 +23,40 @@ from pyspark.sql import functions as F
 from segmentkit.llm.bpe import codec
 from segmentkit.llm.word_cache import WordCache
 
-SLICE = 64
+PIECE = 100_000
+SLICE = 256
 BROADCAST_PAIRS = 1_000_000
+LONG_GROUP = 64
 _WHITE = "\t-\r " + "".join(map(chr, (0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000)))
-_SPACE_AFTER_WHITE = re.compile(f"[{_WHITE}] ")
+_SPACES = re.compile(f"[{_WHITE}] | $")
+_UNUSUAL = re.compile(f"[{_WHITE}▁]")
 _WORD_START = re.compile(f"(?<=[^{_WHITE}]) ")
 
 
-class Aligned(NamedTuple):
-    """A word's numbers of tokens, groups and links, its groups as text, and its different links with their numbers."""
+def common_ends(first: list[int], second: list[int]) -> tuple[np.ndarray, np.ndarray]:
+    """How many tokens of each sequence lie before each place where both end one; ``first`` and ``second`` are the tokens' ends."""
+    left, right = dict(zip(first, range(1, len(first) + 1), strict=True)), dict(zip(second, range(1, len(second) + 1), strict=True))
+    shared = sorted(left.keys() & right.keys())
+    return tuple(np.fromiter(map(side.__getitem__, shared), np.int64, len(shared)) for side in (left, right))
 
-    first: int
-    second: int
-    groups: int
-    links: int
-    text: str
-    pairs: bytes
-    times: bytes
 
+def pieces_of(text: str | None, size: int = PIECE) -> list[str]:
+    """A text with a space in front, cut before the first space after every ``size`` characters that follows a visible one; none for null and empty."""
+    if not text:
+        return []
+    text, parts, start = f" {text}", [], 0
+    while len(text) - start > size and (cut := _WORD_START.search(text, start + size)):
+        parts.append(text[start : cut.start()])
+        start = cut.start()
+    return [*parts, text[start:]]
 
-def group_tokens(first: list[int], second: list[int]) -> list[tuple[int, int, int, int]]:
-    """The groups of two token sequences over the same bytes, given the byte at which each token ends.
 
-    Returns the slices ``(from, to)`` of the first and of the second sequence.
-    """
-    left, right = {end: i for i, end in enumerate(first, 1)}, {end: i for i, end in enumerate(second, 1)}
-    groups, a, b = [], 0, 0
-    for end in sorted(left.keys() & right.keys()):
-        groups.append((a, left[end], b, right[end]))
-        a, b = left[end], right[end]
-    return groups
-
-
-def _counted(ids: list[int]) -> tuple[np.ndarray, np.ndarray]:
-    return np.unique(np.array(ids, np.int64), return_counts=True)
+def _summed(pairs: np.ndarray, times: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each different pair once, with the sum of its times."""
+    order = np.argsort(pairs, kind="stable")
+    pairs, times = pairs[order], times[order]
+    starts = np.flatnonzero(np.diff(pairs, prepend=-1))
+    return pairs[starts], np.add.reduceat(times, starts) if len(starts) else times
 
 
 class TokenAligner:
@@ -69,60 +68,85 @@ class TokenAligner:
         names = [self.pieces.id_to_piece(i) for i in range(self.pieces.get_piece_size())]
         if any(re.search("[^▁]▁", name) for name in names):
             raise ValueError(f"{piece_model}: some pieces span words")
-        self.spellings = [bytes([int(name[3:5], 16)]) if self.pieces.is_byte(i) else name.replace("▁", " ").encode() for i, name in enumerate(names)]
         self.size = len(names)
-        self.words = WordCache(self._align_words)
-
-    def _align_words(self, words: list[str]) -> Iterator[tuple[Aligned | None, int]]:
-        """Each word begins with a space. None where the tokens don't spell it."""
-        for word, second in zip(words, self.pieces.encode([w[1:] for w in words], num_threads=1), strict=True):
-            first = self.bytes.encode(word, special=False).tolist()
-            second = second or [self.pieces.piece_to_id("▁")]  # the library encodes an empty text as nothing, not as the space in front
-            found = self._align(word.encode(), first, second)
-            yield found, len(found.text) + len(found.pairs) * 2 if found else 0
-
-    def _align(self, spelling: bytes, first: list[int], second: list[int]) -> Aligned | None:
-        tokens, pieces = [self.bytes.tokens[i] for i in first], [self.spellings[i] for i in second]
-        if b"".join(tokens) != spelling or b"".join(pieces) != spelling:
+        self.spellings = [bytes([int(name[3:5], 16)]) if self.pieces.is_byte(i) else name.replace("▁", " ").encode() for i, name in enumerate(names)]
+        self.lengths = [np.array([*map(len, tokens)], np.int64) for tokens in (self.bytes.tokens, self.spellings)]
+        self.words = WordCache(self._encode_words)
+        # How an id is written: before another id of its side, and as the last one of its group.
+        both = len(self.bytes.tokens), self.size
+        self.written = [f"{i}{mark}" for count, marks in zip(both, (",|", ",;"), strict=True) for mark in marks for i in range(count)]
+
+    def _encode(self, text: str) -> tuple[np.ndarray, np.ndarray]:
+        """Both sides' ids of a text that begins with a space, which the piece model adds itself."""
+        return self.bytes.encode(text, special=False).astype(np.int64), np.array(self.pieces.encode(text[1:]) or [self.pieces.piece_to_id("▁")], np.int64)
+
+    def _encode_words(self, words: list[str]) -> Iterator[tuple[tuple[bytes, bytes], int]]:
+        """Both sides' ids of each word with a space in front. Ordinary words are encoded as one text, which is cut where they end."""
+        joined = [w for w in words if not _UNUSUAL.search(w)]
+        ends = np.cumsum([len(w.encode()) + 1 for w in joined], dtype=np.int64)
+        sides = []
+        for ids, sizes in zip(self._encode("".join(f" {w}" for w in joined)) if joined else (), self.lengths, strict=False):
+            data, cuts = ids.tobytes(), [0, *((np.searchsorted(np.cumsum(sizes[ids]), ends) + 1) * 8).tolist()]
+            sides.append([data[a:b] for a, b in zip(cuts, cuts[1:], strict=False)])
+        known = dict(zip(joined, zip(*sides, strict=True), strict=True))
+        for word in words:
+            found = known.get(word) or tuple(ids.tobytes() for ids in self._encode(f" {word}"))
+            yield found, len(found[0]) + len(found[1]) + 120
+
+    def _ids(self, piece: str) -> tuple[np.ndarray, np.ndarray]:
+        if _SPACES.search(piece):
+            return self._encode(piece)
+        return tuple(np.frombuffer(b"".join(side), np.int64) for side in zip(*self.words(piece[1:].split(" ")), strict=True))
+
+    def align(self, piece: str) -> tuple[tuple[int, int, int, int], str, np.ndarray, np.ndarray] | None:
+        """Numbers of tokens, groups and links, the groups as text, the different links and how often each occurs.
+
+        None if the pieces don't spell the text.
+        """
+        first, second = self._ids(piece)
+        if b"".join(map(self.spellings.__getitem__, second.tolist())) != piece.encode():
             return None
-        slices = group_tokens(np.cumsum([*map(len, tokens)]).tolist(), np.cumsum([*map(len, pieces)]).tolist())
-        texts, pairs, times = [], [], []
-        for a, b, c, d in slices:
-            texts.append(",".join(map(str, first[a:b])) + "|" + ",".join(map(str, second[c:d])))
-            if b - a == 1 == d - c:
-                pairs.append([first[a] * self.size + second[c]])
-                times.append([1])
-            else:
-                (left, often), (right, also) = _counted(first[a:b]), _counted(second[c:d])
-                pairs.append((left[:, None] * self.size + right).ravel())
-                times.append((often[:, None] * also).ravel())
-        links = sum((b - a) * (d - c) for a, b, c, d in slices)
-        return Aligned(len(first), len(second), len(slices), links, ";".join(texts), np.concatenate(pairs).astype(np.int64).tobytes(), np.concatenate(times).astype(np.int64).tobytes())
-
-    def align(self, texts: list[str | None]) -> list[Aligned | None]:
-        """Aligns whole texts, each with a space in front; None for texts that are null, empty or not spelled by both tokenizers."""
-        words = [split_words(f" {text}") if text else [] for text in texts]
-        found = iter(self.words([w for own in words for w in own]))
-        return [_joined([next(found) for _ in own]) for own in words]
-
-
-def split_words(text: str) -> list[str]:
-    """Cuts a text that begins with a space before every space that follows a visible character."""
-    if _SPACE_AFTER_WHITE.search(text):
-        starts = [0, *(m.start() for m in _WORD_START.finditer(text)), len(text)]
-        return [text[a:b] for a, b in zip(starts, starts[1:], strict=False)]
-    return [f" {word}" for word in text[1:].split(" ")]
-
-
-def _joined(words: list[Aligned | None]) -> Aligned | None:
-    if not words or None in words:
-        return None
-    columns = list(zip(*words, strict=True))
-    pairs, times = np.frombuffer(b"".join(columns[5]), np.int64), np.frombuffer(b"".join(columns[6]), np.int64)
-    order = np.argsort(pairs, kind="stable")
-    pairs, times = pairs[order], times[order]
-    starts = np.flatnonzero(np.diff(pairs, prepend=-1))
-    return Aligned(*(sum(c) for c in columns[:4]), ";".join(columns[4]), pairs[starts].tobytes(), np.add.reduceat(times, starts).tobytes())
+        a, b = common_ends(*(np.cumsum(sizes[ids]).tolist() for sizes, ids in zip(self.lengths, (first, second), strict=True)))
+        left, right = np.diff(a, prepend=0), np.diff(b, prepend=0)
+        links = left * right
+        # Ids in the order in which they are written: a group's byte-level ones, then its pieces.
+        marks = np.empty(len(first) + len(second), np.int64)
+        groups = [np.repeat(np.arange(len(a)), side) for side in (left, right)]
+        marks[np.arange(len(first)) + (b - right)[groups[0]]] = first
+        marks[np.arange(len(second)) + a[groups[1]]] = second + 2 * len(self.bytes.tokens)
+        marks[a + b - right - 1] += len(self.bytes.tokens)
+        marks[a + b - 1] += self.size
+        text = "".join(map(self.written.__getitem__, marks.tolist()))
+        short = links <= LONG_GROUP
+        group = np.repeat(np.flatnonzero(short), links[short])
+        place = np.arange(len(group)) - np.repeat(np.cumsum(links[short]) - links[short], links[short])
+        pairs = [first[(a - left)[group] + place // right[group]] * self.size + second[(b - right)[group] + place % right[group]]]
+        times = [np.ones(len(group), np.int64)]
+        for g in np.flatnonzero(~short):  # links of long groups are counted, not written out
+            (x, often), (y, also) = (np.unique(ids[end - n : end], return_counts=True) for ids, end, n in ((first, a[g], left[g]), (second, b[g], right[g])))
+            pairs.append((x[:, None] * self.size + y).ravel())
+            times.append((often[:, None] * also).ravel())
+        return (len(first), len(second), len(a), int(links.sum())), text, *_summed(np.concatenate(pairs), np.concatenate(times))
+
+    def align_text(self, text: str | None) -> tuple[tuple[int, int, int, int], str, np.ndarray, np.ndarray]:
+        """The same for a whole text of any length, with a digest in place of the groups' text.
+
+        Texts that are null, empty or not spelled by both tokenizers have no tokens and an empty digest.
+        """
+        written, found = sha256(), []
+        for piece in pieces_of(text):
+            aligned = self.align(piece)
+            if aligned is None:
+                found = []
+                break
+            sizes, groups, *links = aligned
+            written.update((";" if found else "").encode() + groups[:-1].encode())
+            found.append((sizes, *links))
+        if not found:
+            return (0, 0, 0, 0), "", np.empty(0, np.int64), np.empty(0, np.int64)
+        sizes, pairs, times = zip(*found, strict=True)
+        links = _summed(np.concatenate(pairs), np.concatenate(times)) if len(found) > 1 else (pairs[0], times[0])
+        return tuple(map(sum, zip(*sizes, strict=True))), written.hexdigest(), *links
 
 
 @functools.lru_cache(maxsize=2)
@@ -147,12 +171,10 @@ def align_texts(documents: DataFrame, byte_vocabulary: str, piece_model: str) ->
         for batch in batches:
             for start in range(0, batch.num_rows, SLICE):
                 rows = batch.slice(start, SLICE)
-                found = own.align(rows.column("text").to_pylist())
-                known = [f or Aligned(0, 0, 0, 0, "", b"", b"") for f in found]
-                digests = [sha256(f.text.encode()).hexdigest() if f else "" for f in found]
-                ends = pa.array(np.cumsum([0, *(len(k.pairs) // 8 for k in known)]), pa.int32())
-                lists = [pa.ListArray.from_arrays(ends, pa.array(np.frombuffer(b"".join(k[c] for k in known), np.int64))) for c in (5, 6)]
-                numbers = [pa.array([k[c] for k in known], pa.int64()) for c in range(4)]
+                sizes, digests, *links = zip(*(own.align_text(text.as_py()) for text in rows.column("text")), strict=True)
+                ends = pa.array(np.cumsum([0, *map(len, links[0])]), pa.int32())
+                lists = [pa.ListArray.from_arrays(ends, pa.array(np.concatenate(column))) for column in links]
+                numbers = [pa.array(column, pa.int64()) for column in zip(*sizes, strict=True)]
                 yield pa.RecordBatch.from_arrays([rows.column("doc_id"), *numbers, pa.array(digests), *lists], [c.split()[0] for c in _ALIGNED.split(", ")])
 
     return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(align, _ALIGNED)

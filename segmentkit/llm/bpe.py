@@ -21,10 +21,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 FRAGMENT_BYTES = 2048
+SLICE_CHARACTERS = 500_000
 _SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
-def _byte_symbols() -> dict[str, int]:
+def byte_symbols() -> dict[str, int]:
     """The printable character that stands for each byte in byte-level vocabulary files."""
     printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
     others = [b for b in range(256) if b not in printable]
@@ -44,7 +45,7 @@ class BytePairCodec:
         if described["normalizer"] or any(t[k] for t in described["added_tokens"] for k in ("lstrip", "rstrip", "single_word", "normalized")):
             raise ValueError(f"{path}: normalisation and stripping tokens are not supported")
         self.special = {t["content"]: t["id"] for t in described["added_tokens"]}
-        symbols = _byte_symbols()
+        symbols = byte_symbols()
         ranks = {bytes(symbols[c] for c in token): i for token, i in described["model"]["vocab"].items() if token not in self.special}
         self.encoding = tiktoken.Encoding("vocabulary", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens={})
         self.tokens = [b""] * (max(*ranks.values(), *self.special.values()) + 1)
@@ -98,17 +99,27 @@ def codec(path: str) -> BytePairCodec:
     return BytePairCodec(path)
 
 
+def slices(sizes: np.ndarray, most: int = SLICE_CHARACTERS) -> Iterator[slice]:
+    """Cuts rows of these sizes into runs of about ``most`` in sum; a larger row is a run of its own."""
+    starts = np.unique(np.floor_divide(np.cumsum(sizes) - sizes, most), return_index=True)[1].tolist()
+    yield from map(slice, starts, [*starts[1:], len(sizes)])
+
+
 def encode_texts(documents: DataFrame, vocabulary: str, text: str = "text") -> DataFrame:
     """All columns of ``documents`` with ``token_ids`` (array of int) appended; null texts have none.
 
     ``vocabulary`` is a file that every machine has at the same path. An input
-    column named ``token_ids`` is replaced.
+    column named ``token_ids`` is replaced. Ids are passed on for a few texts at a time, so a worker never
+    holds those of a whole batch.
     """
     columns = [c for c in documents.columns if c != "token_ids"]
 
     @F.pandas_udf("array<int>")
-    def encoded(texts: pd.Series) -> pd.Series:
-        return pd.Series([codec(vocabulary).encode(t).astype(np.int32) for t in texts], dtype=object)
+    def encoded(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        own = codec(vocabulary)
+        for texts in batches:
+            for part in slices(texts.str.len().fillna(0).to_numpy()):
+                yield pd.Series([own.encode(t).astype(np.int32) for t in texts.iloc[part]], dtype=object)
 
     return documents.select(*(documents[c] for c in columns), encoded(documents[text]).alias("token_ids"))
 

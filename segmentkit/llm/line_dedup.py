@@ -6,9 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 MAX_RATIO = 0.02
-MIN_PAGES = 5
-SHINGLE_WORDS = 5
-NEW_SHARE = 0.2
+MIN_PAGES = 2
+EDGE_CHARACTERS = 24
 SALTS = 32
 
 
@@ -16,51 +15,36 @@ def _lines(text: Column) -> Column:
     return F.split(F.coalesce(text, F.lit("")), "\n", -1)
 
 
+def _trimmed(text: Column) -> Column:
+    """The non-blank lines, without outer white space."""
+    return F.transform(F.filter(_lines(text), lambda line: F.trim(line) != ""), lambda line: F.trim(line))
+
+
 def _line_hashes(text: Column) -> Column:
-    """Hashes of the distinct non-blank lines, without outer white space."""
-    kept = F.filter(_lines(text), lambda line: F.trim(line) != "")
-    return F.array_distinct(F.transform(kept, lambda line: F.xxhash64(F.trim(line))))
+    """Hashes of the distinct non-blank lines."""
+    return F.array_distinct(F.transform(_trimmed(text), lambda line: F.xxhash64(line)))
 
 
-def _frequent_lines(distinct: DataFrame, max_ratio: float, min_pages: int) -> DataFrame:
-    """The lines of each host that stand on enough of its distinct pages: ``host, lines``."""
-    # A page's row and its lines are counted in one pass: the null line stands for the page itself.
-    counted = distinct.select("host", F.explode(F.concat(F.array(F.lit(None).cast("long")), "lines")).alias("line")).groupBy("host", "line").agg(F.count(F.lit(1)).alias("pages"))
-    totals = counted.where(F.col("line").isNull()).select(F.col("host").alias("total_host"), F.col("pages").alias("total"))
-    frequent = counted.where(F.col("line").isNotNull() & (F.col("pages") >= min_pages))
-    return (
-        frequent.join(totals, F.col("host").eqNullSafe(F.col("total_host")))
-        .where(F.col("pages") > max_ratio * F.col("total"))
-        .groupBy("host")
-        .agg(F.collect_list("line").alias("lines"))
-    )
-
-
-def _with_host_lines(pages: DataFrame, found: DataFrame, text: str, host: str, salts: int) -> DataFrame:
+def _line_marks(text: Column) -> Column:
+    """For every distinct non-blank line the hashes of all of it, of its start and of its end."""
+
+    def marks(line: Column) -> Column:
+        return F.struct(F.xxhash64(line).alias("line"), F.xxhash64(F.left(line, F.lit(EDGE_CHARACTERS))).alias("start"), F.xxhash64(F.right(line, F.lit(EDGE_CHARACTERS))).alias("end"))
+
+    return F.array_distinct(F.transform(_trimmed(text), marks))
+
+
+def _with_host_lines(pages: DataFrame, found: DataFrame, salt: Column, host: str, salts: int) -> DataFrame:
     """Each page as a struct ``page``, with its host's ``lines``; a host's pages are spread over ``salts`` join keys."""
-    spread = found.select("host", "lines", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))).alias("salt"))
-    rows = pages.select(F.struct(*(pages[c] for c in pages.columns)).alias("page"), F.pmod(F.xxhash64(pages[text]), F.lit(salts)).cast("int").alias("page_salt"))
+    spread = found.select("*", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))).alias("salt"))
+    rows = pages.select(F.struct(*(pages[c] for c in pages.columns)).alias("page"), F.pmod(F.xxhash64(salt), F.lit(salts)).cast("int").alias("page_salt"))
     return rows.join(spread, F.col("page")[host].eqNullSafe(F.col("host")) & (F.col("page_salt") == F.col("salt")), "left")
 
 
-def _near_copies(pages: DataFrame, frequent: DataFrame, salts: int) -> DataFrame:
-    """``host, id`` of the pages whose text is nearly all on other pages of the host.
-
-    Only pages of which frequent lines make up more than half can be among them. Each word
-    run belongs to the page with the smallest id that has it, so one page of a group of
-    near copies owns their common text, and no pair of pages is formed.
-    """
-    joined = _with_host_lines(pages, frequent, "text", "host", salts).where(F.col("lines").isNotNull())
-    own = _line_hashes(F.col("page.text"))
-    mostly = joined.where(F.size(F.array_intersect(own, F.col("lines"))) * 2 > F.size(own))
-    texts = mostly.groupBy(F.col("page.host").alias("host"), F.xxhash64("page.text").alias("id")).agg(F.first("page.text").alias("text"))
-    worded = texts.select("host", "id", F.explode(F.array(F.filter(F.split("text", "\\s+"), lambda w: w != ""))).alias("words"))
-    runs = F.array_distinct(F.transform("words", lambda _, i: F.xxhash64(F.slice("words", i + 1, SHINGLE_WORDS))))
-    shingles = worded.select("host", "id", F.explode(runs).alias("run"))
-    sizes = shingles.groupBy("host", "id").agg(F.count(F.lit(1)).alias("held"), F.lit(0).cast("long").alias("owned"))
-    owners = shingles.groupBy("host", "run").agg(F.min("id").alias("id")).groupBy("host", "id").agg(F.lit(0).cast("long").alias("held"), F.count(F.lit(1)).alias("owned"))
-    shares = sizes.unionByName(owners).groupBy("host", "id").agg(F.sum("held").alias("held"), F.sum("owned").alias("owned"))
-    return shares.where(F.col("owned") < NEW_SHARE * F.col("held")).select("host", "id")
+def _frequent(counted: DataFrame, totals: DataFrame, max_ratio: float, min_pages: int) -> DataFrame:
+    """The rows of ``host, ..., pages`` whose line stands on enough of its host's pages."""
+    joined = counted.where(F.col("pages") >= min_pages).join(totals, F.col("host").eqNullSafe(F.col("total_host")))
+    return joined.where(F.col("pages") > max_ratio * F.col("total"))
 
 
 def boilerplate_lines(
@@ -68,17 +52,26 @@ def boilerplate_lines(
 ) -> DataFrame:
     """The hashes of each host's boilerplate lines: one row ``(host, lines)`` per host that has any.
 
-    A line is boilerplate if it stands on at least ``min_pages`` of the host's
-    pages and on more than ``max_ratio`` of them. Copies and near copies of a page
-    count as one page, so that a much-copied page does not turn its own text into
-    boilerplate. A host has fewer boilerplate lines than its mean number of lines
-    per page divided by ``max_ratio``, however many pages it has.
+    A line is boilerplate if it stands on more than ``max_ratio`` of the host's pages, and on ``min_pages`` at least (by
+    default two, as a line of one page is no repetition). Copies of a page count once. Pages without a line of their own don't count
+    for their lines, so that a much-copied text does not become boilerplate: every line of such a page is frequent itself or an edited
+    copy of a frequent line, with the same start or end. A host has fewer boilerplate lines than its mean number of
+    lines per page divided by ``max_ratio``, however many pages it has.
     """
     plain = pages.select(pages[host].alias("host"), F.coalesce(pages[text], F.lit("")).alias("text"))
-    distinct = plain.groupBy("host", F.xxhash64("text").alias("id")).agg(F.first(_line_hashes(F.col("text"))).alias("lines"))
-    copies = _near_copies(plain, _frequent_lines(distinct, max_ratio, min_pages), salts).select(F.col("host").alias("copy_host"), F.col("id").alias("copy_id"))
-    originals = distinct.join(copies, (F.col("id") == F.col("copy_id")) & F.col("host").eqNullSafe(F.col("copy_host")), "left_anti")
-    return _frequent_lines(originals, max_ratio, min_pages)
+    distinct = plain.groupBy("host", F.xxhash64("text").alias("id")).agg(F.first(_line_marks(F.col("text"))).alias("marks"))
+    # A page's row and its lines are counted in one pass: the null line stands for the page itself.
+    nothing = F.array(F.lit(None).cast("struct<line:bigint,start:bigint,end:bigint>"))
+    counted = distinct.select("host", F.explode(F.concat(nothing, "marks")).alias("mark")).groupBy("host", "mark").agg(F.count(F.lit(1)).alias("pages"))
+    totals = counted.where("mark is null").select(F.col("host").alias("total_host"), F.col("pages").alias("total"))
+    found = _frequent(counted.where("mark is not null"), totals, max_ratio, min_pages)
+    known = found.groupBy("host").agg(*(F.collect_list(f"mark.{part}").alias(f"{part}s") for part in ("line", "start", "end")))
+
+    joined = _with_host_lines(distinct, known, distinct["id"], "host", salts).where(F.col("lines").isNotNull())
+    own = joined.where(F.exists("page.marks", lambda m: ~(F.array_contains("lines", m["line"]) | F.array_contains("starts", m["start"]) | F.array_contains("ends", m["end"]))))
+    lines = own.select(F.col("page.host").alias("host"), F.explode(F.array_intersect("page.marks.line", "lines")).alias("line"))
+    frequent = _frequent(lines.groupBy("host", "line").agg(F.count(F.lit(1)).alias("pages")), totals, max_ratio, min_pages)
+    return frequent.groupBy("host").agg(F.collect_list("line").alias("lines"))
 
 
 def drop_boilerplate_lines(
@@ -93,7 +86,7 @@ def drop_boilerplate_lines(
     """
     found = boilerplate_lines(pages, text, host, max_ratio, min_pages, salts)
     columns = [c for c in pages.columns if c != "lines_removed"]
-    joined = _with_host_lines(pages.select(*(pages[c] for c in columns)), found, text, host, salts)
+    joined = _with_host_lines(pages.select(*(pages[c] for c in columns)), found, pages[text], host, salts)
     body, none = F.col("page")[text], F.array().cast("array<long>")
     bad = joined.select("page", F.when(body.isNull(), none).otherwise(F.array_intersect(_line_hashes(body), F.coalesce("lines", none))).alias("bad"))
     left = F.filter(_lines(body), lambda line: ~F.array_contains("bad", F.xxhash64(F.trim(line))))

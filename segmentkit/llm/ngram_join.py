@@ -186,7 +186,9 @@ def _join_tiles(tiles: DataFrame, percent: int) -> DataFrame:
         ids = rows["id"].to_numpy()
         return pd.DataFrame({"a": [ids[i] for i, _ in links], "b": [ids[j] for _, j in links]}, dtype=np.int64)
 
-    return tiles.groupBy("candidate", "left", "right").applyInPandas(join, "a long, b long")
+    # The rows come in order of their candidate groups; without this, all tiles of a group would stay in one task.
+    spread = tiles.repartition("candidate", "left", "right")
+    return spread.groupBy("candidate", "left", "right").applyInPandas(join, "a long, b long")
 
 
 def _links(sets: DataFrame, percent: int, tile_shingles: int) -> DataFrame:

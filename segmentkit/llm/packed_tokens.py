@@ -13,19 +13,22 @@ Integers are little-endian, 8 bytes wide (flags: 1 byte). The bits of packed ids
 from __future__ import annotations
 
 import functools
-import os
+import json
+import re
 import uuid
 import zlib
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from segmentkit.llm.bpe import byte_symbols
 from segmentkit.llm.word_cache import WordCache
 
 BLOCK_IDS = 8192
@@ -119,32 +122,52 @@ class PackedFile:
         self.source.close()
 
 
-@functools.lru_cache(maxsize=2)
-def word_encoder(vocabulary: str) -> tuple[WordCache, int]:
-    """Gives the token ids (as bytes of unsigned 32-bit integers) of words, and the bits that an id needs.
+class WordEncoder:
+    """The token ids of single words, by a tokenizer that drops white space, so that a text's ids are those of its words.
 
-    For tokenizers that drop white space and never join words across it, so that a text's ids are those of its words.
+    The library's calls for a whole text cost more than the encoding of a word, so words are normalised, split
+    and encoded by its parts; only words with a special token written out go through the whole tokenizer.
     """
-    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark runs a task on each core already
-    tokenizer = Tokenizer.from_file(vocabulary)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    if tokenizer.encode("a b", add_special_tokens=False).ids != [i for w in "ab" for i in tokenizer.encode(w, add_special_tokens=False).ids]:
-        raise ValueError(f"{vocabulary}: this tokenizer keeps white space")
-
-    def compute(words: list[bytes]) -> Iterator[tuple[bytes, int]]:
-        for found in tokenizer.encode_batch_fast([w.decode() for w in words], add_special_tokens=False):
-            ids = np.array(found.ids, np.uint32).tobytes()
+
+    def __init__(self, vocabulary: str):
+        self.tokenizer = Tokenizer.from_file(vocabulary)
+        described = json.loads(self.tokenizer.to_str())
+        steps = described["normalizer"].get("normalizers", [described["normalizer"]])
+        split, to_bytes = described["pre_tokenizer"]["pretokenizers"]
+        usual = {(s["type"], s.get("content")) for s in steps} <= {("NFC", None), ("Replace", " "), ("Lowercase", None)}
+        if not usual or (split["behavior"], split["invert"], to_bytes["type"], to_bytes["add_prefix_space"], to_bytes["use_regex"]) != ("Removed", True, "ByteLevel", False, False):
+            raise ValueError(f"{vocabulary}: only tokenizers that normalise letters and drop white space are supported")
+        self.parts = regex.compile(split["pattern"]["Regex"])
+        self.symbols = {b: c for c, b in byte_symbols().items()}
+        self.special = re.compile("|".join(re.escape(t["content"]) for t in described["added_tokens"]) or r"(?!)")
+        self.bits = (self.tokenizer.get_vocab_size() - 1).bit_length()
+
+    def _encode(self, word: str) -> list[int]:
+        if self.special.search(word):
+            return self.tokenizer.encode(word, add_special_tokens=False).ids
+        word = self.tokenizer.normalizer.normalize_str(word)
+        parts = [word] if word.isascii() and word.isalpha() else [p.encode().decode("latin-1").translate(self.symbols) for p in self.parts.findall(word)]
+        return [token.id for part in parts for token in self.tokenizer.model.tokenize(part)]
+
+    def __call__(self, words: list[bytes]) -> Iterator[tuple[bytes, int]]:
+        """Each word's ids as the bytes of unsigned 32-bit integers, and the number of these bytes."""
+        for word in words:
+            ids = np.array(self._encode(word.decode()), np.uint32).tobytes()
             yield ids, len(ids)
 
-    return WordCache(compute), (tokenizer.get_vocab_size() - 1).bit_length()
+
+@functools.lru_cache(maxsize=2)
+def word_encoder(vocabulary: str) -> tuple[WordCache, int]:
+    """Looks up the ids of words, and the bits that an id needs; loaded once per process."""
+    encoder = WordEncoder(vocabulary)
+    return WordCache(encoder), encoder.bits
 
 
 def write_packed(documents: DataFrame, folder: str, vocabulary: str, end: int, block_ids: int = BLOCK_IDS) -> DataFrame:
     """Encodes ``text`` of all documents and stores their ids in ascending order of ``doc_id``.
 
     Each document's ids are followed by the id ``end``; null and empty texts have that id only. Rows
-    with a null id come first, rows with equal ids in the order of their texts. Returns one row per file in
+    with a null id come first, rows with equal ids in the order of their texts' hashes. Returns one row per file in
     their order: ``part, file, documents, ids``. Other columns are ignored.
 
     Every task writes one file under a name of its own first, so repeated and killed tasks leave whole files only.
@@ -171,7 +194,8 @@ def write_packed(documents: DataFrame, folder: str, vocabulary: str, end: int, b
         system.move(own, f"{place}/{name}")
         yield pa.RecordBatch.from_pydict({"part": [part], "file": [f"{target}/{name}"], "documents": [count], "ids": [total]})
 
-    ordered = documents.select(F.col("doc_id").cast("long"), "text").repartitionByRange("doc_id", "text").sortWithinPartitions("doc_id", "text")
+    order = [F.col("doc_id"), F.xxhash64("text")]
+    ordered = documents.select(F.col("doc_id").cast("long"), "text").repartitionByRange(*order).sortWithinPartitions(*order)
     # Stored, so that the files are written once and their list outlives lost executors.
     return ordered.mapInArrow(write, "part long, file string, documents long, ids long").checkpoint()
 

@@ -3,15 +3,17 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable
+from itertools import islice
 from typing import Any
 
-HELD_BYTES = 32_000_000
+HELD_BYTES = 96_000_000
 
 
 class WordCache:
     """Looks up words and computes unknown ones in one call of ``compute``, which gives (result, its bytes) for each.
 
-    The cache is emptied once it holds more than ``limit`` bytes, so memory is bounded; results never depend on that.
+    Once the cache holds more than ``limit`` bytes, it drops all but the quarter met first, which has the frequent
+    words. So memory is bounded; results never depend on it.
     """
 
     def __init__(self, compute: Callable[[list], Iterable[tuple[Any, int]]], limit: int = HELD_BYTES):
@@ -20,7 +22,8 @@ class WordCache:
     def __call__(self, words: list) -> list:
         unknown = set(words).difference(self.known)
         if unknown and self.held > self.limit:
-            self.known, self.held, unknown = {}, 0, set(words)
+            self.known, self.held = dict(islice(self.known.items(), len(self.known) // 4)), self.held // 4
+            unknown = set(words).difference(self.known)
         if unknown:
             new = list(unknown)
             for word, (result, size) in zip(new, self.compute(new), strict=True):

@@ -46,6 +46,37 @@ def test_boilerplate_lines_go_and_copies_stay(documents):
     assert line_dedup.drop_boilerplate_lines(documents.limit(0)).count() == 0
 
 
+def plain_cleaning(rows: list[tuple[str | None, str | None]], max_ratio: float) -> list[str | None]:
+    """The rule for boilerplate, page by page and line by line; rows are (host, text)."""
+    pages = defaultdict(set)
+    for host, text in rows:
+        pages[host].add(text or "")
+    lines_of = lambda text: {line.strip(" ") for line in (text or "").split("\n")} - {""}
+    bad = {}
+    for host, texts in pages.items():
+        often = lambda counts, n=len(texts): {line for line, c in counts.items() if c > max(1, max_ratio * n)}
+        frequent = often(Counter(line for t in texts for line in lines_of(t)))
+        starts, ends = {line[:24] for line in frequent}, {line[-24:] for line in frequent}
+        own = [t for t in texts if any(line not in frequent and line[:24] not in starts and line[-24:] not in ends for line in lines_of(t))]
+        bad[host] = often(Counter(line for t in own for line in lines_of(t) & frequent))
+    return [text and "\n".join(line for line in text.split("\n") if line.strip(" ") not in bad[host]) for host, text in rows]
+
+
+def test_boilerplate_equals_the_plain_rule(spark):
+    """Made-up sites: menus of 20 lines over one to three own lines, near copies, copies, menu-only pages and odd rows."""
+    rng = random.Random(4)
+    words = ["".join(rng.choices("abcdefgh", k=6)) for _ in range(2000)]
+    line = lambda: " ".join(rng.choices(words, k=9))
+    menu, story = [line() for _ in range(20)], [line() for _ in range(12)]
+    texts = [[*menu, *(line() for _ in range(1 + i % 3))] for i in range(100)]
+    texts += [[s if rng.random() < 0.8 else s + f" {i}" for s in story] for i in range(40)] + [story, story, menu, menu[:9], [line(), menu[0] + "  ", ""]]
+    rows = [("big" if i % 9 else "small" if i % 2 else None, "\n".join(t)) for i, t in enumerate(texts)] + [("big", None), ("big", ""), (None, None)]
+    pages = spark.createDataFrame([(i, *row) for i, row in enumerate(rows)], "id long, source string, text string").repartition(4)
+    found = {r.id: r.text for r in line_dedup.drop_boilerplate_lines(pages).collect()}
+    assert found == dict(enumerate(plain_cleaning(rows, line_dedup.MAX_RATIO)))
+    assert not set(menu) & set(found[1].split("\n")) and found[101].split("\n") == texts[101]
+
+
 def test_menus_longer_than_the_text_go_and_near_copies_keep_theirs(spark):
     """The site's menu, articles and near copies are made up for the test."""
     rng = random.Random(9)
@@ -210,3 +241,53 @@ def test_encoding_equals_the_tokenizer(documents):
         assert own.encode(text, rng.choice((1, 16, 2048))).tolist() == expected
         assert own.decode(np.array(expected)) == tokenizer.decode(expected, skip_special_tokens=False)
     assert bpe.encode_texts(documents, os.path.abspath(vocabulary_file())).where("text is null and size(token_ids) = 0").count() == 1
+
+
+def test_repeats_just_below_and_above_the_limit(spark):
+    """Invented passages stand in two texts each; only those of 400 bytes or more go, from both, and a passage of 55 words is shorter than that."""
+    rng = random.Random(12)
+    letters = lambda size: "".join(rng.choices("abcdefghijklmnop ", k=size))
+    sizes = [353, 399, 400, 401, 735]
+    shared = [f"{letters(size - 2)}#{i}" for i, size in enumerate(sizes)]
+    texts = [f"{letters(150)}{2 * i}[{passage}]{letters(90)}" for i, passage in enumerate(shared)] + [f"{letters(60)}({passage}){letters(500)}" for passage in shared]
+    texts.append(f"<{shared[2]}>{letters(30)}<{shared[4]}>")
+    documents = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)
+    found = {r.doc_id: r for r in repeated_text.removal_digests(documents, shared_folder(spark, "anchors")).collect()}
+    removed = [size if size >= 400 else 0 for size in sizes]
+    assert [(found[i].n_removed, found[i].n_spans) for i in range(11)] == [*((n, int(n > 0)) for n in removed * 2), (1135, 2)]
+
+
+@pytest.fixture(scope="module")
+def corpus(spark, tmp_path_factory):
+    """Made-up documents with copies, edited copies, benchmark passages, toxic words, a menu line, odd ids and columns with the stages' own names."""
+    rng = random.Random(21)
+    words = ["".join(rng.choices("abcdefgh", k=6)) for _ in range(4000)]
+    prose = lambda size: " ".join(rng.choices(words, k=size))
+    items = [prose(25) for _ in range(3)]
+    texts = [f"menu of the site\n{prose(60)}" for _ in range(60)]
+    texts += [texts[0], texts[1].replace(texts[1].split()[30], "edited"), f"{prose(20)} {items[0]} {prose(20)}", f"{items[1]} {prose(9)}", f"zzdreck {prose(40)} zzdreck", f"clean {prose(50)}", None]
+    ids = [*range(63), None, 64, 62, 66]
+    rows = [(i, t, "en", "site", len(t or ""), 5, "mine", 0.5, "kept", 7) for i, t in zip(ids, texts, strict=True)]
+    schema = "doc_id long, text string, lang string, source string, n_chars long, key long, row_key string, expected_grade double, good_probability string, lines_removed long"
+    labelled = [(1000 + i, f"{prose(50)} zzdreck" if i % 2 else prose(50), "en", "other", 0, None, None, None, None, None) for i in range(400)]
+    folder = str(tmp_path_factory.mktemp("corpus"))
+    spark.createDataFrame(rows + labelled, schema).write.parquet(f"{folder}/documents.parquet")
+    spark.createDataFrame([(1000 + i, 1 - i % 2, i % 2) for i in range(400)], "doc_id long, quality long, toxic long").write.parquet(f"{folder}/labels.parquet")
+    spark.createDataFrame(list(enumerate(items)), "item_id long, text string").write.parquet(f"{folder}/benchmark.parquet")
+    return folder, dict(enumerate(texts)), schema
+
+
+def test_pipeline_from_end_to_end(spark, corpus):
+    folder, texts, schema = corpus
+    rows = [r for r in corpus_pipeline.run(spark, folder).collect() if r.source == "site"]
+    assert rows[0].asDict().keys() == {*(c.split()[0] for c in schema.split(", ")), "token_ids"}
+    kept = {r.text: r for r in rows}
+    plain = [texts[i].removeprefix("menu of the site\n") for i in range(60)]
+    assert [i for i, t in enumerate(plain[2:], 2) if t not in kept] == []
+    assert len(set(plain[:2]) & set(kept)) == 2
+    assert texts[65] in kept and kept[texts[65]].doc_id == 62  # clean, although a contaminated row has the same id
+    assert not any(texts[i] in kept for i in (61, 62, 63, 64))
+    assert len(rows) - (None in kept) == 61
+    for r in rows:
+        assert (r.key, r.row_key, r.expected_grade, r.good_probability, r.lines_removed) == (5, "mine", 0.5, "kept", 7)
+        assert r.n_chars == len(r.text or "") and bpe.codec(vocabulary_file()).decode(np.array(r.token_ids)) == (r.text or "")

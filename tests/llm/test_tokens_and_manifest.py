@@ -82,15 +82,26 @@ def test_alignment_equals_whole_texts_with_all_links_written_out(spark, document
 
 
 def test_groups_end_where_both_sides_end():
-    assert alignment.group_tokens([2, 3, 7], [1, 3, 5, 7]) == [(0, 2, 0, 2), (2, 3, 2, 4)]
-    assert alignment.group_tokens([], []) == []
+    assert [c.tolist() for c in alignment.common_ends([2, 3, 7], [1, 3, 5, 7])] == [[2, 3], [2, 4]]
+    assert [c.tolist() for c in alignment.common_ends([], [])] == [[], []]
 
 
-def test_cache_gives_the_same_results_when_it_is_emptied():
+def test_pieces_of_a_text_give_the_same_as_the_whole():
+    own = alignment.aligner(vocabulary_file(), vocabulary_file("piece_bpe_32k.model"))
+    for text in filter(None, made_up_texts()):
+        whole = own.align_text(text)
+        parts = [*map(own.align, alignment.pieces_of(text, 5))]
+        assert "".join(alignment.pieces_of(text, 5)) == f" {text}"
+        if None not in parts:
+            assert hashlib.sha256("".join(p[1] for p in parts)[:-1].encode()).hexdigest() == whole[1]
+            assert tuple(sum(n) for n in zip(*(p[0] for p in parts), strict=True)) == whole[0]
+
+
+def test_cache_gives_the_same_results_when_it_drops_words():
     calls = []
-    cache = WordCache(lambda words: calls.append(len(words)) or [(w.upper(), 1) for w in words], limit=400)
-    assert [cache(["a", "b", "a"]), cache(["b", "c"]), cache(["a", "d"])] == [["A", "B", "A"], ["B", "C"], ["A", "D"]]
-    assert calls == [2, 1, 2]
+    cache = WordCache(lambda words: calls.append(len(words)) or [(w.upper(), 1) for w in words], limit=600)
+    assert [cache(["a"]), cache(["b", "c", "d", "a"]), cache(["a", "e", "b"])] == [["A"], ["B", "C", "D", "A"], ["A", "E", "B"]]
+    assert calls == [1, 3, 2]
 
 
 @pytest.mark.parametrize("bits", [1, 7, 16, 17, 32])
