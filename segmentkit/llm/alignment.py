@@ -29,7 +29,7 @@ BROADCAST_PAIRS = 1_000_000
 LONG_GROUP = 64
 _WHITE = "\t-\r " + "".join(map(chr, (0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000)))
 _SPACES = re.compile(f"[{_WHITE}] | $")
-_UNUSUAL = re.compile(f"[{_WHITE}▁]")
+_UNUSUAL = re.compile(rf"▁|[{_WHITE}]\Z")
 _WORD_START = re.compile(f"(?<=[^{_WHITE}]) ")
 
 
@@ -81,7 +81,7 @@ class TokenAligner:
         return self.bytes.encode(text, special=False).astype(np.int64), np.array(self.pieces.encode(text[1:]) or [self.pieces.piece_to_id("▁")], np.int64)
 
     def _encode_words(self, words: list[str]) -> Iterator[tuple[tuple[bytes, bytes], int]]:
-        """Both sides' ids of each word with a space in front. Ordinary words are encoded as one text, which is cut where they end."""
+        """Both sides' ids of each word with a space in front. Words that end visibly are encoded as one text, which is cut there."""
         joined = [w for w in words if not _UNUSUAL.search(w)]
         ends = np.cumsum([len(w.encode()) + 1 for w in joined], dtype=np.int64)
         sides = []
