@@ -164,7 +164,7 @@ def values_at_positions(ranked: Ranked, value_col: str, positions: set[int]) ->
     return {r[0]: r[1] for r in rows}
 
 
-def _linear_quantile_spots(n: int) -> list[tuple[int, int, float]]:
+def linear_quantile_spots(n: int) -> list[tuple[int, int, float]]:
     """Floor and next position and fraction of q(n-1) for q in 0, 0.2, .., 1, in floating point.
 
     This is the linear quantile method of NumPy and pandas: the position is
@@ -179,7 +179,7 @@ def _linear_quantile_spots(n: int) -> list[tuple[int, int, float]]:
     return spots
 
 
-def _lerp(a: float, b: float, t: float) -> float:
+def lerp(a: float, b: float, t: float) -> float:
     diff = b - a
     return b - diff * (1.0 - t) if t >= 0.5 else a + diff * t
 
@@ -196,10 +196,10 @@ def quintile_edges(ranked: Ranked, value_col: str) -> tuple[list[float], bool, b
     if n == 0:
         return [], True, True
     exact = quantile_positions(n)
-    linear = _linear_quantile_spots(n)
+    linear = linear_quantile_spots(n)
     needed = {p for lo, hi, _ in exact for p in (lo, hi)} | {p for lo, hi, _ in linear for p in (lo, hi)}
     values = values_at_positions(ranked, value_col, needed)
-    edges = [_lerp(float(values[lo]), float(values[hi]), t) for lo, hi, t in linear]
+    edges = [lerp(float(values[lo]), float(values[hi]), t) for lo, hi, t in linear]
     consecutive_equal = any(edges[j] == edges[j + 1] for j in range(5))
     covers_fifth = n < 2 or any(values[exact[j][0]] == values[exact[j + 1][1]] for j in range(5))
     return edges, consecutive_equal, covers_fifth

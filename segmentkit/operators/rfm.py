@@ -17,6 +17,7 @@ from pyspark.sql.window import Window
 
 from segmentkit.functions.dates import whole_days_between
 from segmentkit.functions.numeric import exact_line_value, round_half_even
+from segmentkit.operators.selection import positions_at
 from segmentkit.operators.transactions import CLEAN_LINES_SQL
 from segmentkit.store import cut_lineage
 
@@ -79,13 +80,10 @@ def compute_rfm(clean: DataFrame, snapshot: Column | None = None) -> DataFrame:
 def rfm_diagnostics(scored: DataFrame, approximate_medians: bool = False, accuracy: int = 10000) -> DataFrame:
     """One row of descriptive statistics of the (scored) RFM table, rounded half to even at 2 decimals.
 
-    Counts and means come from one aggregate.  Exact medians come from the
-    distributed global order of each feature (see ``ranking.exact_median``);
+    Counts and means come from one aggregate.  Exact medians are found by counting (see ``selection``);
     ``approximate_medians`` uses ``percentile_approx`` instead (rank error about
     1/``accuracy``, bounded memory) and leaves out the score mean.
     """
-    from segmentkit.operators.ranking import exact_median
-
     stats = [F.count(F.lit(1)).alias("rfm_customers")]
     for feature in ("Recency", "Frequency", "Monetary"):
         stats.append(round_half_even(F.avg(feature), 2).alias(f"{feature.lower()}_mean"))
@@ -99,9 +97,11 @@ def rfm_diagnostics(scored: DataFrame, approximate_medians: bool = False, accura
         return row.select(
             "rfm_customers", *[c for f in ("recency", "frequency", "monetary") for c in (f"{f}_mean", f"{f}_median")]
         )
-    cached = cut_lineage(scored)
-    n = cached.count()
-    medians = {f: exact_median(cached, f, n=n) for f in ("Recency", "Frequency", "Monetary")}
+    stored = cut_lineage(scored)
+    n = stored.count()
+    middle = {(n - 1) // 2, n // 2} if n else set()
+    found = positions_at(stored, {f: middle for f in ("Recency", "Frequency", "Monetary")}) if n else {}
+    medians = {f: sum(found[f][p].low for p in ((n - 1) // 2, n // 2)) / 2 if n else None for f in ("Recency", "Frequency", "Monetary")}
     return row.select(
         "rfm_customers",
         *[
@@ -128,10 +128,14 @@ def rfm_as_of_period_starts(clean: DataFrame, unit: str = "month", first_period:
     """
     step = F.expr(f"INTERVAL 1 {unit.upper()}")
     bucket = F.to_date(F.date_trunc(unit, F.col("InvoiceDate")))
-    per_period = clean.groupBy("CustomerID", bucket.alias("bucket")).agg(
-        F.max("InvoiceDate").alias("last_purchase"),
-        F.count_distinct("InvoiceNo").alias("invoices"),
-        F.coalesce(F.sum(exact_line_value(F.col("Quantity"), F.col("UnitPrice"))), F.lit(0).cast("decimal(38,4)")).alias("money"),
+    money = F.sum(exact_line_value(F.col("Quantity"), F.col("UnitPrice")))
+    invoices = clean.groupBy("CustomerID", "InvoiceNo", bucket.alias("bucket")).agg(F.max("InvoiceDate").alias("last_purchase"), money.alias("money"))
+    # An invoice with lines in several periods counts in the first of them.
+    first = F.min("bucket").over(Window.partitionBy("CustomerID", "InvoiceNo"))
+    per_period = invoices.withColumn("is_new", F.col("InvoiceNo").isNotNull() & (F.col("bucket") == first)).groupBy("CustomerID", "bucket").agg(
+        F.max("last_purchase").alias("last_purchase"),
+        F.count_if("is_new").alias("invoices"),
+        F.coalesce(F.sum("money"), F.lit(0)).cast("decimal(38,4)").alias("money"),
     )
     per_period = cut_lineage(per_period)  # serves the bounds and the result with one pass over the lines
     bounds = per_period.agg(F.min("bucket").alias("lo"), F.max("bucket").alias("hi"))

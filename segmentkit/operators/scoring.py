@@ -1,22 +1,20 @@
 """Quintile scores of the RFM table, the segment code and the total score.
 
-Scores come from exact global ranks (see ``ranking``): Recency and Monetary
-use ``rank`` (equal values share a score), Frequency uses the position in
-(Frequency, CustomerID as binary text) order, so equal frequencies can score
-differently.  To score customers on all three, only (value, id) keys are
-sorted; a score then follows from comparing a row with the four keys that
-divide the fifths, so full rows are neither sorted nor joined.
+Scores follow exact global ranks: Recency and Monetary use ``rank`` (equal values share a
+score), Frequency uses the position in (Frequency, CustomerID as binary text)
+order, so equal frequencies can score differently. A score follows from comparing a row with
+the four rows that end the fifths. These are found by counting (see ``selection``), so nothing is sorted.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from segmentkit.functions.quantiles import quintile_bin
-from segmentkit.operators.ranking import GROUP_START, POS, Ranked, quintile_edges, rank_globally
+from segmentkit.operators.ranking import POS, lerp, linear_quantile_spots, quantile_positions, rank_globally
 from segmentkit.operators.rfm import RFM_DIAGNOSTICS_SQL_TEMPLATE, RFM_SQL
+from segmentkit.operators.selection import Span, ids_at, positions_at
 from segmentkit.store import cut_lineage
 
 
@@ -24,46 +22,64 @@ class DuplicateQuintileEdges(ValueError):
     """Raised when a group of equal values covers a whole fifth, so quintile edges coincide."""
 
 
-def _check_edges(ranked: Ranked, feature: str, allow_ties: bool) -> None:
-    if ranked.n < 2:
-        raise DuplicateQuintileEdges(f"{feature}: quintile scores need at least 2 customers, got {ranked.n}")
-    if allow_ties:
-        return
-    _, _, covers_fifth = quintile_edges(ranked, feature)
-    if covers_fifth:
+def _cut_positions(n: int) -> list[int]:
+    """The last position of each of the first four fifths."""
+    return [b * (n - 1) // 5 for b in range(1, 5)]
+
+
+def _edge_positions(n: int) -> set[int]:
+    return {p for low, high, _ in quantile_positions(n) for p in (low, high)}
+
+
+def _check_edges(feature: str, n: int, found: dict[int, Span], allow_ties: bool) -> None:
+    """Fails when one value fills a whole fifth, as the edges around it then coincide."""
+    edges = quantile_positions(n)
+    if not allow_ties and any(found[edges[j][0]].low == found[edges[j + 1][1]].low for j in range(5)):
         raise DuplicateQuintileEdges(f"{feature}: quintile edges coincide (a tie group covers a whole fifth)")
 
 
-def _strip(ranked: Ranked, keep: list[str]) -> DataFrame:
-    return ranked.df.select(*keep)
+def _bins(rfm: DataFrame, features: tuple[str, ...], allow_ties: bool = False, n: int | None = None) -> dict[str, Column]:
+    """The fifth, 1 to 5, of each feature: a row's bin follows from comparing it with the four rows that end the fifths.
+
+    Equal values share a bin, but for Frequency, where the customer's id decides between them.
+    """
+    n = rfm.count() if n is None else n
+    if n < 2:
+        raise DuplicateQuintileEdges(f"{features[0]}: quintile scores need at least 2 customers, got {n}")
+    found = positions_at(rfm, {f: _cut_positions(n) if f == "Frequency" else {*_edge_positions(n), *_cut_positions(n)} for f in features})
+    bins = {}
+    for feature in features:
+        cuts = [found[feature][p].low for p in _cut_positions(n)]
+        value = F.col(feature)
+        if feature == "Frequency":
+            ids = ids_at(rfm, feature, "CustomerID", found[feature])
+            above = [(value > cut) | ((value == cut) & (F.col("CustomerID") > ids[p])) for cut, p in zip(cuts, _cut_positions(n), strict=True)]
+        else:
+            _check_edges(feature, n, found[feature], allow_ties)
+            above = [value > cut for cut in cuts]
+        bins[feature] = sum((a.cast("int") for a in above), F.lit(1)).cast("int")
+    return bins
 
 
 def recency_score(rfm: DataFrame, n: int | None = None, allow_ties: bool = False) -> DataFrame:
     """Add ``R_Score``: 6 - bin of the Recency rank, so the most recent buyers score 5."""
-    ranked = rank_globally(rfm, ["Recency", "CustomerID"], ["Recency"], n=n)
-    _check_edges(ranked, "Recency", allow_ties)
-    return _strip(ranked, rfm.columns + [(F.lit(6) - quintile_bin(F.col(GROUP_START) + 1, ranked.n)).alias("R_Score")])
+    return rfm.withColumn("R_Score", F.lit(6) - _bins(rfm, ("Recency",), allow_ties, n)["Recency"])
 
 
 def frequency_rank(rfm: DataFrame, n: int | None = None) -> DataFrame:
     """Add ``frequency_rank``: 1-based position by Frequency, then CustomerID as binary text."""
     ranked = rank_globally(rfm, ["Frequency", "CustomerID"], n=n)
-    return _strip(ranked, rfm.columns + [(F.col(POS) + 1).alias("frequency_rank")])
+    return ranked.df.select(*rfm.columns, (F.col(POS) + 1).alias("frequency_rank"))
 
 
 def frequency_score(rfm: DataFrame, n: int | None = None) -> DataFrame:
     """Add ``F_Score``: bin of the tie-broken frequency position."""
-    ranked = rank_globally(rfm, ["Frequency", "CustomerID"], n=n)
-    if ranked.n < 2:
-        raise DuplicateQuintileEdges(f"Frequency: quintile scores need at least 2 customers, got {ranked.n}")
-    return _strip(ranked, rfm.columns + [quintile_bin(F.col(POS) + 1, ranked.n).alias("F_Score")])
+    return rfm.withColumn("F_Score", _bins(rfm, ("Frequency",), n=n)["Frequency"])
 
 
 def monetary_score(rfm: DataFrame, n: int | None = None, allow_ties: bool = False) -> DataFrame:
     """Add ``M_Score``: bin of the Monetary rank, 5 for the biggest spenders."""
-    ranked = rank_globally(rfm, ["Monetary", "CustomerID"], ["Monetary"], n=n)
-    _check_edges(ranked, "Monetary", allow_ties)
-    return _strip(ranked, rfm.columns + [quintile_bin(F.col(GROUP_START) + 1, ranked.n).alias("M_Score")])
+    return rfm.withColumn("M_Score", _bins(rfm, ("Monetary",), allow_ties, n)["Monetary"])
 
 
 def segment_code(r: str = "R_Score", f: str = "F_Score", m: str = "M_Score"):
@@ -81,24 +97,8 @@ def score_rfm(rfm: DataFrame, allow_ties: bool = False) -> DataFrame:
     Fails when there are fewer than 2 customers or when Recency or Monetary
     quintile edges coincide; ``allow_ties`` lets tied groups share their bin instead.
     """
-    n = rfm.count()
-    cuts = {}
-    for feature, ties in (("Recency", ["Recency"]), ("Frequency", None), ("Monetary", ["Monetary"])):
-        ranked = rank_globally(rfm.select(feature, "CustomerID"), [feature, "CustomerID"], ties, n=n)
-        _check_edges(ranked, feature, allow_ties or ties is None)
-        cuts[feature] = ranked.df.where(F.col(POS).isin([b * (n - 1) // 5 for b in range(1, 5)])).select(feature, "CustomerID", POS).collect()
-    # A position can be the cut of several fifths when there are few customers.
-    at = {f: {r[POS]: r for r in rows} for f, rows in cuts.items()}
-    fifths = {f: [at[f][b * (n - 1) // 5] for b in range(1, 5)] for f in at}
-
-    def bin_of(feature: str, with_id: bool = False):
-        above = [
-            (F.col(feature) > cut[feature]) | ((F.col(feature) == cut[feature]) & (F.col("CustomerID") > cut["CustomerID"]) if with_id else F.lit(False))
-            for cut in fifths[feature]
-        ]
-        return sum((a.cast("int") for a in above), F.lit(1))
-
-    scored = rfm.withColumns({"R_Score": F.lit(6) - bin_of("Recency"), "F_Score": bin_of("Frequency", True), "M_Score": bin_of("Monetary")})
+    bins = _bins(rfm, ("Recency", "Frequency", "Monetary"), allow_ties)
+    scored = rfm.withColumns({"R_Score": F.lit(6) - bins["Recency"], "F_Score": bins["Frequency"], "M_Score": bins["Monetary"]})
     return scored.select(
         "CustomerID",
         "Recency",
@@ -152,22 +152,16 @@ def quintile_edge_report(rfm: DataFrame) -> DataFrame:
 
     Returns rows even when edges coincide; this is the check ``score_rfm`` applies.
     """
-    spark = rfm.sparkSession
     n = rfm.count()
+    spots = linear_quantile_spots(n) if n else []
+    wanted = {p for low, high, _ in spots for p in (low, high)}
+    found = positions_at(rfm, {f: wanted for f in ("Recency", "Monetary")}) if n else {}
+    values = {f: {p: s.low for p, s in spans.items()} for f, spans in found.items()} | {"Frequency_rank": {p: p + 1.0 for p in wanted}}
     rows = []
-    for feature, order, ties, value in (
-        ("Recency", ["Recency", "CustomerID"], ["Recency"], "Recency"),
-        ("Frequency_rank", ["Frequency", "CustomerID"], None, None),
-        ("Monetary", ["Monetary", "CustomerID"], ["Monetary"], "Monetary"),
-    ):
-        ranked = rank_globally(rfm, order, ties, n=n)
-        if value is None:
-            ranked = Ranked(ranked.df.withColumn("_rank_value", (F.col(POS) + 1).cast("double")), ranked.n)
-            value = "_rank_value"
-        edges, consecutive_equal, _ = quintile_edges(ranked, value)
-        duplicate = True if n < 2 else consecutive_equal
-        rows.append((feature, n, [float(e) for e in edges], duplicate))
-    return spark.createDataFrame(rows, "feature string, n bigint, edges array<double>, duplicate_edges boolean")
+    for feature in ("Recency", "Frequency_rank", "Monetary"):
+        edges = [lerp(values[feature][low], values[feature][high], share) for low, high, share in spots]
+        rows.append((feature, n, edges, n < 2 or any(a == b for a, b in zip(edges, edges[1:], strict=False))))
+    return rfm.sparkSession.createDataFrame(rows, "feature string, n bigint, edges array<double>, duplicate_edges boolean")
 
 
 def segment_summary(scored: DataFrame) -> DataFrame:

@@ -14,8 +14,8 @@ from segmentkit.tables import RAW_COLUMNS
 _QUOTED = r'"[^"]*+(?:""[^"]*+)*+"'
 _RECORD = rf'\A(?:,(?:{_QUOTED}|(?!")[^,\r\n]*+)){{{len(RAW_COLUMNS)}}}\z'
 _FIELD = rf",({_QUOTED}|[^,]*+)"
-_US_TIME = r"^(\d{1,2})/(\d{1,2})/(\d{4}) (\d{1,2}):([0-5]\d)$"
-_ISO_TIME = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):([0-5]\d):([0-5]\d)$"
+_US_TIME = r"\A(\d{1,2})/(\d{1,2})/(\d{4}) (\d{1,2}):([0-5]\d)\z"
+_ISO_TIME = r"\A(\d{4})-(\d{2})-(\d{2}) (\d{2}):([0-5]\d):([0-5]\d)\z"
 
 
 def _time_or_null(text: Column) -> Column:
@@ -40,8 +40,8 @@ def parse_records(export: DataFrame) -> DataFrame:
     split = export.select("record_id", "record", plain.alias("f"))
     split = split.where(~F.coalesce(F.col("f") == F.array(*map(F.lit, RAW_COLUMNS)), F.lit(False)))
     raw = {name: F.col("f")[i] for i, name in enumerate(RAW_COLUMNS)}
-    quantity = F.when(raw["Quantity"].rlike(r"^-?\d+$"), raw["Quantity"].try_cast("bigint"))
-    price = F.when(raw["UnitPrice"].rlike(r"^-?\d+(\.\d+)?$"), raw["UnitPrice"].try_cast("double"))
+    quantity = F.when(raw["Quantity"].rlike(r"\A-?\d+\z"), raw["Quantity"].try_cast("bigint"))
+    price = F.when(raw["UnitPrice"].rlike(r"\A-?\d+(\.\d+)?\z"), raw["UnitPrice"].try_cast("double"))
     time = _time_or_null(raw["InvoiceDate"])
     sound = (quantity.isNotNull() | id_is_missing(raw["Quantity"])) & (price.isNotNull() | id_is_missing(raw["UnitPrice"])) & time.isNotNull()
     accepted = F.col("f").isNotNull() & sound

@@ -17,6 +17,7 @@ DAMAGED = [
     "5,A1,TIN", "5,A1,TIN,3,7/3/2024 13:18,0.91,1,UK,more", '5,A1,"TIN,3,7/3/2024 13:18,0.91,1,UK', '5,A1,"TIN"S,3,7/3/2024 13:18,0.91,1,UK',
     "5,A1,TIN,3 pcs,7/3/2024 13:18,0.91,1,UK", "5,A1,TIN,3,23/7/2024 13:18,0.91,1,UK", "5,A1,TIN,3,,0.91,1,UK", "5,A1,TIN\n,3,7/3/2024 13:18,0.91,1,UK", "",
     "5,A1,TIN,99999999999999999999,7/3/2024 13:18,0.91,1,UK", "5,A1,TIN,3,7/3/2024 13:18,0.91,1,UK\n",
+    '5,A1,TIN,"3\n",7/3/2024 13:18,0.91,1,UK', '5,A1,TIN,3,7/3/2024 13:18,"0.91\n",1,UK', '5,A1,TIN,3,"7/3/2024 13:18\n",0.91,1,UK', '5,A1,TIN,3,"2024-07-03 13:18:05\n",0.91,1,UK',
 ]
 
 
