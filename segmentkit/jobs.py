@@ -11,21 +11,21 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from segmentkit.functions.grading import ARI_ADVICE
-from segmentkit.operators import agreement, centroids, features, kmeans, mixture, profiles, projection, report, silhouette
+from segmentkit.operators import agreement, bundles, centroids, features, kmeans, mixture, profiles, projection, report, silhouette
 from segmentkit.operators import history as hist
 from segmentkit.operators import rfm as rfm_ops
 from segmentkit.operators import scoring
 from segmentkit.operators import transactions as tx
 from segmentkit.plans import backfill, cycle, monitoring, training
 from segmentkit.settings import CENTRE_COLUMNS, FEATURES, ClusteringSettings
-from segmentkit.sources import csv_export, deliveries, models, reports
+from segmentkit.sources import csv_export, customer_state, deliveries, models, reports
 from segmentkit.sources.snapshots import write_snapshot
 from segmentkit.sources.store_tables import read_period, write_period
-from segmentkit.store import dataset_store
+from segmentkit.store import cut_lineage, dataset_store
 from segmentkit.streaming import jobs as streams
 from segmentkit.tables import raw_lines, read_in_file_order, read_table, table_path
 
@@ -548,7 +548,7 @@ def weekly_monitoring_backfill_job(spark: SparkSession, data_dir: str, last_week
 
 def recluster_snapshot_job(spark: SparkSession, data_dir: str, run_period: str = DEFAULT_MONITOR_PERIOD) -> DataFrame:
     """Score and recluster the current snapshot afresh; labelled rows and centres are stored."""
-    root = dataset_store(spark, data_dir) + "/monitoring"
+    root = dataset_store(spark, data_dir) + "/reclustered"
     rows, centres, _ = monitoring.recluster_snapshot(raw_lines(spark, data_dir))
     stored = write_snapshot(rows, root, "current_labels", run_period)
     write_period(training.centroid_rows(spark, centres, run_period), f"{root}/current_centroids")
@@ -560,16 +560,57 @@ def load_export_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return deliveries.load_deliveries(read_table(spark, data_dir, "shop_export"), dataset_store(spark, data_dir) + "/deliveries")
 
 
-def refresh_segments_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every customer's segment and marketing action today: new deliveries taken in, the latest stored model applied."""
+def _all_clean_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The clean lines of the known invoices and of all deliveries."""
     delivered = load_export_job(spark, data_dir).where("accepted").drop("record_id", "accepted")
-    customers = rfm_ops.compute_rfm(_clean(spark, data_dir).unionByName(tx.clean_transactions(delivered)))
+    return _clean(spark, data_dir).unionByName(tx.clean_transactions(delivered))
+
+
+def _label_by_stored_model(spark: SparkSession, data_dir: str, customers: DataFrame) -> DataFrame:
+    """``customers`` with the nearest ``cluster`` of the latest stored model."""
     scalers = read_table(spark, data_dir, "model_scalers")
     period, centres = models.latest_centres(models.with_stored_order(read_in_file_order(spark, data_dir, "model_centroids")), scalers)
-    points = features.apply_scaler(customers, monitoring.stored_scaler(scalers, period), keep=("CustomerID", *FEATURES))
+    points = features.apply_scaler(customers, monitoring.stored_scaler(scalers, period), keep=tuple(customers.columns))
+    return kmeans.assign(points, centres).select(*customers.columns, "cluster")
+
+
+def _with_actions(spark: SparkSession, data_dir: str, labelled: DataFrame) -> DataFrame:
     playbook = read_table(spark, data_dir, "segment_playbook").select(F.col("cluster").cast("int"), "action")
-    assigned = kmeans.assign(points, centres).join(profiles.broadcast_if_small(playbook), "cluster", "left")
-    return assigned.select("CustomerID", *FEATURES, "cluster", "action")
+    return labelled.join(profiles.broadcast_if_small(playbook), "cluster", "left")
+
+
+def refresh_segments_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every customer's segment and marketing action today: new deliveries taken in, the latest stored model applied."""
+    customers = _label_by_stored_model(spark, data_dir, rfm_ops.compute_rfm(_all_clean_lines(spark, data_dir)))
+    return _with_actions(spark, data_dir, customers).select("CustomerID", *FEATURES, "cluster", "action")
+
+
+def daily_segment_changes_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The customers whose segment changed with each daily delivery, and their new marketing action.
+
+    Known lines and deliveries are taken into the stored purchases of each customer, every one as a batch of its own.
+    """
+    root = dataset_store(spark, data_dir)
+    loaded = deliveries.load_deliveries(read_table(spark, data_dir, "shop_export"), f"{root}/daily_deliveries", keep=("delivery",)).where("accepted")
+    delivered = tx.clean_transactions(loaded.withColumnRenamed("delivery", customer_state.BATCH).drop("record_id", "accepted"))
+    known = _clean(spark, data_dir).withColumn(customer_state.BATCH, F.lit("0 known lines"))  # before all dates
+    customer_state.take_in(known.unionByName(delivered), f"{root}/purchases")
+    after = customer_state.customers_after_each_batch(spark, f"{root}/purchases")
+    batch = F.struct(customer_state.BATCH, "number")
+    customers = rfm_ops.customer_features(after, F.col("snapshot"), keep=(batch.alias("after"),))
+    labelled = _label_by_stored_model(spark, data_dir, customers)
+    before = F.lag("cluster").over(Window.partitionBy("CustomerID").orderBy("after.number"))
+    changed = labelled.withColumn("from_cluster", before).where("after.number > 0 and not from_cluster <=> cluster")
+    found = _with_actions(spark, data_dir, changed)
+    return found.select(F.col(f"after.{customer_state.BATCH}").alias("delivery"), "CustomerID", "from_cluster", F.col("cluster").alias("to_cluster"), "action")
+
+
+def segment_bundles_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The twenty pairs of products that each segment's customers buy together most often."""
+    lines = cut_lineage(_all_clean_lines(spark, data_dir).select("CustomerID", "InvoiceNo", "StockCode", "InvoiceDate", "Quantity", "UnitPrice"))
+    labels = _label_by_stored_model(spark, data_dir, rfm_ops.compute_rfm(lines)).select("CustomerID", "cluster")
+    basket = F.when(F.col("InvoiceNo").isNotNull(), F.struct("CustomerID", "InvoiceNo"))
+    return bundles.frequent_bundles(lines.join(labels, "CustomerID").select("cluster", basket.alias("basket"), F.col("StockCode").alias("product")))
 
 
 def behaviour_clusters_job(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
@@ -606,6 +647,12 @@ def monitoring_cycle_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return cycle.run_cycle(raw_lines(spark, data_dir), f"{dataset_store(spark, data_dir)}/cycles/{uuid.uuid4().hex}", runs)
 
 
+def interrupted_training_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The baseline in use after training runs that broke off at each stored table, and after the one that ended."""
+    root = f"{dataset_store(spark, data_dir)}/interrupted/{uuid.uuid4().hex}"
+    return cycle.interrupt_training(raw_lines(spark, data_dir), root, "2024-06-01", "2024-07-01", ("scaler", "profile", "customers", "mixture", "centroids"))
+
+
 # ---------------------------------------------------------------- streaming
 
 

@@ -68,12 +68,18 @@ def compute_rfm(clean: DataFrame, snapshot: Column | None = None) -> DataFrame:
         # stored per-customer table (one row per customer) serves both.  A cached
         # one would outlive the job and hide files that replace the lines later.
         per_customer = cut_lineage(per_customer)
+    return customer_features(per_customer, snapshot)
+
+
+def customer_features(per_customer: DataFrame, snapshot: Column | None = None, keep: tuple[Column, ...] = ()) -> DataFrame:
+    """The RFM table from each customer's ``last_purchase``, ``Frequency`` and ``money``, followed by the columns in ``keep``."""
     snap = snapshot_of(per_customer) if snapshot is None else snapshot
     return per_customer.select(
         "CustomerID",
         whole_days_between(F.col("last_purchase"), snap).alias("Recency"),
         F.col("Frequency").cast("bigint").alias("Frequency"),
         F.col("money").cast("double").alias("Monetary"),
+        *keep,
     )
 
 

@@ -20,15 +20,17 @@ from segmentkit.operators import history as hist
 from segmentkit.operators.rfm import compute_rfm
 from segmentkit.operators.scoring import score_rfm
 from segmentkit.operators.transactions import clean_transactions
-from segmentkit.plans.training import METRICS_PARTITIONS, centroid_rows
+from segmentkit.plans.training import METRICS_PARTITIONS, TRAINING, centroid_rows
 from segmentkit.settings import CENTRE_COLUMNS, FEATURES, Z_FEATURES, ClusteringSettings
 from segmentkit.sources.models import CENTROIDS, SCALERS, read_models, store_models
 from segmentkit.sources.reports import save_report
+from segmentkit.sources.runs import latest_run, open_run, record_run
 from segmentkit.sources.snapshots import write_snapshot
-from segmentkit.sources.store_tables import exists, read_partitioned, read_period, write_period
+from segmentkit.sources.store_tables import exists, read_period, write_period
 from segmentkit.store import cut_lineage
 from segmentkit.tables import HISTORY_SCHEMA
 
+BASELINE = "baselines"
 SCORED_COLUMNS = ("CustomerID", "Recency", "Frequency", "Monetary", "R_Score", "F_Score", "M_Score", "RFM_Score", "RFM_Segment")
 
 
@@ -47,12 +49,17 @@ class Baseline:
         )
 
 
-def recluster_snapshot(lines: DataFrame, settings: ClusteringSettings = ClusteringSettings()) -> tuple[DataFrame, kmeans.Centres, DataFrame]:
+def _scored(lines: DataFrame | None, rfm: DataFrame | None) -> DataFrame:
+    return cut_lineage(score_rfm(compute_rfm(clean_transactions(lines)) if rfm is None else cut_lineage(rfm)))
+
+
+def recluster_snapshot(lines: DataFrame | None, settings: ClusteringSettings = ClusteringSettings(), rfm: DataFrame | None = None) -> tuple[DataFrame, kmeans.Centres, DataFrame]:
     """Scored customers of a snapshot with a fresh scaler and a fresh seeded k-means fit.
 
+    With ``rfm``, the customers' features as ``customer_state`` keeps them up to date, no lines are read.
     Returns (scored rows with ``Cluster_KMeans`` and ``c_*``, centres, the z-points with labels).
     """
-    scored = cut_lineage(score_rfm(compute_rfm(clean_transactions(lines))))
+    scored = _scored(lines, rfm)
     points = features.standardize(scored, keep=tuple(scored.columns))
     labelled, centres = kmeans.fit_kmeans(points, settings)
     rows = labelled.select(*SCORED_COLUMNS, F.col("cluster").alias("Cluster_KMeans"), *CENTRE_COLUMNS)
@@ -72,14 +79,12 @@ def stored_baseline_complete(segments: DataFrame, centroids_table: DataFrame, sc
 
 def bootstrapped_baseline(spark: SparkSession, root: str, run_period: str) -> Baseline | None:
     """The latest baseline that a run before ``run_period`` fitted and stored under ``root``, if any."""
-    if not exists(spark, f"{root}/baseline_segments"):
-        return None
-    segments = read_partitioned(spark, f"{root}/baseline_segments").where(F.col("run_period") < run_period)
-    period = segments.agg(F.max("run_period")).first()[0]
-    if period is None:
+    found = latest_run(spark, root, BASELINE, before=run_period)
+    if found is None:
         return None
-    centres = kmeans.stored_centres(read_models(spark, root, CENTROIDS), period)
-    return Baseline(period, True, segments.where(F.col("run_period") == period).drop("run_period"), centres)
+    period, folder = found
+    centres = kmeans.stored_centres(read_models(spark, folder, CENTROIDS), period)
+    return Baseline(period, True, read_period(spark, f"{folder}/segments", period).drop("run_period"), centres)
 
 
 def choose_baseline(segments: DataFrame, centroids_table: DataFrame, scalers_table: DataFrame, current: DataFrame,
@@ -97,12 +102,14 @@ def choose_baseline(segments: DataFrame, centroids_table: DataFrame, scalers_tab
     if earlier is not None:
         return earlier
     labels = current.select("CustomerID", "Recency", "Frequency", "Monetary", "Cluster_KMeans")
-    stored = write_snapshot(labels, root, "baseline_segments", run_period)
+    folder = open_run(spark, root, BASELINE, run_period)
+    stored = write_snapshot(labels, folder, "segments", run_period)
     store_models(
-        root,
+        folder,
         centroids=centroid_rows(spark, current_centres, run_period),
         scalers=current_scaler.to_frame(spark).withColumn("run_period", F.lit(run_period)),
     )
+    record_run(spark, root, BASELINE, run_period, folder)
     return Baseline(run_period, False, stored, current_centres)
 
 
@@ -156,12 +163,12 @@ def signals(spark: SparkSession, run_period: str, baseline: Baseline, labelled:
 
 
 def trained_tables(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame, DataFrame] | None:
-    """What the latest training run under ``root`` stored: its customers' segments, and all centres and scalers."""
-    if not exists(spark, f"{root}/segments"):
+    """What the latest complete training run under ``root`` stored: its customers' segments, centres and scaler."""
+    found = latest_run(spark, root, TRAINING)
+    if found is None:
         return None
-    segments = read_partitioned(spark, f"{root}/segments")
-    latest = segments.where(F.col("run_period") == segments.agg(F.max("run_period")).first()[0])
-    return latest, read_models(spark, root, CENTROIDS), read_models(spark, root, SCALERS)
+    period, folder = found
+    return read_period(spark, f"{folder}/segments", period), read_models(spark, folder, CENTROIDS), read_models(spark, folder, SCALERS)
 
 
 def stored_scaler(scalers_table: DataFrame, period: str) -> features.Scaler | None:
@@ -173,20 +180,21 @@ def stored_scaler(scalers_table: DataFrame, period: str) -> features.Scaler | No
     return features.Scaler(FEATURES, tuple(float(by_feature[f]["mean"]) for f in FEATURES), tuple(float(by_feature[f]["scale"]) for f in FEATURES))
 
 
-def monitor_stability(lines: DataFrame, baseline_segments: DataFrame, centroids_table: DataFrame, scalers_table: DataFrame,
+def monitor_stability(lines: DataFrame | None, baseline_segments: DataFrame, centroids_table: DataFrame, scalers_table: DataFrame,
                       history_seed: DataFrame | None, root: str, run_period: str,
                       settings: ClusteringSettings = ClusteringSettings(), silhouette_anchors: int | None = None,
-                      reuse_baseline_scaler: bool = False) -> MonitoringRun:
+                      reuse_baseline_scaler: bool = False, rfm: DataFrame | None = None) -> MonitoringRun:
     """Run weekly monitoring for ``run_period`` and record its state under ``root``.
 
     By default the current snapshot is standardised with its own statistics,
     so centres of the two runs live in different z-spaces (a uniform change in
     spend is invisible to the shift).  ``reuse_baseline_scaler`` standardises
     with the stored baseline scaler instead, when one is stored.
-    ``silhouette_anchors`` switches the silhouette to the linear anchored estimate.
+    ``silhouette_anchors`` switches the silhouette to the linear anchored estimate. With ``rfm``, the customers'
+    features as ``customer_state`` keeps them up to date, no lines are read.
     """
-    spark = lines.sparkSession
-    scored = cut_lineage(score_rfm(compute_rfm(clean_transactions(lines))))
+    spark = baseline_segments.sparkSession
+    scored = _scored(lines, rfm)
     scaler = features.fit_scaler(scored)
     if reuse_baseline_scaler:
         period = stored_baseline_complete(baseline_segments, centroids_table, scalers_table)

@@ -11,6 +11,7 @@ rows, so scores, k-means and mixture labels never need a customer join.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
@@ -24,9 +25,11 @@ from segmentkit.operators.transactions import clean_transactions, quality_report
 from segmentkit.settings import FEATURES, Z_FEATURES, ClusteringSettings
 from segmentkit.sources.csv_export import export_segments
 from segmentkit.sources.models import store_models
+from segmentkit.sources.runs import open_run, record_run
 from segmentkit.sources.snapshots import write_snapshot
 from segmentkit.sources.store_tables import read_period, write_period
 
+TRAINING = "training_runs"
 METRICS_PARTITIONS = ("stage", "run_period")
 SEGMENT_COLUMNS = (
     "CustomerID", "Recency", "Frequency", "Monetary", "R_Score", "F_Score", "M_Score", "RFM_Score", "RFM_Segment",
@@ -44,6 +47,7 @@ class TrainingRun:
     metrics: DataFrame
     export_path: str
     plot: DataFrame  # CustomerID, pc1, pc2 and both labels
+    folder: str  # where this run's tables lie
 
 
 def centroid_rows(spark: SparkSession, centres: kmeans.Centres, run_period: str) -> DataFrame:
@@ -52,7 +56,7 @@ def centroid_rows(spark: SparkSession, centres: kmeans.Centres, run_period: str)
 
 
 def training_metrics(spark: SparkSession, run_period: str, summary: dict, diagnostics: dict, settings: ClusteringSettings,
-                     centres: kmeans.Centres, kmeans_silhouette, gmm_silhouette, profile_rows, stage: str = "training") -> DataFrame:
+                     centres: kmeans.Centres, kmeans_silhouette, gmm_silhouette, profile_rows, silhouette_anchors: int | None = None, stage: str = "training") -> DataFrame:
     """Tags, params and metrics of a training run as a long table."""
     p = run_period
     rows = [
@@ -71,7 +75,10 @@ def training_metrics(spark: SparkSession, run_period: str, summary: dict, diagno
     for key, value in diagnostics.items():
         if value is not None:
             rows.append((p, stage, "metric", key if key.startswith("rfm_") else f"rfm_{key}", float(value), None))
-    for name, value in (("kmeans_silhouette", kmeans_silhouette), ("gmm_silhouette", gmm_silhouette)):
+    estimated = "" if silhouette_anchors is None else "_estimate"
+    if silhouette_anchors is not None:
+        rows.append((p, stage, "param", "silhouette_anchors", None, str(silhouette_anchors)))
+    for name, value in ((f"kmeans_silhouette{estimated}", kmeans_silhouette), (f"gmm_silhouette{estimated}", gmm_silhouette)):
         if value is not None:
             rows.append((p, stage, "metric", name, float(value), None))
     for r in profile_rows:
@@ -91,13 +98,15 @@ def _silhouette_or_none(labelled: DataFrame, label_col: str, anchors: int | None
 
 
 def train_segments(lines: DataFrame, root: str, run_period: str, settings: ClusteringSettings = ClusteringSettings(),
-                   run_elbow: bool = True, silhouette_anchors: int | None = 2000) -> TrainingRun:
+                   run_elbow: bool = True, silhouette_anchors: int | None = None, on_stored: Callable[[str], None] = lambda table: None) -> TrainingRun:
     """Run the monthly training on raw invoice lines and store every output under ``root``.
 
-    The run's silhouettes are estimated from ``silhouette_anchors`` customers,
-    in time linear in n; ``None`` computes them exactly, in quadratic time.
+    The outputs come into use together, once all are stored (see ``runs``). ``on_stored`` is called after each model table, the labelled
+    customers and the profile with its name. The run's silhouettes are exact; with ``silhouette_anchors`` they are estimated from
+    so many customers, in time linear in n, and stored under names that say so.
     """
-    spark = lines.sparkSession
+    spark, store = lines.sparkSession, root
+    root = open_run(spark, store, TRAINING, run_period)
     raw = write_snapshot(lines, root, "raw_lines", run_period)
     quality = quality_report(raw).withColumn("run_period", F.lit(run_period))
     write_period(quality, f"{root}/training/data_quality")
@@ -109,6 +118,7 @@ def train_segments(lines: DataFrame, root: str, run_period: str, settings: Clust
 
     scaler = features.fit_scaler(scored)
     store_models(root, scalers=scaler.to_frame(spark).withColumn("run_period", F.lit(run_period)))
+    on_stored("scaler")
     points = features.apply_scaler(scored, scaler, keep=tuple(scored.columns))
 
     if run_elbow:
@@ -123,6 +133,7 @@ def train_segments(lines: DataFrame, root: str, run_period: str, settings: Clust
         mixture.most_probable(mix).alias("Cluster_GMM"),
     )
     segments = write_snapshot(labelled.select(*SEGMENT_COLUMNS), root, "segments", run_period)
+    on_stored("customers")
 
     labels = ("Cluster_KMeans", "Cluster_GMM")
     placed = projection.project(features.apply_scaler(segments, scaler, keep=("CustomerID", *labels)), keep=("CustomerID", *labels))
@@ -130,11 +141,11 @@ def train_segments(lines: DataFrame, root: str, run_period: str, settings: Clust
 
     profile = profiles.cluster_profiles(segments, "Cluster_KMeans")
     write_period(profile.withColumn("run_period", F.lit(run_period)), f"{root}/training/cluster_profiles")
-    store_models(
-        root,
-        centroids=centroid_rows(spark, centres, run_period),
-        mixtures=mix.to_frame(spark).withColumn("run_period", F.lit(run_period)),
-    )
+    on_stored("profile")
+    store_models(root, mixtures=mix.to_frame(spark).withColumn("run_period", F.lit(run_period)))
+    on_stored("mixture")
+    store_models(root, centroids=centroid_rows(spark, centres, run_period))
+    on_stored("centroids")
     export_path = export_segments(segments, root, run_period)
 
     # The two silhouettes are independent jobs; Spark runs them side by side.
@@ -142,6 +153,7 @@ def train_segments(lines: DataFrame, root: str, run_period: str, settings: Clust
         km_job = pool.submit(_silhouette_or_none, labelled, "Cluster_KMeans", silhouette_anchors)
         gmm_job = pool.submit(_silhouette_or_none, labelled, "Cluster_GMM", silhouette_anchors)
         km_sil, gmm_sil = km_job.result(), gmm_job.result()
-    metrics = training_metrics(spark, run_period, summary, diagnostics, settings, centres, km_sil, gmm_sil, profile.collect())
+    metrics = training_metrics(spark, run_period, summary, diagnostics, settings, centres, km_sil, gmm_sil, profile.collect(), silhouette_anchors)
     write_period(metrics, f"{root}/run_metrics", METRICS_PARTITIONS)
-    return TrainingRun(run_period, segments, scaler, centres, mix, metrics, export_path, plot)
+    record_run(spark, store, TRAINING, run_period, root)
+    return TrainingRun(run_period, segments, scaler, centres, mix, metrics, export_path, plot, root)

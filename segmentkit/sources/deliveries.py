@@ -28,8 +28,8 @@ def _time_or_null(text: Column) -> Column:
     return F.coalesce(made(_US_TIME, (3, 1, 2, 4, 5, 0)), made(_ISO_TIME, (1, 2, 3, 4, 5, 6)))
 
 
-def parse_records(export: DataFrame) -> DataFrame:
-    """``record_id, record, accepted`` and the invoice line of every record that is no header.
+def parse_records(export: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """``record_id, record, accepted``, the columns in ``keep`` and the invoice line of every record that is no header.
 
     A record is accepted if it has all eight fields, sound quotes, numbers that are
     numbers or missing, and a valid invoice time; otherwise its line is null.
@@ -37,7 +37,7 @@ def parse_records(export: DataFrame) -> DataFrame:
     # A comma in front makes every field, also an empty first one, start alike.
     fields = F.when(F.concat(F.lit(","), "record").rlike(_RECORD), F.regexp_extract_all(F.concat(F.lit(","), "record"), F.lit(_FIELD), F.lit(1)))
     plain = F.transform(fields, lambda f: F.when(f.startswith('"'), F.replace(f.substr(F.lit(2), F.length(f) - 2), F.lit('""'), F.lit('"'))).otherwise(f))
-    split = export.select("record_id", "record", plain.alias("f"))
+    split = export.select("record_id", "record", *keep, plain.alias("f"))
     split = split.where(~F.coalesce(F.col("f") == F.array(*map(F.lit, RAW_COLUMNS)), F.lit(False)))
     raw = {name: F.col("f")[i] for i, name in enumerate(RAW_COLUMNS)}
     quantity = F.when(raw["Quantity"].rlike(r"\A-?\d+\z"), raw["Quantity"].try_cast("bigint"))
@@ -46,18 +46,18 @@ def parse_records(export: DataFrame) -> DataFrame:
     sound = (quantity.isNotNull() | id_is_missing(raw["Quantity"])) & (price.isNotNull() | id_is_missing(raw["UnitPrice"])) & time.isNotNull()
     accepted = F.col("f").isNotNull() & sound
     values = {name: F.nullif(text, F.lit("")) for name, text in raw.items()} | {"Quantity": quantity, "UnitPrice": price, "InvoiceDate": time}
-    return split.select("record_id", "record", accepted.alias("accepted"), *(F.when(accepted, values[name]).alias(name) for name in RAW_COLUMNS))
+    return split.select("record_id", "record", *keep, accepted.alias("accepted"), *(F.when(accepted, values[name]).alias(name) for name in RAW_COLUMNS))
 
 
-def load_deliveries(export: DataFrame, root: str) -> DataFrame:
+def load_deliveries(export: DataFrame, root: str, keep: tuple[str, ...] = ()) -> DataFrame:
     """Store accepted lines and, with their text, rejected records as two tables under ``root``; a rerun replaces both.
 
-    Returns all records as ``record_id, accepted`` and their invoice lines.
+    Returns all records as ``record_id, accepted``, the columns in ``keep`` and their invoice lines.
     """
     spark = export.sparkSession
-    parsed = parse_records(export)
+    parsed = parse_records(export, keep)
     parsed.where("accepted").drop("record", "accepted").write.mode("overwrite").parquet(f"{root}/delivered_lines")
-    parsed.where("not accepted").select("record_id", "record").write.mode("overwrite").parquet(f"{root}/quarantine")
+    parsed.where("not accepted").select("record_id", "record", *keep).write.mode("overwrite").parquet(f"{root}/quarantine")
     lines = spark.read.parquet(f"{root}/delivered_lines").withColumn("accepted", F.lit(True))
-    damaged = spark.read.parquet(f"{root}/quarantine").select("record_id", F.lit(False).alias("accepted"))
-    return lines.unionByName(damaged, allowMissingColumns=True).select("record_id", "accepted", *RAW_COLUMNS)
+    damaged = spark.read.parquet(f"{root}/quarantine").select("record_id", *keep, F.lit(False).alias("accepted"))
+    return lines.unionByName(damaged, allowMissingColumns=True).select("record_id", "accepted", *keep, *RAW_COLUMNS)

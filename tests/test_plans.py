@@ -7,6 +7,7 @@ from segmentkit import jobs
 from segmentkit.operators import features, kmeans, mixture
 from segmentkit.plans import monitoring, training
 from segmentkit.sources import models
+from segmentkit.sources.runs import latest_run
 from segmentkit.sources.store_tables import read_period
 from segmentkit.tables import raw_lines, read_table
 from tests.helpers import rows_of
@@ -18,9 +19,9 @@ def test_training_stores_models_that_reproduce_the_labels(spark, data_root, scra
     seg = run.segments.toPandas()
     scored = jobs.rfm_scores_job(spark, data)
     assert rows_of(run.segments.select(*scored.columns).collect()) == rows_of(scored.collect())
-    stored_c = models.read_models(spark, scratch, models.CENTROIDS).where("run_period = '2024-07-01'").collect()
+    stored_c = models.read_models(spark, run.folder, models.CENTROIDS).where("run_period = '2024-07-01'").collect()
     centres = kmeans.centres_from_rows(stored_c, "2024-07-01")
-    stored_m = models.read_models(spark, scratch, models.MIXTURES).where("run_period = '2024-07-01'").orderBy("cluster").collect()
+    stored_m = models.read_models(spark, run.folder, models.MIXTURES).where("run_period = '2024-07-01'").orderBy("cluster").collect()
     mix = mixture.Mixture(tuple(r["weight"] for r in stored_m), tuple(tuple(r["mean"]) for r in stored_m), tuple(tuple(map(tuple, r["covariance"])) for r in stored_m))
     scaler = run.scaler
     z = np.column_stack([(seg[f] - m) / s for f, m, s in zip(scaler.features, scaler.means, scaler.scales)])
@@ -29,8 +30,8 @@ def test_training_stores_models_that_reproduce_the_labels(spark, data_root, scra
     points = spark.createDataFrame([(str(i), *map(float, row)) for i, row in enumerate(z)], "CustomerID string, z_recency double, z_frequency double, z_monetary double")
     gmm = mixture.assign_components(points, mix).toPandas().sort_values("CustomerID", key=lambda s: s.astype(int))
     assert gmm["cluster"].tolist() == seg["Cluster_GMM"].tolist()
-    assert read_period(spark, f"{scratch}/training/elbow", "2024-07-01").count() == 9
-    assert read_period(spark, f"{scratch}/run_metrics", "2024-07-01").where("kind = 'metric' AND name = 'kmeans_silhouette'").count() == 1
+    assert read_period(spark, f"{run.folder}/training/elbow", "2024-07-01").count() == 9
+    assert read_period(spark, f"{run.folder}/run_metrics", "2024-07-01").where("kind = 'metric' AND name = 'kmeans_silhouette'").count() == 1
 
 
 def test_monitoring_records_one_history_row_per_period(spark, data_root, scratch):
@@ -67,7 +68,8 @@ def test_incomplete_baseline_is_bootstrapped_from_current_data(spark, data_root,
     assert not baseline.reference_available and baseline.period == "2024-07-08"
     summary = baseline.summary(spark).first()
     assert summary["customers"] == rows.count() and summary["clusters"] == 4
-    assert read_period(spark, f"{scratch}/models/model_centroids", "2024-07-08").count() == 4
+    _, folder = latest_run(spark, scratch, monitoring.BASELINE)
+    assert read_period(spark, f"{folder}/models/model_centroids", "2024-07-08").count() == 4
 
 
 def test_weekly_replay_matches_a_single_week_recomputed(spark, data_root, scratch):
