@@ -647,6 +647,11 @@ def monitoring_cycle_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return cycle.run_cycle(raw_lines(spark, data_dir), f"{dataset_store(spark, data_dir)}/cycles/{uuid.uuid4().hex}", runs)
 
 
+def recalibrate_clusters_job(spark: SparkSession, data_dir: str, run_period: str = DEFAULT_TRAINING_PERIOD) -> DataFrame:
+    """Inertia and silhouette of a fresh fit for every k from 2 to 10; the best one is stored."""
+    return training.recalibrate(_rfm(spark, data_dir), dataset_store(spark, data_dir), run_period)
+
+
 def interrupted_training_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The baseline in use after training runs that broke off at each stored table, and after the one that ended."""
     root = f"{dataset_store(spark, data_dir)}/interrupted/{uuid.uuid4().hex}"

@@ -132,6 +132,20 @@ def fit_kmeans(points: DataFrame, settings: ClusteringSettings = ClusteringSetti
     return with_centres(assign(stored, centres, z_cols), centres, names), centres
 
 
+def fit_every_k(points: DataFrame, settings: ClusteringSettings = ClusteringSettings(), z_cols: tuple[str, ...] = Z_FEATURES) -> dict[int, Centres]:
+    """The centres that ``fit_kmeans`` finds for each k of ``settings.elbow_k``, all fitted in the same passes over the points.
+
+    A k above the number of different points, or that leaves no cluster with two points, has none.
+    """
+    fixed = fit_points(points, z_cols)
+    most = min(fixed.select(*z_cols).distinct().count(), fixed.count() - 1)
+    specs = [(k, settings.seed + i) for k in settings.elbow_k if k <= most for i in range(settings.restarts)]
+    best = _best_by_k(fit_many(fixed, specs, settings.max_iter, settings.tol, z_cols)) if specs else {}
+    refined = {k: refine_until_stable(fixed, found[3], z_cols=z_cols) for k, found in sorted(best.items())}
+    fixed.unpersist()
+    return {k: renumber([tuple(float(x) for x in c) for c in centres]) for k, centres in refined.items()}
+
+
 def elbow(points: DataFrame, settings: ClusteringSettings = ClusteringSettings(), z_cols: tuple[str, ...] = Z_FEATURES) -> DataFrame:
     """Least inertia over the seeded restarts for each k of ``settings.elbow_k`` (all fits run together)."""
     spark = points.sparkSession

@@ -28,8 +28,9 @@ from segmentkit.sources.models import store_models
 from segmentkit.sources.runs import open_run, record_run
 from segmentkit.sources.snapshots import write_snapshot
 from segmentkit.sources.store_tables import read_period, write_period
+from segmentkit.store import cut_lineage
 
-TRAINING = "training_runs"
+TRAINING, RECALIBRATION = "training_runs", "recalibrations"
 METRICS_PARTITIONS = ("stage", "run_period")
 SEGMENT_COLUMNS = (
     "CustomerID", "Recency", "Frequency", "Monetary", "R_Score", "F_Score", "M_Score", "RFM_Score", "RFM_Segment",
@@ -97,6 +98,33 @@ def _silhouette_or_none(labelled: DataFrame, label_col: str, anchors: int | None
         return None
 
 
+def recalibrate(rfm: DataFrame, root: str, run_period: str, settings: ClusteringSettings = ClusteringSettings()) -> DataFrame:
+    """Judge every number of clusters in ``settings.elbow_k`` afresh and store the best model, with its scaler and the customers' labels.
+
+    Returns one row per k: ``k, centers, customers, inertia, silhouette, chosen``. The greatest silhouette is chosen, of equal ones the
+    smallest k. The stored tables come into use together, as the run kind ``RECALIBRATION`` (see ``runs``).
+    """
+    spark = rfm.sparkSession
+    scaler = features.fit_scaler(rfm)
+    points = cut_lineage(features.apply_scaler(rfm, scaler, keep=tuple(rfm.columns)))
+    found = kmeans.fit_every_k(points, settings)
+    rows = []
+    for k, centres in found.items():
+        labelled = kmeans.assign(points, centres)
+        sizes = {r["cluster"]: r for r in labelled.groupBy("cluster").agg(F.count(F.lit(1)).alias("n"), F.sum(F.col("distance") ** 2).alias("inertia")).collect()}
+        score = silhouette.exact_silhouette(labelled).first()["silhouette"]
+        rows.append((k, [list(centres[i]) for i in range(k)], [sizes[i]["n"] for i in range(k)], float(sum(r["inertia"] for r in sizes.values())), score))
+    best = min(rows, key=lambda r: (-r[4], r[0]))[0] if rows else None
+    if best is not None:
+        folder = open_run(spark, root, RECALIBRATION, run_period)
+        store_models(folder, scalers=scaler.to_frame(spark).withColumn("run_period", F.lit(run_period)), centroids=centroid_rows(spark, found[best], run_period))
+        labels = kmeans.assign(points, found[best]).select(*rfm.columns, F.col("cluster").alias("Cluster_KMeans"))
+        write_snapshot(labels, folder, "segments", run_period)
+        record_run(spark, root, RECALIBRATION, run_period, folder)
+    schema = "k int, centers array<array<double>>, customers array<bigint>, inertia double, silhouette double, chosen boolean"
+    return spark.createDataFrame([(*r, r[0] == best) for r in rows], schema)
+
+
 def train_segments(lines: DataFrame, root: str, run_period: str, settings: ClusteringSettings = ClusteringSettings(),
                    run_elbow: bool = True, silhouette_anchors: int | None = None, on_stored: Callable[[str], None] = lambda table: None) -> TrainingRun:
     """Run the monthly training on raw invoice lines and store every output under ``root``.

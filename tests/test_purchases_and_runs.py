@@ -4,14 +4,17 @@ import random
 from collections import Counter
 from itertools import combinations
 
+import numpy as np
 import pytest
 
 from segmentkit import jobs
 from segmentkit.operators.bundles import frequent_bundles
 from segmentkit.operators.rfm import compute_rfm, customer_features
-from segmentkit.plans import cycle, monitoring
+from segmentkit.plans import cycle, monitoring, training
 from segmentkit.settings import ClusteringSettings
 from segmentkit.sources import customer_state, runs
+from segmentkit.sources.models import CENTROIDS, read_models
+from segmentkit.sources.store_tables import read_period
 from segmentkit.tables import raw_lines, read_table
 from tests.helpers import rows_of
 
@@ -129,3 +132,27 @@ def test_bundle_job_gives_twenty_pairs_for_each_segment(spark, data_root):
     places = {c: sorted(r.position for r in rows if r.cluster == c) for c in {r.cluster for r in rows}}
     assert places and all(found == list(range(1, len(found) + 1)) and len(found) <= 20 for found in places.values())
     assert all(r.product_a < r.product_b and r.baskets > 0 and r.lift > 0 for r in rows)
+
+
+def test_recalibration_keeps_the_k_with_the_best_silhouette(spark, data_root, scratch):
+    rfm = jobs.rfm_job(spark, str(data_root / "sf0.001")).checkpoint()
+    rows = training.recalibrate(rfm, scratch, "2024-07-01", ClusteringSettings(restarts=3, elbow_k=(2, 3, 5))).collect()
+    values = rfm.toPandas()[["Recency", "Frequency", "Monetary"]].to_numpy(float)
+    z = (values - values.mean(0)) / values.std(0)
+    between = np.sqrt(((z[:, None] - z) ** 2).sum(-1))
+    for row in rows:
+        squares = ((z[:, None] - np.array(row.centers)) ** 2).sum(-1)
+        label, n = squares.argmin(1), np.array(row.customers)
+        assert np.bincount(label, minlength=row.k).tolist() == row.customers and np.isclose(squares.min(1).sum(), row.inertia)
+        sums, at = np.stack([between[:, label == c].sum(1) for c in range(row.k)], 1), np.arange(len(z))
+        inner, outer = sums[at, label] / np.maximum(n[label] - 1, 1), sums / n
+        outer[at, label] = np.inf
+        score = np.where(n[label] > 1, (outer.min(1) - inner) / np.maximum(outer.min(1), inner), 0).mean()
+        assert abs(score - row.silhouette) <= 0.5001e-4
+    assert [r.k for r in rows if r.chosen] == [max(rows, key=lambda r: (r.silhouette, -r.k)).k]
+    _, folder = runs.latest_run(spark, scratch, training.RECALIBRATION)
+    best = next(r for r in rows if r.chosen)
+    stored = read_period(spark, f"{folder}/segments", "2024-07-01").groupBy("Cluster_KMeans").count().orderBy("Cluster_KMeans").collect()
+    assert [r["count"] for r in stored] == best.customers and read_models(spark, folder, CENTROIDS).count() == best.k
+    few = spark.createDataFrame([(str(i), i % 2, 1, 2.0) for i in range(5)], "CustomerID string, Recency long, Frequency long, Monetary double")
+    assert [r.k for r in training.recalibrate(few, f"{scratch}/few", "2024-07-01").collect()] == [2]
