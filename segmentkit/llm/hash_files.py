@@ -6,7 +6,9 @@ The files lie in a folder that every machine mounts at the same path.
 from __future__ import annotations
 
 import functools
+import mmap
 import os
+import sys
 import uuid
 from urllib.parse import urlparse
 
@@ -53,5 +55,15 @@ def store(folder: str, name: str, values: np.ndarray) -> None:
 
 @functools.lru_cache(maxsize=100_000)
 def mapped(path: str) -> np.ndarray:
-    """The array of a file, not read but mapped into memory (an empty one can't be)."""
-    return np.load(path, mmap_mode="r") if os.path.getsize(path) > 128 else np.load(path)
+    """The array of a file, not read but mapped into memory (an empty one can't be).
+
+    The map keeps no open file, so the number of maps isn't bound by the limit of open files.
+    """
+    if os.path.getsize(path) <= 128:
+        return np.load(path)
+    with open(path, "rb") as file:
+        np.lib.format.read_magic(file)
+        shape, _, kind = np.lib.format.read_array_header_1_0(file)
+        untracked = {"trackfd": False} if sys.version_info >= (3, 13) else {}
+        data = mmap.mmap(file.fileno(), 0, access=mmap.ACCESS_READ, **untracked)
+        return np.frombuffer(data, kind, offset=file.tell()).reshape(shape)

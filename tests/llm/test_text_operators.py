@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from segmentkit.llm import bpe, decontamination, html_extraction, line_dedup, ngram_join, ngram_model, quality, repeated_text, token_counts, topk
+from segmentkit.llm import bpe, decontamination, hash_files, html_extraction, line_dedup, ngram_join, ngram_model, quality, repeated_text, token_counts, topk
 from segmentkit.llm.jobs import shared_folder, vocabulary_file
 
 SCHEMA = "doc_id long, text string, source string, host string, line long"
@@ -291,3 +291,12 @@ def test_pipeline_from_end_to_end(spark, corpus):
     for r in rows:
         assert (r.key, r.row_key, r.expected_grade, r.good_probability, r.lines_removed) == (5, "mine", 0.5, "kept", 7)
         assert r.n_chars == len(r.text or "") and bpe.codec(vocabulary_file()).decode(np.array(r.token_ids)) == (r.text or "")
+
+
+def test_maps_keep_no_open_files(tmp_path):
+    for i in range(300):
+        hash_files.store(str(tmp_path), str(i), np.arange(i, i + 40, dtype=np.uint64))
+    before = len(os.listdir("/proc/self/fd"))
+    maps = [hash_files.mapped(f"{tmp_path}/{i}.npy") for i in range(300)]
+    assert all((m == np.arange(i, i + 40)).all() and m.dtype == np.uint64 for i, m in enumerate(maps))
+    assert len(os.listdir("/proc/self/fd")) <= before + 5
