@@ -17,7 +17,9 @@ import json
 import re
 import uuid
 import zlib
+from array import array
 from collections.abc import Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -131,10 +133,11 @@ class WordEncoder:
 
     def __init__(self, vocabulary: str):
         self.tokenizer = Tokenizer.from_file(vocabulary)
+        self.model = self.tokenizer.model
         described = json.loads(self.tokenizer.to_str())
         steps = described["normalizer"].get("normalizers", [described["normalizer"]])
         split, to_bytes = described["pre_tokenizer"]["pretokenizers"]
-        usual = {(s["type"], s.get("content")) for s in steps} <= {("NFC", None), ("Replace", " "), ("Lowercase", None)}
+        usual = {(s["type"], s.get("content")) for s in steps} == {("NFC", None), ("Replace", " "), ("Lowercase", None)}
         if not usual or (split["behavior"], split["invert"], to_bytes["type"], to_bytes["add_prefix_space"], to_bytes["use_regex"]) != ("Removed", True, "ByteLevel", False, False):
             raise ValueError(f"{vocabulary}: only tokenizers that normalise letters and drop white space are supported")
         self.parts = regex.compile(split["pattern"]["Regex"])
@@ -145,14 +148,19 @@ class WordEncoder:
     def _encode(self, word: str) -> list[int]:
         if self.special.search(word):
             return self.tokenizer.encode(word, add_special_tokens=False).ids
-        word = self.tokenizer.normalizer.normalize_str(word)
-        parts = [word] if word.isascii() and word.isalpha() else [p.encode().decode("latin-1").translate(self.symbols) for p in self.parts.findall(word)]
-        return [token.id for part in parts for token in self.tokenizer.model.tokenize(part)]
+        if word.isascii():
+            word = word.lower()
+            if word.isalpha():
+                return [token.id for token in self.model.tokenize(word)]
+        else:
+            word = self.tokenizer.normalizer.normalize_str(word)
+        parts = [p.encode().decode("latin-1").translate(self.symbols) for p in self.parts.findall(word)]
+        return [token.id for part in parts for token in self.model.tokenize(part)]
 
     def __call__(self, words: list[bytes]) -> Iterator[tuple[bytes, int]]:
         """Each word's ids as the bytes of unsigned 32-bit integers, and the number of these bytes."""
         for word in words:
-            ids = np.array(self._encode(word.decode()), np.uint32).tobytes()
+            ids = array("I", self._encode(word.decode())).tobytes()
             yield ids, len(ids)
 
 
@@ -188,7 +196,7 @@ def write_packed(documents: DataFrame, folder: str, vocabulary: str, end: int, b
                     rows = batch.slice(start, SLICE)
                     words = [(t or "").encode().split() for t in rows.column("text").to_pylist()]
                     found = iter(encode([w for text in words for w in text]))
-                    ids = [b"".join([*(next(found) for _ in text), last]) for text in words]
+                    ids = [b"".join(islice(found, len(text))) + last for text in words]
                     writer.append(rows.column("doc_id").to_pylist(), np.array([len(i) // 4 for i in ids], np.int64), np.frombuffer(b"".join(ids), np.uint32))
             count, total = writer.finish()
         system.move(own, f"{place}/{name}")

@@ -100,8 +100,8 @@ def test_pieces_of_a_text_give_the_same_as_the_whole():
 def test_cache_gives_the_same_results_when_it_drops_words():
     calls = []
     cache = WordCache(lambda words: calls.append(len(words)) or [(w.upper(), 1) for w in words], limit=600)
-    assert [cache(["a"]), cache(["b", "c", "d", "a"]), cache(["a", "e", "b"])] == [["A"], ["B", "C", "D", "A"], ["A", "E", "B"]]
-    assert calls == [1, 3, 2]
+    assert [cache(["a"]), cache(["b", "c", "d", "a"]), cache(["a", "e", "b"]), cache(["a", "b"])] == [["A"], ["B", "C", "D", "A"], ["A", "E", "B"], ["A", "B"]]
+    assert calls == [1, 3, 1, 1]
 
 
 @pytest.mark.parametrize("bits", [1, 7, 16, 17, 32])
