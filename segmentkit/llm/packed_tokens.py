@@ -124,6 +124,15 @@ class PackedFile:
         self.source.close()
 
 
+def split_words(text: str | None) -> list[bytes]:
+    """A text's words, for tokenizers that lower letters anyway: with A-Z in lower case, fewer of them differ.
+
+    A text that may hold a special token stays as it is, as these are told apart by case.
+    """
+    data = (text or "").encode()
+    return data.split() if b"<" in data else data.lower().split()
+
+
 class WordEncoder:
     """The token ids of single words, by a tokenizer that drops white space, so that a text's ids are those of its words.
 
@@ -142,6 +151,8 @@ class WordEncoder:
             raise ValueError(f"{vocabulary}: only tokenizers that normalise letters and drop white space are supported")
         self.parts = regex.compile(split["pattern"]["Regex"])
         self.symbols = {b: c for c, b in byte_symbols().items()}
+        if any("<" not in t["content"] for t in described["added_tokens"]):
+            raise ValueError(f"{vocabulary}: special tokens without < are not supported")
         self.special = re.compile("|".join(re.escape(t["content"]) for t in described["added_tokens"]) or r"(?!)")
         self.bits = (self.tokenizer.get_vocab_size() - 1).bit_length()
 
@@ -194,7 +205,7 @@ def write_packed(documents: DataFrame, folder: str, vocabulary: str, end: int, b
             for batch in batches:
                 for start in range(0, batch.num_rows, SLICE):
                     rows = batch.slice(start, SLICE)
-                    words = [(t or "").encode().split() for t in rows.column("text").to_pylist()]
+                    words = [split_words(t) for t in rows.column("text").to_pylist()]
                     found = iter(encode([w for text in words for w in text]))
                     ids = [b"".join(islice(found, len(text))) + last for text in words]
                     writer.append(rows.column("doc_id").to_pylist(), np.array([len(i) // 4 for i in ids], np.int64), np.frombuffer(b"".join(ids), np.uint32))
