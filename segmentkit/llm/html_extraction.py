@@ -23,8 +23,10 @@ TRAINING_PAGES = 200
 
 # Elements whose content is not text of the page.
 _HIDDEN = "script|style|noscript|template|svg|iframe|select|textarea|title|object|canvas"
+# Quotes enclose a value only right after its equals sign; elsewhere they are ordinary characters.
+_ATTRIBUTES = r"""(?:=\s*+(?:"[^"]*+"|'[^']*+')|[^>])*+"""
 _TAG = re.compile(
-    rf"<!--.*?(?:-->|$)|<(?P<hidden>{_HIDDEN})\b[^>]*>.*?(?:</(?P=hidden)\s*>|$)|<(?P<end>/?)(?P<name>[a-z][^\s/>]*)(?P<attributes>(?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>",
+    rf"<!--.*?(?:-->|(?P<remark>\Z))|<(?P<hidden>{_HIDDEN})\b{_ATTRIBUTES}>.*?(?:</(?P=hidden)\s*>|(?P<rest>\Z))|<(?P<end>/?)(?P<name>[a-z][^\s/>]*+)(?P<attributes>{_ATTRIBUTES})>|<[!?][^>]*+>",
     re.S | re.I,
 )
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
@@ -74,11 +76,12 @@ def leaf_blocks(page: str | None) -> list[Block]:
         parts.clear()
         linked = 0
 
-    for tag in _TAG.finditer(source):
+    # No tag ends after the last closing bracket, so an unfinished one is not looked for again and again.
+    for tag in _TAG.finditer(source, 0, source.rfind(">") + 1):
         if tag.start() > at:
             parts.append(source[at : tag.start()])
             linked += (tag.start() - at) * in_link
-        at = tag.end()
+        at = tag.end() if tag["remark"] is None and tag["rest"] is None else len(source)
         name = (tag["name"] or "").lower()
         if not name:
             continue
@@ -148,10 +151,13 @@ class BlockModel:
 
 
 def fit(pages: list[tuple[list[Block], list[int]]], passes: int = 100, penalty: float = 1e-3) -> BlockModel:
-    """Maximum conditional likelihood of the labels of whole pages, by forward-backward sums over all pages at once."""
+    """Maximum conditional likelihood of the labels of whole pages, by forward-backward sums over all pages at once.
+
+    Without any labelled text, the model takes everything outside the usual asides for main text.
+    """
     pages = [(blocks, labels) for blocks, labels in pages if blocks]
     if not pages:
-        raise ValueError("no labelled page has text")
+        return BlockModel({"any": (0.0, 1.0), "aside": (2.0, 0.0)}, ((0.0, 0.0), (0.0, 0.0)))
     names: dict[str, int] = {}
     longest = max(len(blocks) for blocks, _ in pages)
     labels, present = np.zeros((len(pages), longest), np.int64), np.zeros((len(pages), longest), bool)
@@ -214,14 +220,19 @@ def fit_on_marked_pages(pages: DataFrame, training_pages: int = TRAINING_PAGES)
     Each page is learned a second time with other markup, so that the model also
     reads pages of sites that mark their parts in other ways.
     """
-    marked = pages.where(F.lower("html").rlike(r"<(article|main)\b")).select("html")
-    chosen = marked.orderBy(F.xxhash64("html"), "html").limit(training_pages).toPandas()
+    marked = pages.where(F.lower("html").rlike(r"<(article|main)\b")).select("html", F.xxhash64("html").alias("hash"))
+    # Only the hashes are sorted, so the driver gets no more pages than are used.
+    hashes = marked.select("hash").distinct().orderBy("hash").limit(training_pages)
+    chosen = marked.join(F.broadcast(hashes), "hash").dropDuplicates(["hash"]).toPandas().sort_values("hash")
     labelled = [(blocks, own_labels(blocks)) for blocks in map(leaf_blocks, chosen["html"])]
     return fit([pair for i, (blocks, labels) in enumerate(labelled) if labels for pair in ((blocks, labels), (remarked(blocks, i), labels))])
 
 
 def extract_main_text(pages: DataFrame, model: BlockModel) -> DataFrame:
-    """``page_id, url, text, n_chars`` for every page; pages that are null or have no main text get an empty text."""
+    """``page_id, url, text, n_chars`` for every page; pages that are null or have no main text get an empty text.
+
+    Repeated rows stay, and an empty table gives no rows. Other columns are ignored.
+    """
 
     def extract(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:

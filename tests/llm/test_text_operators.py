@@ -4,6 +4,7 @@ import hashlib
 import math
 import os
 import random
+import time
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -300,3 +301,18 @@ def test_maps_keep_no_open_files(tmp_path):
     maps = [hash_files.mapped(f"{tmp_path}/{i}.npy") for i in range(300)]
     assert all((m == np.arange(i, i + 40)).all() and m.dtype == np.uint64 for i, m in enumerate(maps))
     assert len(os.listdir("/proc/self/fd")) <= before + 5
+
+
+def test_odd_pages_lose_no_text_and_take_little_time(spark):
+    """Made-up markup: quotes in values without quotes, brackets in quoted values, and tags, scripts and remarks that never end."""
+    texts = lambda page: [b.text for b in html_extraction.leaf_blocks(page)]
+    assert texts("<h1>Head</h1><p class=don't>It is … it's so.</p><p title='a > b'>Next</p>") == ["Head", "It is … it's so.", "Next"]
+    assert texts("<p>One</p><script>if (a > b) c") == ["One"] == texts("<p>One</p><!-- a > b <p>Two") and texts("<p>One</p>two <b") == ["One", "two <b"]
+    began = time.process_time()
+    html_extraction.leaf_blocks("<p>a</p>" + "<svg " * 40_000)
+    assert time.process_time() - began < 2
+    empty = spark.createDataFrame([], "page_id long, url string, html string")
+    assert html_extraction.extract_main_text(empty, html_extraction.fit_on_marked_pages(empty)).count() == 0
+    plain = spark.createDataFrame([(1, "u", "<nav>Menu</nav><p>Text.</p>"), (2, None, None)], "page_id long, url string, html string")
+    found = {r.page_id: r.text for r in html_extraction.extract_main_text(plain, html_extraction.fit_on_marked_pages(plain)).collect()}
+    assert found == {1: "Text.", 2: ""}
