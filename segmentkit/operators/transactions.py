@@ -14,6 +14,9 @@ from pyspark.sql import functions as F
 from segmentkit.functions.dates import parse_invoice_time
 from segmentkit.functions.ids import canonical_customer_id, id_is_missing
 
+# Ids below this are counted in bitmaps, which take 16 MB if all of them occur.
+BITMAP_IDS = 2**27
+
 
 def drop_anonymous(lines: DataFrame, id_col: str = "CustomerID") -> DataFrame:
     """Keep lines that carry a customer id (raw id text unchanged)."""
@@ -65,42 +68,43 @@ def clean_transactions(lines: DataFrame) -> DataFrame:
     return cleaned
 
 
-def data_summary(lines: DataFrame) -> DataFrame:
-    """One-row quality summary of raw lines before cleaning.
+def quality_report(lines: DataFrame) -> DataFrame:
+    """The data summary and the cleaning counts of the raw lines.
 
-    Counts rows, missing ids and negative quantities; counts distinct canonical
-    ids; and gives the earliest and latest parsed invoice time (compared as
-    times, not as text).  One aggregate: partial counts per task, one tiny shuffle,
-    plus the exact distinct-id count.
+    Different customers are counted exactly. Ids below ``BITMAP_IDS`` set a bit in the bitmap of their range, so tasks send
+    bitmaps of 4 kB and not ids. Only longer ids, counted in a pass over the id column, are shuffled.
     """
-    canonical = canonical_customer_id(F.col("CustomerID"))
-    ts = parse_invoice_time(F.col("InvoiceDate"))
-    return lines.agg(
-        F.count(F.lit(1)).alias("total_rows"),
-        F.count_if(id_is_missing(F.col("CustomerID"))).alias("missing_customer_ids"),
-        F.count_if(F.col("Quantity") < 0).alias("negative_quantities"),
-        F.count_distinct(canonical).alias("unique_customers"),
-        F.min(ts).alias("date_min"),
-        F.max(ts).alias("date_max"),
-    )
-
-
-def quality_report(lines: DataFrame) -> DataFrame:
-    """The data summary and the cleaning counts from one pass over the raw lines."""
-    canonical = canonical_customer_id(F.col("CustomerID"))
-    ts = parse_invoice_time(F.col("InvoiceDate"))
-    report = lines.agg(
+    canonical, ts = canonical_customer_id(F.col("CustomerID")), parse_invoice_time(F.col("InvoiceDate"))
+    number = canonical.try_cast("bigint")
+    short = F.when((number >= 0) & (number < BITMAP_IDS) & (number.cast("string") == canonical), number)
+    long_ids = lines.where(short.isNull() & canonical.isNotNull()).agg(F.count_distinct(canonical)).scalar()
+    grouped = lines.groupBy(F.bitmap_bucket_number(short)).agg(
         F.count(F.lit(1)).alias("total_rows"),
         F.count_if(id_is_missing(F.col("CustomerID"))).alias("missing_customer_ids"),
         F.count_if(F.col("Quantity") < 0).alias("negative_quantities"),
-        F.count_distinct(canonical).alias("unique_customers"),
+        F.bitmap_count(F.bitmap_construct_agg(F.bitmap_bit_position(short))).alias("short_ids"),
         F.min(ts).alias("date_min"),
         F.max(ts).alias("date_max"),
         F.count_if(keep_condition()).alias("rows_after"),
     )
+    total = lambda name: F.coalesce(F.sum(name), F.lit(0)).alias(name)
+    customers = F.coalesce(F.sum("short_ids"), F.lit(0)) + long_ids
+    report = grouped.agg(
+        *map(total, ("total_rows", "missing_customer_ids", "negative_quantities")), customers.alias("unique_customers"),
+        F.min("date_min").alias("date_min"), F.max("date_max").alias("date_max"), total("rows_after"),
+    )
     return report.withColumn("rows_removed", F.col("total_rows") - F.col("rows_after"))
 
 
+def data_summary(lines: DataFrame) -> DataFrame:
+    """One-row quality summary of raw lines before cleaning.
+
+    Counts rows, missing ids, negative quantities and distinct canonical ids, and gives the earliest and
+    latest parsed invoice time (compared as times, not as text).
+    """
+    return quality_report(lines).drop("rows_after", "rows_removed")
+
+
 def cleaning_counts(lines: DataFrame) -> DataFrame:
     """Rows before and after cleaning, and how many cleaning removed, in one pass."""
     counts = lines.agg(

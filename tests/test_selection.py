@@ -6,6 +6,8 @@ import pytest
 
 from segmentkit.operators.rfm import rfm_as_of_period_starts
 from segmentkit.operators.selection import ids_at, positions_at
+from segmentkit.operators.transactions import data_summary
+from segmentkit.tables import RAW_SCHEMA
 
 
 @pytest.mark.parametrize("most", [3, 10_000])
@@ -36,3 +38,12 @@ def test_an_invoice_over_the_end_of_a_period_counts_once(spark):
         for row in rfm_as_of_period_starts(clean, unit, last_period=last).collect():
             known = [line for line in lines if line[0] == row.CustomerID and line[2] < row.run_period]
             assert (row.Frequency, row.Monetary) == (len({line[1] for line in known}), 2.5 * len(known))
+
+
+def test_customers_are_counted_once_whatever_their_ids_look_like(spark):
+    ids = ["0", "1", "1.0", " 1 ", "32768", "32769", "134217727", "134217728", "134217728.0", "99999999999999999999", "NA", None, ""]
+    rows = [("A", "S", "d", -1, "7/3/2024 13:18", 1.0, i, "UK") for i in ids * 3]
+    lines = spark.createDataFrame(rows, RAW_SCHEMA).repartition(4)
+    found = data_summary(lines).first()
+    assert (found.total_rows, found.missing_customer_ids, found.negative_quantities, found.unique_customers) == (39, 9, 39, 7)
+    assert tuple(data_summary(lines.limit(0)).first()) == (0, 0, 0, 0, None, None)
