@@ -19,10 +19,11 @@ import uuid
 import zlib
 from array import array
 from collections.abc import Iterator
-from itertools import islice
+from itertools import islice, pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyarrow import fs
 from pyspark import TaskContext
@@ -31,13 +32,14 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from segmentkit.llm.bpe import byte_symbols
-from segmentkit.llm.word_cache import WordCache
+from segmentkit.llm.word_cache import HELD_BYTES, WordCache
 
 BLOCK_IDS = 8192
 READ_IDS = 1_000_000
-SLICE = 256
+SLICE_BYTES = 8_000_000
 _MARK = 0x31534B4E45544B50
 _TAIL = 6 * 8
+_WIDE = re.compile(rb"[\xc4-\xff]")  # the first byte of a character from U+0100 on
 
 
 def pack(ids: np.ndarray, bits: int) -> bytes:
@@ -124,20 +126,41 @@ class PackedFile:
         self.source.close()
 
 
-def split_words(text: str | None) -> list[bytes]:
-    """A text's words, for tokenizers that lower letters anyway: with A-Z in lower case, fewer of them differ.
+def split_words(texts: pa.Array) -> pa.ListArray:
+    """The words of each text, for tokenizers that lower letters anyway: with A-Z in lower case, fewer of them differ.
 
     A text that may hold a special token stays as it is, as these are told apart by case.
     """
-    data = (text or "").encode()
-    return data.split() if b"<" in data else data.lower().split()
+    texts = pc.fill_null(texts, "")
+    return pc.ascii_split_whitespace(pc.if_else(pc.match_substring(texts, "<"), texts, pc.ascii_lower(texts)))
+
+
+def encode_slice(texts: pa.Array, encode: WordCache, end: int) -> tuple[np.ndarray, np.ndarray]:
+    """The ids of all texts end to end, each text's followed by ``end``, and how many each text has."""
+    words = split_words(texts)
+    distinct = words.flatten().dictionary_encode()
+    known = encode(distinct.dictionary.cast(pa.binary()).to_numpy(zero_copy_only=False).tolist())
+    found = pa.array(known, pa.large_binary()).take(distinct.indices)
+    starts = np.frombuffer(found.buffers()[1], np.int64, len(found) + 1) // 4 if len(found) else np.zeros(1, np.int64)
+    last = np.cumsum(pc.list_value_length(words).to_numpy(zero_copy_only=False), dtype=np.int64)
+    ends = starts[last]
+    ids = np.frombuffer(found.buffers()[2], np.uint32, int(starts[-1])) if starts[-1] else np.empty(0, np.uint32)
+    return np.insert(ids, ends, np.uint32(end)), np.diff(ends, prepend=0) + 1
+
+
+def slices(batch: pa.RecordBatch, most: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """The rows of a batch in runs of about ``most`` bytes of text."""
+    sizes = np.cumsum(pc.fill_null(pc.binary_length(batch.column("text")), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
+    cuts = [0, *(np.flatnonzero(np.diff(sizes // most)) + 1).tolist(), batch.num_rows]
+    yield from (batch.slice(a, b - a) for a, b in pairwise(cuts) if b > a)
 
 
 class WordEncoder:
     """The token ids of single words, by a tokenizer that drops white space, so that a text's ids are those of its words.
 
-    The library's calls for a whole text cost more than the encoding of a word, so words are normalised, split
-    and encoded by its parts; only words with a special token written out go through the whole tokenizer.
+    The library's calls for a whole text cost more than the encoding of a word, so words are normalised and split
+    as the tokenizer does, and each different part is encoded once by its model; only words with a special token
+    written out go through the whole tokenizer.
     """
 
     def __init__(self, vocabulary: str):
@@ -155,23 +178,44 @@ class WordEncoder:
             raise ValueError(f"{vocabulary}: special tokens without < are not supported")
         self.special = re.compile("|".join(re.escape(t["content"]) for t in described["added_tokens"]) or r"(?!)")
         self.bits = (self.tokenizer.get_vocab_size() - 1).bit_length()
+        self.known_parts = WordCache(self._encode_parts, HELD_BYTES // 2)
+
+    def _encode_parts(self, parts: list[str]) -> Iterator[tuple[bytes, int]]:
+        # No part holds a line break, so all are turned into the model's symbols as one text.
+        symbols = "\n".join(parts).encode().decode("latin-1").translate(self.symbols).split(self.symbols[ord("\n")])
+        for part in symbols:
+            ids = array("I", [token.id for token in self.model.tokenize(part)]).tobytes()
+            yield ids, len(ids)
 
-    def _encode(self, word: str) -> list[int]:
-        if self.special.search(word):
-            return self.tokenizer.encode(word, add_special_tokens=False).ids
-        if word.isascii():
-            word = word.lower()
-            if word.isalpha():
-                return [token.id for token in self.model.tokenize(word)]
-        else:
-            word = self.tokenizer.normalizer.normalize_str(word)
-        parts = [p.encode().decode("latin-1").translate(self.symbols) for p in self.parts.findall(word)]
-        return [token.id for part in parts for token in self.model.tokenize(part)]
+    def _encode_plain(self, words: list[bytes], latin: bool) -> Iterator[bytes]:
+        """The ids of words without special tokens and zero bytes: all are split as one text, with a zero byte after each.
+
+        Characters below U+0100 have no other composed form and one lower-case letter each, so they need no normaliser.
+        """
+        text = b"".join([word + b" \0 " for word in words]).decode()
+        parts = self.parts.findall(text.lower() if latin else self.tokenizer.normalizer.normalize_str(text))
+        split = pa.array(parts, pa.string()).dictionary_encode()
+        distinct = split.dictionary.to_numpy(zero_copy_only=False).tolist()
+        found = self.known_parts([part for part in distinct if part != "\0"])
+        if len(found) < len(distinct):
+            found.insert(distinct.index("\0"), b"")
+        places = split.indices.to_numpy()
+        sizes = np.fromiter(map(len, found), np.int64, len(found))
+        ends = np.cumsum(sizes[places])[places == distinct.index("\0")].tolist() if words else []
+        ids = b"".join([found[place] for place in places.tolist()])
+        return (ids[a:b] for a, b in pairwise([0, *ends]))
 
     def __call__(self, words: list[bytes]) -> Iterator[tuple[bytes, int]]:
         """Each word's ids as the bytes of unsigned 32-bit integers, and the number of these bytes."""
+        odd = {word for word in words if b"\0" in word or b"<" in word and self.special.search(word.decode())}
+        wide = {word for word in words if _WIDE.search(word)} - odd
+        latin = self._encode_plain([word for word in words if word not in odd and word not in wide], latin=True)
+        others = self._encode_plain([word for word in words if word in wide], latin=False)
         for word in words:
-            ids = array("I", self._encode(word.decode())).tobytes()
+            if word in odd:
+                ids = array("I", self.tokenizer.encode(word.decode(), add_special_tokens=False).ids).tobytes()
+            else:
+                ids = next(others if word in wide else latin)
             yield ids, len(ids)
 
 
@@ -195,7 +239,6 @@ def write_packed(documents: DataFrame, folder: str, vocabulary: str, end: int, b
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode, bits = word_encoder(vocabulary)
-        last = np.uint32(end).tobytes()
         system, place = fs.FileSystem.from_uri(target)
         system.create_dir(place)
         part = TaskContext.get().partitionId()
@@ -203,12 +246,9 @@ def write_packed(documents: DataFrame, folder: str, vocabulary: str, end: int, b
         with system.open_output_stream(own) as sink:
             writer = PackedWriter(sink, max(bits, end.bit_length()), block_ids)
             for batch in batches:
-                for start in range(0, batch.num_rows, SLICE):
-                    rows = batch.slice(start, SLICE)
-                    words = [split_words(t) for t in rows.column("text").to_pylist()]
-                    found = iter(encode([w for text in words for w in text]))
-                    ids = [b"".join(islice(found, len(text))) + last for text in words]
-                    writer.append(rows.column("doc_id").to_pylist(), np.array([len(i) // 4 for i in ids], np.int64), np.frombuffer(b"".join(ids), np.uint32))
+                for rows in slices(batch):
+                    ids, sizes = encode_slice(rows.column("text"), encode, end)
+                    writer.append(rows.column("doc_id").to_pylist(), sizes, ids)
             count, total = writer.finish()
         system.move(own, f"{place}/{name}")
         yield pa.RecordBatch.from_pydict({"part": [part], "file": [f"{target}/{name}"], "documents": [count], "ids": [total]})

@@ -7,6 +7,7 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
 from pyspark.sql import functions as F
@@ -111,6 +112,15 @@ def test_packed_ids_come_back(bits):
     assert len(data) == packed_tokens.BLOCK_IDS * bits // 8 and (packed_tokens.unpack(data, bits) == ids).all()
 
 
+def test_slices_of_odd_texts_give_the_tokenizer_s_ids():
+    # Made-up texts: zero bytes, special tokens in both cases, letters with several forms, rare white space.
+    texts = [None, "", "  ", "a\0b c\0", "x<|endoftext|>Y <|ENDOFTEXT|>", "ΑΣ Σ b\u3000c", "e\u0301 \u0301x", "<b>Hi</b> don't", "İstanbul ÀÖ×ß 12,3", "\x1c\x85\xa0q", "\0"]
+    path = vocabulary_file("word_bpe_49k.json")
+    ids, sizes = packed_tokens.encode_slice(pa.array(texts, pa.string()), packed_tokens.word_encoder(path)[0], 1)
+    expected = [[*e.ids, 1] for e in Tokenizer.from_file(path).encode_batch([t or "" for t in texts], add_special_tokens=False)]
+    assert ids.tolist() == [i for own in expected for i in own] and sizes.tolist() == [len(own) for own in expected]
+
+
 def test_packed_files_hold_the_library_s_ids_in_order(spark, documents):
     tokenizer = Tokenizer.from_file(vocabulary_file("word_bpe_49k.json"))
     rows = sorted(documents.select("doc_id", "text").collect(), key=lambda r: (r.doc_id is not None, r.doc_id or 0, r.text is not None, (r.text or "").encode()))
