@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from segmentkit.sources.csv_records import csv_records
 from segmentkit.tables import RAW_SCHEMA
 
 # Columns of the business export, in order; absent ones are left out.
@@ -34,13 +35,16 @@ _CSV_OPTIONS = {
 
 
 def read_invoice_csv(spark: SparkSession, path: str, schema: str = RAW_SCHEMA, encoding: str = "ISO-8859-1", multiline: bool = True) -> DataFrame:
-    """Read the shop's invoice export with a declared schema.
+    """Read the shop's invoice export with a declared schema; many tasks share a large file.
 
-    Quoted fields may hold commas, doubled quotes, tabs and line breaks
-    (``multiline``; each file is then read by one task, so exports should be
-    split into many files).  Raw id spellings (``17850.0``, ``NA``) stay as text.
+    Quoted fields may hold commas, doubled quotes, tabs and, with ``multiline``, line breaks. Raw id spellings
+    (``17850.0``, ``NA``) stay as text. Exports without line breaks in fields are read once instead of twice
+    if ``multiline`` is off.
     """
-    return spark.read.options(**_CSV_OPTIONS).option("encoding", encoding).option("multiLine", str(multiline).lower()).schema(schema).csv(path)
+    if not multiline:
+        return spark.read.options(**_CSV_OPTIONS).option("encoding", encoding).schema(schema).csv(path)
+    fields = {name: value for name, value in _CSV_OPTIONS.items() if name != "header"} | {"multiLine": "true"}
+    return csv_records(spark, path, encoding).select(F.from_csv("record", schema, fields).alias("line")).select("line.*")
 
 
 def write_invoice_csv(lines: DataFrame, path: str, encoding: str = "ISO-8859-1") -> None:
