@@ -51,6 +51,20 @@ def standardize(table: DataFrame, features: tuple[str, ...] = FEATURES, names: t
     return apply_scaler(table, fit_scaler(table, features), names, keep)
 
 
+def standardize_periods(table: DataFrame, features: tuple[str, ...] = FEATURES, names: tuple[str, ...] = Z_FEATURES) -> tuple[DataFrame, dict[str, Scaler]]:
+    """The rows of every ``run_period`` with their z-features over that period, and each period's scaler."""
+    values = [F.struct(F.avg(F.col(f).cast("double")).alias("mean"), F.stddev_pop(F.col(f).cast("double")).alias("scale")).alias(f) for f in features]
+    found = table.groupBy("run_period").agg(*values).collect()  # one row per period
+    scalers = {r["run_period"]: Scaler(tuple(features), *(tuple(float(r[f][part] or 0.0) for f in features) for part in ("mean", "scale"))) for r in found}
+    rows = [(period, list(s.means), list(s.scales)) for period, s in scalers.items()]
+    stored = F.broadcast(table.sparkSession.createDataFrame(rows, "run_period string, _means array<double>, _scales array<double>"))
+    scaled = [
+        F.when(F.col("_scales")[i] == 0, 0.0).otherwise((F.col(f).cast("double") - F.col("_means")[i]) / F.col("_scales")[i]).alias(name)
+        for i, (f, name) in enumerate(zip(features, names, strict=True))
+    ]
+    return table.join(stored, "run_period").select(*(table[c] for c in table.columns), *scaled), scalers
+
+
 # Reference SQL (DuckDB): z-features of the RFM table.
 Z_FEATURES_SQL = f"""
 WITH rfm AS ({RFM_SQL}),

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from segmentkit.operators.kmeans_batch import DRAW, fit_many, refine_until_stable
+from segmentkit.operators.kmeans_batch import DRAW, GROUP, fit_many, refine_many, refine_until_stable
 from segmentkit.settings import CENTRE_COLUMNS, Z_FEATURES, ClusteringSettings
 from segmentkit.store import cut_lineage
 
@@ -146,6 +146,45 @@ def fit_every_k(points: DataFrame, settings: ClusteringSettings = ClusteringSett
     return {k: renumber([tuple(float(x) for x in c) for c in centres]) for k, centres in refined.items()}
 
 
+def fit_periods(points: DataFrame, settings: ClusteringSettings = ClusteringSettings(), z_cols: tuple[str, ...] = Z_FEATURES) -> dict[str, Centres]:
+    """The centres that ``fit_kmeans`` finds for the points of each ``run_period``, all periods fitted in the same passes.
+
+    A period with fewer different points than clusters has none.
+    """
+    different = points.select("run_period", *z_cols).distinct().groupBy("run_period").count()
+    periods = [r["run_period"] for r in different.where(F.col("count") >= settings.k).orderBy("run_period").collect()]  # one row per period
+    if not periods:
+        return {}
+    number = F.array_position(F.array(*map(F.lit, periods)), F.col("run_period")).cast("int") - 1
+    parts = points.sparkSession.sparkContext.defaultParallelism
+    numbered = points.select("CustomerID", *z_cols, number.alias(GROUP)).where(F.col(GROUP) >= 0).withColumn(DRAW, F.xxhash64("CustomerID"))
+    # Sorted, so that a batch holds points of few periods.
+    fixed = numbered.repartition(parts, "CustomerID", GROUP).sortWithinPartitions(GROUP).persist()
+    specs = [(settings.k, settings.seed + i) for _ in periods for i in range(settings.restarts)]
+    groups = {m: m // settings.restarts for m in range(len(specs))}
+    fits = fit_many(fixed, specs, settings.max_iter, settings.tol, z_cols, groups)
+    best = {g: _best_by_k(fits[g * settings.restarts : (g + 1) * settings.restarts])[settings.k][3] for g in range(len(periods))}
+    refined = refine_many(fixed, best, z_cols=z_cols, groups={g: g for g in best})
+    fixed.unpersist()
+    return {period: renumber([tuple(float(x) for x in c) for c in refined[g]]) for g, period in enumerate(periods)}
+
+
+def assign_by_period(points: DataFrame, centres: dict[str, Centres], z_cols: tuple[str, ...] = Z_FEATURES) -> DataFrame:
+    """Add ``cluster``, the nearest centre of the point's ``run_period``; points of periods without centres are left out."""
+    rows = [(period, [(cluster, list(centre)) for cluster, centre in sorted(own.items())]) for period, own in centres.items()]
+    table = points.sparkSession.createDataFrame(rows, "run_period string, centres array<struct<cluster: int, center: array<double>>>")
+
+    def distance(centre: Column) -> Column:
+        away = [F.col(z) - centre["center"][i] for i, z in enumerate(z_cols)]
+        total = away[0] * away[0]
+        for a in away[1:]:
+            total = total + a * a
+        return F.struct(total.alias("d2"), centre["cluster"].alias("cluster"))
+
+    nearest = F.array_min(F.transform("centres", distance))["cluster"].alias("cluster")
+    return points.join(F.broadcast(table), "run_period").select(*(points[c] for c in points.columns), nearest)
+
+
 def elbow(points: DataFrame, settings: ClusteringSettings = ClusteringSettings(), z_cols: tuple[str, ...] = Z_FEATURES) -> DataFrame:
     """Least inertia over the seeded restarts for each k of ``settings.elbow_k`` (all fits run together)."""
     spark = points.sparkSession

@@ -16,6 +16,10 @@ gives the same clusters however the points are partitioned.
 
 Lloyd iterations stop per model when the total squared centre movement is at
 most ``tol`` times the mean feature variance, or after ``max_iter``.
+
+With ``groups`` (model index -> group), each model is fitted on the points of its
+group only, as numbered in the column ``GROUP``. So fits for many periods share their
+passes too, and give the same clusters as fits by themselves.
 """
 
 from __future__ import annotations
@@ -36,6 +40,9 @@ _SEED_SCHEMA = "model int, key double, point array<double>"
 _SUMS_SCHEMA = "model int, cluster int, entry int, total double"
 # Name of the column with the hash of a point's id, from which its draws are made.
 DRAW = "_draw"
+# Name of the column with the number of a point's group.
+GROUP = "_group"
+Groups = dict[int, int] | None
 
 
 def _uniform(ids: np.ndarray, *purpose: int) -> np.ndarray:
@@ -47,16 +54,26 @@ def _uniform(ids: np.ndarray, *purpose: int) -> np.ndarray:
     return ((mixed ^ (mixed >> np.uint64(30))) >> np.uint64(11)).astype(float) / 2**53 + 2.0**-54
 
 
-def _seed_round(models: dict[int, tuple[int, int, np.ndarray]], round_no: int, zc: list[str]):
+def _parts(pdf: pd.DataFrame, models: dict, groups: Groups):
+    """The rows of a batch with the models that are fitted on them."""
+    if groups is None:
+        return [(pdf, list(models))] if len(pdf) else []
+    return [(rows, [m for m in models if groups[m] == group]) for group, rows in pdf.groupby(GROUP)]
+
+
+def _columns(zc: list[str], groups: Groups) -> list[str]:
+    return zc if groups is None else [*zc, GROUP]
+
+
+def _seed_round(models: dict[int, tuple[int, int, np.ndarray]], round_no: int, zc: list[str], groups: Groups = None):
     """Per task: one weighted-reservoir candidate per model for the next centre."""
 
     def draw(batches):
         best = {m: (-math.inf, None) for m in models}
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            z, ids = pdf[zc].to_numpy(float), pdf[DRAW].to_numpy(np.int64)
-            for m, (k, seed, chosen) in models.items():
+        for rows, fitted in (part for pdf in batches for part in _parts(pdf, models, groups)):
+            z, ids = rows[zc].to_numpy(float), rows[DRAW].to_numpy(np.int64)
+            for m in fitted:
+                k, seed, chosen = models[m]
                 keys = np.log(_uniform(ids, seed, k, round_no))
                 if len(chosen):
                     d2 = ((z[:, None, :] - chosen[None, :, :]) ** 2).sum(-1).min(axis=1)
@@ -71,7 +88,7 @@ def _seed_round(models: dict[int, tuple[int, int, np.ndarray]], round_no: int, z
     return draw
 
 
-def _lloyd_pass(models: dict[int, np.ndarray], zc: list[str]):
+def _lloyd_pass(models: dict[int, np.ndarray], zc: list[str], groups: Groups = None):
     """Per task: assignment of every point for each model, reduced to sums per cluster.
 
     The entries of a cluster are its size, the sum of each feature, and the sum of squared distances.
@@ -79,11 +96,10 @@ def _lloyd_pass(models: dict[int, np.ndarray], zc: list[str]):
 
     def reduce(batches):
         acc = {m: np.zeros((len(c), len(zc) + 2)) for m, c in models.items()}
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            z = pdf[zc].to_numpy(float)
-            for m, centres in models.items():
+        for rows, fitted in (part for pdf in batches for part in _parts(pdf, models, groups)):
+            z = rows[zc].to_numpy(float)
+            for m in fitted:
+                centres = models[m]
                 d2 = ((z[:, None, :] - centres[None, :, :]) ** 2).sum(-1)
                 lab = d2.argmin(axis=1)
                 columns = (None, *z.T, d2[np.arange(len(z)), lab])
@@ -96,16 +112,16 @@ def _lloyd_pass(models: dict[int, np.ndarray], zc: list[str]):
     return reduce
 
 
-def _sums(points: DataFrame, models: dict[int, np.ndarray], zc: list[str]) -> dict[int, np.ndarray]:
+def _sums(points: DataFrame, models: dict[int, np.ndarray], zc: list[str], groups: Groups = None) -> dict[int, np.ndarray]:
     """For each model and cluster the size, feature sums and squared distances; they are added up on the cluster."""
-    partial = points.select(*zc).mapInPandas(_lloyd_pass(models, zc), _SUMS_SCHEMA)
+    partial = points.select(*_columns(zc, groups)).mapInPandas(_lloyd_pass(models, zc, groups), _SUMS_SCHEMA)
     out = {m: np.zeros((len(c), len(zc) + 2)) for m, c in models.items()}
     for r in partial.groupBy("model", "cluster", "entry").agg(F.sum("total").alias("total")).collect():
         out[r["model"]][r["cluster"], r["entry"]] = r["total"]
     return out
 
 
-def kmeans_plus_plus(points: DataFrame, specs: list[tuple[int, int]], z_cols: tuple[str, ...] = Z_FEATURES) -> dict[int, np.ndarray]:
+def kmeans_plus_plus(points: DataFrame, specs: list[tuple[int, int]], z_cols: tuple[str, ...] = Z_FEATURES, groups: Groups = None) -> dict[int, np.ndarray]:
     """Seed every model ``(k, seed)`` of ``specs`` by k-means++; returns model index -> k x d centres."""
     zc = list(z_cols)
     chosen = {m: np.zeros((0, len(zc))) for m in range(len(specs))}
@@ -115,7 +131,7 @@ def kmeans_plus_plus(points: DataFrame, specs: list[tuple[int, int]], z_cols: tu
         active = {m: (k, seed, chosen[m]) for m, (k, seed) in enumerate(specs) if len(chosen[m]) < k}
         if not active:
             break
-        rows = points.select(DRAW, *zc).mapInPandas(_seed_round(active, round_no, zc), _SEED_SCHEMA).collect()  # tasks x models
+        rows = points.select(DRAW, *_columns(zc, groups)).mapInPandas(_seed_round(active, round_no, zc, groups), _SEED_SCHEMA).collect()  # tasks x models
         best: dict[int, tuple[float, tuple]] = {}
         for r in rows:
             if r["model"] not in best or r["key"] > best[r["model"]][0]:
@@ -129,20 +145,20 @@ def kmeans_plus_plus(points: DataFrame, specs: list[tuple[int, int]], z_cols: tu
 
 
 def fit_many(points: DataFrame, specs: list[tuple[int, int]], max_iter: int = 300, tol: float = 1e-4,
-             z_cols: tuple[str, ...] = Z_FEATURES) -> list[tuple[int, int, float, np.ndarray]]:
+             z_cols: tuple[str, ...] = Z_FEATURES, groups: Groups = None) -> list[tuple[int, int, float, np.ndarray]]:
     """Fit every ``(k, seed)`` model; returns (k, seed, inertia, centres) per model.
 
     Inertia is the sum of squared distances to the nearest final centre.
     """
     zc = list(z_cols)
-    variance = points.agg(*[F.var_pop(c) for c in zc]).first()
-    threshold = tol * float(np.mean([v or 0.0 for v in variance]))
-    centres = kmeans_plus_plus(points, specs, z_cols)
+    spread = points.groupBy((F.lit(0) if groups is None else F.col(GROUP)).alias("g")).agg(*[F.var_pop(c) for c in zc]).collect()  # one row per group
+    thresholds = {r["g"]: tol * float(np.mean([v or 0.0 for v in r[1:]])) for r in spread}
+    centres = kmeans_plus_plus(points, specs, z_cols, groups)
     running = set(centres)
     for _ in range(max_iter):
         if not running:
             break
-        sums = _sums(points, {m: centres[m] for m in running}, zc)
+        sums = _sums(points, {m: centres[m] for m in running}, zc, groups)
         for m, acc in sums.items():
             counts = acc[:, 0]
             new = centres[m].copy()
@@ -150,9 +166,9 @@ def fit_many(points: DataFrame, specs: list[tuple[int, int]], max_iter: int = 30
             new[filled] = acc[filled, 1:-1] / counts[filled, None]
             shift = float(((new - centres[m]) ** 2).sum())
             centres[m] = new
-            if shift <= threshold:
+            if shift <= thresholds.get(groups[m] if groups else 0, 0.0):
                 running.discard(m)
-    final = _sums(points, centres, zc)
+    final = _sums(points, centres, zc, groups)
     return [(k, seed, float(final[m][:, -1].sum()), centres[m]) for m, (k, seed) in enumerate(specs)]
 
 
@@ -185,28 +201,36 @@ def farthest_point(points: DataFrame, centres: np.ndarray, z_cols: tuple[str, ..
 
 
 def refine_until_stable(points: DataFrame, centres: np.ndarray, max_iter: int = 300, z_cols: tuple[str, ...] = Z_FEATURES) -> np.ndarray:
-    """Lloyd steps on one model until every centre equals its members' mean (to 1e-9 relative).
+    """Lloyd steps on one model until every centre equals its members' mean (see ``refine_many``)."""
+    return refine_many(points, {0: centres}, max_iter, z_cols)[0]
+
+
+def refine_many(points: DataFrame, models: dict[int, np.ndarray], max_iter: int = 300, z_cols: tuple[str, ...] = Z_FEATURES,
+                groups: Groups = None) -> dict[int, np.ndarray]:
+    """Lloyd steps on all models together until every centre equals its members' mean (to 1e-9 relative).
 
     A centre left without members moves to the point farthest from its
     nearest centre, so no cluster stays empty.
     """
     zc = list(z_cols)
-    current = np.array(centres, dtype=float)
+    current = {m: np.array(c, dtype=float) for m, c in models.items()}
+    running = set(current)
     for _ in range(max_iter):
-        acc = _sums(points, {0: current}, zc)[0]
-        counts = acc[:, 0]
-        empty = np.flatnonzero(counts == 0)
-        if len(empty):
-            far = farthest_point(points, current, z_cols)
-            if far is not None and ((current - far) ** 2).sum(axis=1).min() > 0:
-                current = current.copy()
-                current[empty[0]] = far
-                continue
-        new = current.copy()
-        filled = counts > 0
-        new[filled] = acc[filled, 1:-1] / counts[filled, None]
-        moved = np.abs(new - current).max() / max(1.0, np.abs(current).max())
-        current = new
-        if moved <= 1e-9:
+        if not running:
             break
+        for m, acc in _sums(points, {m: current[m] for m in running}, zc, groups).items():
+            counts, old = acc[:, 0], current[m]
+            empty = np.flatnonzero(counts == 0)
+            if len(empty):
+                far = farthest_point(points if groups is None else points.where(F.col(GROUP) == groups[m]), old, z_cols)
+                if far is not None and ((old - far) ** 2).sum(axis=1).min() > 0:
+                    current[m] = old.copy()
+                    current[m][empty[0]] = far
+                    continue
+            new = old.copy()
+            filled = counts > 0
+            new[filled] = acc[filled, 1:-1] / counts[filled, None]
+            current[m] = new
+            if np.abs(new - old).max() / max(1.0, np.abs(old).max()) <= 1e-9:
+                running.discard(m)
     return current

@@ -2,8 +2,9 @@
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from segmentkit.operators import agreement, kmeans, mixture, projection
+from segmentkit.operators import agreement, features, kmeans, mixture, projection
 from segmentkit.settings import CENTRE_COLUMNS, Z_FEATURES, ClusteringSettings
 
 CENTRES = np.array([[0.0, 0.0, 0.0], [6.0, 0.0, 0.0], [0.0, 6.0, 0.0], [0.0, 0.0, 6.0]])
@@ -179,3 +180,21 @@ def test_gmm_fit_laws_on_real_data(spark, real_points):
     assert abs(mixture.mean_log_likelihood(real_points, mix) - ll) < 1e-3
     keys = [(m[2], m[1], m[0]) for m in mix.means]
     assert keys == sorted(keys)
+
+
+def test_periods_fitted_together_get_the_centres_of_single_fits(spark):
+    # Made-up customers; one month has too few different ones, another has equal values in one feature.
+    rng = np.random.default_rng(5)
+    rows = [(m, f"{i}", int(rng.integers(1, 400)), 7 if m == "2024-02-01" else int(rng.integers(1, 30)), float(rng.gamma(2, 200)))
+            for m in ("2024-01-01", "2024-02-01", "2024-03-01") for i in range(150)]
+    rows += [("2024-04-01", f"{i}", i % 3, 1, 5.0) for i in range(20)]
+    table = spark.createDataFrame(rows, "run_period string, CustomerID string, Recency long, Frequency long, Monetary double")
+    points, scalers = features.standardize_periods(table)
+    together = kmeans.fit_periods(points)
+    assert sorted(together) == ["2024-01-01", "2024-02-01", "2024-03-01"] and len(scalers) == 4
+    labels = {(r.run_period, r.CustomerID): r.cluster for r in kmeans.assign_by_period(points, together).collect()}
+    assert len(labels) == 450
+    for month, centres in together.items():
+        labelled, single = kmeans.fit_kmeans(features.standardize(table.where(F.col("run_period") == month)))
+        assert np.allclose([centres[c] for c in range(4)], [single[c] for c in range(4)], atol=1e-8)
+        assert all(labels[month, r.CustomerID] == r.cluster for r in labelled.collect())
