@@ -4,12 +4,11 @@ For each point, a is the mean distance to the rest of its cluster and b the
 least mean distance to another cluster; s = (b - a) / max(a, b), 0 for a
 singleton cluster or when a = b = 0.
 
-Exact: points are hashed into blocks of bounded size; every (anchor block,
-reference block) pair meets in one task through a cogroup on the block pair,
-and numpy computes the distance tile there.  Tasks emit one row per anchor with
-the per-cluster distance sums, never one row per pair, and an aggregate per
-anchor adds the tiles up.  Work is quadratic by definition; the shuffle is
-n * (number of blocks) rows.
+Exact: every pair counts, but not every pair is visited. Customers are placed in cells of near ones, and each cell is summed up
+in a few weighted nodes. A group of cells meets in one task with the customers of the cells around it; all others
+reach it as nodes (see ``distance_sums``). Sums so found are right to about seven digits. Where
+that leaves the fourth decimal of the mean open, finer nodes settle it. Work grows little faster than n; the number of cells is bounded,
+and with it what the Spark driver holds.
 
 Sampled: at most ``max_anchors`` anchors, the customers with the smallest
 hash of their id (so the same customers are chosen whenever present), are
@@ -19,8 +18,6 @@ per-anchor partial sums.  Linear in n.
 
 from __future__ import annotations
 
-import math
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -28,11 +25,18 @@ from pyspark.sql import functions as F
 
 from segmentkit.functions.numeric import round_half_even
 from segmentkit.functions.shipping import ship_with_tasks
+from segmentkit.operators import distance_sums as ds
 from segmentkit.settings import Z_FEATURES
+from segmentkit.store import cut_lineage
 
 ship_with_tasks(__name__)
 
-BLOCK_SIZE = 2000
+BLOCK_SIZE = 1000
+MOST_CELLS, MOST_GROUPS = 1024, 64
+MOST_AROUND = 200  # a group with more cells around it is halved, so that no task gets most of the customers
+PLACED_SAMPLE = 65_536  # points that decide where cells are split, not what is summed
+NODE_ORDERS = (6, 10)
+OPEN_ROUNDING = 1e-6  # more than the first order's error in the mean
 _TILE = 2000
 
 
@@ -104,31 +108,78 @@ def _validate_labels(n: int, ids: list[int]) -> None:
 
 
 def exact_silhouette(labelled: DataFrame, label_col: str = "cluster", z_cols: tuple[str, ...] = Z_FEATURES, block_size: int = BLOCK_SIZE) -> DataFrame:
-    """One row ``n, silhouette`` (rounded half to even at 4 decimals) over every pair of points."""
-    pts = labelled.select("CustomerID", F.col(label_col).cast("int").alias("own"), *z_cols)
-    n = pts.count()
-    ids = _cluster_ids(pts, "own")
+    """One row ``n, silhouette`` (rounded half to even at 4 decimals) over every pair of points; ``block_size`` is a cell's least size."""
+    pts = cut_lineage(labelled.groupBy(F.col(label_col).cast("int").alias("own"), *z_cols).agg(F.count(F.lit(1)).alias("copies")))
+    clusters = {r["own"]: r for r in pts.groupBy("own").agg(F.sum("copies").alias("members"), F.count(F.lit(1)).alias("different")).collect()}
+    n = sum(r["members"] for r in clusters.values())
+    ids = sorted(i for i in clusters if i is not None)
     _validate_labels(n, ids)
-    k_max = ids[-1] + 1
-    blocks = max(1, math.ceil(n / block_size))
-    block = F.pmod(F.xxhash64("CustomerID"), F.lit(blocks)).cast("int")
-    every_block = F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
-    anchors = pts.withColumn("a_blk", block).withColumn("r_blk", every_block)
-    refs = pts.select(
-        F.col("own").alias("ref_own"), *[F.col(z).alias(f"ref_{z}") for z in z_cols], block.alias("r_blk")
-    ).withColumn("a_blk", every_block)
-    zc = list(z_cols)
-
-    def tile(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
-        if left.empty:
-            return _frame(np.array([], dtype=object), np.array([], dtype=np.int32), np.zeros((0, k_max)), np.zeros(k_max, np.int64), k_max)
-        ref_z = right[[f"ref_{z}" for z in zc]].to_numpy(float)
-        sums, counts = _tile_sums(left[zc].to_numpy(float), ref_z, right["ref_own"].to_numpy(np.int64), k_max)
-        return _frame(left["CustomerID"].to_numpy(), left["own"].to_numpy(), sums, counts, k_max)
-
-    sums = anchors.groupBy("a_blk", "r_blk").cogroup(refs.groupBy("a_blk", "r_blk")).applyInPandas(tile, _sum_schema(k_max))
-    result = _finish(sums, k_max, len(ids))
-    return result.select(F.lit(n).cast("bigint").alias("n"), round_half_even(F.col("mean_s"), 4).alias("silhouette"))
+    members = np.array([clusters[i]["members"] for i in ids], dtype=float)
+    different = sum(r["different"] for r in clusters.values())
+    for order in NODE_ORDERS:
+        mean = _total_score(pts, z_cols, ids, members, different, block_size, order) / n
+        if abs(mean * 1e4 % 1 - 0.5) > OPEN_ROUNDING * 1e4:
+            break
+    found = labelled.sparkSession.createDataFrame([(n, mean)], "n bigint, mean_s double")
+    return found.select("n", round_half_even(F.col("mean_s"), 4).alias("silhouette"))
+
+
+def _total_score(pts: DataFrame, z_cols: tuple[str, ...], ids: list[int], members: np.ndarray, different: int, block_size: int, order: int) -> float:
+    """The sum of s over all points, which are given once each with their number of ``copies``."""
+    zc, k = list(z_cols), len(ids)
+    share = -(-different // PLACED_SAMPLE)
+    drawn = pts.where(F.pmod(F.xxhash64(*zc), F.lit(share)) == 0).select(*zc).toPandas().to_numpy(float)
+    splits = ds.split_evenly(drawn, min(MOST_CELLS, ds.cells_for(different, block_size)))
+
+    def place(batches):
+        for pdf in batches:
+            yield pdf.assign(cell=splits.cell_of(pdf[zc].to_numpy(float)))
+
+    def weights_of(pdf: pd.DataFrame) -> np.ndarray:
+        weights = np.zeros((len(pdf), k))
+        weights[np.arange(len(pdf)), np.searchsorted(ids, pdf["own"])] = pdf["copies"]
+        return weights
+
+    def summarise(pdf: pd.DataFrame) -> pd.DataFrame:
+        z = pdf[zc].to_numpy(float)
+        box = ds.summarise(z, weights_of(pdf), z.min(axis=0), z.max(axis=0), order)
+        return pd.DataFrame({"cell": pdf["cell"].iloc[:1], "low": [box.low], "high": [box.high], "nodes": [box.nodes.ravel()], "weights": [box.weights.ravel()]})
+
+    placed = pts.mapInPandas(place, f"own int, {', '.join(f'{z} double' for z in zc)}, copies bigint, cell bigint")
+    rows = placed.groupBy("cell").applyInPandas(summarise, "cell bigint, low array<double>, high array<double>, nodes array<double>, weights array<double>").collect()
+    cells = {r["cell"]: ds.Box(np.array(r["low"]), np.array(r["high"]), np.reshape(r["nodes"], (-1, len(zc))), np.reshape(r["weights"], (-1, k))) for r in rows}
+    boxes = ds.join_halves(cells, order)
+    step = max(0, len(splits.dim).bit_length() - MOST_GROUPS.bit_length())
+    waiting = {g: [c for c in cells if c >> step == g] for g in {c >> step for c in cells}}
+    far, meetings = {}, []
+    while waiting:
+        away, near = ds.far_and_near(boxes, set(cells), waiting)
+        wide = [g for g in waiting if len(near[g]) > MOST_AROUND and len(waiting[g]) > 1]
+        far |= {g: away[g] for g in waiting if g not in wide}
+        meetings += [(c, g, c in waiting[g]) for g in waiting if g not in wide for c in near[g]]
+        halves = {h: [c for c in waiting[g] if c >> (c.bit_length() - h.bit_length()) == h] for g in wide for h in (2 * g, 2 * g + 1)}
+        waiting = {h: held for h, held in halves.items() if held}
+
+    def score(pdf: pd.DataFrame) -> pd.DataFrame:
+        away = [boxes[i] for i in far[int(pdf["task_group"].iloc[0])]]
+        others = np.concatenate([pdf[zc].to_numpy(float), *(b.nodes for b in away)])
+        weights = np.concatenate([weights_of(pdf), *(b.weights for b in away)])
+        asking = np.zeros(len(others), dtype=bool)
+        asking[: len(pdf)] = pdf["home"]
+        sums = ds.distance_sums(asking, others, weights, order)
+        home = pdf[pdf["home"]]
+        own, each = np.searchsorted(ids, home["own"]), np.arange(len(home))
+        a = sums[each, own] / np.maximum(members[own] - 1, 1)
+        means = sums / members
+        means[each, own] = np.inf
+        b = means.min(axis=1)
+        most = np.maximum(a, b)
+        s = np.where((members[own] > 1) & (most > 0), (b - a) / np.where(most > 0, most, 1), 0.0)
+        return pd.DataFrame({"total": [float(s @ home["copies"])]})
+
+    around = F.broadcast(pts.sparkSession.createDataFrame(meetings, "cell bigint, task_group bigint, home boolean"))
+    groups = placed.join(around, "cell").repartition(2 * len(far), "task_group").groupBy("task_group")
+    return groups.applyInPandas(score, "total double").agg(F.sum("total")).first()[0]
 
 
 def anchor_order():

@@ -198,3 +198,38 @@ def test_periods_fitted_together_get_the_centres_of_single_fits(spark):
         labelled, single = kmeans.fit_kmeans(features.standardize(table.where(F.col("run_period") == month)))
         assert np.allclose([centres[c] for c in range(4)], [single[c] for c in range(4)], atol=1e-8)
         assert all(labels[month, r.CustomerID] == r.cluster for r in labelled.collect())
+
+
+def test_exact_silhouette_takes_far_less_than_quadratic_work(spark, monkeypatch):
+    import numpy as np
+    import pandas as pd
+
+    from segmentkit.operators import distance_sums as ds
+    from segmentkit.operators import silhouette
+
+    rng = np.random.default_rng(5)
+    n = 12_000
+    z = np.column_stack([rng.uniform(-1, 2.5, n), rng.geometric(0.4, n) / 4, rng.lognormal(0, 1.2, n)])
+    labels = np.where(z[:, 2] > 4, 2, (z[:, 0] > 0.8).astype(int))
+    onehot = np.eye(3)[labels]
+    exact = np.concatenate([np.sqrt(((part[:, None, :] - z[None, :, :]) ** 2).sum(-1)) @ onehot for part in np.array_split(z, 24)])
+
+    visited = []
+    for name in ("_near_sums", "_far_sums"):
+        plain = getattr(ds, name)
+        monkeypatch.setattr(ds, name, lambda p, o, w, plain=plain: visited.append(len(p) * len(o)) or plain(p, o, w))
+    found = ds.distance_sums(np.ones(n, dtype=bool), z, onehot, order=6)
+    assert np.abs(found / exact - 1).max() < 1e-5
+    visited.clear()
+    wider = np.tile(z, (4, 1)) + rng.normal(0, 0.01, (4 * n, 3)) * [1, 0, 1]
+    ds.distance_sums(np.ones(4 * n, dtype=bool), wider, np.tile(onehot, (4, 1)), order=6)
+    assert sum(visited) < (4 * n) ** 2 / 2
+    monkeypatch.undo()
+
+    size, each = onehot.sum(axis=0), np.arange(n)
+    a, means = exact[each, labels] / (size[labels] - 1), exact / size
+    means[each, labels] = np.inf
+    b = means.min(axis=1)
+    rows = pd.DataFrame(z, columns=["z_recency", "z_frequency", "z_monetary"]).assign(CustomerID=[str(i) for i in range(n)], cluster=labels)
+    row = silhouette.exact_silhouette(spark.createDataFrame(rows)).first()
+    assert (row["n"], row["silhouette"]) == (n, round(float(np.mean((b - a) / np.maximum(a, b))), 4))
