@@ -25,7 +25,8 @@ from pyspark.sql import functions as F
 
 from segmentkit.functions.numeric import round_half_even
 from segmentkit.functions.shipping import ship_with_tasks
-from segmentkit.operators import distance_sums as ds
+from segmentkit.operators.distance_sums import Box, cells_for, distance_sums, far_and_near, join_halves, split_evenly
+from segmentkit.operators.distance_sums import summarise as summarise_box
 from segmentkit.settings import Z_FEATURES
 from segmentkit.store import cut_lineage
 
@@ -129,7 +130,7 @@ def _total_score(pts: DataFrame, z_cols: tuple[str, ...], ids: list[int], member
     zc, k = list(z_cols), len(ids)
     share = -(-different // PLACED_SAMPLE)
     drawn = pts.where(F.pmod(F.xxhash64(*zc), F.lit(share)) == 0).select(*zc).toPandas().to_numpy(float)
-    splits = ds.split_evenly(drawn, min(MOST_CELLS, ds.cells_for(different, block_size)))
+    splits = split_evenly(drawn, min(MOST_CELLS, cells_for(different, block_size)))
 
     def place(batches):
         for pdf in batches:
@@ -142,18 +143,18 @@ def _total_score(pts: DataFrame, z_cols: tuple[str, ...], ids: list[int], member
 
     def summarise(pdf: pd.DataFrame) -> pd.DataFrame:
         z = pdf[zc].to_numpy(float)
-        box = ds.summarise(z, weights_of(pdf), z.min(axis=0), z.max(axis=0), order)
+        box = summarise_box(z, weights_of(pdf), z.min(axis=0), z.max(axis=0), order)
         return pd.DataFrame({"cell": pdf["cell"].iloc[:1], "low": [box.low], "high": [box.high], "nodes": [box.nodes.ravel()], "weights": [box.weights.ravel()]})
 
     placed = pts.mapInPandas(place, f"own int, {', '.join(f'{z} double' for z in zc)}, copies bigint, cell bigint")
     rows = placed.groupBy("cell").applyInPandas(summarise, "cell bigint, low array<double>, high array<double>, nodes array<double>, weights array<double>").collect()
-    cells = {r["cell"]: ds.Box(np.array(r["low"]), np.array(r["high"]), np.reshape(r["nodes"], (-1, len(zc))), np.reshape(r["weights"], (-1, k))) for r in rows}
-    boxes = ds.join_halves(cells, order)
+    cells = {r["cell"]: Box(np.array(r["low"]), np.array(r["high"]), np.reshape(r["nodes"], (-1, len(zc))), np.reshape(r["weights"], (-1, k))) for r in rows}
+    boxes = join_halves(cells, order)
     step = max(0, len(splits.dim).bit_length() - MOST_GROUPS.bit_length())
     waiting = {g: [c for c in cells if c >> step == g] for g in {c >> step for c in cells}}
     far, meetings = {}, []
     while waiting:
-        away, near = ds.far_and_near(boxes, set(cells), waiting)
+        away, near = far_and_near(boxes, set(cells), waiting)
         wide = [g for g in waiting if len(near[g]) > MOST_AROUND and len(waiting[g]) > 1]
         far |= {g: away[g] for g in waiting if g not in wide}
         meetings += [(c, g, c in waiting[g]) for g in waiting if g not in wide for c in near[g]]
@@ -166,7 +167,7 @@ def _total_score(pts: DataFrame, z_cols: tuple[str, ...], ids: list[int], member
         weights = np.concatenate([weights_of(pdf), *(b.weights for b in away)])
         asking = np.zeros(len(others), dtype=bool)
         asking[: len(pdf)] = pdf["home"]
-        sums = ds.distance_sums(asking, others, weights, order)
+        sums = distance_sums(asking, others, weights, order)
         home = pdf[pdf["home"]]
         own, each = np.searchsorted(ids, home["own"]), np.arange(len(home))
         a = sums[each, own] / np.maximum(members[own] - 1, 1)
