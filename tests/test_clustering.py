@@ -249,3 +249,11 @@ def test_light_cells_near_a_point_are_summed_as_nodes(monkeypatch):
     assert sum(pairs) < 4_000 * n
     for i in range(0, n, 997):
         assert np.allclose(found[i], np.sqrt(((z - z[i]) ** 2).sum(axis=1)) @ onehot, rtol=1e-5)
+
+
+def test_centres_are_fitted_without_storing_the_points(blobs, monkeypatch):
+    points, _ = blobs
+    found = kmeans.fit_kmeans(points, k=3)[1]
+    monkeypatch.setattr(kmeans, "cut_lineage", None)
+    assert kmeans.fit_centres(points, k=3) == found
+    assert len(kmeans.elbow(points, ClusteringSettings(elbow_k=(2, 3), restarts=2)).collect()) == 2

@@ -47,3 +47,9 @@ def test_customers_are_counted_once_whatever_their_ids_look_like(spark):
     found = data_summary(lines).first()
     assert (found.total_rows, found.missing_customer_ids, found.negative_quantities, found.unique_customers) == (39, 9, 39, 7)
     assert tuple(data_summary(lines.limit(0)).first()) == (0, 0, 0, 0, None, None)
+
+
+def test_the_quality_summary_sorts_no_lines(spark):
+    lines = spark.createDataFrame([("A", "S", "d", 1, "7/3/2024 13:18", 1.0, "1", "UK")], RAW_SCHEMA)
+    plan = data_summary(lines)._jdf.queryExecution().executedPlan().toString()
+    assert "HashAggregate" in plan and "Sort" not in plan
