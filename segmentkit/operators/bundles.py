@@ -8,6 +8,18 @@ from pyspark.sql import functions as F
 from segmentkit.store import cut_lineage
 
 FIRST_PRODUCTS = 40
+BUSY_CUSTOMER = 10_000  # invoices
+
+
+def label_lines(lines: DataFrame, labels: DataFrame, busy: int = BUSY_CUSTOMER) -> DataFrame:
+    """``lines`` with the ``cluster`` of their customer, from ``labels``: ``CustomerID, Frequency, cluster``.
+
+    A customer with ``busy`` invoices or more can hold a large share of all lines. These few customers are sent to every task, so their
+    lines stay where they are and no task has to sort them all.
+    """
+    few = F.broadcast(labels.where(F.col("Frequency") >= busy).select("CustomerID", "cluster"))
+    others = lines.join(few, "CustomerID", "left_anti").join(labels.where(F.col("Frequency") < busy).select("CustomerID", "cluster"), "CustomerID")
+    return lines.join(few, "CustomerID").unionByName(others)
 
 
 def _pairs(items: DataFrame) -> DataFrame:
