@@ -21,7 +21,8 @@ ship_with_tasks(__name__)
 SEPARATION, LIGHT_SEPARATION = 0.5, 0.9  # a box is far when its radius is at most this share of the distance to its centre
 HEAVY_SHARE = 1 / 64  # boxes with a smaller share of every cluster count as lighter the fewer points they hold
 SINGLE_PRECISION_ORDER = 6  # up to this order the nodes' error is greater than that of single precision
-CELL_SIZE = 250
+CELL_SIZE = 500
+FEW_ASKING = 1500  # for so few points, visiting every pair takes less time than building a tree
 _TILE = 256
 
 
@@ -90,8 +91,11 @@ def summarise(points: np.ndarray, weights: np.ndarray, low: np.ndarray, high: np
     product = np.ones((len(points), 1))
     for share in shares[:-1]:
         product = (product[:, :, None] * share[:, None, :]).reshape(len(points), -1)
-    columns = [((product * w[:, None]).T @ shares[-1]).ravel() if w.any() else np.zeros(len(nodes)) for w in weights.T]
-    return Box(low, high, nodes, np.stack(columns, axis=1))
+    filled = weights.any(axis=0)
+    last = (shares[-1][:, :, None] * weights[:, None, filled]).reshape(len(points), -1)
+    held = np.zeros((len(nodes), weights.shape[1]))
+    held[:, filled] = (product.T @ last).reshape(len(nodes), -1)
+    return Box(low, high, nodes, held)
 
 
 def join_halves(cells: dict[int, Box], order: int) -> dict[int, Box]:
@@ -175,6 +179,16 @@ def _far_sums(points: np.ndarray, others: np.ndarray, weights: np.ndarray) -> np
 
 def distance_sums(asking: np.ndarray, others: np.ndarray, weights: np.ndarray, order: int, cell_size: int = CELL_SIZE) -> np.ndarray:
     """For each of ``others`` that ``asking`` marks, and each weight column: the weighted sum of its distances to ``others``."""
+    precision = np.float32 if order <= SINGLE_PRECISION_ORDER else np.float64
+    if np.count_nonzero(asking) <= FEW_ASKING:
+        points = others[asking]
+        cell = split_evenly(points, cells_for(len(points), cell_size)).cell_of(points)
+        sums = np.zeros((len(points), weights.shape[1]))
+        held = weights.astype(precision)
+        for i in np.unique(cell):
+            middle = points[cell == i].mean(axis=0)
+            sums[cell == i] = _near_sums((points[cell == i] - middle).astype(precision), (others - middle).astype(precision), held)
+        return sums
     splits = split_evenly(others, cells_for(len(others), cell_size))
     cell = splits.cell_of(others)
     by_cell = np.argsort(cell, kind="stable")
@@ -185,7 +199,6 @@ def distance_sums(asking: np.ndarray, others: np.ndarray, weights: np.ndarray, o
     asked = {i: m[asking[m]] for i, m in members.items() if asking[m].any()}
     far, near = far_and_near(boxes, set(cells), {i: [i] for i in asked})
     sums = np.zeros((len(others), weights.shape[1]))
-    precision = np.float32 if order <= SINGLE_PRECISION_ORDER else np.float64
     for i, m in asked.items():
         middle = others[m].mean(axis=0)  # around it, single precision is enough for short distances too
         points, close = (others[m] - middle).astype(precision), np.concatenate([members[j] for j in near[i]])

@@ -18,6 +18,8 @@ per-anchor partial sums.  Linear in n.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -28,13 +30,13 @@ from segmentkit.functions.shipping import ship_with_tasks
 from segmentkit.operators.distance_sums import Box, cells_for, distance_sums, far_and_near, join_halves, split_evenly
 from segmentkit.operators.distance_sums import summarise as summarise_box
 from segmentkit.settings import Z_FEATURES
-from segmentkit.store import cut_lineage
 
 ship_with_tasks(__name__)
 
 BLOCK_SIZE = 1000
-MOST_CELLS, MOST_GROUPS = 1024, 64
-MOST_AROUND = 200  # a group with more cells around it is halved, so that no task gets most of the customers
+MOST_CELLS, MOST_GROUPS = 1024, 32
+MOST_AROUND = 300  # a group with more cells around it is halved, so that no task gets most of the customers
+MOST_CLUSTERS = 20  # of the labellings that are judged together; every node carries a weight for each
 PLACED_SAMPLE = 65_536  # points that decide where cells are split, not what is summed
 NODE_ORDERS = (6, 10)
 OPEN_ROUNDING = 1e-6  # more than the first order's error in the mean
@@ -110,24 +112,84 @@ def _validate_labels(n: int, ids: list[int]) -> None:
 
 def exact_silhouette(labelled: DataFrame, label_col: str = "cluster", z_cols: tuple[str, ...] = Z_FEATURES, block_size: int = BLOCK_SIZE) -> DataFrame:
     """One row ``n, silhouette`` (rounded half to even at 4 decimals) over every pair of points; ``block_size`` is a cell's least size."""
-    pts = cut_lineage(labelled.groupBy(F.col(label_col).cast("int").alias("own"), *z_cols).agg(F.count(F.lit(1)).alias("copies")))
-    clusters = {r["own"]: r for r in pts.groupBy("own").agg(F.sum("copies").alias("members"), F.count(F.lit(1)).alias("different")).collect()}
-    n = sum(r["members"] for r in clusters.values())
-    ids = sorted(i for i in clusters if i is not None)
-    _validate_labels(n, ids)
-    members = np.array([clusters[i]["members"] for i in ids], dtype=float)
-    different = sum(r["different"] for r in clusters.values())
-    for order in NODE_ORDERS:
-        mean = _total_score(pts, z_cols, ids, members, different, block_size, order) / n
-        if abs(mean * 1e4 % 1 - 0.5) > OPEN_ROUNDING * 1e4:
-            break
-    found = labelled.sparkSession.createDataFrame([(n, mean)], "n bigint, mean_s double")
+    n, found = _exact_means(labelled, (label_col,), z_cols, block_size)
+    if found[label_col] is None:
+        _validate_labels(n, _cluster_ids(labelled, label_col))
+    found = labelled.sparkSession.createDataFrame([(n, found[label_col])], "n bigint, mean_s double")
     return found.select("n", round_half_even(F.col("mean_s"), 4).alias("silhouette"))
 
 
-def _total_score(pts: DataFrame, z_cols: tuple[str, ...], ids: list[int], members: np.ndarray, different: int, block_size: int, order: int) -> float:
-    """The sum of s over all points, which are given once each with their number of ``copies``."""
-    zc, k = list(z_cols), len(ids)
+def exact_silhouettes(labelled: DataFrame, label_cols: tuple[str, ...], z_cols: tuple[str, ...] = Z_FEATURES, block_size: int = BLOCK_SIZE) -> dict[str, float | None]:
+    """The silhouette of each labelling of the same points, as ``exact_silhouette`` finds it; None where the labels allow none.
+
+    The distances are found once for several labellings.
+    """
+    _, found = _exact_means(labelled, label_cols, z_cols, block_size)
+    rows = labelled.sparkSession.createDataFrame(list(found.items()), "label string, mean_s double")
+    return {r["label"]: r["silhouette"] for r in rows.select("label", round_half_even(F.col("mean_s"), 4).alias("silhouette")).collect()}
+
+
+@dataclass
+class _Labelling:
+    """One labelling of the points: its column, cluster ids and the clusters' sizes."""
+
+    column: str
+    ids: list[int]
+    members: np.ndarray
+
+
+def _exact_means(labelled: DataFrame, label_cols: tuple[str, ...], z_cols: tuple[str, ...], block_size: int) -> tuple[int, dict[str, float | None]]:
+    """The number of points, and the mean of s for each labelling that has 2 to n - 1 clusters."""
+    columns = {label: f"own{i}" for i, label in enumerate(label_cols)}
+    own = [F.col(label).cast("int").alias(column) for label, column in columns.items()]
+    grouped = labelled.groupBy(*own, *z_cols).agg(F.count(F.lit(1)).alias("copies"))
+    pts = grouped.coalesce(labelled.sparkSession.sparkContext.defaultParallelism).persist()  # leaves no files behind
+    try:
+        return _means_of_points(pts, columns, z_cols, block_size)
+    finally:
+        pts.unpersist()
+
+
+def _means_of_points(pts: DataFrame, columns: dict[str, str], z_cols: tuple[str, ...], block_size: int) -> tuple[int, dict[str, float | None]]:
+    each = F.explode(F.array(*(F.struct(F.lit(c).alias("column"), F.col(c).alias("id")) for c in columns.values()))).alias("label")
+    sizes = pts.select(each, "copies").groupBy("label.column", "label.id").agg(F.sum("copies").alias("members"), F.count(F.lit(1)).alias("different"))
+    clusters: dict[str, dict] = {c: {} for c in columns.values()}
+    for r in sizes.collect():  # one row per cluster
+        clusters[r["column"]][r["id"]] = r
+    first = clusters["own0"].values()
+    n, different = sum(r["members"] for r in first), sum(r["different"] for r in first)
+    found: dict[str, float | None] = dict.fromkeys(columns)
+    waiting = {}
+    for label, column in columns.items():
+        ids = sorted(i for i in clusters[column] if i is not None)
+        if 2 <= len(ids) <= n - 1 and ids[0] >= 0:
+            waiting[label] = _Labelling(column, ids, np.array([clusters[column][i]["members"] for i in ids], dtype=float))
+    for order in NODE_ORDERS:
+        for labels in _batches(waiting):
+            totals = _total_scores(pts, z_cols, [waiting[label] for label in labels], different, block_size, order)
+            found |= {label: total / n for label, total in zip(labels, totals)}
+        waiting = {label: held for label, held in waiting.items() if abs(found[label] * 1e4 % 1 - 0.5) <= OPEN_ROUNDING * 1e4}
+    return n, found
+
+
+def _batches(labellings: dict[str, _Labelling]) -> list[list[str]]:
+    """Labellings that are judged together, with at most ``MOST_CLUSTERS`` clusters in all unless one alone has more."""
+    batches: list[list[str]] = []
+    held = MOST_CLUSTERS
+    for label, labelling in labellings.items():
+        if not batches or held + len(labelling.ids) > MOST_CLUSTERS:
+            batches.append([])
+            held = 0
+        batches[-1].append(label)
+        held += len(labelling.ids)
+    return batches
+
+
+def _total_scores(pts: DataFrame, z_cols: tuple[str, ...], labellings: list[_Labelling], different: int, block_size: int, order: int) -> list[float]:
+    """For each labelling, the sum of s over all points, which are given once each with their number of ``copies``."""
+    zc, owns = list(z_cols), [labelling.column for labelling in labellings]
+    starts = np.cumsum([0, *(len(labelling.ids) for labelling in labellings)])
+    k = int(starts[-1])
     share = -(-different // PLACED_SAMPLE)
     drawn = pts.where(F.pmod(F.xxhash64(*zc), F.lit(share)) == 0).select(*zc).toPandas().to_numpy(float)
     splits = split_evenly(drawn, min(MOST_CELLS, cells_for(different, block_size)))
@@ -138,17 +200,18 @@ def _total_score(pts: DataFrame, z_cols: tuple[str, ...], ids: list[int], member
 
     def weights_of(pdf: pd.DataFrame) -> np.ndarray:
         weights = np.zeros((len(pdf), k))
-        weights[np.arange(len(pdf)), np.searchsorted(ids, pdf["own"])] = pdf["copies"]
+        for start, labelling in zip(starts, labellings):
+            weights[np.arange(len(pdf)), start + np.searchsorted(labelling.ids, pdf[labelling.column])] = pdf["copies"]
         return weights
 
     def summarise(pdf: pd.DataFrame) -> pd.DataFrame:
         z = pdf[zc].to_numpy(float)
         box = summarise_box(z, weights_of(pdf), z.min(axis=0), z.max(axis=0), order)
-        return pd.DataFrame({"cell": pdf["cell"].iloc[:1], "low": [box.low], "high": [box.high], "nodes": [box.nodes.ravel()], "weights": [box.weights.ravel()]})
+        return pd.DataFrame({"cell": pdf["cell"].iloc[:1], **{part: [getattr(box, part).tobytes()] for part in ("low", "high", "nodes", "weights")}})
 
-    placed = pts.mapInPandas(place, f"own int, {', '.join(f'{z} double' for z in zc)}, copies bigint, cell bigint")
-    rows = placed.groupBy("cell").applyInPandas(summarise, "cell bigint, low array<double>, high array<double>, nodes array<double>, weights array<double>").collect()
-    cells = {r["cell"]: Box(np.array(r["low"]), np.array(r["high"]), np.reshape(r["nodes"], (-1, len(zc))), np.reshape(r["weights"], (-1, k))) for r in rows}
+    placed = pts.select(*owns, *zc, "copies").mapInPandas(place, f"{', '.join(f'{o} int' for o in owns)}, {', '.join(f'{z} double' for z in zc)}, copies bigint, cell bigint")
+    rows = placed.groupBy("cell").applyInPandas(summarise, "cell bigint, low binary, high binary, nodes binary, weights binary").collect()
+    cells = {r["cell"]: Box(*(np.frombuffer(r[part]).reshape(shape) for part, shape in (("low", -1), ("high", -1), ("nodes", (-1, len(zc))), ("weights", (-1, k))))) for r in rows}
     boxes = join_halves(cells, order)
     step = max(0, len(splits.dim).bit_length() - MOST_GROUPS.bit_length())
     waiting = {g: [c for c in cells if c >> step == g] for g in {c >> step for c in cells}}
@@ -160,6 +223,7 @@ def _total_score(pts: DataFrame, z_cols: tuple[str, ...], ids: list[int], member
         meetings += [(c, g, c in waiting[g]) for g in waiting if g not in wide for c in near[g]]
         halves = {h: [c for c in waiting[g] if c >> (c.bit_length() - h.bit_length()) == h] for g in wide for h in (2 * g, 2 * g + 1)}
         waiting = {h: held for h, held in halves.items() if held}
+    boxes = {i: boxes[i] for i in set().union(*far.values())}
 
     def score(pdf: pd.DataFrame) -> pd.DataFrame:
         away = [boxes[i] for i in far[int(pdf["task_group"].iloc[0])]]
@@ -167,20 +231,24 @@ def _total_score(pts: DataFrame, z_cols: tuple[str, ...], ids: list[int], member
         weights = np.concatenate([weights_of(pdf), *(b.weights for b in away)])
         asking = np.zeros(len(others), dtype=bool)
         asking[: len(pdf)] = pdf["home"]
-        sums = distance_sums(asking, others, weights, order)
+        all_sums = distance_sums(asking, others, weights, order)
         home = pdf[pdf["home"]]
-        own, each = np.searchsorted(ids, home["own"]), np.arange(len(home))
-        a = sums[each, own] / np.maximum(members[own] - 1, 1)
-        means = sums / members
-        means[each, own] = np.inf
-        b = means.min(axis=1)
-        most = np.maximum(a, b)
-        s = np.where((members[own] > 1) & (most > 0), (b - a) / np.where(most > 0, most, 1), 0.0)
-        return pd.DataFrame({"total": [float(s @ home["copies"])]})
+        each, totals = np.arange(len(home)), []
+        for start, labelling in zip(starts, labellings):
+            members, own = labelling.members, np.searchsorted(labelling.ids, home[labelling.column])
+            sums = all_sums[:, start : start + len(members)]
+            a = sums[each, own] / np.maximum(members[own] - 1, 1)
+            means = sums / members
+            means[each, own] = np.inf
+            b = means.min(axis=1)
+            most = np.maximum(a, b)
+            s = np.where((members[own] > 1) & (most > 0), (b - a) / np.where(most > 0, most, 1), 0.0)
+            totals.append(float(s @ home["copies"]))
+        return pd.DataFrame([totals], columns=owns)
 
     around = F.broadcast(pts.sparkSession.createDataFrame(meetings, "cell bigint, task_group bigint, home boolean"))
     groups = placed.join(around, "cell").repartition(2 * len(far), "task_group").groupBy("task_group")
-    return groups.applyInPandas(score, "total double").agg(F.sum("total")).first()[0]
+    return list(groups.applyInPandas(score, ", ".join(f"{o} double" for o in owns)).agg(*(F.sum(o) for o in owns)).first())
 
 
 def anchor_order():

@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from segmentkit.operators import agreement, features, kmeans, mixture, projection
+from segmentkit.operators import agreement, features, kmeans, mixture, projection, silhouette
 from segmentkit.settings import CENTRE_COLUMNS, Z_FEATURES, ClusteringSettings
 
 CENTRES = np.array([[0.0, 0.0, 0.0], [6.0, 0.0, 0.0], [0.0, 6.0, 0.0], [0.0, 0.0, 6.0]])
@@ -257,3 +257,26 @@ def test_centres_are_fitted_without_storing_the_points(blobs, monkeypatch):
     monkeypatch.setattr(kmeans, "cut_lineage", None)
     assert kmeans.fit_centres(points, k=3) == found
     assert len(kmeans.elbow(points, ClusteringSettings(elbow_k=(2, 3), restarts=2)).collect()) == 2
+
+
+def test_several_labellings_share_one_search_for_distances(spark, monkeypatch):
+    """Points drawn at random; each labelling gets the value that it gets alone, and one that allows no silhouette gets none."""
+    rng = np.random.default_rng(5)
+    rows = [(f"{i}", *map(float, z), i % 2, int(z[0] > 0) + 2 * int(z[1] > 0), 0) for i, z in enumerate(rng.normal(size=(300, 3)))]
+    labelled = spark.createDataFrame(rows, "CustomerID string, z_recency double, z_frequency double, z_monetary double, halves int, corners int, same int").localCheckpoint()
+    alone = {label: silhouette.exact_silhouette(labelled, label).first()["silhouette"] for label in ("halves", "corners")}
+    searches, search = [], silhouette._total_scores
+    monkeypatch.setattr(silhouette, "_total_scores", lambda *args: searches.append(args) or search(*args))
+    assert silhouette.exact_silhouettes(labelled, ("halves", "corners", "same")) == {**alone, "same": None}
+    assert len(searches) <= len(silhouette.NODE_ORDERS) and len(searches[0][2]) == 2
+
+
+def test_silhouette_leaves_no_files_behind(spark):
+    from pathlib import Path
+
+    folder = Path(spark.sparkContext.getCheckpointDir().removeprefix("file:"))
+    rows = [(f"{i}", float(i), 0.0, 0.0, i // 5) for i in range(10)]
+    labelled = spark.createDataFrame(rows, "CustomerID string, z_recency double, z_frequency double, z_monetary double, cluster int")
+    before = sorted(folder.rglob("*"))
+    silhouette.exact_silhouette(labelled).collect()
+    assert sorted(folder.rglob("*")) == before
