@@ -36,6 +36,7 @@ ship_with_tasks(__name__)
 BLOCK_SIZE = 1000
 MOST_CELLS, MOST_GROUPS = 1024, 32
 MOST_AROUND = 300  # a group with more cells around it is halved, so that no task gets most of the customers
+PARTITIONS_PER_GROUP = 8
 MOST_CLUSTERS = 20  # of the labellings that are judged together; every node carries a weight for each
 PLACED_SAMPLE = 65_536  # points that decide where cells are split, not what is summed
 NODE_ORDERS = (6, 10)
@@ -247,7 +248,8 @@ def _total_scores(pts: DataFrame, z_cols: tuple[str, ...], labellings: list[_Lab
         return pd.DataFrame([totals], columns=owns)
 
     around = F.broadcast(pts.sparkSession.createDataFrame(meetings, "cell bigint, task_group bigint, home boolean"))
-    groups = placed.join(around, "cell").repartition(2 * len(far), "task_group").groupBy("task_group")
+    # Many more partitions than groups, so that seldom two groups share a task.
+    groups = placed.join(around, "cell").repartition(PARTITIONS_PER_GROUP * len(far), "task_group").groupBy("task_group")
     return list(groups.applyInPandas(score, ", ".join(f"{o} double" for o in owns)).agg(*(F.sum(o) for o in owns)).first())
 
 
