@@ -29,6 +29,7 @@ def test_invoices_give_the_same_customers_as_lines(spark):
 
 
 def test_times_are_read_once_per_invoice(spark, data_root):
-    summed, *below = clean_invoices(jobs.raw_lines(spark, str(data_root / "sf0.001")))._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    plan = clean_invoices(jobs.raw_lines(spark, str(data_root / "sf0.001")))._jdf.queryExecution().optimizedPlan().toString()
+    summed, below = plan.split("\n+- ", 1)
     assert summed.startswith("Aggregate") and "unknown layout" in summed  # times are read from the sums
-    assert not any("unknown layout" in step for step in below)
+    assert "unknown layout" not in below
